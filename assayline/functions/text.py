@@ -20,7 +20,7 @@ _DECIMAL_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]{1,4})?\z"
 def split_lines(text: Column) -> Column:
     """Split at CRLF, LF or CR. A final line end leaves one empty element; see :func:`count_lines`."""
     unified = F.replace(F.replace(text, F.lit("\r\n"), F.lit("\n")), F.lit("\r"), F.lit("\n"))
-    return F.split(unified, "\n")
+    return F.split(F.when(text.contains("\r"), unified).otherwise(text), "\n")
 
 
 def count_lines(lines: Column) -> Column:

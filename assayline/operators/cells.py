@@ -19,11 +19,6 @@ def table_width() -> Column:
     return F.max("col_no") + 1
 
 
-def rows_to_cells(rows: DataFrame) -> DataFrame:
-    """One row per cell."""
-    return rows.select("*", F.posexplode("cells").alias("col_no", "cell_text")).drop("cells")
-
-
 def cells_to_rows(cells: DataFrame, key: Sequence[str], width: int) -> DataFrame:
     """One row per table row with its first ``width`` cells, null where absent. Repeated cells count once."""
     rows = cells.where(F.col("col_no") < width).groupBy(*key, "row_no").agg(_texts_by_column().alias("texts"))

@@ -1,6 +1,10 @@
 """Placing positioned words into the grids that ruling lines form.
 
-Both ways in end in the same shape: one row per table row, with ``row_no`` and the texts of its ``cells``.
+Both ways in end in *grid rows*: one row per table row, with its ``row_no``, the table's sorted column edges ``xs``,
+and the row's ``words`` from left to right. A word is the ``x`` that decides its column and a ``reading``, which
+holds its ``text`` behind the keys that order it within a cell.
+
+Words are divided among rows and columns by sorting and slicing, which unlike a lambda is compiled to JVM code.
 """
 
 from collections.abc import Sequence
@@ -9,8 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from assayline.functions.arrays import once, positions
-from assayline.operators.keyed import lookup_join
-from assayline.operators.validation import require_not_null
+from assayline.scratch import materialize
 
 
 def band_count(edges: Column | str) -> Column:
@@ -18,52 +21,27 @@ def band_count(edges: Column | str) -> Column:
     return F.array_size(edges) - 1
 
 
-def band_of(point: Column, edges: Column) -> Column:
-    """Which row or column holds ``point``, lower bound included. Outside the grid: -1 or the band count."""
-    return F.array_size(F.filter(edges, lambda edge: edge <= point)) - 1
-
-
-def row_cells(words: Column, width: Column) -> Column:
-    """The cell texts of a row, from its words with ``col_no`` and ``text`` in reading order."""
-    return F.transform(
-        positions(width), lambda col_no: F.array_join(F.filter(words, lambda word: word["col_no"] == col_no)["text"], " ")
-    )
-
-
 def fill_tables(tables: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows of tables that each come as one row with ``xs``, ``ys`` and ``words``. Needs no shuffle."""
-
-    def place(word: Column) -> Column:
-        return F.struct(
-            word["y"].alias("y"),
-            word["x"].alias("x"),
-            word["text"].alias("text"),
-            band_of(word["y"], F.col("ys")).alias("row_no"),
-            band_of(word["x"], F.col("xs")).alias("col_no"),
-        )
-
-    def words_in(row_no: Column) -> Column:
-        return F.sort_array(F.filter("words", lambda word: word["row_no"] == row_no))
+    """The grid rows of tables that each come as one row with ``xs``, ``ys`` and ``words`` of ``(y, x, text)``.
 
-    return (
-        tables.select(
-            *key,
-            band_count("xs").alias("width"),
-            band_count("ys").alias("height"),
-            once(F.transform("words", place)).alias("words"),
-        )
-        .select(*key, "width", F.posexplode(F.transform(positions(F.col("height")), words_in)).alias("row_no", "words"))
-        .select(*key, "row_no", once(row_cells(F.col("words"), F.col("width"))).alias("cells"))
+    Needs no shuffle.
+    """
+    in_row = _band(F.col("words"), F.col("ruler"), "ys", F.col("row_no"))
+    rows = (
+        tables.withColumns({"words": F.sort_array("words"), "ruler": _ruler("ys", "words.y")})
+        .select("*", F.explode(positions(band_count("ys"))).alias("row_no"))
+        .select(*key, "row_no", "xs", in_row.alias("reading"))
     )
+    return _grid_rows(rows, key, F.arrays_zip(F.col("reading.x").alias("x"), "reading"))
 
 
 def assemble_rows(layout: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows of tables whose words and rules come as unordered marks, the table being ``key``.
+    """The grid rows of tables whose words and rules come as unordered marks, the table being ``key``.
 
     A word belongs to the cell that holds its centre. No table is gathered in one task: only its distinct rule
     positions are, and its words are grouped by row.
     """
-    marks = require_not_null(layout, *key, "x0", "y0", "x1", "y1")
+    marks = layout.dropna(subset=[*key, "x0", "y0", "x1", "y1"])
     kind = F.col("mark_kind")
     grids = (
         marks.where(kind.isin("hrule", "vrule"))
@@ -74,19 +52,91 @@ def assemble_rows(layout: DataFrame, key: Sequence[str]) -> DataFrame:
         )
         .where((band_count("xs") > 0) & (band_count("ys") > 0))
     )
-    centre_x, centre_y = (F.col("x0") + F.col("x1")) / 2, (F.col("y0") + F.col("y1")) / 2
-    word = F.struct("y0", "x0", F.col("word").alias("text"), "x1", "y1", band_of(centre_x, F.col("xs")).alias("col_no"))
-    width = band_count("xs").alias("width")
+    grids = materialize(grids)
+    x, y = (F.col("x0") + F.col("x1")) / 2, (F.col("y0") + F.col("y1")) / 2
+    word = F.struct(x.alias("x"), F.struct("y0", "x0", F.col("word").alias("text"), "x1", "y1").alias("reading"))
+    edges_above = F.array_position(F.sort_array(F.array_append("ys", y)), y) - 1 + F.array_contains("ys", y).cast("int")
     placed = (
-        lookup_join(marks.where((kind == "word") & F.col("word").isNotNull()), grids, key)
-        .where((centre_y >= F.element_at("ys", 1)) & (centre_y < F.element_at("ys", -1)))
-        .select(*key, width, band_of(centre_y, F.col("ys")).alias("row_no"), word.alias("word"))
+        marks.where((kind == "word") & F.col("word").isNotNull()).join(grids, list(key))
+        .where((y >= F.element_at("ys", 1)) & (y < F.element_at("ys", -1)))
+        .select(*key, (edges_above - 1).cast("int").alias("row_no"), word.alias("word"))
     )
-    all_rows = grids.select(*key, width, F.explode(positions(band_count("ys"))).alias("row_no"))
-    return (
+    all_rows = grids.select(*key, F.explode(positions(band_count("ys"))).alias("row_no"), "xs")
+    rows = (
         placed.unionByName(all_rows, allowMissingColumns=True)
-        .groupBy(*key, "width", "row_no")
-        .agg(F.collect_set("word").alias("words"))
-        .select(*key, "width", "row_no", once(F.sort_array("words")).alias("words"))
-        .select(*key, "row_no", once(row_cells(F.col("words"), F.col("width"))).alias("cells"))
+        .groupBy(*key, "row_no")
+        .agg(F.first("xs", ignorenulls=True).alias("xs"), F.collect_set("word").alias("words"))
+    )
+    return _grid_rows(rows, key, F.col("words"))
+
+
+def cell_text(col_no: Column) -> Column:
+    """The text of one cell of a grid row: its words in reading order, joined by spaces; empty without any."""
+    return _read(_cell_readings(col_no))
+
+
+def row_cells() -> Column:
+    """The texts of all cells of a grid row."""
+    return F.transform(positions(band_count("xs")), cell_text)
+
+
+def grid_cells(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """One row per cell of grid rows: ``key``, ``row_no``, ``col_no`` and ``cell_text``."""
+    cells = rows.select("*", F.explode(positions(band_count("xs"))).alias("col_no"))
+    return cells.select(*key, "row_no", "col_no", cell_text(F.col("col_no")).alias("cell_text"))
+
+
+def merged_cells(tables: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The cells of tables that also bring their ``vrules`` and ``hrules``, merged wherever no rule separates them.
+
+    Grid cells belong together if the same rules are the nearest to their left and above them. A merged cell is
+    named after its top left grid cell, and covers ``row_span`` rows and ``col_span`` columns.
+    """
+
+    def middle(edges: str, band_no: str) -> Column:
+        return (F.get(edges, band_no) + F.get(edges, F.col(band_no) + 1)) / 2
+
+    def nearest(rules: str, before: str, covering: str) -> Column:
+        passed = F.filter(rules, lambda rule: (rule["at"] < F.col(before)) & F.col(covering).between(rule["start"], rule["end"]))
+        return F.array_max(passed["at"])
+
+    cells = (
+        fill_tables(tables, [*key, "ys", "vrules", "hrules"])
+        .select("*", F.explode(positions(band_count("xs"))).alias("col_no"))
+        .withColumns({"x": middle("xs", "col_no"), "y": middle("ys", "row_no"), "readings": _cell_readings(F.col("col_no"))})
+    )
+    return (
+        cells.groupBy(*key, nearest("vrules", "x", "y").alias("left"), nearest("hrules", "y", "x").alias("top"))
+        .agg(
+            F.min("row_no").alias("row_no"),
+            F.min("col_no").alias("col_no"),
+            (F.max("row_no") - F.min("row_no") + 1).alias("row_span"),
+            (F.max("col_no") - F.min("col_no") + 1).alias("col_span"),
+            _read(F.flatten(F.collect_list("readings"))).alias("cell_text"),
+        )
+        .drop("left", "top")
     )
+
+
+def _cell_readings(col_no: Column) -> Column:
+    return _band(F.col("words"), F.col("ruler"), "xs", col_no)["reading"]
+
+
+def _read(readings: Column) -> Column:
+    return F.array_join(F.sort_array(readings)["text"], " ")
+
+
+def _grid_rows(rows: DataFrame, key: Sequence[str], words: Column) -> DataFrame:
+    ordered = rows.select(*key, "row_no", "xs", F.sort_array(words).alias("words"))
+    return ordered.withColumn("ruler", _ruler("xs", "words.x"))
+
+
+def _ruler(edges: str, points: str) -> Column:
+    """Edges and points in one sorted array, in which an edge's place tells how many points lie before it."""
+    return F.sort_array(F.concat(edges, points))
+
+
+def _band(items: Column, ruler: Column, edges: str, band_no: Column) -> Column:
+    """Of items sorted by their points, those from edge ``band_no`` up to, but without, the next edge."""
+    start, end = (F.array_position(ruler, F.get(edges, edge_no)) - edge_no for edge_no in (band_no, band_no + 1))
+    return F.slice(items, start.cast("int"), (end - start).cast("int"))

@@ -22,7 +22,8 @@ def gather_segments(records: DataFrame, by: Sequence[str], segment_lines: int =
 
     Repeated lines collapse before the shuffle, so a segment never exceeds ``segment_lines`` records.
     """
-    segment = stretch(F.col("record.line_no"), segment_lines).alias("segment")
+    # A key that cannot be null keeps a later join from adding a filter here, so that all readers share one shuffle.
+    segment = F.coalesce(stretch(F.col("record.line_no"), segment_lines), F.lit(0)).alias("segment")
     return records.groupBy(*by, segment).agg(F.sort_array(F.collect_set("record")).alias("records"))
 
 

@@ -1,11 +1,14 @@
 """Enrollment forms: a ruled table with one line per enrolled sample."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from assayline.feeds import ENROLLMENT, FORM_HEADING_ROWS, FORM_REQUIRED_COLUMN, FORM_WIDTH
+from assayline.functions.arrays import once
 from assayline.operators.cells import cells_to_rows, name_columns, select_table, table_width
-from assayline.operators.grids import assemble_rows, band_count, fill_tables
+from assayline.operators.grids import assemble_rows, band_count, fill_tables, row_cells
 from assayline.operators.keyed import lookup_join
 from assayline.operators.ordering import number_rows
 from assayline.operators.validation import require_not_null
@@ -22,6 +25,11 @@ def filled_lines(rows: DataFrame) -> DataFrame:
     return require_not_null(lines, FORM_REQUIRED_COLUMN)
 
 
+def _grid_lines(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    cells = rows.select(*key, "row_no", row_cells().alias("cells"))
+    return filled_lines(cells.withColumn("cells", once(F.col("cells"))))
+
+
 def _width_rejection(width: Column) -> Column:
     return F.when(width.isNull(), "no_table").when(width != FORM_WIDTH, "wrong_width")
 
@@ -56,7 +64,7 @@ def form_rows(forms: DataFrame) -> DataFrame:
     """One record per filled line of the decoded forms: the columns of its file, ``row_no`` and the values."""
     inherited = delivery_columns(forms.drop("form", "reason"))
     tables = forms.where(F.col("reason").isNull()).select(*inherited, "form.xs", "form.ys", "form.words")
-    return filled_lines(fill_tables(tables, inherited))
+    return _grid_lines(fill_tables(tables, inherited), inherited)
 
 
 def enrollment_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,7 +84,7 @@ def enrollment_all_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     ``in_first_table`` is false for the lines that a load of only the first table would miss.
     """
     rows = assemble_rows(read_table(spark, data_dir, "pdf_layout"), TABLE_KEY)
-    lines = materialize(filled_lines(rows.where(F.array_size("cells") == FORM_WIDTH)))
+    lines = materialize(_grid_lines(rows.where(band_count("xs") == FORM_WIDTH), TABLE_KEY))
     numbered = number_rows(
         lines, ["doc_id"], ["page_no", "table_no", "row_no"], "record_no", span=F.struct("page_no", "table_no")
     )

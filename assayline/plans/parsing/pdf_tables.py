@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from assayline.feeds import FORM_WIDTH, PDF_SUFFIX
 from assayline.functions.arrays import once
-from assayline.operators.cells import name_by_first_row, rows_to_cells
-from assayline.operators.grids import assemble_rows, fill_tables
+from assayline.operators.cells import name_by_first_row
+from assayline.operators.grids import assemble_rows, fill_tables, grid_cells, merged_cells
 from assayline.plans.parsing.routing import with_suffix
-from assayline.sources.pdf import ruled_tables
+from assayline.sources.pdf import ruled_tables, straightening
 from assayline.sources.pdf_marks import Decoder, decode_pages
 from assayline.sources.tables import read_deliveries, read_table
 
@@ -24,7 +24,7 @@ def decode_documents(files: DataFrame, last_page: int | None = None, decoder: De
 def pdf_cells(files: DataFrame, decoder: Decoder = decode_pages) -> DataFrame:
     """Every cell of every ruled table of the readable files. Needs no shuffle."""
     tables = decode_documents(files, decoder=decoder).select("doc_id", F.inline("tables"))
-    return rows_to_cells(fill_tables(tables, TABLE_KEY))
+    return grid_cells(fill_tables(tables, TABLE_KEY), TABLE_KEY)
 
 
 def extract_pdf_tables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,9 +32,19 @@ def extract_pdf_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return pdf_cells(read_deliveries(spark, data_dir, "pdf_files"))
 
 
+def irregular_pdf_tables(spark: SparkSession, data_dir: str, tolerance: float = 2.0, decoder: Decoder = decode_pages) -> DataFrame:
+    """The cells of untidy ruled tables, with ``row_span`` and ``col_span`` for merged ones.
+
+    Pages may be rotated or slightly askew. Rules may be lines, thin rectangles or thin images, and may miss each
+    other by ``tolerance`` points. Scanned pages and fonts with their own encoding need another ``decoder``.
+    """
+    documents = decode_documents(read_deliveries(spark, data_dir, "pdf_files"), decoder=straightening(decoder, tolerance))
+    return merged_cells(documents.select("doc_id", F.inline("tables")), TABLE_KEY)
+
+
 def assemble_table_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cells of the tables that another decoder has delivered as positioned words and rules."""
-    return rows_to_cells(assemble_rows(read_table(spark, data_dir, "pdf_layout"), TABLE_KEY))
+    return grid_cells(assemble_rows(read_table(spark, data_dir, "pdf_layout"), TABLE_KEY), TABLE_KEY)
 
 
 def promote_header(spark: SparkSession, data_dir: str) -> DataFrame:

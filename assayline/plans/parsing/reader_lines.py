@@ -9,6 +9,7 @@ from assayline.operators.keyed import lookup_join
 from assayline.operators.ordering import last_before, scan, stretch
 from assayline.operators.records import block_at, is_block_record, pivot_blocks, record_field, tagged_record
 from assayline.operators.segments import SEGMENT_LINES, finished_blocks, gather_segments, segment_context
+from assayline.scratch import materialize
 from assayline.sources.tables import read_table
 
 BLOCK_SIZE = READER_EXPORT.block_size
@@ -76,11 +77,11 @@ def tie_comments(lines: DataFrame, segment_lines: int = SEGMENT_LINES) -> DataFr
     """Each comment with the line that opens its section, and the sample that the section's first result names."""
     tag, line = F.col("record.tag"), F.col("record.line")
     names_sample = (tag == RESULT) & (record_field(line, SEQUENCE_FIELD, READER_EXPORT) == "1")
-    landmarks = (
-        line_records(lines)
-        .where(tag.isin(PATIENT, COMMENT) | names_sample)
-        .select("export_id", "record.line_no", "record.tag", record_field(line, VALUE_FIELD, READER_EXPORT).alias("text"))
-        .distinct()
+    segments = gather_segments(line_records(lines).where(tag.isin(PATIENT, COMMENT) | names_sample), ["export_id"], segment_lines)
+    landmarks = materialize(
+        segments.select("export_id", F.inline(_without_plain_sections(F.col("records"))))
+        .withColumn("text", record_field(F.col("line"), VALUE_FIELD, READER_EXPORT))
+        .drop("line")
     )
     sectioned = scan(
         landmarks,
@@ -100,6 +101,15 @@ def tie_comments(lines: DataFrame, segment_lines: int = SEGMENT_LINES) -> DataFr
     )
 
 
+def _without_plain_sections(landmarks: Column) -> Column:
+    """Drop the sections that are seen to end without a comment, which nearly all do."""
+
+    def opens_plain_section(index: Column) -> Column:
+        return block_at(landmarks, index, 3)["tag"] == F.lit([PATIENT, RESULT, PATIENT])
+
+    return F.filter(landmarks, lambda record, index: ~opens_plain_section(index - (record["tag"] == RESULT).cast("int")))
+
+
 def reader_results_from_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sample of the aligned exports that came line by line."""
     return fold_lines(read_table(spark, data_dir, "reader_lines"))

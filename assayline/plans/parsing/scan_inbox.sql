@@ -9,3 +9,4 @@ SELECT suffix, delivery_id, site_code, file_name, size_bytes,
         ELSE 'unrouted'
     END AS feeds
 FROM watched_deliveries
+WHERE kind = suffix

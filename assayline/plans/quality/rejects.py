@@ -11,14 +11,15 @@ from assayline.operators.reports import body_lines
 from assayline.operators.stacking import stack
 from assayline.operators.validation import refused_values
 from assayline.plans.loading.working_copy import scratch_table
-from assayline.plans.parsing.enrollment import decode_forms
+from assayline.plans.parsing.enrollment import decode_forms, rejected_documents
 from assayline.plans.parsing.instruments import rejected_text_files
 from assayline.plans.parsing.plate import plate_rejection, plate_reports
 from assayline.plans.parsing.reader import BLOCK_SIZE, reader_rejection
+from assayline.plans.parsing.reader_lines import rejected_exports
 from assayline.plans.parsing.routing import route_by_path, with_lines
 from assayline.plans.parsing.stored import SOURCE_ID, parsed_rows
 from assayline.sinks.quarantine import quarantined_files
-from assayline.sources.tables import read_deliveries
+from assayline.sources.tables import read_deliveries, read_table
 
 
 def rejected_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,6 +34,16 @@ def rejected_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.select("feed", F.col("source").cast("long").alias("delivery_id"), "file_path", "reason")
 
 
+def rejected_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The line-by-line exports and the documents of extracted cells that give no data, with the reason."""
+    exports = rejected_exports(read_table(spark, data_dir, "reader_lines"))
+    documents = rejected_documents(read_table(spark, data_dir, "pdf_cells"))
+    return stack(
+        exports.select(F.lit(READER.name).alias("feed"), F.col("export_id").alias(SOURCE_ID), "reason"),
+        documents.select(F.lit(ENROLLMENT.name).alias("feed"), F.col("doc_id").alias(SOURCE_ID), "reason"),
+    )
+
+
 def rejected_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each parsed value that its table would refuse, whole, with its place and the reason."""
     return stack(

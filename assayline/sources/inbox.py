@@ -1,5 +1,6 @@
 """Drop folders as a source of deliveries."""
 
+import re
 from collections.abc import Iterator
 from datetime import UTC, datetime
 
@@ -13,6 +14,7 @@ from assayline.storage import join, list_folder, qualify, read_bytes
 _LISTING = pa.schema([("file_path", pa.string()), ("size_bytes", pa.int64()), ("modified_at", pa.timestamp("us"))])
 _LISTING_COLUMNS = "file_path string, size_bytes bigint, modified_at timestamp_ntz"
 _FILES_PER_BATCH = 256
+_SCHEME_AND_HOST = r"^\w+:(//[^/]*)?"
 
 
 def modified_at(entry: fs.FileInfo) -> datetime:
@@ -65,24 +67,26 @@ def read_inbox(listing: DataFrame, root: str) -> DataFrame:
     return _spread(listing, "file_path").mapInArrow(read_files, f"{_LISTING_COLUMNS}, content binary")
 
 
-def stream_inbox(spark: SparkSession, folder: str, suffix: str, root: str, archive: str | None = None) -> DataFrame:
-    """The files that arrive in ``folder`` below ``root`` as a stream, with the columns of :func:`read_inbox`.
+def stream_inbox(spark: SparkSession, root: str, suffix: str, archive: str | None = None) -> DataFrame:
+    """The files that arrive anywhere below ``root`` as a stream, with the columns of :func:`read_inbox`.
 
-    ``folder`` may be a glob. The stream's checkpoint knows files by path, so it misses a new file under an old
-    name; use the batch run for such folders. With ``archive``, Spark moves files there after their batch.
+    This is Spark's file source. It skips empty files and names that start with ``_`` or ``.``, and it knows files by
+    path, so it misses a new file under an old name; use the batch run for such folders. With ``archive``, it moves
+    the files of a batch there during the next one.
     """
     root = qualify(spark, root)
     options = {"cleanSource": "archive", "sourceArchiveDir": archive} if archive else {}
     files = spark.readStream.load(
-        join(root, folder, f"*{suffix}"),
+        root,
         format="binaryFile",
         schema="path string, modificationTime timestamp, length bigint, content binary",
         pathGlobFilter=f"*{suffix}",
+        recursiveFileLookup=True,
         **options,
     )
-    depth = len(folder.strip("/").split("/")) + 1
+    root_length = len(re.sub(_SCHEME_AND_HOST, "", root).rstrip("/"))
     return files.select(
-        F.concat(F.lit("/"), F.substring_index("path", "/", -depth)).alias("file_path"),
+        F.substr(F.regexp_replace("path", _SCHEME_AND_HOST, ""), F.lit(root_length + 1)).alias("file_path"),
         F.col("length").alias("size_bytes"),
         F.convert_timezone(None, F.lit("UTC"), F.col("modificationTime").cast("timestamp_ntz")).alias("modified_at"),
         "content",

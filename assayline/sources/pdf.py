@@ -15,7 +15,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 from assayline.sources.pdf_marks import Decoder, PageMarks, decode_pages
 
 _RULE = pa.struct([("at", pa.float64()), ("start", pa.float64()), ("end", pa.float64())])
-_WORD = pa.struct([("x", pa.float64()), ("y", pa.float64()), ("text", pa.string())])
+_WORD = pa.struct([("y", pa.float64()), ("x", pa.float64()), ("text", pa.string())])
 _TABLES = pa.list_(
     pa.struct(
         [
@@ -53,6 +53,31 @@ def ruled_tables(pdf_bytes: Column, last_page: int | None = None, decoder: Decod
     return decode_tables(pdf_bytes)
 
 
+def straightening(decoder: Decoder, tolerance: float) -> Decoder:
+    """A decoder for sloppy drawings: it turns pages that are askew, and joins what lies within ``tolerance`` points."""
+
+    def straighten(page: PageMarks) -> PageMarks:
+        if not page.rules:
+            return page
+        ends = np.array(page.rules, dtype=float).view(complex)
+        directions = ends[:, 1] - ends[:, 0]
+        # In the fourth power, all four directions of a grid point the same way, and long rules weigh most.
+        turn = np.exp(-1j * np.angle((directions**4).sum()) / 4)
+        ends = ends * turn
+        xs, ys = _snap(ends.real, tolerance), _snap(ends.imag, tolerance)
+        starts = ((complex(x, y) * turn, text) for x, y, text in page.strings)
+        return PageMarks(np.dstack([xs, ys]).reshape(-1, 4).tolist(), [(at.real, at.imag, text) for at, text in starts])
+
+    return lambda data, last_page: [straighten(page) for page in decoder(data, last_page)]
+
+
+def _snap(positions: np.ndarray, tolerance: float) -> np.ndarray:
+    """Move positions that follow each other within ``tolerance`` onto the first of them."""
+    ordered = np.unique(positions)
+    leaders = ordered[np.diff(ordered, prepend=-np.inf) > tolerance]
+    return leaders[np.searchsorted(leaders, positions, side="right") - 1]
+
+
 def find_tables(page: PageMarks) -> list[tuple]:
     """The sets of touching rules with at least two positions each way, from the top down, then from the left."""
     ends = np.array(page.rules, dtype=float).reshape(-1, 2, 2)
@@ -65,7 +90,7 @@ def find_tables(page: PageMarks) -> list[tuple]:
         xs, ys = sorted({rule[0] for rule in vrules}), sorted({rule[0] for rule in hrules})
         if len(xs) > 1 and len(ys) > 1:
             left, right, top, bottom = xs[0], xs[-1], ys[0], ys[-1]
-            words = [word for word in page.strings if left <= word[0] < right and top <= word[1] < bottom]
+            words = [(y, x, text) for x, y, text in page.strings if left <= x < right and top <= y < bottom]
             tables.append((xs, ys, vrules, hrules, words))
     return sorted(tables, key=lambda table: (table[1][0], table[0][0]))
 
@@ -76,7 +101,8 @@ def _touching_groups(boxes: np.ndarray) -> Iterator[list[list[float]]]:
         group, frontier, boxes = [], boxes[:1], boxes[1:]
         while len(frontier):
             group += frontier.tolist()
-            overlap = (boxes[:, None, :2] <= frontier[:, 2:]) & (boxes[:, None, 2:] >= frontier[:, :2])
-            reached = overlap.all(axis=2).any(axis=1)
+            left, top, right, bottom = frontier.T[:, :, None]
+            overlap = (boxes[:, 0] <= right) & (boxes[:, 1] <= bottom) & (boxes[:, 2] >= left) & (boxes[:, 3] >= top)
+            reached = overlap.any(axis=0)
             frontier, boxes = boxes[reached], boxes[~reached]
         yield group

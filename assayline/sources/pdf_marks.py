@@ -1,7 +1,7 @@
 """The default PDF decoder: the straight lines and the strings that each page draws.
 
-It covers forms that a program has printed with standard fonts and without object streams. Anything else is
-reported as unreadable; pass a :data:`Decoder` built on a full PDF library to read such files.
+It covers forms that a program has printed with text in the WinAnsi encoding and without object streams. Other
+files are rejected; pass a :data:`Decoder` built on a full PDF library, or on OCR for scans, to read them.
 """
 
 import re
@@ -29,7 +29,10 @@ _UPRIGHT = {0: (1, 0, 0, -1, 0, 0), 90: (0, 1, 1, 0, 0, 0), 180: (-1, 0, 0, 1, 0
 
 _STRING = r"\((?:[^\\()]++|\\.|\([^\\()]*\))*+\)|<[0-9A-Fa-f\s]*>"
 _STRINGS = re.compile(_STRING, re.S)
-_OPERATIONS = re.compile(rf"((?:[-+.\d\s\[\]]++|{_STRING}|/[^\s/\[(<]*+)*+)([A-Za-z'\"*]+|.?)", re.S)
+_ANY_OPERATION = rf"((?:[-+.\d\s\[\]]++|{_STRING}|/[^\s/\[(<]*+)*+)([A-Za-z'\"*]+|.?)"
+# Nearly all of a form is text objects with one plain string. Matching each in one step halves the decoding time.
+_PLAIN_TEXT = r"\s*BT /\w+ [\d.]+ Tf ([-\d.]+) ([-\d.]+) Td \(([^\\()\x80-\x9f]*)\) Tj ET"
+_OPERATIONS = re.compile(f"{_PLAIN_TEXT}|{_ANY_OPERATION}", re.S | re.A)
 _ESCAPE = re.compile(r"\\([0-7]{1,3}|\r\n|.)", re.S)
 _ESCAPED = {"n": "\n", "r": "\r", "t": "\t", "b": "\b", "f": "\f", "\n": "", "\r": "", "\r\n": ""}
 _OBJECT = re.compile(rb"(\d+)\s+\d+\s+obj\b(.*?)(endobj|stream\r?\n)", re.S)
@@ -40,6 +43,8 @@ def decode_pages(data: bytes, last_page: int | None = None) -> list[PageMarks]:
     """The marks of a file's pages. Damage anywhere makes it unreadable, also beyond ``last_page``."""
     if not data.startswith(b"%PDF-") or not data.rstrip().endswith(b"%%EOF"):
         raise ValueError("not a complete PDF file")
+    if re.search(rb"/Encoding\s*/Identity-[HV]|/Encrypt\s", data):
+        raise ValueError("the text needs a font's own encoding or a password")
     try:
         objects = _read_objects(data)
         catalog = objects[_links(data[data.rindex(b"/Root") :], b"Root")[0]][0]
@@ -82,10 +87,10 @@ def _walk_pages(objects: dict[int, tuple[bytes, bytes]], number: int, angle: int
 def _read_marks(content: str, space: Matrix) -> PageMarks:
     rules, strings, saved = [], [], []
     text_space, pen, leading = space, (0.0, 0.0), 0.0
-    for operands, operator in _OPERATIONS.findall(content):
+    for x, y, text, operands, operator in _OPERATIONS.findall(content):
         match operator:
-            case "Tf" | "ET" | "S":
-                pass
+            case "" if x:
+                strings.append((*_point(space, float(x), float(y)), text))
             case "BT":
                 text_space = space
             case "Td" | "TD":
@@ -101,8 +106,9 @@ def _read_marks(content: str, space: Matrix) -> PageMarks:
                 start, pen = pen, _point(space, *map(float, operands.split()))
                 if operator == "l":
                     rules.append(start + pen)
-            case "re":
-                x, y, width, height = map(float, operands.split())
+            case "re" | "Do":
+                # An image fills the unit square, so one that is squeezed into a bar gives a rule too.
+                x, y, width, height = map(float, operands.split()) if operator == "re" else (0, 0, 1, 1)
                 corners = [_point(space, x + dx, y + dy) for dx, dy in ((0, 0), (width, 0), (width, height), (0, height))]
                 rules += [corners[side - 1] + corners[side] for side in range(4)]
             case "TL":
