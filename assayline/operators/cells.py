@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from assayline.functions.text import blank_to_null
-from assayline.operators.keyed import lookup_join
+from assayline.operators.keyed import lookup_join, regroup
 
 
 def select_table(cells: DataFrame, table_no: int = 0, page_no: int = 1) -> DataFrame:
@@ -31,7 +31,8 @@ def _texts_by_column() -> Column:
 
 def name_columns(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     """Replace ``cells`` by one column per name, by position. Empty cells give null."""
-    return rows.withColumns({name: blank_to_null(F.get("cells", index)) for index, name in enumerate(names)}).drop("cells")
+    named = {name: blank_to_null(F.get("cells", index)) for index, name in enumerate(names)}
+    return rows.withColumns(named).drop("cells")
 
 
 def name_by_first_row(cells: DataFrame, key: Sequence[str], except_width: int | None = None) -> DataFrame:
@@ -41,18 +42,15 @@ def name_by_first_row(cells: DataFrame, key: Sequence[str], except_width: int |
     ``except_width`` columns are left out.
     """
     is_heading = (F.col("row_no") == 0) & (F.col("cell_text") != "")
-    heading_cells = F.sort_array(F.collect_set(F.when(is_heading, F.struct("col_no", F.col("cell_text").alias("heading")))))
+    heading = F.when(is_heading, F.struct("col_no", F.col("cell_text").alias("heading")))
     tables = (
         cells.groupBy(*key)
-        .agg(table_width().alias("width"), heading_cells.alias("headings"))
+        .agg(table_width().alias("width"), F.sort_array(F.collect_set(heading)).alias("headings"))
         .where(~F.col("width").eqNullSafe(except_width))
         .select(*key, _leftmost(F.col("headings")).alias("headings"))
     )
-    rows = (
-        lookup_join(cells.where(F.col("row_no") > 0), tables, key)
-        .groupBy(*key, "row_no")
-        .agg(F.first("headings").alias("headings"), _texts_by_column().alias("texts"))
-    )
+    body = lookup_join(cells.where(F.col("row_no") > 0), tables, key)
+    rows = regroup(body, [*key, "row_no"], F.first("headings").alias("headings"), _texts_by_column().alias("texts"))
     value = blank_to_null(F.try_element_at("texts", "col_no"))
     return rows.select("*", F.inline("headings")).select(*key, "row_no", "heading", value.alias("cell_value"))
 

@@ -53,7 +53,9 @@ def _first_steps(edges: DataFrame) -> DataFrame:
     At a fork it prefers a link in its written direction, which in a tree leads to the trunk and not to a twig.
     """
     preference = F.struct("written", "target")
-    exits = edges.groupBy("source").agg(F.max(preference)["target"].alias("first"), F.min(preference)["target"].alias("second"))
+    exits = edges.groupBy("source").agg(
+        F.max(preference)["target"].alias("first"), F.min(preference)["target"].alias("second")
+    )
     onward = F.when(F.col("first") != F.col("source"), F.col("first")).otherwise(F.col("second"))
     return (
         lookup_join(edges, exits.withColumnRenamed("source", "target"), ["target"])
@@ -79,9 +81,10 @@ def _shortcuts(walks: DataFrame) -> DataFrame:
 def _pass_on(labels: DataFrame, news: DataFrame, routes: DataFrame) -> DataFrame:
     """Offer the labels that have just improved along all routes, and let each node keep its best."""
     further = F.col("best").withField("distance", F.col("best.distance") + F.col("length"))
-    offers = routes.join(news, F.col("source") == F.col("node")).select(F.col("target").alias("node"), further.alias("best"))
+    sent = routes.join(news, F.col("source") == F.col("node"))
+    offers = sent.select(F.col("target").alias("node"), further.alias("best"), F.lit(True).alias("improved"))
     return (
-        stack(labels.select("node", "best", F.lit(False).alias("improved")), offers.withColumn("improved", F.lit(True)))
+        stack(labels.select("node", "best", F.lit(False).alias("improved")), offers)
         .groupBy("node")
         .agg(F.min(F.struct("best", "improved")).alias("label"))
         .select("node", "label.*")

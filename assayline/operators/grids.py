@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from assayline.functions.arrays import once, positions
+from assayline.functions.arrays import positions
 from assayline.scratch import materialize
 
 
@@ -39,11 +39,11 @@ def assemble_rows(layout: DataFrame, key: Sequence[str]) -> DataFrame:
     """The grid rows of tables whose words and rules come as unordered marks, the table being ``key``.
 
     A word belongs to the cell that holds its centre. No table is gathered in one task: only its distinct rule
-    positions are, and its words are grouped by row.
+    positions are, and its words are grouped by row. Equal marks count once.
     """
     marks = layout.dropna(subset=[*key, "x0", "y0", "x1", "y1"])
     kind = F.col("mark_kind")
-    grids = (
+    grids = materialize(
         marks.where(kind.isin("hrule", "vrule"))
         .groupBy(*key)
         .agg(
@@ -52,12 +52,12 @@ def assemble_rows(layout: DataFrame, key: Sequence[str]) -> DataFrame:
         )
         .where((band_count("xs") > 0) & (band_count("ys") > 0))
     )
-    grids = materialize(grids)
     x, y = (F.col("x0") + F.col("x1")) / 2, (F.col("y0") + F.col("y1")) / 2
     word = F.struct(x.alias("x"), F.struct("y0", "x0", F.col("word").alias("text"), "x1", "y1").alias("reading"))
     edges_above = F.array_position(F.sort_array(F.array_append("ys", y)), y) - 1 + F.array_contains("ys", y).cast("int")
     placed = (
-        marks.where((kind == "word") & F.col("word").isNotNull()).join(grids, list(key))
+        marks.where((kind == "word") & F.col("word").isNotNull())
+        .join(grids, list(key))
         .where((y >= F.element_at("ys", 1)) & (y < F.element_at("ys", -1)))
         .select(*key, (edges_above - 1).cast("int").alias("row_no"), word.alias("word"))
     )
@@ -89,21 +89,36 @@ def grid_cells(rows: DataFrame, key: Sequence[str]) -> DataFrame:
 def merged_cells(tables: DataFrame, key: Sequence[str]) -> DataFrame:
     """The cells of tables that also bring their ``vrules`` and ``hrules``, merged wherever no rule separates them.
 
-    Grid cells belong together if the same rules are the nearest to their left and above them. A merged cell is
-    named after its top left grid cell, and covers ``row_span`` rows and ``col_span`` columns.
+    A merged cell is named after its top left grid cell, and covers ``row_span`` rows and ``col_span`` columns.
+    ``tables`` is read twice: those whose rules all run from edge to edge have nothing to merge and skip the shuffle.
     """
 
+    def unbroken(rules: str, edges: str) -> Column:
+        return F.forall(rules, lambda rule: (rule["start"] <= F.array_min(edges)) & (rule["end"] >= F.array_max(edges)))
+
+    plain = unbroken("vrules", "ys") & unbroken("hrules", "xs")
+    single = grid_cells(fill_tables(tables.where(plain), key), key)
+    merged = _merge(tables.where(~plain), key)
+    return merged.unionByName(single.withColumns({"row_span": F.lit(1), "col_span": F.lit(1)}))
+
+
+def _merge(tables: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Grid cells belong together if the same rules are the nearest to their left and above them."""
+
     def middle(edges: str, band_no: str) -> Column:
         return (F.get(edges, band_no) + F.get(edges, F.col(band_no) + 1)) / 2
 
     def nearest(rules: str, before: str, covering: str) -> Column:
-        passed = F.filter(rules, lambda rule: (rule["at"] < F.col(before)) & F.col(covering).between(rule["start"], rule["end"]))
+        passed = F.filter(
+            rules, lambda rule: (rule["at"] < F.col(before)) & F.col(covering).between(rule["start"], rule["end"])
+        )
         return F.array_max(passed["at"])
 
     cells = (
         fill_tables(tables, [*key, "ys", "vrules", "hrules"])
         .select("*", F.explode(positions(band_count("xs"))).alias("col_no"))
-        .withColumns({"x": middle("xs", "col_no"), "y": middle("ys", "row_no"), "readings": _cell_readings(F.col("col_no"))})
+        .withColumns({"x": middle("xs", "col_no"), "y": middle("ys", "row_no")})
+        .withColumn("readings", _cell_readings(F.col("col_no")))
     )
     return (
         cells.groupBy(*key, nearest("vrules", "x", "y").alias("left"), nearest("hrules", "y", "x").alias("top"))

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -33,6 +33,14 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str
     return rows.join(lookup.hint("rebalance"), list(key), how)
 
 
+def regroup(rows: DataFrame, key: Sequence[str], *aggregates: Column) -> DataFrame:
+    """Aggregate the result of a join by a finer key than that of the join, in a shuffle of its own.
+
+    Spark would otherwise rely on the join's partitioning, and for that reason not split its oversized partitions.
+    """
+    return rows.groupBy(F.struct(*key).alias("_key")).agg(*aggregates).select("_key.*", "*").drop("_key")
+
+
 def upsert(current: DataFrame, incoming: DataFrame, key: Sequence[str]) -> DataFrame:
     """``incoming`` plus the current rows with other keys. Rows with a null in the key are never replaced."""
     untouched = lookup_join(current, incoming.select(*key), key, "left_anti")

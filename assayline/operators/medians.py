@@ -12,7 +12,9 @@ from assayline.scratch import materialize
 MAX_VALUES_IN_TASK = 100_000
 
 
-def exact_medians(rows: DataFrame, by: Sequence[str], value: str, name: str, max_values: int = MAX_VALUES_IN_TASK) -> DataFrame:
+def exact_medians(
+    rows: DataFrame, by: Sequence[str], value: str, name: str, max_values: int = MAX_VALUES_IN_TASK
+) -> DataFrame:
     """Each group's ``count`` and, as ``name``, its median: the mean of the two middle values for an even count.
 
     Spark's own median holds a group's values in one task's memory, so it only gets the groups of up to

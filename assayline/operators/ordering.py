@@ -110,7 +110,10 @@ def scan(
     summaries = spanned.groupBy(*key).agg(*(fold.summary(F.struct(*order)).alias(name) for name, fold in folds.items()))
     far = summaries.select(
         *(F.col(name).alias(f"_key_{name}") for name in key),
-        *(fold.over_spans(F.col(name), window(by, [_SPAN], fold)).alias(f"_far_{name}") for name, fold in folds.items()),
+        *(
+            fold.over_spans(F.col(name), window(by, [_SPAN], fold)).alias(f"_far_{name}")
+            for name, fold in folds.items()
+        ),
     ).dropna(how="all", subset=[f"_far_{name}" for name in folds])
     joined = spanned.join(far, [F.col(name).eqNullSafe(F.col(f"_key_{name}")) for name in key], "left")
     return joined.select(

@@ -75,7 +75,9 @@ def conform_schema(rows: DataFrame, fields: Sequence[Field], *further: Column) -
 def refused_values(fields: Sequence[Field]) -> Column:
     """A generator of ``(column_name, reason, raw_value)`` for each value of a row that does not fit."""
     checks = (
-        F.struct(F.lit(field.name).alias("column_name"), field.fault().alias("reason"), F.col(field.name).alias("raw_value"))
+        F.struct(
+            F.lit(field.name).alias("column_name"), field.fault().alias("reason"), F.col(field.name).alias("raw_value")
+        )
         for field in fields
     )
     refused = F.filter(F.array(*checks), lambda check: check["reason"].isNotNull())

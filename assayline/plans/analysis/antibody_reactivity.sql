@@ -4,7 +4,8 @@ WITH antibodies AS (
     FROM (FROM enrollments QUALIFY dateinsert = max(dateinsert) OVER (PARTITION BY barcode))
 )
 SELECT antibody, assay, count(DISTINCT barcode) AS tested_samples,
-    count(DISTINCT barcode) FILTER (call = 'POS') AS reactive_samples, reactive_samples / tested_samples AS reactive_rate
+    count(DISTINCT barcode) FILTER (call = 'POS') AS reactive_samples,
+    reactive_samples / tested_samples AS reactive_rate
 FROM antibodies JOIN plate_wells USING (barcode)
 WHERE antibody <> '' AND assay IS NOT NULL AND call IS NOT NULL
 GROUP BY antibody, assay

@@ -22,7 +22,11 @@ def reactive_rate_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A well that was loaded twice counts once.
     """
-    levels = {"assay": F.col("assay"), "instrument_id": F.col("instrument_id"), "run_month": month_of(F.col("run_date"))}
+    levels = {
+        "assay": F.col("assay"),
+        "instrument_id": F.col("instrument_id"),
+        "run_month": month_of(F.col("run_date")),
+    }
     wells = require_not_null(plate_wells(spark, data_dir), "barcode", "call").select(*PLATE.columns, "barcode", "call")
     return (
         wells.distinct()
@@ -44,42 +48,44 @@ def reactive_rate_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def initially_reactive(wells: DataFrame) -> DataFrame:
-    """Each barcode and assay whose ``first_run`` was reactive, with what its later runs showed."""
+    """Each barcode and assay whose ``first_run`` was reactive, with what its later runs showed.
+
+    Two aggregates do the work of a ranking window, so the runs of a much-used barcode never meet in one task.
+    """
     runs = (
         require_not_null(wells, "barcode", "call", "assay", *RUN_ORDER)
         .groupBy("barcode", "assay", *RUN_ORDER)
         .agg(F.bool_or(is_reactive()).alias("reactive"), F.max("ratio").alias("ratio"))
         .withColumn("run", F.struct(*RUN_ORDER))
     )
-    cases = (
-        runs.groupBy("barcode", "assay")
-        .agg(F.min(F.struct("run", "reactive", "ratio")).alias("first"))
-        .where("first.reactive")
-        .select("barcode", "assay", F.col("first.run").alias("first_run"))
+    samples = runs.groupBy("barcode", "assay").agg(
+        F.min(F.struct("run", "reactive", "ratio")).alias("first"),
+        F.max(F.struct(-F.unix_date("run_date"), "run"))["run"].alias("last_run_of_first_day"),
+        F.sort_array(F.collect_set("run_date")).alias("days"),
+        (F.count("*") - 1).alias("retest_runs"),
+        F.count_if("reactive").alias("reactive_runs"),
     )
-    is_retest = F.col("run") > F.col("first_run")
     outcome = (
-        F.when(~F.bool_or(is_retest), NOT_RETESTED)
-        .when(F.bool_or(is_retest & F.col("reactive")), CONFIRMED)
+        F.when(F.col("retest_runs") == 0, NOT_RETESTED)
+        .when(F.col("reactive_runs") > 1, CONFIRMED)
         .otherwise(NOT_CONFIRMED)
     )
-    return (
-        lookup_join(runs, cases, ["barcode", "assay"])
-        .groupBy("barcode", "assay", "first_run")
-        .agg(
-            F.max(F.when(~is_retest, F.col("ratio"))).alias("first_s_co"),
-            F.count_if(is_retest).alias("retest_runs"),
-            outcome.alias("outcome"),
-            F.min(F.when(is_retest, F.datediff("run_date", "first_run.run_date"))).alias("days_to_retest"),
-        )
+    retested_at_once = F.col("last_run_of_first_day") != F.col("first.run")
+    return samples.where("first.reactive").select(
+        "barcode",
+        "assay",
+        F.col("first.run").alias("first_run"),
+        F.col("first.ratio").alias("first_s_co"),
+        "retest_runs",
+        outcome.alias("outcome"),
+        F.when(retested_at_once, 0).otherwise(F.datediff(F.get("days", 1), F.get("days", 0))).alias("days_to_retest"),
     )
 
 
 def retest_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow each initially reactive sample to the outcome of its retests."""
-    return initially_reactive(plate_wells(spark, data_dir)).select(
-        "barcode", "assay", F.col("first_run.run_date").alias("first_run_date"), "first_s_co", "retest_runs", "outcome", "days_to_retest"
-    )
+    cases = initially_reactive(plate_wells(spark, data_dir)).withColumn("first_run_date", F.col("first_run.run_date"))
+    return cases.select("barcode", "assay", "first_run_date", "first_s_co", "retest_runs", "outcome", "days_to_retest")
 
 
 def turnaround_days(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,7 +101,11 @@ def turnaround_days(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     histogram = (
         tested.join(require_not_null(collected, "collected_on"), "barcode")
-        .groupBy("assay", month_of(F.col("collected_on")).alias("collect_month"), F.datediff("tested_on", "collected_on").alias("days"))
+        .groupBy(
+            "assay",
+            month_of(F.col("collected_on")).alias("collect_month"),
+            F.datediff("tested_on", "collected_on").alias("days"),
+        )
         .count()
         .withColumn("usable", F.when(F.col("days") >= 0, F.col("count")).otherwise(0))
     )
@@ -121,7 +131,8 @@ def turnaround_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _sample_calls(wells: DataFrame) -> DataFrame:
     """Whether each barcode was ever ``reactive`` in each assay that tested it."""
-    return require_not_null(wells, "barcode", "assay", "call").groupBy("barcode", "assay").agg(F.bool_or(is_reactive()).alias("reactive"))
+    called = require_not_null(wells, "barcode", "assay", "call")
+    return called.groupBy("barcode", "assay").agg(F.bool_or(is_reactive()).alias("reactive"))
 
 
 def antibody_reactivity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -152,7 +163,9 @@ def plate_reader_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.bool_or(is_reactive()).alias("reader_reactive"))
     )
     plate, reader = F.col("reactive"), F.col("reader_reactive")
-    plate_share, reader_share, agreement = (F.count_if(event) / F.count("*") for event in (plate, reader, plate == reader))
+    plate_share, reader_share, agreement = (
+        F.count_if(event) / F.count("*") for event in (plate, reader, plate == reader)
+    )
     by_chance = plate_share * reader_share + (1 - plate_share) * (1 - reader_share)
     return (
         _sample_calls(plate_wells(spark, data_dir).where(decided))

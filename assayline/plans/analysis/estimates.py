@@ -74,7 +74,8 @@ def frequent_sample_ids(spark: SparkSession, data_dir: str) -> DataFrame:
         .withColumn("feed", F.lit(feed.name))
         for feed in FEEDS
     )
-    counts = materialize(stack(*partial_counts).groupBy("feed", "sample_id").agg(F.sum("count").alias("estimated_rows")))
+    estimate = F.sum("count").alias("estimated_rows")
+    counts = materialize(stack(*partial_counts).groupBy("feed", "sample_id").agg(estimate))
     totals = counts.groupBy("feed").agg(F.sum("estimated_rows").alias("feed_rows"))
     return (
         require_not_null(counts, "sample_id")
@@ -90,4 +91,5 @@ def _count_frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         tally = pc.value_counts(batch["sample_id"])
         frequent = tally.filter(pc.greater(tally.field("counts"), _COUNT_ERROR * len(batch)))
         ids, counts = frequent.field("values").to_pylist(), frequent.field("counts").to_pylist()
-        yield pa.record_batch({"sample_id": pa.array([*ids, None], pa.string()), "count": [*counts, len(batch) - sum(counts)]})
+        others = len(batch) - sum(counts)
+        yield pa.record_batch({"sample_id": pa.array([*ids, None], pa.string()), "count": [*counts, others]})

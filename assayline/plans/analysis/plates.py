@@ -59,7 +59,9 @@ def reactive_well_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.array_append(F.filter(clusters, lambda cluster: ~touches(cluster)), joined)
 
     clusters = F.aggregate("numbers", F.array().cast("array<array<int>>"), add_well)
-    names = F.transform(F.sort_array("cluster"), lambda number: well_name(F.floor(number / _ROW_STEP), number % _ROW_STEP))
+    names = F.transform(
+        F.sort_array("cluster"), lambda number: well_name(F.floor(number / _ROW_STEP), number % _ROW_STEP)
+    )
     return (
         sample_wells(plate_wells(spark, data_dir).where(F.col("call") == "POS"))
         .groupBy(*RUN_KEY)

@@ -33,7 +33,8 @@ def sample_master(spark: SparkSession, data_dir: str) -> DataFrame:
     """One line per sample of the raw forms, with its latest plate and reader results and how many it has."""
 
     def latest(rows: DataFrame, feed: Feed, **values: str) -> DataFrame:
-        chosen = F.struct("modified_at", "file_id", feed.item, *(F.col(source).alias(name) for name, source in values.items()))
+        renamed = (F.col(source).alias(name) for name, source in values.items())
+        chosen = F.struct("modified_at", "file_id", feed.item, *renamed)
         return (
             with_barcode(rows, feed.sample_column)
             .groupBy("barcode")
@@ -42,22 +43,26 @@ def sample_master(spark: SparkSession, data_dir: str) -> DataFrame:
         )
 
     files = read_deliveries(spark, data_dir)
-    records = with_barcode(enrollment_records(spark, data_dir)).select("barcode", "doc_id", ENROLLMENT.item, *MASTER_VALUES)
+    plate = latest(plate_rows(files), PLATE, plate_assay="assay", plate_s_co="s_co", plate_result="well_result")
+    reader = latest(reader_rows(files), READER, reader_s_co="s_co", reader_result="cutoff_result")
+    place = ["doc_id", ENROLLMENT.item]
+    records = with_barcode(enrollment_records(spark, data_dir)).select("barcode", *place, *MASTER_VALUES)
     return (
-        greatest_per_key(records, ["barcode"], ["doc_id", ENROLLMENT.item])
+        greatest_per_key(records, ["barcode"], place)
         .select("barcode", *MASTER_VALUES)
-        .join(latest(plate_rows(files), PLATE, plate_assay="assay", plate_s_co="s_co", plate_result="well_result"), "barcode", "left")
-        .join(latest(reader_rows(files), READER, reader_s_co="s_co", reader_result="cutoff_result"), "barcode", "left")
+        .join(plate, "barcode", "left")
+        .join(reader, "barcode", "left")
         .fillna(0, ["plate_rows", "reader_rows"])
     )
 
 
 def sample_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each barcode of the loaded tables, and whether it is not enrolled, not tested, or tested before collection."""
+    wells, readings = plate_wells(spark, data_dir), reader_readings(spark, data_dir)
     sightings = stack(
         enrollments(spark, data_dir).select("barcode", F.lit(ENROLLMENT.name).alias("feed"), "collect_date"),
-        plate_wells(spark, data_dir).select("barcode", F.lit(PLATE.name).alias("feed"), F.col("run_date").alias("tested_on")),
-        reader_readings(spark, data_dir).select("barcode", F.lit(READER.name).alias("feed"), stamp_day("read_date").alias("tested_on")),
+        wells.select("barcode", F.lit(PLATE.name).alias("feed"), F.col("run_date").alias("tested_on")),
+        readings.select("barcode", F.lit(READER.name).alias("feed"), stamp_day("read_date").alias("tested_on")),
     )
     status = (
         F.when(F.col("enrollment_rows") == 0, "not_enrolled")
@@ -69,7 +74,10 @@ def sample_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
         require_not_null(sightings, "barcode")
         .groupBy("barcode")
         .agg(
-            *(F.count_if(F.col("feed") == feed.name).alias(f"{feed.name}_rows") for feed in (ENROLLMENT, PLATE, READER)),
+            *(
+                F.count_if(F.col("feed") == feed.name).alias(f"{feed.name}_rows")
+                for feed in (ENROLLMENT, PLATE, READER)
+            ),
             F.min("collect_date").alias("collected_on"),
             F.min("tested_on").alias("first_tested_on"),
         )
@@ -83,7 +91,10 @@ def mistyped_id_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     An id has at most 100 such barcodes, so they are spelled out and looked up; ids are never compared in pairs.
     """
     ids = stack(
-        *(read_table(spark, data_dir, f"{feed.name}_history").select(canonical(feed.sample_column).alias("typed_id")) for feed in (PLATE, READER))
+        *(
+            read_table(spark, data_dir, f"{feed.name}_history").select(canonical(feed.sample_column).alias("typed_id"))
+            for feed in (PLATE, READER)
+        )
     )
     typed_id = F.col("typed_id")
     suspects = ids.where(~typed_id.rlike(BARCODE_PATTERN) & ~typed_id.isin("", *CONTROLS))

@@ -41,10 +41,9 @@ def run_instrument_inbox(root: str, folders: DataFrame, targets: Targets, run_at
     stamp = format_run_stamp(timestamp_literal(run_at), "text")
     files = with_text(materialize(read_inbox(list_inbox(folders, TEXT_SUFFIX, root), root)))
     texts = files.select("file_path", "file_text")
-    rejected_content = F.when(F.col("reason").isNotNull(), F.col("content")).alias("content")
     outcomes, plate, reader = side_by_side(
         spark,
-        lambda: materialize(file_outcomes(files).select("file_path", "feed", "reason", rejected_content)),
+        lambda: materialize(file_outcomes(files).select("file_path", "feed", "reason", _if_rejected("content"))),
         lambda: materialize(plate_rows(texts)),
         lambda: materialize(reader_rows(texts)),
     )
@@ -69,29 +68,38 @@ def run_enrollment_inbox(
     audit = AuditLog(targets.audit, run_at)
     stamp = format_run_stamp(timestamp_literal(run_at), "pdf")
     files = read_inbox(list_inbox(folders, PDF_SUFFIX, root), root).withColumnRenamed("content", "pdf_bytes")
-    forms = materialize(
-        decode_forms(files, decoder)
-        .withColumns({"feed": F.lit(ENROLLMENT.name), "content": F.when(F.col("reason").isNotNull(), F.col("pdf_bytes"))})
-        .drop("pdf_bytes")
-    )
+    decoded = decode_forms(files, decoder).select("*", F.lit(ENROLLMENT.name).alias("feed"), _if_rejected("pdf_bytes"))
+    forms = materialize(decoded.drop("pdf_bytes"))
     rows = materialize(form_rows(forms.select("file_path", "form", "reason")))
     books = load_feed(rows, ENROLLMENT, "file_path", targets.feeds[ENROLLMENT.name], audit, _rejected(forms))
     _archive(root, forms, books, stamp, targets, audit)
     return _report(forms, _row_counts(rows, ENROLLMENT), stamp).drop("feed")
 
 
+def _if_rejected(content: str) -> Column:
+    """Only the files that go to the quarantine need to carry their content any further."""
+    return F.when(F.col("reason").isNotNull(), F.col(content)).alias("content")
+
+
 def _rejected(outcomes: DataFrame) -> DataFrame:
     return quarantined_files(outcomes.where(F.col("reason").isNotNull()), "file_path", "content")
 
 
-def _archive(root: str, files: DataFrame, books: Sequence[DataFrame], stamp: Column, targets: Targets, audit: AuditLog) -> None:
+def _archive(
+    root: str, files: DataFrame, books: Sequence[DataFrame], stamp: Column, targets: Targets, audit: AuditLog
+) -> None:
     spark = files.sparkSession
     location = F.concat(F.lit(qualify(spark, root).rstrip("/") + "/"), F.ltrim("file_path", F.lit("/")))
     inputs = files.select(location.alias("location"), "file_path", "size_bytes", "modified_at")
     exports = (listed.select(F.col("path").alias("location"), file_name("path").alias("file_path")) for listed in books)
     run_folder = f"{targets.archive_folder}/{audit.run_at:%Y-%m-%d}_{audit.run_id}"
-    moved = archive_files(stack(inputs, *exports), run_folder, stamp).withColumn("run_at", timestamp_literal(audit.run_at))
-    audit.step("inbox", "archive", lambda: targets.manifest.append(moved).where(F.col("load_status") == ARCHIVED).count())
+
+    def move() -> int:
+        moves = archive_files(stack(inputs, *exports), run_folder, stamp)
+        recorded = targets.manifest.append(moves.withColumn("run_at", timestamp_literal(audit.run_at)))
+        return recorded.where(F.col("load_status") == ARCHIVED).count()
+
+    audit.step("inbox", "archive", move)
 
 
 def _row_counts(rows: DataFrame, feed: Feed) -> DataFrame:

@@ -30,6 +30,9 @@ MANIFEST_SCHEMA = (
     "file_id bigint, run_no int"
 )
 
+Selection = Callable[[DataFrame, DataFrame], DataFrame]
+"""Given the files and the manifest, the version and ``file_id`` of each file that a run should take."""
+
 
 def new_versions(files: DataFrame, manifest: DataFrame) -> DataFrame:
     """One delivery, the smallest ``file_id``, of each file version that the manifest does not list as archived."""
@@ -61,13 +64,12 @@ class AppendLoad:
     def under(cls, spark: SparkSession, folder: str) -> "AppendLoad":
         return cls(*(Table(spark, join(folder, name)) for name in ("plate", "reader", "manifest", "claims", "audit")))
 
-    def run(
-        self, files: DataFrame, run_at: datetime, select_new: Callable[[DataFrame, DataFrame], DataFrame] = new_versions
-    ) -> None:
+    def run(self, files: DataFrame, run_at: datetime, select_new: Selection = new_versions) -> None:
         """Load those of ``files`` that ``select_new`` picks, or finish the run that stopped. Logs its outcome."""
-        AuditLog(self.audit, run_at).step("inbox", "load", lambda: self._load(with_suffix(files, TEXT_SUFFIX), run_at, select_new))
+        texts = with_suffix(files, TEXT_SUFFIX)
+        AuditLog(self.audit, run_at).step("inbox", "load", lambda: self._load(texts, run_at, select_new))
 
-    def _load(self, files: DataFrame, run_at: datetime, select_new: Callable[[DataFrame, DataFrame], DataFrame]) -> int:
+    def _load(self, files: DataFrame, run_at: datetime, select_new: Selection) -> int:
         run_no = len(self.manifest.load_ids()) + 1
         load_id = f"run-{run_no}"
         claimed = self.claims.replace(select_new(files, self.manifest.read(MANIFEST_SCHEMA)), load_id)

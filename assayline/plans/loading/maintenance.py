@@ -34,15 +34,14 @@ def plate_history_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def excluded_barcodes(enrolled: DataFrame) -> DataFrame:
     """The barcodes that any row of their latest load withdraws from all tests."""
-    latest = enrolled.groupBy("barcode").agg(F.max(F.struct(LOAD_STAMP, excludes_all_tests().alias("excluded"))).alias("latest"))
-    return latest.where("latest.excluded").select("barcode")
+    latest = F.max(F.struct(LOAD_STAMP, excludes_all_tests().alias("excluded"))).alias("latest")
+    return enrolled.groupBy("barcode").agg(latest).where("latest.excluded").select("barcode")
 
 
 def purge_samples(table: Table, feed: Feed, barcodes: DataFrame) -> None:
     """Delete the rows of the given barcodes from a result table."""
-    stored = table.read()
-    remaining = lookup_join(stored.withColumn("barcode", barcode(feed.sample_column)), barcodes, ["barcode"], "left_anti")
-    table.replace(remaining.select(*stored.columns))
+    stored = table.read().withColumn("barcode", barcode(feed.sample_column))
+    table.replace(lookup_join(stored, barcodes, ["barcode"], "left_anti").drop("barcode"))
 
 
 def excluded_sample_purge(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,5 +59,9 @@ def excluded_sample_purge(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         stack(*side_by_side(spark, partial(purge, PLATE), partial(purge, READER)))
         .groupBy("feed", LOAD_STAMP)
-        .agg(rows_before.alias("rows_before"), (rows_before - rows_after).alias("rows_deleted"), rows_after.alias("rows_after"))
+        .agg(
+            rows_before.alias("rows_before"),
+            (rows_before - rows_after).alias("rows_deleted"),
+            rows_after.alias("rows_after"),
+        )
     )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from assayline.feeds import ENROLLMENT, PLATE, READER, WELL_KEY
 from assayline.functions.values import barcode, month_of
 from assayline.operators.keyed import greatest_per_key, least_per_key, unseen, upsert
-from assayline.operators.validation import LOAD_STAMP, conform_schema, stamp_load_time
+from assayline.operators.validation import conform_schema, stamp_load_time
 from assayline.plans import DEFAULT_RUN_AT
 from assayline.plans.history import current_enrollments, enrollments, with_barcode
 from assayline.plans.loading.feed_load import table_rows
@@ -48,20 +48,18 @@ def merge_plate_rows(rows: DataFrame, table: Table, quarantine: Table, run_at: d
     """
     missing_keys = [F.when(F.col(name).isNull(), f"{name}: missing_key") for name in WELL_KEY]
     precedence = ["modified_at", "file_id", PLATE.item]
-    with cached(rows.select(*precedence, *PLATE.columns)) as parsed:
-        valid, invalid = conform_schema(parsed, PLATE.fields, *missing_keys)
-        quarantine.append(quarantined_rows(invalid, PLATE, "file_id"))
-        winners = materialize(with_run_month(table_rows(greatest_per_key(valid, WELL_KEY, precedence), PLATE, run_at)))
+    valid, invalid = conform_schema(rows.select(*precedence, *PLATE.columns), PLATE.fields, *missing_keys)
+    quarantine.append(quarantined_rows(invalid, PLATE, "file_id"))
+    winners = materialize(with_run_month(table_rows(greatest_per_key(valid, WELL_KEY, precedence), PLATE, run_at)))
     table.rewrite(winners, lambda current: upsert(current, winners, WELL_KEY))
 
 
 def append_reader_rows(rows: DataFrame, table: Table, quarantine: Table, run_at: datetime) -> None:
     """Append the first row of each reading that the table lacks. Stored rows are never touched."""
-    with cached(rows):
-        valid, invalid = conform_schema(rows, READER.fields)
-        quarantine.append(quarantined_rows(invalid, READER, "file_id"))
-        readings = table_rows(least_per_key(valid, READING_KEY, ["file_id", READER.item]), READER, run_at)
-        table.append(unseen(readings, table.read(readings.schema), READING_KEY))
+    valid, invalid = conform_schema(rows, READER.fields)
+    quarantine.append(quarantined_rows(invalid, READER, "file_id"))
+    readings = table_rows(least_per_key(valid, READING_KEY, ["file_id", READER.item]), READER, run_at)
+    table.append(unseen(readings, table.read(readings.schema), READING_KEY))
 
 
 def merge_enrollment_rows(rows: DataFrame, register: Table, quarantine: Table, run_at: datetime) -> DataFrame:
@@ -97,5 +95,6 @@ def reader_history_append(spark: SparkSession, data_dir: str, run_at: datetime =
 def enrollment_upsert(spark: SparkSession, data_dir: str, run_at: datetime = DEFAULT_RUN_AT) -> DataFrame:
     """The register of each sample's current enrollment after new forms were merged, and what happened to each row."""
     register = working_copy(with_barcode_range(current_enrollments(enrollments(spark, data_dir))), BARCODE_RANGE)
-    actions = merge_enrollment_rows(enrollment_records(spark, data_dir), register, scratch_table(spark, "quarantine"), run_at)
+    quarantine = scratch_table(spark, "quarantine")
+    actions = merge_enrollment_rows(enrollment_records(spark, data_dir), register, quarantine, run_at)
     return register.read().drop(BARCODE_RANGE).join(actions, "barcode", "left").fillna({"merge_action": "kept"})

@@ -32,7 +32,8 @@ def predict_feeds(labelled: DataFrame, files: DataFrame) -> DataFrame:
 
 def _with_features(files: DataFrame) -> DataFrame:
     words = F.array_distinct(F.regexp_extract_all("file_text", F.lit("[A-Za-z]+"), 0))
-    return HashingTF(numFeatures=_HASHED_WORDS, inputCol="words", outputCol="features").transform(files.withColumn("words", words))
+    hashing = HashingTF(numFeatures=_HASHED_WORDS, inputCol="words", outputCol="features")
+    return hashing.transform(files.withColumn("words", words))
 
 
 def feed_classifier(spark: SparkSession, data_dir: str, trained_before: datetime = datetime(2024, 11, 1)) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from assayline.feeds import ENROLLMENT, FORM_HEADING_ROWS, FORM_WIDTH
 from assayline.functions.text import blank_to_null
 from assayline.operators.cells import table_width
-from assayline.operators.keyed import lookup_join
+from assayline.operators.keyed import lookup_join, regroup
 from assayline.scratch import materialize
 from assayline.sources.tables import read_table
 
@@ -25,7 +25,7 @@ _MIN_SCORE = math.log(0.002)
 
 
 def cell_traits(cells: DataFrame) -> DataFrame:
-    """How often each column of each table shows each hashed ``trait``.
+    """One row per hashed ``trait`` of each cell.
 
     A filled cell has two traits: its text with every digit made a 9, and its outline, in which runs of letters
     and of digits shrink to one character. Heading cells and body cells have separate traits.
@@ -34,7 +34,9 @@ def cell_traits(cells: DataFrame) -> DataFrame:
     is_heading = F.col("row_no") < FORM_HEADING_ROWS
     masked = F.translate(text, "012345678", "999999999")
     outline = F.regexp_replace(F.regexp_replace(masked, r"\p{L}[\p{L}\s]*", "a"), "9+", "9")
-    traits = (F.pmod(F.hash(F.lit(kind), is_heading, form), _TRAIT_BUCKETS) for kind, form in enumerate((masked, outline)))
+    traits = (
+        F.pmod(F.hash(F.lit(kind), is_heading, form), _TRAIT_BUCKETS) for kind, form in enumerate((masked, outline))
+    )
     return (
         cells.where(text != "")
         .select(*_COLUMN, is_heading.alias("is_heading"), F.explode(F.array(*traits)).alias("trait"))
@@ -46,8 +48,14 @@ def learn_fields(traits: DataFrame) -> DataFrame:
     counts = materialize(traits.groupBy("is_heading", "trait", "col_no").count())
     totals = counts.groupBy("is_heading", "col_no").agg(F.sum("count").alias("total"))
     share = F.col("count") / F.col("total")
-    log_shares = (F.log(_UNSEEN_SHARE + F.sum(F.when(F.col("col_no") == field_no, share).otherwise(0))) for field_no in _FIELD_NOS)
-    return counts.join(totals, ["is_heading", "col_no"]).groupBy("is_heading", "trait").agg(F.array(*log_shares).alias("log_shares"))
+    log_shares = (
+        F.log(_UNSEEN_SHARE + F.sum(F.when(F.col("col_no") == field_no, share).otherwise(0))) for field_no in _FIELD_NOS
+    )
+    return (
+        counts.join(totals, ["is_heading", "col_no"])
+        .groupBy("is_heading", "trait")
+        .agg(F.array(*log_shares).alias("log_shares"))
+    )
 
 
 def match_columns(traits: DataFrame, model: DataFrame) -> DataFrame:
@@ -57,10 +65,11 @@ def match_columns(traits: DataFrame, model: DataFrame) -> DataFrame:
     taken one by one, so that no column or field is used twice.
     """
     unseen = F.lit(math.log(_UNSEEN_SHARE))
+    means = (F.avg(F.coalesce(F.get("log_shares", field_no), unseen)) for field_no in _FIELD_NOS)
     scores = (
         lookup_join(traits, model, ["is_heading", "trait"], "left")
         .groupBy(*_COLUMN, "is_heading")
-        .agg(F.array(*(F.avg(F.coalesce(F.get("log_shares", field_no), unseen)) for field_no in _FIELD_NOS)).alias("scores"))
+        .agg(F.array(*means).alias("scores"))
         .select(*_COLUMN, F.posexplode("scores").alias("field_no", "score"))
         .groupBy(*_COLUMN, "field_no")
         .agg(F.avg("score").alias("score"))
@@ -70,7 +79,9 @@ def match_columns(traits: DataFrame, model: DataFrame) -> DataFrame:
     ranked = scores.groupBy(*_TABLE).agg(F.sort_array(F.collect_list(pair)).alias("pairs"))
 
     def take_if_free(taken: Column, candidate: Column) -> Column:
-        clash = F.exists(taken, lambda old: (old["col_no"] == candidate["col_no"]) | (old["field_no"] == candidate["field_no"]))
+        clash = F.exists(
+            taken, lambda old: (old["col_no"] == candidate["col_no"]) | (old["field_no"] == candidate["field_no"])
+        )
         return F.when(clash, taken).otherwise(F.array_append(taken, candidate))
 
     matched = ranked.withColumn("taken", F.aggregate("pairs", F.slice("pairs", 1, 0), take_if_free))
@@ -92,19 +103,27 @@ def recover_forms(cells: DataFrame) -> DataFrame:
     model = learn_fields(lookup_join(traits, widths.where(F.col("width") == FORM_WIDTH), _TABLE, "left_semi"))
     sources = F.col("sources")
     moved = F.exists(F.transform(sources, lambda col_no, field_no: col_no != field_no), lambda differs: differs)
-    irregular = materialize(match_columns(traits, model).join(widths, _TABLE).where((F.col("width") != FORM_WIDTH) | moved))
+    matched = match_columns(traits, model).join(widths, _TABLE)
+    irregular = materialize(matched.where((F.col("width") != FORM_WIDTH) | moved))
 
     body = cells.where(F.col("row_no") >= FORM_HEADING_ROWS).join(irregular, _TABLE)
     values = (
         F.max(F.when(F.col("col_no") == F.get(sources, field_no), blank_to_null(F.col("cell_text")))).alias(name)
         for field_no, name in enumerate(ENROLLMENT.columns)
     )
-    missing = F.concat_ws(",", *(F.when(F.get(sources, no).isNull(), name) for no, name in enumerate(ENROLLMENT.columns)))
+    missing = F.concat_ws(
+        ",", *(F.when(F.get(sources, no).isNull(), name) for no, name in enumerate(ENROLLMENT.columns))
+    )
     return (
-        body.groupBy(*_TABLE, "row_no", "width", "sources")
-        .agg(*values)
+        regroup(body, [*_TABLE, "row_no", "width", "sources"], *values)
         .dropna(how="all", subset=ENROLLMENT.columns[1:])
-        .select(*_TABLE, "row_no", F.col("width").alias("column_count"), missing.alias("missing_fields"), *ENROLLMENT.columns)
+        .select(
+            *_TABLE,
+            "row_no",
+            F.col("width").alias("column_count"),
+            missing.alias("missing_fields"),
+            *ENROLLMENT.columns,
+        )
     )
 
 

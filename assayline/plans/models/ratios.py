@@ -7,9 +7,9 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from assayline.operators.keyed import lookup_join
 from assayline.operators.validation import require_not_null
 from assayline.plans.history import plate_wells, reader_readings
+from assayline.scratch import materialize
 
 MIN_PAIRS = 3
 MIN_DEVIATION = 0.01
@@ -31,8 +31,9 @@ def _positive_ratios(rows: DataFrame, *required: str) -> DataFrame:
 def reader_plate_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per assay, the least-squares line from a sample's mean log ratio on the reader to that on the plate."""
     mean_log = F.avg(F.log("ratio"))
-    on_reader = _positive_ratios(reader_readings(spark, data_dir)).groupBy("barcode").agg(mean_log.alias("x"))
-    on_plate = _positive_ratios(plate_wells(spark, data_dir), "assay").groupBy("barcode", "assay").agg(mean_log.alias("y"))
+    wells, readings = plate_wells(spark, data_dir), reader_readings(spark, data_dir)
+    on_reader = _positive_ratios(readings).groupBy("barcode").agg(mean_log.alias("x"))
+    on_plate = _positive_ratios(wells, "assay").groupBy("barcode", "assay").agg(mean_log.alias("y"))
     moments = (
         on_plate.join(on_reader, "barcode")
         .groupBy("assay")
@@ -64,16 +65,21 @@ def ratio_mixture_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     Spark reduces each assay to a fine histogram of bounded size, on which expectation-maximization needs no further
     pass over the data. The likelihood that is reported comes from the exact values.
     """
-    values = (
+    values = materialize(
         _positive_ratios(plate_wells(spark, data_dir), "assay")
         .groupBy("assay", "ratio")
         .count()
         .withColumn("x", F.log("ratio"))
     )
     x, count = F.col("x"), F.col("count")
-    mixtures = (
+    mixtures = materialize(
         values.groupBy("assay", F.floor(x / _BIN_WIDTH).alias("bin"))
-        .agg(F.sum(count).alias("n"), F.sum(count * x).alias("sum_x"), F.sum(count * x * x).alias("sum_xx"), F.count("*").alias("ratios"))
+        .agg(
+            F.sum(count).alias("n"),
+            F.sum(count * x).alias("sum_x"),
+            F.sum(count * x * x).alias("sum_xx"),
+            F.count("*").alias("ratios"),
+        )
         .groupBy("assay")
         .applyInPandas(_fit_mixture, "assay string, " + ", ".join(f"{name} double" for name in _MIXTURE_COLUMNS))
     )
@@ -81,7 +87,7 @@ def ratio_mixture_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     high = _log_density(x, F.col("high_mean"), F.col("high_sd"), F.col("high_weight"))
     either = F.greatest(low, high) + F.log1p(F.exp(-F.abs(low - high)))
     return (
-        lookup_join(values, mixtures, ["assay"])
+        values.join(mixtures, "assay")
         .groupBy("assay", *_MIXTURE_COLUMNS)
         .agg(F.sum(count).alias("value_count"), (F.sum(count * either) / F.sum(count)).alias("mean_log_likelihood"))
         .select("assay", "value_count", *_MIXTURE_COLUMNS, "mean_log_likelihood")

@@ -28,8 +28,8 @@ def case_features(wells: DataFrame) -> DataFrame:
     A weak signal, an instrument flag, or a strongly reactive well next door all point to a false reaction.
     """
     cases = initially_reactive(wells).where(F.col("first_s_co").isNotNull()).select("*", "first_run.*")
-    number = F.when(is_well(F.col("well")), well_number(F.col("well")))
-    reactive = materialize(wells.where(is_reactive()).select(*RUN_KEY, "barcode", "assay", "flag", "ratio", number.alias("number")))
+    number = F.when(is_well(F.col("well")), well_number(F.col("well"))).alias("number")
+    reactive = materialize(wells.where(is_reactive()).select(*RUN_KEY, "barcode", "assay", "flag", "ratio", number))
     next_door = (
         reactive.select(*RUN_KEY, "ratio", F.explode(adjacent_wells(F.col("number"))).alias("number"))
         .groupBy(*RUN_KEY, "number")
@@ -60,7 +60,8 @@ def predict_confirmation(training: DataFrame, cases: DataFrame) -> DataFrame:
     assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
     examples = training.select(*FEATURES, (F.col("outcome") == CONFIRMED).cast("long").alias("label"))
     # One neutral example of each outcome keeps the fit finite when the real ones are few or all alike.
-    priors = training.sparkSession.range(2, numPartitions=1).toDF("label").withColumns(dict.fromkeys(FEATURES, F.lit(0.0)))
+    both_outcomes = training.sparkSession.range(2, numPartitions=1).toDF("label")
+    priors = both_outcomes.withColumns(dict.fromkeys(FEATURES, F.lit(0.0)))
     regression = GeneralizedLinearRegression(family="binomial", regParam=_RIDGE, tol=1e-3)
     model = regression.fit(assembler.transform(stack(examples, priors)))
     probability = F.least(F.greatest("prediction", F.lit(_MIN_PROBABILITY)), F.lit(1 - _MIN_PROBABILITY))
@@ -69,7 +70,8 @@ def predict_confirmation(training: DataFrame, cases: DataFrame) -> DataFrame:
 
 def retest_confirmation_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chance of confirmation for the samples that await a retest, and for held-out ones to check it against."""
-    case_set = F.when(F.col("outcome") == NOT_RETESTED, "pending").when(F.right("barcode", F.lit(1)).isin(*_TEST_DIGITS), "test")
+    held_out = F.right("barcode", F.lit(1)).isin(*_TEST_DIGITS)
+    case_set = F.when(F.col("outcome") == NOT_RETESTED, "pending").when(held_out, "test")
     cases = materialize(case_features(plate_wells(spark, data_dir)).withColumn("case_set", case_set))
     scored = predict_confirmation(cases.where(F.col("case_set").isNull()), cases.where(F.col("case_set").isNotNull()))
     return scored.select("barcode", "assay", "case_set", "outcome", "probability")

@@ -40,7 +40,9 @@ def scan_inbox(spark: SparkSession, data_dir: str) -> DataFrame:
     named = F.concat_ws("+", *(F.when(names_feed(feed), feed.name) for feed in (PLATE, READER)))
     text_feeds = F.coalesce(blank_to_null(named), F.lit(UNROUTED))
     feeds = F.when(F.col("suffix") == PDF_SUFFIX, ENROLLMENT.name).otherwise(text_feeds)
-    picked = _picked_deliveries(spark, data_dir).select("site_code", "suffix", *SCAN_ORDER, "size_bytes", feeds.alias("feeds"))
+    picked = _picked_deliveries(spark, data_dir).select(
+        "site_code", "suffix", *SCAN_ORDER, "size_bytes", feeds.alias("feeds")
+    )
     return number_rows(picked, ["site_code", "suffix"], SCAN_ORDER, "scan_no").select(
         "suffix", "delivery_id", "site_code", "file_name", "size_bytes", "scan_no", "feeds"
     )
@@ -58,7 +60,13 @@ def first_n_files(spark: SparkSession, data_dir: str, batch_size: int = 2) -> Da
         candidates.withColumn("place", F.row_number().over(Window.partitionBy("site_code").orderBy(*SCAN_ORDER)))
         .where(F.col("place") <= batch_size)
         .join(backlog, "site_code")
-        .select("site_code", (F.col("place") - 1).alias("batch_no"), F.col("delivery_id").alias("doc_id"), "file_path", "waiting")
+        .select(
+            "site_code",
+            (F.col("place") - 1).alias("batch_no"),
+            F.col("delivery_id").alias("doc_id"),
+            "file_path",
+            "waiting",
+        )
     )
     taken = read_table(spark, data_dir, "pdf_files").join(batch, "doc_id", "left_semi")
     counts = form_rows(decode_forms(taken)).groupBy("doc_id").count()

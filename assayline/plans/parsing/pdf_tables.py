@@ -8,6 +8,7 @@ from assayline.functions.arrays import once
 from assayline.operators.cells import name_by_first_row
 from assayline.operators.grids import assemble_rows, fill_tables, grid_cells, merged_cells
 from assayline.plans.parsing.routing import with_suffix
+from assayline.scratch import materialize
 from assayline.sources.pdf import ruled_tables, straightening
 from assayline.sources.pdf_marks import Decoder, decode_pages
 from assayline.sources.tables import read_deliveries, read_table
@@ -32,14 +33,17 @@ def extract_pdf_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return pdf_cells(read_deliveries(spark, data_dir, "pdf_files"))
 
 
-def irregular_pdf_tables(spark: SparkSession, data_dir: str, tolerance: float = 2.0, decoder: Decoder = decode_pages) -> DataFrame:
+def irregular_pdf_tables(
+    spark: SparkSession, data_dir: str, tolerance: float = 2.0, decoder: Decoder = decode_pages
+) -> DataFrame:
     """The cells of untidy ruled tables, with ``row_span`` and ``col_span`` for merged ones.
 
     Pages may be rotated or slightly askew. Rules may be lines, thin rectangles or thin images, and may miss each
     other by ``tolerance`` points. Scanned pages and fonts with their own encoding need another ``decoder``.
     """
-    documents = decode_documents(read_deliveries(spark, data_dir, "pdf_files"), decoder=straightening(decoder, tolerance))
-    return merged_cells(documents.select("doc_id", F.inline("tables")), TABLE_KEY)
+    files = read_deliveries(spark, data_dir, "pdf_files")
+    documents = decode_documents(files, decoder=straightening(decoder, tolerance))
+    return merged_cells(materialize(documents.select("doc_id", F.inline("tables"))), TABLE_KEY)
 
 
 def assemble_table_cells(spark: SparkSession, data_dir: str) -> DataFrame:

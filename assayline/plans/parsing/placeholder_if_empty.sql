@@ -7,4 +7,5 @@ WITH site_rows AS (
 )
 SELECT * FROM site_rows
 UNION ALL
-SELECT DISTINCT site_code, ' ', ' ', ' ', ' ', ' ', ' ', ' ', ' ' FROM drop_folders ANTI JOIN site_rows USING (site_code)
+SELECT DISTINCT site_code, ' ', ' ', ' ', ' ', ' ', ' ', ' ', ' '
+FROM drop_folders ANTI JOIN site_rows USING (site_code)

@@ -47,11 +47,12 @@ def salvage_lines(lines: DataFrame, segment_lines: int = SEGMENT_LINES) -> DataF
     """The intact samples of misaligned exports, found by their tags and not by counting."""
     nearby = F.col("nearby")
     starts = F.filter(positions(F.array_size("records")), lambda start: _opens_intact_sample(nearby, start))
+    blocks = F.transform(starts, lambda start: block_at(nearby, start, BLOCK_SIZE))
     samples = (
         export_segments(lines, segment_lines)
         .where(F.col("reason").isNotNull())
         .withColumn("nearby", F.concat("records", "after"))
-        .select("export_id", F.explode(F.transform(starts, lambda start: block_at(nearby, start, BLOCK_SIZE))).alias("block"))
+        .select("export_id", F.explode(blocks).alias("block"))
     )
     line_no = F.get("block", 0)["line_no"].alias("line_no")
     return pivot_blocks(samples, READER_EXPORT).select("export_id", line_no, *READER.columns)
@@ -77,7 +78,8 @@ def tie_comments(lines: DataFrame, segment_lines: int = SEGMENT_LINES) -> DataFr
     """Each comment with the line that opens its section, and the sample that the section's first result names."""
     tag, line = F.col("record.tag"), F.col("record.line")
     names_sample = (tag == RESULT) & (record_field(line, SEQUENCE_FIELD, READER_EXPORT) == "1")
-    segments = gather_segments(line_records(lines).where(tag.isin(PATIENT, COMMENT) | names_sample), ["export_id"], segment_lines)
+    relevant = line_records(lines).where(tag.isin(PATIENT, COMMENT) | names_sample)
+    segments = gather_segments(relevant, ["export_id"], segment_lines)
     landmarks = materialize(
         segments.select("export_id", F.inline(_without_plain_sections(F.col("records"))))
         .withColumn("text", record_field(F.col("line"), VALUE_FIELD, READER_EXPORT))
@@ -104,10 +106,11 @@ def tie_comments(lines: DataFrame, segment_lines: int = SEGMENT_LINES) -> DataFr
 def _without_plain_sections(landmarks: Column) -> Column:
     """Drop the sections that are seen to end without a comment, which nearly all do."""
 
-    def opens_plain_section(index: Column) -> Column:
-        return block_at(landmarks, index, 3)["tag"] == F.lit([PATIENT, RESULT, PATIENT])
+    def in_plain_section(record: Column, index: Column) -> Column:
+        start = F.when(record["tag"] == RESULT, index - 1).otherwise(index)
+        return block_at(landmarks, start, 3)["tag"] == F.lit([PATIENT, RESULT, PATIENT])
 
-    return F.filter(landmarks, lambda record, index: ~opens_plain_section(index - (record["tag"] == RESULT).cast("int")))
+    return F.filter(landmarks, lambda record, index: ~in_plain_section(record, index))
 
 
 def reader_results_from_lines(spark: SparkSession, data_dir: str) -> DataFrame:

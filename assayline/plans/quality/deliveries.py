@@ -24,7 +24,8 @@ def repeated_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Texts are compared by their SHA-256 digest, so no text is shuffled.
     """
-    files = read_deliveries(spark, data_dir).where((names_feed(PLATE) | names_feed(READER)) & (F.col("file_text") != ""))
+    routed = names_feed(PLATE) | names_feed(READER)
+    files = read_deliveries(spark, data_dir).where(routed & (F.col("file_text") != ""))
     prints = materialize(
         with_outcomes(files).select(
             "file_id",
@@ -39,13 +40,14 @@ def repeated_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.min(F.struct("arrived_at", "file_id", "file_path")).alias("original"), F.count("*").alias("copies"))
         .where(F.col("copies") > 1)
     )
+    repeat_kind = F.when(F.col("file_path") == F.col("original.file_path"), "resent").otherwise("renamed")
     return (
         lookup_join(prints, originals, ["digest"])
         .where(F.col("file_id") != F.col("original.file_id"))
         .select(
             "file_id",
             F.col("original.file_id").alias("original_id"),
-            F.when(F.col("file_path") == F.col("original.file_path"), "resent").otherwise("renamed").alias("repeat_kind"),
+            repeat_kind.alias("repeat_kind"),
             seconds_between(F.col("original.arrived_at"), F.col("arrived_at")).alias("delay_seconds"),
             "extra_rows",
         )
@@ -61,9 +63,12 @@ def delivery_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.count("*").alias("delivery_count"), F.count_if(is_late()).alias("late_count"))
     )
     arrived_at = F.col("arrived_at")
-    gaps = scan(arrivals, ["folder_path"], ["arrived_at"], span=arrived_at.cast("date"), previous=last_before(arrived_at))
-    shortness = -seconds_between(F.col("previous"), arrived_at)
-    gap = F.when(F.col("previous").isNotNull(), F.struct(shortness.alias("shortness"), "previous"))
+    gaps = scan(
+        arrivals, ["folder_path"], ["arrived_at"], span=arrived_at.cast("date"), previous=last_before(arrived_at)
+    )
+    opened_at = F.coalesce("previous", F.when(F.col("delivery_count") > 1, arrived_at))
+    shortness = -seconds_between(opened_at, arrived_at)
+    gap = F.when(opened_at.isNotNull(), F.struct(shortness.alias("shortness"), opened_at.alias("opened_at")))
     freshness = gaps.groupBy("folder_path").agg(
         F.sum("delivery_count").alias("delivery_count"),
         F.sum("late_count").alias("late_count"),
@@ -80,6 +85,6 @@ def delivery_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
             "late_count",
             "last_arrived_at",
             (-F.col("longest.shortness")).alias("longest_gap_seconds"),
-            F.col("longest.previous").alias("gap_started_at"),
+            F.col("longest.opened_at").alias("gap_started_at"),
         )
     )

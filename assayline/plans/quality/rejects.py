@@ -46,25 +46,22 @@ def rejected_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rejected_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each parsed value that its table would refuse, whole, with its place and the reason."""
-    return stack(
-        *(
-            parsed_rows(spark, data_dir, feed).select(
-                F.lit(feed.name).alias("feed"), SOURCE_ID, F.col(feed.item).alias("item_no"), refused_values(feed.fields)
-            )
-            for feed in FEEDS
-        )
-    )
+
+    def refused(feed: Feed) -> DataFrame:
+        place = F.lit(feed.name).alias("feed"), SOURCE_ID, F.col(feed.item).alias("item_no")
+        return parsed_rows(spark, data_dir, feed).select(*place, refused_values(feed.fields))
+
+    return stack(*map(refused, FEEDS))
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts, longest text and most frequent value of every parsed column, to check widths and types before a load."""
-    profiles = (
-        profile_columns(parsed_rows(spark, data_dir, feed).select(*feed.columns)).withColumn("feed", F.lit(feed.name))
-        for feed in FEEDS
-    )
-    return stack(*profiles).select(
-        "feed", "column_name", "row_count", "null_count", "distinct_count", "numeric_count", "max_length", "top_value", "top_count"
-    )
+
+    def profile(feed: Feed) -> DataFrame:
+        values = parsed_rows(spark, data_dir, feed).select(*feed.columns)
+        return profile_columns(values).select(F.lit(feed.name).alias("feed"), "*")
+
+    return stack(*map(profile, FEEDS)).drop("column_no")
 
 
 def line_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,7 +87,7 @@ def line_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _line_classes(files: DataFrame, feed: Feed, leading_lines: int, lines_per_row: int) -> DataFrame:
-    """Count the classes from three arrays: all ``lines``, the ``filled`` ones that follow the leading ones, and the ``data``."""
+    """Count from three arrays: all ``lines``, the ``filled`` ones after the leading ones, and those with ``data``."""
 
     def size(name: str) -> Column:
         return F.coalesce(F.array_size(name), F.lit(0)).cast("long")

@@ -19,9 +19,9 @@ COMPARED_VALUES = ("patient_id", "od", "s_co", "well_result")
 
 def report_layout_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The periods in which each instrument's consecutive reports had the same heading line."""
-    reports = plate_reports(read_deliveries(spark, data_dir))
-    layouts = materialize(reports.select("instrument_id", *REPORT_ORDER, heading_line(F.col("table")).alias("heading_line")))
-    spanned = with_range_spans(require_not_null(layouts, "instrument_id", "heading_line"), ["instrument_id"], REPORT_ORDER, "span")
+    reports = plate_reports(read_deliveries(spark, data_dir)).withColumn("heading_line", heading_line(F.col("table")))
+    layouts = materialize(reports.select("instrument_id", *REPORT_ORDER, "heading_line")).dropna()
+    spanned = with_range_spans(layouts, ["instrument_id"], REPORT_ORDER, "span")
     timeline = {"by": ["instrument_id"], "order": REPORT_ORDER, "span": F.col("span")}
 
     compared = scan(spanned, **timeline, previous=last_before(F.col("heading_line")))
@@ -54,12 +54,11 @@ def corrected_report_changes(spark: SparkSession, data_dir: str) -> DataFrame:
         next_id=first_after(file_id),
     ).select("file_id", "previous_id", "next_id")
     reissued = rows.join(chain.dropna(how="all", subset=["previous_id", "next_id"]), "file_id")
-    wells = greatest_per_key(
-        reissued.select("file_id", "well", "line_no", "previous_id", "next_id", F.struct(*COMPARED_VALUES).alias("values")),
-        ["file_id", "well"],
-        ["line_no"],
+    lines = reissued.select(*chain.columns, "well", "line_no", F.struct(*COMPARED_VALUES).alias("values"))
+    wells = greatest_per_key(lines, ["file_id", "well"], ["line_no"])
+    newer = require_not_null(wells, "previous_id").select(
+        "file_id", "well", "previous_id", F.col("values").alias("new")
     )
-    newer = require_not_null(wells, "previous_id").select("file_id", "well", "previous_id", F.col("values").alias("new"))
     older = require_not_null(wells, "next_id").select(
         F.col("next_id").alias("file_id"), "well", file_id.alias("previous_id"), F.col("values").alias("old")
     )

@@ -1,6 +1,7 @@
 -- uses: plate_tables
 WITH compared AS (
-    SELECT *, heading_line <> lag(heading_line) OVER (PARTITION BY instrument_id ORDER BY modified_at, file_id) AS changed
+    SELECT *,
+        heading_line <> lag(heading_line) OVER (PARTITION BY instrument_id ORDER BY modified_at, file_id) AS changed
     FROM plate_tables JOIN text_files USING (file_id)
     WHERE instrument_id IS NOT NULL AND heading_line IS NOT NULL
 ), numbered AS (

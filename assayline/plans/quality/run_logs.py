@@ -44,7 +44,11 @@ def audit_rows(parsed: DataFrame) -> DataFrame:
     return (
         parsed.where(F.col("logged_at").isNotNull())
         .groupBy(*_STEP_KEY, "logged_at")
-        .agg(F.max_by("status", "line_no").alias("status"), F.max("line_no").alias("line_no"), F.count("*").alias("entry_count"))
+        .agg(
+            F.max_by("status", "line_no").alias("status"),
+            F.max("line_no").alias("line_no"),
+            F.count("*").alias("entry_count"),
+        )
     )
 
 
@@ -63,7 +67,9 @@ def find_streaks(audit: DataFrame, span_lines: int = _SPAN_LINES) -> DataFrame:
             F.max_by("logged_at", "line_no").alias("last_failed_at"),
         )
         .withColumn("recovered_at", F.col("recovery.logged_at"))
-        .select("log_id", "first_line", "feed", "step", "failure_count", "first_failed_at", "last_failed_at", "recovered_at")
+        .select(
+            "log_id", "first_line", "feed", "step", "failure_count", "first_failed_at", "last_failed_at", "recovered_at"
+        )
     )
 
 

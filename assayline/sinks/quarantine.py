@@ -24,7 +24,9 @@ def quarantined_rows(rows: DataFrame, feed: Feed, source: str) -> DataFrame:
 
 def quarantined_files(files: DataFrame, source: str, content: str) -> DataFrame:
     """Files with a ``feed`` and a ``reason``, with the raw bytes of the column ``content``."""
-    return _entries(files, feed=F.col("feed"), source=F.col(source), file_path=F.col("file_path"), content=F.col(content))
+    return _entries(
+        files, feed=F.col("feed"), source=F.col(source), file_path=F.col("file_path"), content=F.col(content)
+    )
 
 
 def _entries(rows: DataFrame, **values: Column) -> DataFrame:

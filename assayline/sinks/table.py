@@ -59,7 +59,9 @@ class Table:
         """Add ``rows`` without touching the stored ones, and return them as stored."""
         return self._write(rows, load_id, keep=lambda folder: True)
 
-    def rewrite(self, affected: DataFrame, change: Callable[[DataFrame], DataFrame], load_id: str | None = None) -> None:
+    def rewrite(
+        self, affected: DataFrame, change: Callable[[DataFrame], DataFrame], load_id: str | None = None
+    ) -> None:
         """Replace the partitions in which ``affected`` has rows by ``change`` of their content.
 
         This is how rows are merged or deleted: the other partitions are neither read nor written.
@@ -82,10 +84,10 @@ class Table:
             raise ValueError(f"{rows.schema.simpleString()} does not match the columns of {self.path}")
 
         load = f"load={uuid.uuid4().hex}"
+        writer = rows.write
         if self.partition_by:
-            rows.hint("rebalance", self.partition_by).write.partitionBy(self.partition_by).parquet(storage.join(self.path, load))
-        else:
-            rows.write.parquet(storage.join(self.path, load))
+            writer = rows.hint("rebalance", self.partition_by).write.partitionBy(self.partition_by)
+        writer.parquet(storage.join(self.path, load))
         added = self._data_folders(load)
         self._commit(
             {

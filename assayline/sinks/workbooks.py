@@ -24,7 +24,12 @@ _LABEL_LENGTH = 60
 
 
 def export_workbooks(
-    rows: DataFrame, feed: Feed, source: str, folder: str, series: Column | None = None, sheet_rows: int = MAX_SHEET_ROWS
+    rows: DataFrame,
+    feed: Feed,
+    source: str,
+    folder: str,
+    series: Column | None = None,
+    sheet_rows: int = MAX_SHEET_ROWS,
 ) -> DataFrame:
     """Write a feed's text rows to ``folder``, in order of the column ``source`` and of their place in that file.
 

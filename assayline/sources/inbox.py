@@ -14,6 +14,7 @@ from assayline.storage import join, list_folder, qualify, read_bytes
 _LISTING = pa.schema([("file_path", pa.string()), ("size_bytes", pa.int64()), ("modified_at", pa.timestamp("us"))])
 _LISTING_COLUMNS = "file_path string, size_bytes bigint, modified_at timestamp_ntz"
 _FILES_PER_BATCH = 256
+_FILES_PER_TASK = 10_000
 _SCHEME_AND_HOST = r"^\w+:(//[^/]*)?"
 
 
@@ -75,6 +76,7 @@ def stream_inbox(spark: SparkSession, root: str, suffix: str, archive: str | Non
     the files of a batch there during the next one.
     """
     root = qualify(spark, root)
+    cores = spark.sparkContext.defaultParallelism
     options = {"cleanSource": "archive", "sourceArchiveDir": archive} if archive else {}
     files = spark.readStream.load(
         root,
@@ -82,10 +84,12 @@ def stream_inbox(spark: SparkSession, root: str, suffix: str, archive: str | Non
         schema="path string, modificationTime timestamp, length bigint, content binary",
         pathGlobFilter=f"*{suffix}",
         recursiveFileLookup=True,
+        maxFilesPerTrigger=_FILES_PER_TASK * cores,
         **options,
     )
     root_length = len(re.sub(_SCHEME_AND_HOST, "", root).rstrip("/"))
-    return files.select(
+    # Left alone, Spark would start a task, and later write a file, for every 32 of these small files.
+    return files.coalesce(cores).select(
         F.substr(F.regexp_replace("path", _SCHEME_AND_HOST, ""), F.lit(root_length + 1)).alias("file_path"),
         F.col("length").alias("size_bytes"),
         F.convert_timezone(None, F.lit("UTC"), F.col("modificationTime").cast("timestamp_ntz")).alias("modified_at"),

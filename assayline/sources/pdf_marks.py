@@ -43,10 +43,10 @@ def decode_pages(data: bytes, last_page: int | None = None) -> list[PageMarks]:
     """The marks of a file's pages. Damage anywhere makes it unreadable, also beyond ``last_page``."""
     if not data.startswith(b"%PDF-") or not data.rstrip().endswith(b"%%EOF"):
         raise ValueError("not a complete PDF file")
-    if re.search(rb"/Encoding\s*/Identity-[HV]|/Encrypt\s", data):
-        raise ValueError("the text needs a font's own encoding or a password")
     try:
         objects = _read_objects(data)
+        if any(b"/Identity-" in dictionary for dictionary, _ in objects.values()):
+            raise ValueError("the text is written in a font's own encoding")
         catalog = objects[_links(data[data.rindex(b"/Root") :], b"Root")[0]][0]
         pages = list(_walk_pages(objects, _links(catalog, b"Pages")[0], 0))
         return [_read_marks(content, _UPRIGHT[angle % 360]) for content, angle in pages[:last_page]]
@@ -109,7 +109,8 @@ def _read_marks(content: str, space: Matrix) -> PageMarks:
             case "re" | "Do":
                 # An image fills the unit square, so one that is squeezed into a bar gives a rule too.
                 x, y, width, height = map(float, operands.split()) if operator == "re" else (0, 0, 1, 1)
-                corners = [_point(space, x + dx, y + dy) for dx, dy in ((0, 0), (width, 0), (width, height), (0, height))]
+                outline = (x, y), (x + width, y), (x + width, y + height), (x, y + height)
+                corners = [_point(space, *corner) for corner in outline]
                 rules += [corners[side - 1] + corners[side] for side in range(4)]
             case "TL":
                 leading = float(operands)

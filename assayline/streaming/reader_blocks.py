@@ -9,7 +9,7 @@ each batch is cut into segments like a stored table:
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -66,8 +66,7 @@ class BlockAssembly:
     def _settled_blocks(self, records: DataFrame) -> DataFrame:
         """The complete blocks among the lines that follow their export's ``next_line`` without a gap."""
         segments = gather_segments(records, ["export_id", "next_line", "next_block"], self.segment_lines)
-        kept = F.filter("records", lambda record: is_block_record(record, READER_EXPORT))
-        summaries = segments.withColumn("kept", kept).select(
+        summaries = segments.withColumn("kept", _block_records(F.col("records"))).select(
             "export_id",
             "segment",
             F.array_size("records").alias("lines"),
@@ -83,12 +82,14 @@ class BlockAssembly:
             .withColumn("before", last_rows(F.flatten(F.collect_list("tail").over(recent)), BLOCK_SIZE))
         )
         first_line = F.col("next_line") + F.col("lines_before")
-        settled = F.filter(
-            "records", lambda record, index: (record["line_no"] == first_line + index) & is_block_record(record, READER_EXPORT)
-        )
+        settled = _block_records(F.filter("records", lambda record, index: record["line_no"] == first_line + index))
         placed = segments.join(context, ["export_id", "segment"]).withColumns(
             {"records": settled, "offset": F.col("next_block") * BLOCK_SIZE + F.col("records_before")}
         )
-        samples = pivot_blocks(finished_blocks(placed, BLOCK_SIZE).select("export_id", "block_no", "block"), READER_EXPORT)
+        blocks = finished_blocks(placed, BLOCK_SIZE).select("export_id", "block_no", "block")
         last_line = F.element_at("block", -1)["line_no"].alias("last_line")
-        return samples.select("export_id", "block_no", *READER.columns, last_line)
+        return pivot_blocks(blocks, READER_EXPORT).select("export_id", "block_no", *READER.columns, last_line)
+
+
+def _block_records(records: Column) -> Column:
+    return F.filter(records, lambda record: is_block_record(record, READER_EXPORT))

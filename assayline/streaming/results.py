@@ -20,7 +20,9 @@ def pass_distinct_results(deliveries: DataFrame, out_dir: str) -> DataStreamWrit
     return _to_parquet(plate_rows(deliveries).select(*PLATE.columns).dropDuplicates(), out_dir)
 
 
-def match_plate_and_reader(wells: DataFrame, readings: DataFrame, out_dir: str, days: int = MATCH_DAYS) -> DataStreamWriter:
+def match_plate_and_reader(
+    wells: DataFrame, readings: DataFrame, out_dir: str, days: int = MATCH_DAYS
+) -> DataStreamWriter:
     """Append each pair of a sample's plate and reader calls, at most ``days`` apart, to the Parquet folder ``out_dir``.
 
     The join key includes a stretch of days, so an event only meets those near it in time and a much-used barcode is
@@ -30,9 +32,15 @@ def match_plate_and_reader(wells: DataFrame, readings: DataFrame, out_dir: str,
     def stretch_of(day: Column) -> Column:
         return F.floor(F.unix_date(day) / (2 * days + 1))
 
-    plate_events = _events(wells, barcode("patient_id").alias("barcode"), F.col("assay"), F.col("run_date"), call("well_result").alias("plate_call"))
+    plate_events = _events(
+        wells,
+        barcode=barcode("patient_id"),
+        assay=F.col("assay"),
+        run_date=F.col("run_date"),
+        plate_call=call("well_result"),
+    )
     reader_events = _events(
-        readings, barcode("sample_id").alias("barcode"), stamp_day("read_date").alias("read_on"), call("cutoff_result").alias("reader_call")
+        readings, barcode=barcode("sample_id"), read_on=stamp_day("read_date"), reader_call=call("cutoff_result")
     )
     reach = F.array_distinct(F.array(stretch_of(F.date_sub("read_on", days)), stretch_of(F.date_add("read_on", days))))
     pairs = (
@@ -45,8 +53,9 @@ def match_plate_and_reader(wells: DataFrame, readings: DataFrame, out_dir: str,
     return _to_parquet(pairs, out_dir)
 
 
-def _events(rows: DataFrame, *values: Column) -> DataFrame:
-    return rows.select(*values).dropna().dropDuplicates()
+def _events(rows: DataFrame, **values: Column) -> DataFrame:
+    """Each complete combination of the values, the first time that it is seen."""
+    return rows.withColumns(values).select(*values).dropna().dropDuplicates()
 
 
 def _to_parquet(rows: DataFrame, out_dir: str) -> DataStreamWriter:

@@ -28,6 +28,7 @@ def awkward_tables() -> dict[str, list[dict]]:
                     ("/lab/Evolis/", "lab", ".txt"),
                     ("/lab/forms/", "lab", ".pdf"),
                     ("/ward/", "ward", ".txt"),
+                    ("/twins/", "ward", ".txt"),
                     ("/idle/", "idle", ".txt"),
                 ]
             )
@@ -36,7 +37,9 @@ def awkward_tables() -> dict[str, list[dict]]:
         "pdf_files": [make.pdf_file(doc_id, make.pdf(make.drawn_table(grid))) for doc_id, grid in forms.items()]
         + [make.pdf_file(20, None), make.pdf_file(21, b"<html>"), make.pdf_file(22, b"", file_path="/ward/a.txt")],
         "reader_lines": _with_repeats(
-            rng, [line for number in range(30) for line in make.shipped(number, _export(rng), rng.choice([1, 1, 1, 5000]))]
+            rng, [
+                line for number in range(30) for line in make.shipped(number, _export(rng), rng.choice([1, 1, 1, 5000]))
+            ]
         ),
         "pdf_cells": _with_repeats(rng, _cells(rng, forms)),
         "pdf_layout": _with_repeats(rng, _marks(rng, forms)),
@@ -84,7 +87,9 @@ def _report(rng: random.Random) -> str:
 
 def _export(rng: random.Random) -> list[str]:
     samples = [
-        make.reader_sample(rng.randrange(8), rng.choice(["A1", "B12", "H1^x", ""]), rng.choice(_STAMPS), rng.choice(_FIELDS))
+        make.reader_sample(
+            rng.randrange(8), rng.choice(["A1", "B12", "H1^x", ""]), rng.choice(_STAMPS), rng.choice(_FIELDS)
+        )
         for _ in range(rng.randrange(5))
     ]
     lines = make.export_lines(*samples)
@@ -104,7 +109,7 @@ def _text_files(rng: random.Random) -> list[dict]:
         text = rng.choice([rng.choice(files)["file_text"]] * 3 + [files[0]["file_text"], None, "", "\n"])
         arrived_at = make.START + timedelta(days=rng.choice([0, 1, 2, 200]), microseconds=rng.choice([0, 1]))
         files.append(make.text_file(number, rng.choice(paths), text, modified_at=make.START, arrived_at=arrived_at))
-    return files
+    return files + [make.text_file(number, "/twins/a.txt", "note", arrived_at=make.START) for number in (140, 141)]
 
 
 def _grid(rng: random.Random) -> list[list[str]]:
@@ -116,7 +121,9 @@ def _grid(rng: random.Random) -> list[list[str]]:
         "comments": ["(two) words\\", "é" * 4000, "x" * 4001, "a\r\nb", "_x0041_ <&>"],
     }
     lines = [
-        make.form_line(rng.randrange(1, 30), **{name: rng.choice(faults[name]) for name in rng.sample(sorted(faults), 2)})
+        make.form_line(
+            rng.randrange(1, 30), **{name: rng.choice(faults[name]) for name in rng.sample(sorted(faults), 2)}
+        )
         for _ in range(rng.randrange(9))
     ]
     width = rng.choice([13, 13, 13, 13, 12, 14, 5])
@@ -137,7 +144,14 @@ def _cells(rng: random.Random, forms: dict[int, list]) -> list[dict]:
 def _marks(rng: random.Random, forms: dict[int, list]) -> list[dict]:
     marks = [mark for doc_id, grid, place in _placed(rng, forms) for mark in make.table_marks(doc_id, grid, **place)]
     for doc_id in forms:
-        boxes = [(96, 36, 104, 44), (-20, 5, -10, 9), (5, 5000, 9, 5004), (5, 45, 13, 53), (5, 45, 14, 53), (1, 44, 90, 50)]
+        boxes = [
+            (96, 36, 104, 44),
+            (-20, 5, -10, 9),
+            (5, 5000, 9, 5004),
+            (5, 45, 13, 53),
+            (5, 45, 14, 53),
+            (1, 44, 90, 50),
+        ]
         marks += [make.mark(doc_id, "word", box, rng.choice(["stray", "", "Z"])) for box in boxes]
     nulled = ["table_no", "x0", "y0", "x1", "y1", "word"]
     return [mark | {rng.choice(nulled): None} if rng.random() < 0.02 else mark for mark in marks]
@@ -171,7 +185,12 @@ def _reading(rng: random.Random) -> dict:
 
 
 def _enrollment(rng: random.Random) -> dict:
-    notes = [None, "fine", f"Redraw of {make.code(rng.randrange(40)).lower()}.", "redraw of S0000000011, redraw of S000000030"]
+    notes = [
+        None,
+        "fine",
+        f"Redraw of {make.code(rng.randrange(40)).lower()}.",
+        "redraw of S0000000011, redraw of S000000030",
+    ]
     return make.loaded_enrollment(
         rng.choice(_IDS + [make.code(50)]),
         row_id=rng.choice([1, 2, None]),
@@ -188,6 +207,10 @@ def _enrollment(rng: random.Random) -> dict:
 def _log_line(rng: random.Random) -> str:
     stamps = [f"20240102_09:{rng.randrange(60):02}:00"] * 9 + ["20240102_093000000000", "20240102_093000000001"]
     stamps += ["20240230_09:30:00", "20240102_25:00:00", "20240102_09:30", "20240102_09:30:00 again"]
-    words = [["Plate", "READER", "inbox", "plates"], ["workbook", "table", "archive"], ["written", "failed", "failed", "skipped"]]
+    words = [
+        ["Plate", "READER", "inbox", "plates"],
+        ["workbook", "table", "archive"],
+        ["written", "failed", "failed", "skipped"],
+    ]
     entry = rng.choice([" ", " ", " ", "  ", "\t"]).join(map(rng.choice, [*words, stamps]))
     return rng.choice([entry] * 8 + [f" {entry} ", "", "a note"])

@@ -63,7 +63,9 @@ def _grids(page: str) -> list[tuple[list[float], list[float]]]:
         (sorted({box[0] for box in group if box[0] == box[2]}), sorted({box[1] for box in group if box[1] == box[3]}))
         for group in groups
     ]
-    return sorted(((xs, ys) for xs, ys in grids if len(xs) > 1 and len(ys) > 1), key=lambda grid: (grid[1][0], grid[0][0]))
+    return sorted(
+        ((xs, ys) for xs, ys in grids if len(xs) > 1 and len(ys) > 1), key=lambda grid: (grid[1][0], grid[0][0])
+    )
 
 
 def _touch(a: tuple, b: tuple) -> bool:

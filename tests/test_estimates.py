@@ -41,7 +41,12 @@ def data_dir(tmp_path_factory, wells):
 
 def test_distinct_samples_per_month_and_to_date(spark, wells, data_dir):
     estimates = rows_of(approx_distinct_samples(spark, data_dir))
-    assert [row[:2] for row in estimates] == [("IgG", "2024-01"), ("IgG", "2024-02"), ("IgG", "2024-03"), ("rare", "2024-01")]
+    assert [row[:2] for row in estimates] == [
+        ("IgG", "2024-01"),
+        ("IgG", "2024-02"),
+        ("IgG", "2024-03"),
+        ("rare", "2024-01"),
+    ]
     for assay, month, row_count, in_month, to_date in estimates:
         tested = [(f"{well['run_date']:%Y-%m}", well["patient_id"]) for well in wells if well["assay"] == assay]
         assert row_count == sum(when == month for when, _ in tested)
@@ -63,7 +68,9 @@ def test_all_frequent_ids_and_no_rare_ones_are_reported(spark, wells, data_dir):
     exact = Counter(well["patient_id"] for well in wells) + Counter(NC=200)
     total = exact.total()
     reported = rows_of(frequent_sample_ids(spark, data_dir))
-    estimates = {name: estimate for feed, name, feed_rows, estimate in reported if (feed, feed_rows) == ("plate", total)}
+    estimates = {
+        name: estimate for feed, name, feed_rows, estimate in reported if (feed, feed_rows) == ("plate", total)
+    }
     assert {name for name, count in exact.items() if count > 0.001 * total} <= set(estimates)
     assert all(exact[name] >= 0.0005 * total >= abs(exact[name] - estimate) for name, estimate in estimates.items())
     assert reported[len(estimates) :] == [("reader", code(number), 3, 1) for number in range(3)]

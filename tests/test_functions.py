@@ -68,7 +68,17 @@ def test_stripping_takes_a_set_of_characters_from_both_ends(spark):
 
 
 def test_whole_numbers(spark):
-    cases = {"2.5": "2", "3.5": "4", "2.51": "3", "-0.4": "0", "-7.5": "-8", "007": "7", "+5": "5", ".5": "0", "6.": "6"}
+    cases = {
+        "2.5": "2",
+        "3.5": "4",
+        "2.51": "3",
+        "-0.4": "0",
+        "-7.5": "-8",
+        "007": "7",
+        "+5": "5",
+        ".5": "0",
+        "6.": "6",
+    }
     cases |= {"2.0240102093E+13": "20240102093000", "9007199254740993.0": "9007199254740993", "1e25": "1" + "0" * 25}
     cases |= dict.fromkeys(["pending", "1e999", "inf", "1d", " 1", "1\n", "1,5", None]) | {"1e-999": "0"}
     assert_maps(spark, text.format_whole_number, cases)

@@ -108,7 +108,12 @@ def test_a_failed_workbook_is_logged_and_the_run_goes_on(spark, tmp_path, target
     broken = with_target(targets, "enrollment", workbook_folder=f"{root}/in the way")
     run_enrollment_inbox(root, folders(spark, "forms"), broken, RUN_AT)
     steps = rows_of(targets.audit.read(), "step", "status", "message")
-    assert [step[:2] for step in steps] == [("archive", "ok"), ("quarantine", "ok"), ("table", "ok"), ("workbook", "failed")]
+    assert [step[:2] for step in steps] == [
+        ("archive", "ok"),
+        ("quarantine", "ok"),
+        ("table", "ok"),
+        ("workbook", "failed"),
+    ]
     assert "in the way" in steps[-1][2]
 
 
@@ -143,6 +148,9 @@ def test_archiving_can_be_repeated_and_leaves_files_that_changed_after_the_scan(
     located = scanned.withColumn("location", F.concat(F.lit(root), "file_path"))
     for _ in range(2):
         moved = archive_files(located, str(tmp_path / "archive"), F.lit("1"))
-        assert rows_of(moved, "file_path", "load_status") == [("/in/rewritten.txt", "changed"), ("/in/same.txt", "archived")]
+        assert rows_of(moved, "file_path", "load_status") == [
+            ("/in/rewritten.txt", "changed"),
+            ("/in/same.txt", "archived"),
+        ]
     assert files_below(root) == later
     assert files_below(tmp_path / "archive") == {"stamped/in/arc_same_1.txt": b"first"}

@@ -27,13 +27,19 @@ def test_later_files_are_routed_by_their_content(spark, data_root):
 def test_unrouted_files_get_a_feed_and_ambiguous_paths_are_left_out(spark, tables):
     report, export = make.plate_report(make.well_line(1)), make.reader_export(make.reader_sample(1))
     files = [make.plate_file(1, report), make.reader_file(2, export), make.text_file(3, "/Evolis/PR4100.txt", report)]
-    files += [make.text_file(number, "/a.txt", text) for number, text in enumerate([export, report, "no pipe", None], 4)]
+    files += [
+        make.text_file(number, "/a.txt", text) for number, text in enumerate([export, report, "no pipe", None], 4)
+    ]
     assert rows_of(feed_classifier(spark, tables(text_files=files))) == [(4, None, "reader"), (5, None, "plate")]
 
 
 def test_the_retest_model_beats_the_base_rate_on_held_out_samples(spark, data_root):
     data_dir = str(data_root / "sf0.01")
-    cases = [case for case in run_sql(specification("retest_outcomes"), data_dir).to_pylist() if case["first_s_co"] is not None]
+    cases = [
+        case
+        for case in run_sql(specification("retest_outcomes"), data_dir).to_pylist()
+        if case["first_s_co"] is not None
+    ]
     training = [case for case in cases if case["outcome"] != "not_retested" and case["barcode"][-1] not in "012"]
     scored = retest_confirmation_model(spark, data_dir).toPandas()
     assert len(scored) == len(cases) - len(training)
@@ -79,12 +85,16 @@ def test_mixtures_fit_as_well_as_plain_expectation_maximization(spark, tables):
         "spike": np.array([0.2] * 500 + [0.0001, 3.0, 99999.0]),
     }
     wells = [make.loaded_well(code(1), assay=assay, s_co=f"{ratio:.4f}") for assay in ratios for ratio in ratios[assay]]
-    wells += [make.loaded_well(code(1), assay="one-sided", s_co=text) for text in ("0.1", "0.2", "2", "2.0", "0", "OVER")]
+    wells += [
+        make.loaded_well(code(1), assay="one-sided", s_co=text) for text in ("0.1", "0.2", "2", "2.0", "0", "OVER")
+    ]
     fits = ratio_mixture_fit(spark, tables(plate_history=wells)).collect()
     assert {fit.assay for fit in fits} == set(ratios)
     for fit in fits:
         x = np.log(ratios[fit.assay])
-        logs = log_densities(x, (1 - fit.high_weight, fit.high_weight), (fit.low_mean, fit.high_mean), (fit.low_sd, fit.high_sd))
+        logs = log_densities(
+            x, (1 - fit.high_weight, fit.high_weight), (fit.low_mean, fit.high_mean), (fit.low_sd, fit.high_sd)
+        )
         assert fit.value_count == len(x) and 0 < fit.high_weight < 1
         assert fit.low_mean <= fit.high_mean and min(fit.low_sd, fit.high_sd) >= 0.01
         assert fit.mean_log_likelihood == pytest.approx(np.logaddexp(*logs).mean(), abs=1e-6)
@@ -96,14 +106,21 @@ def test_forms_are_recovered_after_their_columns_were_dropped_added_and_moved(sp
     records = run_sql(specification("enrollment_records"), str(data_root / "sf0.01")).to_pylist()
     rng = random.Random(9)
     # Each chosen form loses a column or gains a made-up one, has its columns shuffled, and may lose its headings.
-    orders = {doc_id: rng.sample(range(14), rng.choice([12, 13, 14])) for doc_id in sorted({r["doc_id"] for r in records})[::6]}
+    orders = {
+        doc_id: rng.sample(range(14), rng.choice([12, 13, 14]))
+        for doc_id in sorted({r["doc_id"] for r in records})[::6]
+    }
     headless = set(list(orders)[::2])
     damaged = [cell for cell in cells if cell["doc_id"] not in orders]
     for cell in cells:
-        if cell["doc_id"] in orders and cell["table_no"] == 0 and not (cell["doc_id"] in headless and cell["row_no"] < 2):
+        if cell["doc_id"] in orders and cell["table_no"] == 0 and not (
+            cell["doc_id"] in headless and cell["row_no"] < 2
+        ):
             extra = [{**cell, "col_no": 13, "cell_text": "✓ seen"}] if cell["col_no"] == 0 else []
             order = orders[cell["doc_id"]]
-            damaged += [{**kept, "col_no": order.index(kept["col_no"])} for kept in [cell, *extra] if kept["col_no"] in order]
+            damaged += [
+                {**kept, "col_no": order.index(kept["col_no"])} for kept in [cell, *extra] if kept["col_no"] in order
+            ]
 
     lines = form_column_matcher(spark, tables(pdf_cells=damaged)).collect()
     recovered = {(line.doc_id, line.row_no): line.asDict() for line in lines if line.table_no == 0}

@@ -98,7 +98,9 @@ def test_a_long_chain_takes_few_passes_whatever_its_order_and_directions(spark,
 
 
 def test_choosing_a_row_per_key_puts_nulls_lowest(spark):
-    rows = spark.createDataFrame([("k", "b", 1), ("k", None, 2), ("k", "a", 2), (None, "c", None)], "key string, x string, n int")
+    rows = spark.createDataFrame(
+        [("k", "b", 1), ("k", None, 2), ("k", "a", 2), (None, "c", None)], "key string, x string, n int"
+    )
     assert rows_of(greatest_per_key(rows, ["key"], ["n"])) == [(None, "c", None), ("k", "a", 2)]
     assert rows_of(least_per_key(rows, ["key"], ["x"])) == [(None, "c", None), ("k", None, 2)]
 

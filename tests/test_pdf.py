@@ -68,7 +68,9 @@ def test_a_batch_takes_the_first_two_forms_of_a_site(spark, tables, data_dir):
 
 def test_a_form_reads_the_same_from_bytes_marks_and_cells(spark, tables):
     grid = make.form(
-        make.form_line(1), make.form_line(2, subj_age=""), make.form_line(3, comments="tube (é) redrawn"), ["4"] + [""] * 12
+        make.form_line(1), make.form_line(2, subj_age=""), make.form_line(3, comments="tube (é) redrawn"), ["4"] + [
+            ""
+        ] * 12
     )
     data_dir = tables(
         pdf_files=[make.pdf_file(1, pdf(drawn_table(grid)))],
@@ -97,9 +99,20 @@ def test_tables_are_numbered_by_page_then_downward_then_from_the_left(spark):
 
 
 def test_strings_belong_where_they_start_and_join_in_reading_order(spark):
-    strings = [(50, 575, " z "), (25, 570, "1 2 m 3 4 l S endstream"), (25, 575, "(€\\)"), (60, 568, "corner"), (100, 575, "off")]
+    strings = [
+        (50, 575, " z "),
+        (25, 570, "1 2 m 3 4 l S endstream"),
+        (25, 575, "(€\\)"),
+        (60, 568, "corner"),
+        (100, 575, "off"),
+    ]
     data = pdf(drawn_table([["", ""], ["", ""]]) * 2 + [string(*entry) for entry in strings], compressed=False)
-    assert extract(spark, data) == [(0, 0, "(€\\)  z  1 2 m 3 4 l S endstream"), (0, 1, ""), (1, 0, ""), (1, 1, "corner")]
+    assert extract(spark, data) == [
+        (0, 0, "(€\\)  z  1 2 m 3 4 l S endstream"),
+        (0, 1, ""),
+        (1, 0, ""),
+        (1, 1, "corner"),
+    ]
 
 
 def test_the_decoder_follows_transforms_and_all_ways_to_show_text():
@@ -124,7 +137,9 @@ def test_bad_files_are_set_aside_with_a_reason(spark):
         (pdf(drawn_table(SQUARE) + drawn_table(grid, top=300)), "wrong_width"),
     ]
     files = frame(spark, "pdf_files", [make.pdf_file(number, data) for number, (data, _) in enumerate(expected)])
-    assert [reason for _, reason in rows_of(decode_forms(files), "doc_id", "reason")] == [reason for _, reason in expected]
+    assert [reason for _, reason in rows_of(decode_forms(files), "doc_id", "reason")] == [
+        reason for _, reason in expected
+    ]
 
 
 def test_another_decoder_can_be_plugged_in(spark):

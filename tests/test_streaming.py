@@ -53,10 +53,19 @@ def test_each_delivery_is_ingested_once(spark, play):
     results, quarantine, consumed = tables = ingest_tables(spark)
     batches = [
         [make.plate_file(5, REPORT), make.plate_file(6, None)],
-        [make.plate_file(1, REPORT), make.reader_file(2, EXPORT), make.text_file(3, "/a.txt", "?"), make.text_file(4, "/a.bak", "")],
+        [
+            make.plate_file(1, REPORT),
+            make.reader_file(2, EXPORT),
+            make.text_file(3, "/a.txt", "?"),
+            make.text_file(4, "/a.bak", ""),
+        ],
     ]
     play(lambda files: deliveries.ingest_deliveries(files, *tables), text_files=batches)
-    assert rows_of(results.read().groupBy("file_id", "feed").count()) == [(1, "plate", 2), (2, "reader", 1), (5, "plate", 2)]
+    assert rows_of(results.read().groupBy("file_id", "feed").count()) == [
+        (1, "plate", 2),
+        (2, "reader", 1),
+        (5, "plate", 2),
+    ]
     assert rows_of(quarantine.read(), "source", "reason") == [("3", "unrouted"), ("6", "unreadable")]
     assert rows_of(consumed.read(), "file_id") == [(1,), (2,), (3,), (5,), (6,)]
 
@@ -95,21 +104,36 @@ def test_an_older_form_that_comes_late_overwrites_nothing(spark, play):
     register, quarantine = scratch_table(spark, "register", BARCODE_RANGE), scratch_table(spark, "quarantine")
     batches = [
         [form(5, make.form_line(1), make.form_line(2), make.form_line(7_000_000))],
-        [form(3, make.form_line(1), make.form_line(4, sample_id="")), form(9, make.form_line(2, subj_sex="")), make.pdf_file(8, b"")],
+        [
+            form(3, make.form_line(1), make.form_line(4, sample_id="")),
+            form(9, make.form_line(2, subj_sex="")),
+            make.pdf_file(8, b""),
+        ],
     ]
     play(lambda files: deliveries.register_enrollments(files, register, quarantine), pdf_files=batches)
-    assert rows_of(register.read(), "barcode", "doc_id", "subj_sex") == [(code(1), 5, "F"), (code(2), 9, None), (code(7_000_000), 5, "F")]
+    assert rows_of(register.read(), "barcode", "doc_id", "subj_sex") == [
+        (code(1), 5, "F"),
+        (code(2), 9, None),
+        (code(7_000_000), 5, "F"),
+    ]
     assert rows_of(quarantine.read(), "source", "reason") == [("3", "sample_id: no_barcode"), ("8", "unreadable")]
 
 
 def test_alerts_skip_withdrawn_samples(spark, play):
     alerts = scratch_table(spark, "alerts")
-    history = [make.loaded_enrollment(code(1), all_tests_excluded=" yes"), make.loaded_enrollment(code(2), all_tests_excluded=None)]
+    history = [
+        make.loaded_enrollment(code(1), all_tests_excluded=" yes"),
+        make.loaded_enrollment(code(2), all_tests_excluded=None),
+    ]
     enrolled = frame(spark, "enrollment_history", history)
     reactive = make.plate_report(*(make.well_line(number, result="pos ") for number in (1, 2, 3)))
     batches = [[make.plate_file(1, REPORT)], [make.plate_file(2, reactive)]]
     play(lambda files: deliveries.alert_on_reactive_wells(files, enrolled, alerts), text_files=batches)
-    assert rows_of(alerts.read(), "file_id", "barcode", "is_enrolled") == [(1, code(2), True), (2, code(2), True), (2, code(3), False)]
+    assert rows_of(alerts.read(), "file_id", "barcode", "is_enrolled") == [
+        (1, code(2), True),
+        (2, code(2), True),
+        (2, code(3), False),
+    ]
 
 
 def test_a_result_is_passed_on_once_but_a_correction_is_new(spark, play, tmp_path):
@@ -117,7 +141,11 @@ def test_a_result_is_passed_on_once_but_a_correction_is_new(spark, play, tmp_pat
     corrected = make.plate_report(make.well_line(1), make.well_line(1, od="0.10"))
     batches = [[make.plate_file(1, REPORT), make.plate_file(2, REPORT)], [make.plate_file(3, corrected)]]
     play(lambda files: pass_distinct_results(files, out_dir), text_files=batches)
-    assert rows_of(spark.read.parquet(out_dir), "patient_id", "od") == [(code(1), "0.10"), (code(1), "0.100"), (code(2), "0.100")]
+    assert rows_of(spark.read.parquet(out_dir), "patient_id", "od") == [
+        (code(1), "0.10"),
+        (code(1), "0.100"),
+        (code(2), "0.100"),
+    ]
 
 
 def test_calls_within_a_week_are_paired_whichever_comes_first(spark, play, tmp_path):
@@ -140,7 +168,11 @@ def test_blocks_wait_for_their_lines_and_stop_at_a_gap(spark, play, tmp_path):
     endless, gapped, cut = make.shipped(1, lines), make.shipped(2, lines), make.shipped(3, lines[:13])
     del gapped[9]
     rng = random.Random(5)
-    batches = [endless[:12] + endless[50:60] + gapped[::2], endless[5:48] + gapped[1::2] + cut, rng.sample(endless, len(endless))]
+    batches = [
+        endless[:12] + endless[50:60] + gapped[::2],
+        endless[5:48] + gapped[1::2] + cut,
+        rng.sample(endless, len(endless)),
+    ]
     assembly = BlockAssembly.under(spark, str(tmp_path / "tables"), segment_lines=4)
     play(assembly.assemble, reader_lines=batches)
     expected = [(1, number, code(number)) for number in range(6)] + [(2, 0, code(0)), (3, 0, code(0))]

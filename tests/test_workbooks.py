@@ -10,7 +10,19 @@ from tests.spreadsheet import sheet_rows
 
 NOTES = Feed("notes", "line_no", "text", (Field("text", "Text & <more>"), Field("other", "Other:")), "date")
 HEADINGS = ["Text & <more>", "Other:"]
-ODD_TEXTS = [" padded ", "007", "20240102093000", "=1+1", "&amp; </row>", "a\r\nb\t", "\0\x1f￿", "_x0041_", "_x0041\0", "夜😀", None]
+ODD_TEXTS = [
+    " padded ",
+    "007",
+    "20240102093000",
+    "=1+1",
+    "&amp; </row>",
+    "a\r\nb\t",
+    "\0\x1f￿",
+    "_x0041_",
+    "_x0041\0",
+    "夜😀",
+    None,
+]
 
 
 def notes(spark, rows):
@@ -45,11 +57,15 @@ def test_series_with_similar_names_stay_apart_and_exporting_again_changes_nothin
         books = export_workbooks(rows, NOTES, "file_id", str(tmp_path), series=F.col("folder"))
         contents.append({path.name: path.read_bytes() for path in tmp_path.iterdir()})
     assert contents[0] == contents[1] and len(contents[0]) == len(folders)
-    assert rows_of(read_workbooks(books, NOTES), "series", "text") == sorted((folder, folder + ".") for folder in folders)
+    assert rows_of(read_workbooks(books, NOTES), "series", "text") == sorted(
+        (folder, folder + ".") for folder in folders
+    )
 
 
 def test_a_workbook_of_many_batches_keeps_its_order(spark, tmp_path):
-    rows = spark.range(70_000).selectExpr("id div 100 AS file_id", "id % 100 AS line_no", "string(id) AS text", "'é' AS other")
+    rows = spark.range(70_000).selectExpr(
+        "id div 100 AS file_id", "id % 100 AS line_no", "string(id) AS text", "'é' AS other"
+    )
     cells = read_workbooks(export_workbooks(rows, NOTES, "file_id", str(tmp_path)), NOTES)
     assert cells.count() == cells.where("sheet_row = int(text) + 2 AND other = 'é'").count() == 70_000
 
