@@ -9,12 +9,15 @@ Words are divided among rows and columns by sorting and slicing, which unlike a
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from assayline.functions.arrays import positions
 from assayline.scratch import materialize
 
+# In points: more than a sheet of paper, so that an ordinary table is a single strip.
+STRIP_HEIGHT = 1024.0
+
 
 def band_count(edges: Column | str) -> Column:
     """How many rows or columns lie between sorted rule positions."""
@@ -35,41 +38,62 @@ def fill_tables(tables: DataFrame, key: Sequence[str]) -> DataFrame:
     return _grid_rows(rows, key, F.arrays_zip(F.col("reading.x").alias("x"), "reading"))
 
 
-def assemble_rows(layout: DataFrame, key: Sequence[str]) -> DataFrame:
+def assemble_rows(layout: DataFrame, key: Sequence[str], strip_height: float = STRIP_HEIGHT) -> DataFrame:
     """The grid rows of tables whose words and rules come as unordered marks, the table being ``key``.
 
-    A word belongs to the cell that holds its centre. No table is gathered in one task: only its distinct rule
-    positions are, and its words are grouped by row. Equal marks count once.
+    A word belongs to the cell that holds its centre, and equal marks count once. No table is gathered in one task:
+    a word only meets the rules of its horizontal strip of the table, and then the other words of its row.
     """
-    marks = layout.dropna(subset=[*key, "x0", "y0", "x1", "y1"])
-    kind = F.col("mark_kind")
-    grids = materialize(
-        marks.where(kind.isin("hrule", "vrule"))
-        .groupBy(*key)
-        .agg(
-            F.sort_array(F.collect_set(F.when(kind == "vrule", F.col("x0")))).alias("xs"),
-            F.sort_array(F.collect_set(F.when(kind == "hrule", F.col("y0")))).alias("ys"),
-        )
-        .where((band_count("xs") > 0) & (band_count("ys") > 0))
+    is_word, y = F.col("mark_kind") == "word", F.col("y")
+    marks = (
+        layout.dropna(subset=[*key, "x0", "y0", "x1", "y1"])
+        .withColumn("y", F.when(is_word, (F.col("y0") + F.col("y1")) / 2).otherwise(F.col("y0")))
+        .withColumn("strip", F.floor(y / strip_height))
     )
-    x, y = (F.col("x0") + F.col("x1")) / 2, (F.col("y0") + F.col("y1")) / 2
-    word = F.struct(x.alias("x"), F.struct("y0", "x0", F.col("word").alias("text"), "x1", "y1").alias("reading"))
+    strips = materialize(_strips(marks, key))
+
+    reading = F.struct("y0", "x0", F.col("word").alias("text"), "x1", "y1")
+    word = F.struct(((F.col("x0") + F.col("x1")) / 2).alias("x"), reading.alias("reading"))
     edges_above = F.array_position(F.sort_array(F.array_append("ys", y)), y) - 1 + F.array_contains("ys", y).cast("int")
     placed = (
-        marks.where((kind == "word") & F.col("word").isNotNull())
-        .join(grids, list(key))
-        .where((y >= F.element_at("ys", 1)) & (y < F.element_at("ys", -1)))
-        .select(*key, (edges_above - 1).cast("int").alias("row_no"), word.alias("word"))
+        marks.where(is_word & F.col("word").isNotNull())
+        .join(strips, [*key, "strip"])
+        .select(*key, "height", (F.col("first_edge") + edges_above - 1).alias("row_no"), word.alias("word"))
+    )
+    all_rows = strips.select("*", F.explode(positions(F.array_size("ys"))).alias("edge_no")).select(
+        *key, "height", (F.col("first_edge") + F.col("edge_no")).alias("row_no"), "xs"
     )
-    all_rows = grids.select(*key, F.explode(positions(band_count("ys"))).alias("row_no"), "xs")
     rows = (
         placed.unionByName(all_rows, allowMissingColumns=True)
-        .groupBy(*key, "row_no")
+        .where(F.col("row_no").between(0, F.col("height") - 1))
+        .groupBy(*key, F.col("row_no").cast("int").alias("row_no"))
         .agg(F.first("xs", ignorenulls=True).alias("xs"), F.collect_set("word").alias("words"))
     )
     return _grid_rows(rows, key, F.col("words"))
 
 
+def _strips(marks: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Each strip's row edges ``ys`` and the number of its ``first_edge``, with its table's ``xs`` and ``height``."""
+
+    def edges(kind: str, position: str) -> Column:
+        return F.sort_array(F.collect_set(F.when(F.col("mark_kind") == kind, F.col(position))))
+
+    downward = Window.partitionBy(*key).orderBy("strip")
+    whole = downward.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return (
+        marks.groupBy(*key, "strip")
+        .agg(edges("vrule", "x0").alias("xs"), edges("hrule", "y0").alias("ys"))
+        .withColumns(
+            {
+                "first_edge": F.sum(F.array_size("ys")).over(downward) - F.array_size("ys"),
+                "height": F.sum(F.array_size("ys")).over(whole) - 1,
+                "xs": F.sort_array(F.array_distinct(F.flatten(F.collect_set("xs").over(whole)))),
+            }
+        )
+        .where(band_count("xs") > 0)
+    )
+
+
 def cell_text(col_no: Column) -> Column:
     """The text of one cell of a grid row: its words in reading order, joined by spaces; empty without any."""
     return _read(_cell_readings(col_no))

@@ -34,18 +34,13 @@ class RecordLayout:
     separator: str = "|"
 
 
-def record_tag(line: Column, layout: RecordLayout) -> Column:
-    """A record's type, null if it has none."""
-    return na_tokens_to_null(first_field(line, layout.separator))
-
-
 def tagged_record(line_no: Column, line: Column, layout: RecordLayout) -> Column:
-    return F.struct(line_no.alias("line_no"), line.alias("line"), record_tag(line, layout).alias("tag"))
+    """A line with its number and its first field, as written."""
+    return F.struct(line_no.alias("line_no"), line.alias("line"), first_field(line, layout.separator).alias("tag"))
 
 
-def is_ignored(tag: Column, ignored_tags: Sequence[str]) -> Column:
-    """Whether a tag is one of those listed. An untagged record is not ignored."""
-    return F.coalesce(tag.isin(*ignored_tags), F.lit(False))
+def has_tag(record: Column, tags: Sequence[str]) -> Column:
+    return record["tag"].isin(*tags)
 
 
 def is_record(record: Column, layout: RecordLayout) -> Column:
@@ -55,7 +50,7 @@ def is_record(record: Column, layout: RecordLayout) -> Column:
 
 def is_block_record(record: Column, layout: RecordLayout) -> Column:
     """Whether a line takes a slot in a block."""
-    return is_record(record, layout) & ~is_ignored(record["tag"], layout.ignored_tags)
+    return is_record(record, layout) & ~has_tag(record, layout.ignored_tags)
 
 
 def read_tagged_records(lines: Column, layout: RecordLayout) -> Column:
@@ -65,13 +60,18 @@ def read_tagged_records(lines: Column, layout: RecordLayout) -> Column:
 
 
 def exclude_record_types(records: Column, tags: Sequence[str]) -> Column:
-    """The records whose tag is not listed."""
-    return F.filter(records, lambda record: ~is_ignored(record["tag"], tags))
+    """The records whose tag is not listed, untagged ones included."""
+    return F.filter(records, lambda record: ~has_tag(record, tags))
 
 
 def tags_repeat(records: Column, size: int) -> Column:
-    """Whether each record has the tag of the record ``size`` places before it, with null equal to null."""
-    return drop_leading_rows(records["tag"], size) == drop_trailer(records["tag"], size)
+    """Whether each record has the tag of the record ``size`` places before it. All missing marks are one tag."""
+
+    def repeats(tags: Column) -> Column:
+        return drop_leading_rows(tags, size) == drop_trailer(tags, size)
+
+    # Nearly every export passes the cheap first test.
+    return repeats(records["tag"]) | repeats(F.transform(records["tag"], lambda tag: na_tokens_to_null(tag)))
 
 
 def misalignment(record_count: Column, repeating: Column, size: int) -> Column:

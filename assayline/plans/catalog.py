@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from assayline.plans.analysis import assays, controls, estimates, plates, samples
-from assayline.plans.loading import exports, incremental, maintenance, merge, replace
+from assayline.plans.loading import exports, feed_load, incremental, maintenance, merge, replace
 from assayline.plans.models import feed_routing, form_columns, ratios, retests
 from assayline.plans.parsing import enrollment, instruments, listing, pdf_tables, plate, reader, reader_lines
 from assayline.plans.quality import deliveries, rejects, report_changes, run_logs
@@ -35,6 +35,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
         exports.plate_workbook_export,
         exports.reader_workbook_export,
         exports.enrollment_workbook_export,
+        feed_load.load_all_feeds,
         incremental.archive_consumed_files,
         incremental.incremental_load,
         maintenance.plate_history_compaction,
@@ -53,6 +54,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
         rejects.line_reconciliation,
         rejects.column_profile,
         rejects.rejected_extracts,
+        rejects.dropped_form_lines,
         report_changes.report_layout_drift,
         report_changes.corrected_report_changes,
         run_logs.run_log_to_audit,

@@ -70,8 +70,8 @@ class AppendLoad:
         AuditLog(self.audit, run_at).step("inbox", "load", lambda: self._load(texts, run_at, select_new))
 
     def _load(self, files: DataFrame, run_at: datetime, select_new: Selection) -> int:
-        run_no = len(self.manifest.load_ids()) + 1
-        load_id = f"run-{run_no}"
+        run_no = int(self.manifest.last_load_id() or 0) + 1
+        load_id = str(run_no)
         claimed = self.claims.replace(select_new(files, self.manifest.read(MANIFEST_SCHEMA)), load_id)
         file_count = claimed.count()
         if file_count:

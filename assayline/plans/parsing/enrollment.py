@@ -19,15 +19,14 @@ from assayline.sources.pdf_marks import Decoder, decode_pages
 from assayline.sources.tables import read_deliveries, read_table
 
 
-def filled_lines(rows: DataFrame) -> DataFrame:
-    """Name the ``cells`` of form rows, and drop the heading rows and the lines left unfilled."""
-    lines = name_columns(rows.where(F.col("row_no") >= FORM_HEADING_ROWS), ENROLLMENT.columns)
-    return require_not_null(lines, FORM_REQUIRED_COLUMN)
+def form_lines(rows: DataFrame) -> DataFrame:
+    """The rows of a form below its headings, with their ``cells`` named."""
+    return name_columns(rows.where(F.col("row_no") >= FORM_HEADING_ROWS), ENROLLMENT.columns)
 
 
 def _grid_lines(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    cells = rows.select(*key, "row_no", row_cells().alias("cells"))
-    return filled_lines(cells.withColumn("cells", once(F.col("cells"))))
+    cells = rows.select(*key, "row_no", row_cells().alias("cells")).withColumn("cells", once(F.col("cells")))
+    return require_not_null(form_lines(cells), FORM_REQUIRED_COLUMN)
 
 
 def _width_rejection(width: Column) -> Column:
@@ -38,12 +37,16 @@ def _form_widths(cells: DataFrame) -> DataFrame:
     return select_table(cells).groupBy("doc_id").agg(table_width().alias("width"))
 
 
-def enrollment_rows(cells: DataFrame) -> DataFrame:
-    """One record per filled line of each document's first table, if that is a form on page 1."""
+def written_lines(cells: DataFrame) -> DataFrame:
+    """The lines with any text in each document's first table, if that is a form on page 1."""
     body = select_table(cells).where(F.col("cell_text") != "")
-    records = filled_lines(cells_to_rows(body, ["doc_id"], FORM_WIDTH))
     forms = _form_widths(cells).where(F.col("width") == FORM_WIDTH)
-    return lookup_join(records, forms, ["doc_id"], "left_semi")
+    return lookup_join(form_lines(cells_to_rows(body, ["doc_id"], FORM_WIDTH)), forms, ["doc_id"], "left_semi")
+
+
+def enrollment_rows(cells: DataFrame) -> DataFrame:
+    """One record per filled line of each document's form: ``doc_id``, ``row_no`` and the values as written."""
+    return require_not_null(written_lines(cells), FORM_REQUIRED_COLUMN)
 
 
 def rejected_documents(cells: DataFrame) -> DataFrame:

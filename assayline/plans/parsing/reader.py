@@ -8,7 +8,7 @@ from assayline.functions.text import field_value, split_fields
 from assayline.operators.records import (
     chunk_records,
     exclude_record_types,
-    is_ignored,
+    has_tag,
     misalignment,
     pivot_blocks,
     read_tagged_records,
@@ -56,10 +56,10 @@ def reader_results(spark: SparkSession, data_dir: str) -> DataFrame:
 def reader_record_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every reader record with its cleaned identifier, block and slot, to see where an export went astray."""
     records = F.col("records")
-    ignored = F.filter(records, lambda record: is_ignored(record["tag"], READER_EXPORT.ignored_tags))
+    ignored = F.filter(records, lambda record: has_tag(record, READER_EXPORT.ignored_tags))
     # With the ignored records moved to the end, a block record's position in the array is its number.
     blocks_first = F.concat(exclude_record_types(records, READER_EXPORT.ignored_tags), ignored)
-    number = F.when(~is_ignored(F.col("record.tag"), READER_EXPORT.ignored_tags), F.col("position"))
+    number = F.when(~has_tag(F.col("record"), READER_EXPORT.ignored_tags), F.col("position"))
     test_name, component = identifier_parts(field_value(F.col("fields"), IDENTIFIER_FIELD))
     return (
         with_lines(route_by_path(read_deliveries(spark, data_dir), READER))
@@ -69,7 +69,7 @@ def reader_record_table(spark: SparkSession, data_dir: str) -> DataFrame:
         .select(
             "file_id",
             "record.line_no",
-            "record.tag",
+            field_value(F.col("fields"), 0).alias("tag"),
             test_name.alias("test_name"),
             component.alias("component"),
             field_value(F.col("fields"), VALUE_FIELD).alias("record_value"),

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from assayline.feeds import ENROLLMENT, FEEDS, PLATE, PLATE_REPORT, READER, READER_EXPORT, Feed
+from assayline.feeds import ENROLLMENT, FEEDS, FORM_REQUIRED_COLUMN, PLATE, PLATE_REPORT, READER, READER_EXPORT, Feed
 from assayline.functions.text import count_lines
 from assayline.operators.profiling import profile_columns
 from assayline.operators.records import exclude_record_types, read_tagged_records
@@ -11,7 +11,7 @@ from assayline.operators.reports import body_lines
 from assayline.operators.stacking import stack
 from assayline.operators.validation import refused_values
 from assayline.plans.loading.working_copy import scratch_table
-from assayline.plans.parsing.enrollment import decode_forms, rejected_documents
+from assayline.plans.parsing.enrollment import decode_forms, rejected_documents, written_lines
 from assayline.plans.parsing.instruments import rejected_text_files
 from assayline.plans.parsing.plate import plate_rejection, plate_reports
 from assayline.plans.parsing.reader import BLOCK_SIZE, reader_rejection
@@ -44,6 +44,12 @@ def rejected_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def dropped_form_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The form lines that name a sample but no age. The load takes them for unfilled, so no quarantine shows them."""
+    lines = written_lines(read_table(spark, data_dir, "pdf_cells"))
+    return lines.where(F.col(FORM_REQUIRED_COLUMN).isNull() & F.col(ENROLLMENT.sample_column).isNotNull())
+
+
 def rejected_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each parsed value that its table would refuse, whole, with its place and the reason."""
 

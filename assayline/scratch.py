@@ -10,13 +10,18 @@ from pyspark.sql import DataFrame, SparkSession
 from assayline import storage
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run in the session's own JVM."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor sees. Only a local session may fall back on a temporary one."""
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return storage.qualify(spark, configured)
-    if not context.master.startswith("local"):
+    if not is_local(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="assayline-"))
     return context.getCheckpointDir()

@@ -18,7 +18,7 @@ def archive_files(files: DataFrame, folder: str, stamp: Column) -> DataFrame:
 
     Files keep the folder of their ``file_path``, and those whose name takes no stamp are kept apart from the
     stamped ones, so two files never meet under one name. A file that no longer has its ``size_bytes`` and
-    ``modified_at`` was rewritten after it was read, and stays for the next run.
+    ``modified_at``, where these are given, was rewritten after it was read, and stays for the next run.
 
     Returns manifest rows: ``file_path``, ``size_bytes``, ``modified_at``, ``archive_name``, ``archive_path`` and
     ``load_status``.
@@ -46,9 +46,9 @@ def _move_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _move_file(file: dict) -> str:
     """Safe to repeat: a task that runs again finds the files that it has already moved."""
+    found = describe(file["location"])
     if exists(file["archive_path"]):
         return ARCHIVED
-    found = describe(file["location"])
     if not found.is_file:
         return MISSING
     if file["size_bytes"] is not None and (found.size, modified_at(found)) != (file["size_bytes"], file["modified_at"]):

@@ -22,12 +22,13 @@ from pyspark.sql.types import StructType
 from assayline import storage
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_REMEMBERED_LOADS = 100
 
 
 class Table:
     """The table at ``path``, optionally divided by a column with few values, such as a month.
 
-    A write that is given a ``load_id`` happens at most once: repeating it changes nothing.
+    A write that is given a ``load_id`` happens at most once: repeating one of the last hundred changes nothing.
     """
 
     def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None):
@@ -38,9 +39,9 @@ class Table:
     def exists(self) -> bool:
         return self._latest()["version"] > 0
 
-    def load_ids(self) -> list[str]:
-        """The ids of the loads that have been committed, oldest first."""
-        return list(self._latest()["loads"])
+    def last_load_id(self) -> str | None:
+        """The id of the latest write that had one."""
+        return next(reversed(self._latest()["loads"]), None)
 
     def read(self, schema: StructType | str | None = None) -> DataFrame:
         """The content as of now. With a ``schema``, a table that was never written reads as empty."""
@@ -75,6 +76,10 @@ class Table:
         changed = change(current.where(name.isin(*touched)))
         self._write(changed, load_id, keep=lambda folder: unquote(folder.rpartition("=")[2]) not in touched)
 
+    def compact(self) -> None:
+        """Rewrite the content as few, large files. Tables that a stream appends to need this now and then."""
+        self.replace(self.read().hint("rebalance"))
+
     def _write(self, rows: DataFrame, load_id: str | None, keep: Callable[[str], bool]) -> DataFrame:
         commit = self._latest()
         if load_id in commit["loads"]:
@@ -89,12 +94,13 @@ class Table:
             writer = rows.hint("rebalance", self.partition_by).write.partitionBy(self.partition_by)
         writer.parquet(storage.join(self.path, load))
         added = self._data_folders(load)
+        loads = commit["loads"] | ({load_id: load} if load_id else {})
         self._commit(
             {
                 "version": commit["version"] + 1,
                 "schema": rows.schema.jsonValue(),
                 "folders": kept + added,
-                "loads": commit["loads"] | ({load_id: load} if load_id else {}),
+                "loads": dict(list(loads.items())[-_REMEMBERED_LOADS:]),
             }
         )
         return self._read(added, rows.schema)
@@ -107,7 +113,8 @@ class Table:
 
     def _read(self, folders: Sequence[str], schema: StructType | str) -> DataFrame:
         if not folders:
-            return self.spark.createDataFrame([], schema).limit(0)
+            # The filter tells the optimizer that there are no rows, so that it drops the joins with them.
+            return self.spark.createDataFrame([], schema).where(F.lit(False))
         paths = (storage.join(self.path, folder) for folder in folders)
         return self.spark.read.schema(schema).option("basePath", self.path).parquet(*paths).select(*schema.names)
 

@@ -88,8 +88,8 @@ def read_workbooks(books: DataFrame, feed: Feed) -> DataFrame:
                     first_row += count
 
     schema = "series string, book_no int, sheet_row int, " + ", ".join(f"{name} string" for name in columns)
-    spread = books.repartition(books.sparkSession.sparkContext.defaultParallelism)
-    return spread.mapInArrow(read_books, schema).where(F.col("sheet_row") > 1)
+    one_per_task = books.repartitionByRange(max(books.count(), 1), F.desc("row_count"), "path")
+    return one_per_task.mapInArrow(read_books, schema).where(F.col("sheet_row") > 1)
 
 
 def _number_series(rows: DataFrame, source: str, item: str) -> DataFrame:

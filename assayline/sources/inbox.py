@@ -9,6 +9,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from assayline.scratch import materialize
 from assayline.storage import join, list_folder, qualify, read_bytes
 
 _LISTING = pa.schema([("file_path", pa.string()), ("size_bytes", pa.int64()), ("modified_at", pa.timestamp("us"))])
@@ -24,7 +25,7 @@ def modified_at(entry: fs.FileInfo) -> datetime:
 
 
 def list_inbox(folders: DataFrame, suffix: str, root: str) -> DataFrame:
-    """The files that end in ``suffix`` (case matters) directly inside each ``folder_path`` below ``root``.
+    """The files that now lie directly inside each ``folder_path`` below ``root`` and end in ``suffix``.
 
     Gives ``file_path`` without the root, ``size_bytes`` and ``modified_at``. Tasks do the listing: Spark's own
     file sources would gather it in one process, and skip empty files and names that start with ``_`` or ``.``.
@@ -42,7 +43,8 @@ def list_inbox(folders: DataFrame, suffix: str, root: str) -> DataFrame:
             yield pa.RecordBatch.from_pylist(files, _LISTING)
 
     distinct = folders.select(F.regexp_replace("folder_path", r"(?<!/)\z", "/").alias("folder_path")).distinct()
-    return _spread(distinct, "folder_path").mapInArrow(list_files, _LISTING_COLUMNS)
+    spread = distinct.repartition(folders.sparkSession.sparkContext.defaultParallelism, "folder_path")
+    return materialize(spread.mapInArrow(list_files, _LISTING_COLUMNS))
 
 
 def read_inbox(listing: DataFrame, root: str) -> DataFrame:
@@ -65,7 +67,8 @@ def read_inbox(listing: DataFrame, root: str) -> DataFrame:
                 contents = [content_of(path) for path in files["file_path"].to_pylist()]
                 yield files.append_column("content", pa.array(contents, pa.binary()))
 
-    return _spread(listing, "file_path").mapInArrow(read_files, f"{_LISTING_COLUMNS}, content binary")
+    tasks = max(listing.sparkSession.sparkContext.defaultParallelism, listing.count() // _FILES_PER_TASK)
+    return listing.repartition(tasks, "file_path").mapInArrow(read_files, f"{_LISTING_COLUMNS}, content binary")
 
 
 def stream_inbox(spark: SparkSession, root: str, suffix: str, archive: str | None = None) -> DataFrame:
@@ -100,8 +103,3 @@ def stream_inbox(spark: SparkSession, root: str, suffix: str, archive: str | Non
 def with_text(files: DataFrame) -> DataFrame:
     """Add ``file_text``, the content as UTF-8; null if it is not valid UTF-8."""
     return files.withColumn("file_text", F.try_validate_utf8(F.col("content").cast("string")))
-
-
-def _spread(rows: DataFrame, key: str) -> DataFrame:
-    """A few bytes of names stand for much file work, so the number of tasks must not follow their size."""
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, key)

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from assayline import storage
 
-_SMALLEST_SPLIT = 4 << 20
 _DELIVERY = "file_path string, size_bytes bigint, modified_at timestamp_ntz, arrived_at timestamp_ntz"
 
 SCHEMAS = {
@@ -39,7 +38,7 @@ SCHEMAS = {
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table ``name``, stored as the Parquet file or folder ``<data_dir>/<name>.parquet``."""
-    return spark.read.schema(SCHEMAS[name]).parquet(_table_path(spark, data_dir, name))
+    return spark.read.schema(SCHEMAS[name]).parquet(storage.join(str(data_dir), f"{name}.parquet"))
 
 
 def read_deliveries(spark: SparkSession, data_dir: str, name: str = "text_files") -> DataFrame:
@@ -48,12 +47,9 @@ def read_deliveries(spark: SparkSession, data_dir: str, name: str = "text_files"
     Parsing costs far more than reading, so a table too small to give most cores a split is spread by its id.
     A large table is left as it is and never shuffled.
     """
-    files, path = read_table(spark, data_dir, name), _table_path(spark, data_dir, name)
+    files = read_table(spark, data_dir, name)
     cores = spark.sparkContext.defaultParallelism
-    stored = storage.describe(path)
-    parts = [stored] if stored.is_file else storage.list_folder(path)
-    is_small = all(part.is_file for part in parts) and 2 * sum(part.size for part in parts) < cores * _SMALLEST_SPLIT
-    return files.repartition(cores, files.columns[0]) if is_small else files
+    return files.repartition(cores, files.columns[0]) if 2 * files.rdd.getNumPartitions() <= cores else files
 
 
 def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None) -> DataFrame:
@@ -62,7 +58,3 @@ def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: i
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(folder)
-
-
-def _table_path(spark: SparkSession, data_dir: str, name: str) -> str:
-    return storage.qualify(spark, storage.join(str(data_dir), f"{name}.parquet"))

@@ -17,11 +17,13 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
 
 
 def assert_matches(result: DataFrame, expected: pa.Table) -> None:
+    assert_same_table(result.toArrow(), expected)
+
+
+def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     """Same column names and types, and the same rows in any order. Doubles may differ in their last digits."""
-    actual = result.toArrow()
-    assert [(field.name, field.type) for field in actual.schema] == [
-        (field.name, field.type) for field in expected.schema
-    ]
+    assert actual.schema.names == expected.schema.names
+    assert actual.schema.types == expected.schema.types
     actual_rows, expected_rows = _sorted_rows(actual), _sorted_rows(expected)
     for got, wanted in zip(actual_rows, expected_rows):
         assert got == wanted or all(map(_close, got, wanted)), f"{got} != {wanted}"

@@ -14,7 +14,10 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+        "spark.sql.artifact.isolation.enabled": "false",
     }
+    # The tests are thousands of tiny jobs, too short to repay the JVM's optimizing compiler.
+    os.environ.setdefault("JDK_JAVA_OPTIONS", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
     return session

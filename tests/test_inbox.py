@@ -10,7 +10,6 @@ from assayline import cli
 from assayline.feeds import ENROLLMENT, PLATE
 from assayline.plans.loading.feed_load import Targets
 from assayline.plans.loading.inbox import run_enrollment_inbox, run_instrument_inbox
-from assayline.scratch import materialize
 from assayline.sinks.archive import archive_files
 from assayline.sinks.table import Table
 from assayline.sources.inbox import list_inbox
@@ -142,7 +141,7 @@ def test_jobs_are_listed_and_run_from_the_command_line(spark, tables, tmp_path,
 
 def test_archiving_can_be_repeated_and_leaves_files_that_changed_after_the_scan(spark, tmp_path):
     root = drop(tmp_path / "drop", dict.fromkeys(["in/same.txt", "in/rewritten.txt"], b"first"))
-    scanned = materialize(list_inbox(folders(spark, "/in/"), ".txt", root))
+    scanned = list_inbox(folders(spark, "/in/"), ".txt", root)
     later = {"in/rewritten.txt": b"second", "in/new.txt": b"third"}
     drop(Path(root), later)
     located = scanned.withColumn("location", F.concat(F.lit(root), "file_path"))

@@ -7,6 +7,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from assayline.operators.grids import assemble_rows, grid_cells
 from assayline.plans.parsing.enrollment import (
     decode_forms,
     enrollment_all_pages,
@@ -14,10 +15,11 @@ from assayline.plans.parsing.enrollment import (
     enrollment_records,
 )
 from assayline.plans.parsing.listing import first_n_files
-from assayline.plans.parsing.pdf_tables import extract_pdf_tables, irregular_pdf_tables, pdf_cells
+from assayline.plans.parsing.pdf_tables import TABLE_KEY, extract_pdf_tables, irregular_pdf_tables, pdf_cells
 from assayline.plans.quality.rejects import rejected_files
 from assayline.plans.specifications import specification
 from assayline.sources.pdf_marks import PageMarks, decode_pages
+from assayline.sources.tables import read_table
 from tests import builders as make
 from tests.awkward_data import awkward_tables
 from tests.builders import code, drawn_table, frame, pdf, rows_of, rule, string
@@ -85,6 +87,12 @@ def test_a_form_reads_the_same_from_bytes_marks_and_cells(spark, tables):
         ]
 
 
+def test_cells_do_not_depend_on_how_a_table_is_cut_into_strips(spark, tables):
+    data_dir = tables(pdf_layout=awkward_tables()["pdf_layout"])
+    rows = assemble_rows(read_table(spark, data_dir, "pdf_layout"), TABLE_KEY, strip_height=7)
+    assert_matches(grid_cells(rows, TABLE_KEY), run_sql(specification("assemble_table_cells"), data_dir))
+
+
 def test_tables_are_numbered_by_page_then_downward_then_from_the_left(spark):
     first_page = drawn_table([["low"]], 20, 100) + drawn_table([["right"]], 300) + drawn_table([["left"]])
     first_page += [rule(0, 10, 500, 10), rule(0, 10, 0, 50), rule(9, 9, 700, 600), string(400, 300, "outside")]

@@ -24,8 +24,9 @@ EXPORT = make.reader_export(make.reader_sample(1))
 
 
 @pytest.fixture
-def play(spark, tmp_path):
+def play(spark, settings, tmp_path):
     """Lands one batch of table rows after the other, with a restart for each, and then replays the last."""
+    settings({"spark.sql.shuffle.partitions": "2"})
 
     def run(job, **batches_by_table):
         def restart():

@@ -43,7 +43,15 @@ def test_a_failed_write_leaves_the_earlier_content(spark, table, write):
 def test_a_load_with_an_id_happens_once(spark, table):
     table.append(spark.range(2), "first")
     assert rows_of(table.append(spark.range(7), "first")) == rows_of(table.read()) == [(0,), (1,)]
-    assert table.load_ids() == ["first"]
+    assert table.last_load_id() == "first"
+
+
+def test_compacting_keeps_the_rows_and_the_memory_of_loads(spark, table):
+    for load_id in "ab":
+        table.append(spark.range(4), load_id)
+    table.compact()
+    table.append(spark.range(4), "b")
+    assert table.read().count() == 8 and len(table.read().inputFiles()) == 1
 
 
 def test_rows_of_another_shape_are_not_appended(spark, table):
