@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from assayline.functions.arrays import positions
+from assayline.functions.arrays import once, positions
 from assayline.scratch import materialize
 
 # In points: more than a sheet of paper, so that an ordinary table is a single strip.
@@ -58,7 +58,7 @@ def assemble_rows(layout: DataFrame, key: Sequence[str], strip_height: float = S
     placed = (
         marks.where(is_word & F.col("word").isNotNull())
         .join(strips, [*key, "strip"])
-        .select(*key, "height", (F.col("first_edge") + edges_above - 1).alias("row_no"), word.alias("word"))
+        .select(*key, "height", once(F.col("first_edge") + edges_above - 1).alias("row_no"), word.alias("word"))
     )
     all_rows = strips.select("*", F.explode(positions(F.array_size("ys"))).alias("edge_no")).select(
         *key, "height", (F.col("first_edge") + F.col("edge_no")).alias("row_no"), "xs"

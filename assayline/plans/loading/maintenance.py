@@ -10,7 +10,7 @@ from assayline.feeds import PLATE, READER, WELL_KEY, Feed
 from assayline.functions.values import barcode
 from assayline.operators.keyed import greatest_per_key, lookup_join
 from assayline.operators.stacking import stack
-from assayline.operators.validation import LOAD_STAMP, require_not_null
+from assayline.operators.validation import LOAD_STAMP
 from assayline.plans.history import enrollments, excludes_all_tests
 from assayline.plans.loading.merge import RUN_MONTH, with_run_month
 from assayline.plans.loading.working_copy import working_copy
@@ -21,9 +21,9 @@ from assayline.sources.tables import read_table
 
 def compact_wells(wells: DataFrame) -> DataFrame:
     """The latest load of each well. Rows without a full key cannot be matched, and only lose their exact copies."""
-    keyed = greatest_per_key(require_not_null(wells, *WELL_KEY), WELL_KEY, [LOAD_STAMP])
-    unkeyed = wells.where(" OR ".join(f"{name} IS NULL" for name in WELL_KEY)).distinct()
-    return stack(keyed, unkeyed)
+    lacks_key = F.expr(" OR ".join(f"{name} IS NULL" for name in WELL_KEY))
+    keyed = wells.withColumn("whole_row", F.when(lacks_key, F.struct(*wells.columns)))
+    return greatest_per_key(keyed, [*WELL_KEY, "whole_row"], [LOAD_STAMP]).drop("whole_row")
 
 
 def plate_history_compaction(spark: SparkSession, data_dir: str) -> DataFrame:

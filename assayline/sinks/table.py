@@ -5,7 +5,7 @@ load is retried. Here every write goes to a new folder. Only when it is complete
 file name the folders that now make up the table::
 
     plate/_commits/00000002.json
-    plate/load=3f2a.../run_month=2024-07/part-....parquet
+    plate/load=v2-3f2a.../run_month=2024-07/part-....parquet
 
 Nothing is ever deleted, so readers are not disturbed. A table has one writer at a time.
 """
@@ -88,7 +88,8 @@ class Table:
         if kept and rows.schema.simpleString() != StructType.fromJson(commit["schema"]).simpleString():
             raise ValueError(f"{rows.schema.simpleString()} does not match the columns of {self.path}")
 
-        load = f"load={uuid.uuid4().hex}"
+        version = commit["version"] + 1
+        load = f"load=v{version}-{uuid.uuid4().hex[:12]}"
         writer = rows.write
         if self.partition_by:
             writer = rows.hint("rebalance", self.partition_by).write.partitionBy(self.partition_by)
@@ -97,7 +98,7 @@ class Table:
         loads = commit["loads"] | ({load_id: load} if load_id else {})
         self._commit(
             {
-                "version": commit["version"] + 1,
+                "version": version,
                 "schema": rows.schema.jsonValue(),
                 "folders": kept + added,
                 "loads": dict(list(loads.items())[-_REMEMBERED_LOADS:]),

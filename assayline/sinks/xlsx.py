@@ -1,8 +1,9 @@
-"""One-sheet workbooks of text cells, streamed so that a task never holds a whole sheet."""
+"""One-sheet workbooks of text cells, streamed so that a task never holds much of a large sheet."""
 
 import re
 import zipfile
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import chain
 from typing import BinaryIO
 
 import pyarrow as pa
@@ -43,11 +44,12 @@ _FIXED_PARTS = {
 # Characters that XML text must escape. Those that XML cannot hold at all are written as _xHHHH_.
 _ENTITIES = {"&": "&amp;", "<": "&lt;", ">": "&gt;", "\r": "&#13;"}
 _CHARACTERS = {entity: character for character, entity in _ENTITIES.items()}
-_TO_ESCAPE = re.compile("[&<>\x00-\x08\x0b-\x1f￾￿]|_(?=x[0-9A-Fa-f]{4})")
+_TO_ESCAPE = re.compile("[&<>\x00-\x08\x0b-\x1f\ufffe\uffff]|_(?=x[0-9A-Fa-f]{4})")
 _MAY_NEED_ESCAPES = r"[&<>\x00-\x08\x0b-\x1f\x{fffe}\x{ffff}]|_x"
 _ESCAPED = re.compile("&amp;|&lt;|&gt;|&#13;|_x([0-9A-Fa-f]{4})_")
 _CELL_TEXT = re.compile(r'<c r="\w+"(?:/>| t="inlineStr"><is><t xml:space="preserve">([^<]*))')
-_CHUNK_BYTES = 1 << 22
+_CHUNK_BYTES = 4 << 20
+_LARGE_SHEET_BYTES = 128 << 20
 
 
 def write_workbook(sink: BinaryIO, headings: Sequence[str], batches: Iterable[Sequence[pa.Array]]) -> int:
@@ -55,17 +57,28 @@ def write_workbook(sink: BinaryIO, headings: Sequence[str], batches: Iterable[Se
 
     The same rows always give the same bytes.
     """
+    row_count = 0
+
+    def sheet_xml() -> Iterator[bytes | pa.Buffer]:
+        nonlocal row_count
+        yield f'{_DECLARATION}<worksheet xmlns="{_SCHEMAS}/spreadsheetml/2006/main"><sheetData>'.encode()
+        yield _rows_xml([pa.array([heading]) for heading in headings], first_row=1)
+        for columns in batches:
+            yield _rows_xml(columns, first_row=row_count + 2)
+            row_count += len(columns[0])
+        yield b"</sheetData></worksheet>"
+
+    # Older programs cannot open 64-bit zip entries, so only a sheet that is seen to be large becomes one.
+    chunks, ahead, size = sheet_xml(), [], 0
+    while size <= _LARGE_SHEET_BYTES and (chunk := next(chunks, None)) is not None:
+        ahead.append(chunk)
+        size += len(chunk)
+
     with zipfile.ZipFile(sink, "w", zipfile.ZIP_DEFLATED, compresslevel=1) as package:
         for name, xml in _FIXED_PARTS.items():
-            package.writestr(zipfile.ZipInfo(name), _DECLARATION + xml)
-        with package.open(_SHEET, "w", force_zip64=True) as sheet:
-            sheet.write(f'{_DECLARATION}<worksheet xmlns="{_SCHEMAS}/spreadsheetml/2006/main"><sheetData>'.encode())
-            sheet.write(_rows_xml([pa.array([heading]) for heading in headings], first_row=1))
-            row_count = 0
-            for columns in batches:
-                sheet.write(_rows_xml(columns, first_row=row_count + 2))
-                row_count += len(columns[0])
-            sheet.write(b"</sheetData></worksheet>")
+            package.writestr(zipfile.ZipInfo(name), _DECLARATION + xml, zipfile.ZIP_DEFLATED)
+        with package.open(_SHEET, "w", force_zip64=size > _LARGE_SHEET_BYTES) as sheet:
+            sheet.writelines(chain(ahead, chunks))
     return row_count
 
 
@@ -94,7 +107,7 @@ def _rows_xml(columns: Sequence[pa.Array], first_row: int) -> pa.Buffer:
     return pc.binary_join(pa.ListArray.from_arrays([0, len(rows)], rows), "")[0].as_buffer()
 
 
-def _substitute(texts: pa.Array, suspect: str, pattern: re.Pattern, replacement) -> pa.Array:
+def _substitute(texts: pa.Array, suspect: str, pattern: re.Pattern, replacement: Callable[[re.Match], str]) -> pa.Array:
     """Run a Python substitution on just the few texts that match ``suspect``."""
     chosen = pc.match_substring_regex(texts, suspect).fill_null(False)
     changed = [pattern.sub(replacement, text) for text in texts.filter(chosen).to_pylist()]

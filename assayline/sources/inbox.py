@@ -4,6 +4,7 @@ import re
 from collections.abc import Iterator
 from datetime import UTC, datetime
 
+import numpy as np
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +15,7 @@ from assayline.storage import join, list_folder, qualify, read_bytes
 
 _LISTING = pa.schema([("file_path", pa.string()), ("size_bytes", pa.int64()), ("modified_at", pa.timestamp("us"))])
 _LISTING_COLUMNS = "file_path string, size_bytes bigint, modified_at timestamp_ntz"
-_FILES_PER_BATCH = 256
+_BYTES_PER_BATCH = 32 << 20
 _FILES_PER_TASK = 10_000
 _SCHEME_AND_HOST = r"^\w+:(//[^/]*)?"
 
@@ -62,8 +63,9 @@ def read_inbox(listing: DataFrame, root: str) -> DataFrame:
 
     def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in range(0, len(batch), _FILES_PER_BATCH):
-                files = batch[start : start + _FILES_PER_BATCH]
+            portions = batch["size_bytes"].to_numpy().cumsum() // _BYTES_PER_BATCH
+            for portion in np.unique(portions):
+                files = batch.filter(portions == portion)
                 contents = [content_of(path) for path in files["file_path"].to_pylist()]
                 yield files.append_column("content", pa.array(contents, pa.binary()))
 

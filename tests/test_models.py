@@ -51,6 +51,17 @@ def test_the_retest_model_beats_the_base_rate_on_held_out_samples(spark, data_ro
     assert ((held_out.probability - confirmed) ** 2).mean() <= 0.95 * ((base_rate - confirmed) ** 2).mean()
 
 
+def test_the_retest_model_learns_that_flagged_reactions_are_false(spark, tables):
+    wells = [make.loaded_well(None, well_result="POS"), make.loaded_well(code(999), well_result="POS", s_co="OVER")]
+    for number in range(200):
+        flag, ratio = "CLOT" if number % 3 else None, ("0", "-1", "2.5", "999999999")[number % 4]
+        wells += [make.loaded_well(code(number), well_result="POS", flag=flag, s_co=ratio)] * 2
+        wells += [make.loaded_well(code(number), well_result="NEG" if flag else "POS", run_time="10:00:00")]
+    scored = rows_of(retest_confirmation_model(spark, tables(plate_history=wells)), "outcome", "probability")
+    assert len(scored) == 60
+    assert all(0.9 < chance < 1 if outcome == "confirmed" else 0 < chance < 0.1 for outcome, chance in scored)
+
+
 def test_retest_features_do_not_see_later_runs(spark, tables):
     wells = [make.loaded_well(code(number), well=None, well_result="POS", s_co="2.5") for number in (3, 4)]
     wells += [make.loaded_well(code(3), well_result="POS", s_co="9.9", flag="CLOT", run_time="10:00:00")]
@@ -101,6 +112,22 @@ def test_mixtures_fit_as_well_as_plain_expectation_maximization(spark, tables):
         assert fit.mean_log_likelihood >= likelihood_of_plain_fit(x) - 0.005
 
 
+def test_only_forms_with_other_columns_are_recovered(spark, tables):
+    grid = make.form(make.form_line(1, comments="redrawn"), make.form_line(2, subj_sex=None), ["3"] + [""] * 12)
+    without_age = [[*row[:2], *row[3:]] for row in grid]
+    swapped_dates = [[*row[:7], row[9], row[8], row[7], *row[10:]] for row in grid]
+    shipment = [["Shipment", "Received"], ["SH1", "1/2/2024"], ["SH2", "1/3/2024"]]
+    grids = [without_age, swapped_dates, shipment, *[grid] * 10]
+    cells = [cell for doc_id, table in enumerate(grids) for cell in make.table_cells(doc_id, table) * 2]
+    recovered = form_column_matcher(spark, tables(pdf_cells=cells))
+    assert rows_of(recovered, "doc_id", "missing_fields", "sample_id", "subj_age", "subj_sex", "collect_date") == [
+        (0, "subj_age", code(1), None, "F", "1/2/2024"),
+        (0, "subj_age", code(2), None, None, "1/2/2024"),
+        (1, "", code(1), "34", "F", "1/2/2024"),
+        (1, "", code(2), "34", None, "1/2/2024"),
+    ]
+
+
 def test_forms_are_recovered_after_their_columns_were_dropped_added_and_moved(spark, tables, data_root):
     cells = pq.read_table(data_root / "sf0.01" / "pdf_cells.parquet").to_pylist()
     records = run_sql(specification("enrollment_records"), str(data_root / "sf0.01")).to_pylist()

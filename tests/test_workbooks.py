@@ -1,10 +1,13 @@
 from dataclasses import replace
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from assayline.feeds import Feed
 from assayline.operators.validation import Field
+from assayline.sinks import xlsx
 from assayline.sinks.workbooks import export_workbooks, read_workbooks
+from assayline.storage import create_file
 from tests.builders import rows_of
 from tests.spreadsheet import sheet_rows
 
@@ -17,7 +20,7 @@ ODD_TEXTS = [
     "=1+1",
     "&amp; </row>",
     "a\r\nb\t",
-    "\0\x1f￿",
+    "\0\x1f\uffff",
     "_x0041_",
     "_x0041\0",
     "夜😀",
@@ -70,6 +73,13 @@ def test_a_workbook_of_many_batches_keeps_its_order(spark, tmp_path):
     assert cells.count() == cells.where("sheet_row = int(text) + 2 AND other = 'é'").count() == 70_000
 
 
+def test_a_sheet_too_large_to_look_ahead_is_written_whole(tmp_path, monkeypatch):
+    monkeypatch.setattr(xlsx, "_LARGE_SHEET_BYTES", 1000)
+    with create_file(str(tmp_path / "large.xlsx")) as sink:
+        assert xlsx.write_workbook(sink, ["n"], ([pa.array([str(number)])] for number in range(50))) == 50
+    assert sheet_rows(tmp_path / "large.xlsx") == [["n"], *([str(number)] for number in range(50))]
+
+
 def test_no_rows_give_no_workbook(spark, tmp_path):
     assert export_workbooks(notes(spark, []), NOTES, "file_id", str(tmp_path)).isEmpty()
     assert not list(tmp_path.iterdir())
