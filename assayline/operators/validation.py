@@ -8,6 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from assayline.functions.arrays import once
 from assayline.functions.paths import timestamp_literal
 from assayline.functions.values import integer, slash_date
 
@@ -64,12 +65,10 @@ def conform_schema(rows: DataFrame, fields: Sequence[Field], *further: Column) -
 
     Each of the ``further`` checks gives a reason to refuse the row, or null.
     """
-    faults = row_faults(fields, *further)
+    checked = rows.withColumn("reason", once(row_faults(fields, *further)))
     converted = {field.name: field.typed() for field in fields if field.data_type != "string"}
-    return Conformed(
-        valid=rows.where(faults == "").withColumns(converted),
-        invalid=rows.where(faults != "").withColumn("reason", faults),
-    )
+    fits = F.col("reason") == ""
+    return Conformed(valid=checked.where(fits).drop("reason").withColumns(converted), invalid=checked.where(~fits))
 
 
 def refused_values(fields: Sequence[Field]) -> Column:

@@ -4,8 +4,10 @@ Spark numbers the rows and sends each workbook's rows, at most one full sheet, t
 therefore written by many tasks at once.
 """
 
+import hashlib
+import re
 from collections.abc import Iterator
-from itertools import groupby
+from itertools import groupby, pairwise
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -19,6 +21,7 @@ from assayline.scratch import materialize
 from assayline.sinks.xlsx import MAX_SHEET_ROWS, read_workbook, write_workbook
 from assayline.storage import create_file, join, open_file, qualify
 
+_BOOK_KEY = ("series", "book_no")
 _PIECE_ROWS = 65_536
 _LABEL_LENGTH = 60
 
@@ -47,26 +50,28 @@ def export_workbooks(
     numbered = _number_series(rows.withColumn("series", F.lit("") if series is None else series), source, feed.item)
     placed = numbered.select(
         "series",
-        stretch("number", capacity).cast("int").alias("book_no"),
+        stretch("number", capacity).alias("book_no"),
         (F.col("number") % capacity).alias("position"),
         *columns,
     )
     if feed.template_row:
         placed = prepend_template_row(placed, feed.template_row, "position")
 
+    prefix = join(qualify(rows.sparkSession, folder), feed.name)
+
     def write_books(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for book, parts in groupby(_split_at_books(batches), key=_book_of):
-            with create_file(book["path"]) as sink:
+            path = _book_path(prefix, **book)
+            with create_file(path) as sink:
                 written = write_workbook(sink, headings, (part.select(columns).columns for part in parts))
-            yield pa.RecordBatch.from_pylist([{**book, "row_count": written - template_rows}])
+            yield pa.RecordBatch.from_pylist([{"path": path, **book, "row_count": written - template_rows}])
 
     books = (
-        placed.repartition("series", "book_no")
-        .sortWithinPartitions("series", "book_no", "position")
-        .withColumn("path", _book_path(join(qualify(rows.sparkSession, folder), feed.name)))
+        placed.repartition(*_BOOK_KEY)
+        .sortWithinPartitions(*_BOOK_KEY, "position")
         .mapInArrow(write_books, "path string, series string, book_no long, row_count long")
     )
-    return materialize(books.withColumn("book_no", F.col("book_no").cast("int")))
+    return materialize(books)
 
 
 def read_workbooks(books: DataFrame, feed: Feed) -> DataFrame:
@@ -102,18 +107,19 @@ def _number_series(rows: DataFrame, source: str, item: str) -> DataFrame:
     return pieces.join(starts, piece_key).withColumn("number", F.col("start") + place_in_piece)
 
 
-def _book_path(prefix: str) -> Column:
-    """A readable label of the series, and a digest that keeps series with the same label apart."""
-    label = F.right(F.btrim(F.regexp_replace("series", "[^A-Za-z0-9]+", "-"), F.lit("-")), F.lit(_LABEL_LENGTH))
-    series = F.when(F.col("series") != "", F.concat_ws("_", label, F.substring(F.md5("series"), 1, 16)))
-    return F.concat(F.concat_ws("_", F.lit(prefix), series, F.col("book_no").cast("string")), F.lit(".xlsx"))
+def _book_path(prefix: str, series: str, book_no: int) -> str:
+    """A series gets a readable label, and a digest that keeps series with the same label apart."""
+    if not series:
+        return f"{prefix}_{book_no}.xlsx"
+    label = re.sub("[^A-Za-z0-9]+", "-", series).strip("-")[-_LABEL_LENGTH:]
+    return f"{prefix}_{label}_{hashlib.blake2b(series.encode(), digest_size=8).hexdigest()}_{book_no}.xlsx"
 
 
 def _split_at_books(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        ends = pc.run_end_encode(batch["path"]).run_ends.to_pylist()
-        yield from (batch[start:end] for start, end in zip([0, *ends], ends))
+        ends = sorted({end for name in _BOOK_KEY for end in pc.run_end_encode(batch[name]).run_ends.to_pylist()})
+        yield from (batch[start:end] for start, end in pairwise([0, *ends]))
 
 
 def _book_of(batch: pa.RecordBatch) -> dict:
-    return batch.select(["path", "series", "book_no"])[:1].to_pylist()[0]
+    return {name: batch[name][0].as_py() for name in _BOOK_KEY}

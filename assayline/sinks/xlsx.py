@@ -47,7 +47,7 @@ _CHARACTERS = {entity: character for character, entity in _ENTITIES.items()}
 _TO_ESCAPE = re.compile("[&<>\x00-\x08\x0b-\x1f\ufffe\uffff]|_(?=x[0-9A-Fa-f]{4})")
 _MAY_NEED_ESCAPES = r"[&<>\x00-\x08\x0b-\x1f\x{fffe}\x{ffff}]|_x"
 _ESCAPED = re.compile("&amp;|&lt;|&gt;|&#13;|_x([0-9A-Fa-f]{4})_")
-_CELL_TEXT = re.compile(r'<c r="\w+"(?:/>| t="inlineStr"><is><t xml:space="preserve">([^<]*))')
+_CELL_TEXT = re.compile('<c [^>]*+>(?:<is><t xml:space="preserve">([^<]*+))?+')
 _CHUNK_BYTES = 4 << 20
 _LARGE_SHEET_BYTES = 128 << 20
 

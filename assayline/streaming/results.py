@@ -4,6 +4,9 @@ No row may be dropped for being late, so there is no watermark and the state gro
 with the RocksDB state store, as :func:`assayline.session.build_session` does, to keep it off the heap.
 """
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -15,9 +18,22 @@ from assayline.plans.parsing.plate import plate_rows
 MATCH_DAYS = 7
 
 
+def first_sightings(rows: DataFrame) -> DataFrame:
+    """Each distinct row of a stream, the first time that it is seen.
+
+    On a stream, ``dropDuplicates`` shuffles all copies of a row to one task, so each task first drops its own.
+    """
+
+    def drop_local_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([]).to_batches()
+
+    return rows.mapInArrow(drop_local_copies, rows.schema).dropDuplicates()
+
+
 def pass_distinct_results(deliveries: DataFrame, out_dir: str) -> DataStreamWriter:
     """Append each distinct plate result to the Parquet folder ``out_dir`` once, however often it is sent."""
-    return _to_parquet(plate_rows(deliveries).select(*PLATE.columns).dropDuplicates(), out_dir)
+    return _to_parquet(first_sightings(plate_rows(deliveries).select(*PLATE.columns)), out_dir)
 
 
 def match_plate_and_reader(
@@ -55,7 +71,7 @@ def match_plate_and_reader(
 
 def _events(rows: DataFrame, **values: Column) -> DataFrame:
     """Each complete combination of the values, the first time that it is seen."""
-    return rows.withColumns(values).select(*values).dropna().dropDuplicates()
+    return first_sightings(rows.withColumns(values).select(*values).dropna())
 
 
 def _to_parquet(rows: DataFrame, out_dir: str) -> DataStreamWriter:

@@ -18,7 +18,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     }
     # The tests are thousands of tiny jobs, too short to repay the JVM's optimizing compiler.
     os.environ.setdefault("JDK_JAVA_OPTIONS", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
-    session = build_session("local[*]", settings)
+    # As on a cluster, a failed task gets another attempt.
+    session = build_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 

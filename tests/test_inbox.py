@@ -4,13 +4,14 @@ from dataclasses import replace
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from assayline import cli
 from assayline.feeds import ENROLLMENT, PLATE
 from assayline.plans.loading.feed_load import Targets
 from assayline.plans.loading.inbox import run_enrollment_inbox, run_instrument_inbox
-from assayline.sinks.archive import archive_files
+from assayline.sinks import archive, workbooks
 from assayline.sinks.table import Table
 from assayline.sources.inbox import list_inbox
 from tests import builders as make
@@ -92,6 +93,28 @@ def test_an_instrument_run_loads_logs_and_archives_and_a_second_takes_nothing(sp
     assert plate.table.read().isEmpty() and targets.audit.read().count() == 14
 
 
+def test_a_run_survives_tasks_that_die_after_touching_files(spark, tmp_path, targets, monkeypatch):
+    def dying_once(function):
+        def call(*arguments):
+            result = function(*arguments)
+            if TaskContext.get().attemptNumber() == 0:
+                (tmp_path / f"died in {function.__name__}").touch()
+                raise ConnectionError("executor lost")
+            return result
+
+        return call
+
+    monkeypatch.setattr(workbooks, "write_workbook", dying_once(workbooks.write_workbook))
+    monkeypatch.setattr(archive, "move", dying_once(archive.move))
+    root = drop(tmp_path / "drop", {f"Evolis/{number}.txt": REPORT for number in range(20)})
+    run_instrument_inbox(root, folders(spark, "Evolis"), targets, RUN_AT)
+
+    assert len(list(tmp_path.glob("died in *"))) == 2
+    assert rows_of(targets.manifest.read(), "load_status") == [("archived",)] * 21
+    assert len(files_below(targets.archive_folder)) == 21
+    assert not files_below(root) and not files_below(targets.feeds["plate"].workbook_folder)
+
+
 def test_nothing_is_archived_unless_both_tables_are_loaded(spark, tmp_path, targets):
     files = {"Evolis/a.txt": REPORT, "PR4100/a.txt": EXPORT}
     root = drop(tmp_path / "drop", files)
@@ -146,7 +169,7 @@ def test_archiving_can_be_repeated_and_leaves_files_that_changed_after_the_scan(
     drop(Path(root), later)
     located = scanned.withColumn("location", F.concat(F.lit(root), "file_path"))
     for _ in range(2):
-        moved = archive_files(located, str(tmp_path / "archive"), F.lit("1"))
+        moved = archive.archive_files(located, str(tmp_path / "archive"), F.lit("1"))
         assert rows_of(moved, "file_path", "load_status") == [
             ("/in/rewritten.txt", "changed"),
             ("/in/same.txt", "archived"),
