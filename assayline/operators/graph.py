@@ -1,5 +1,7 @@
 """Connected components with shortest distances, for sparse graphs made of long chains."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,22 +19,23 @@ def rooted_components(links: DataFrame) -> DataFrame:
     per link of the longest chain. So each pass also adds shortcuts, twice as long as those of the pass before, and
     a chain takes a logarithmic number of passes. No component is ever gathered in one task.
     """
-    spark = links.sparkSession
     edges = materialize(_both_ways(links))
     news = edges.groupBy(F.col("source").alias("node")).agg(
         F.struct(F.col("node").alias("root"), F.lit(0).cast("long").alias("distance")).alias("best")
     )
     labels, walks, length = news, _first_steps(edges), 1
     routes = edges.select("source", "target", F.lit(length).alias("length"))
+    longest_path = edges.count() // 2
     while True:
-        labels, walks = side_by_side(
-            spark, lambda: materialize(_pass_on(labels, news, routes)), lambda: materialize(_doubled(walks))
-        )
+        lengthen = 2 * length <= longest_path
+        steps = [_pass_on(labels, news, routes), *([_doubled(walks)] if lengthen else [])]
+        labels, *longer = side_by_side(links.sparkSession, *(partial(materialize, step) for step in steps))
         news = labels.where("improved")
         if news.isEmpty():
             return labels.select("node", "best.*")
-        length *= 2
-        routes = stack(routes, _shortcuts(walks).withColumn("length", F.lit(length)))
+        if lengthen:
+            walks, length = longer[0], 2 * length
+            routes = stack(routes, _shortcuts(walks).withColumn("length", F.lit(length)))
 
 
 def _both_ways(links: DataFrame) -> DataFrame:

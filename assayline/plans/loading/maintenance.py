@@ -40,8 +40,10 @@ def excluded_barcodes(enrolled: DataFrame) -> DataFrame:
 
 def purge_samples(table: Table, feed: Feed, barcodes: DataFrame) -> None:
     """Delete the rows of the given barcodes from a result table."""
-    stored = table.read().withColumn("barcode", barcode(feed.sample_column))
-    table.replace(lookup_join(stored, barcodes, ["barcode"], "left_anti").drop("barcode"))
+    stored = table.read()
+    # The many controls have no barcode. A key that matches nothing keeps them from meeting in one task.
+    key = F.coalesce(barcode(feed.sample_column), F.xxhash64(*stored.columns).cast("string"))
+    table.replace(lookup_join(stored.withColumn("barcode", key), barcodes, ["barcode"], "left_anti").drop("barcode"))
 
 
 def excluded_sample_purge(spark: SparkSession, data_dir: str) -> DataFrame:

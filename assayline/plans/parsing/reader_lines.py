@@ -24,16 +24,21 @@ def line_records(lines: DataFrame) -> DataFrame:
     return lines.select("export_id", once(record).alias("record"))
 
 
+def _segments(lines: DataFrame, segment_lines: int) -> DataFrame:
+    records = line_records(lines).where(is_block_record(F.col("record"), READER_EXPORT))
+    return gather_segments(records, ["export_id"], segment_lines)
+
+
 def export_segments(lines: DataFrame, segment_lines: int = SEGMENT_LINES) -> DataFrame:
     """The block records of all exports in segments, each with its context in its export."""
-    records = line_records(lines).where(is_block_record(F.col("record"), READER_EXPORT))
-    segments = gather_segments(records, ["export_id"], segment_lines)
+    segments = _segments(lines, segment_lines)
     return segments.join(segment_context(segments, "export_id", READER_EXPORT), ["export_id", "segment"])
 
 
 def rejected_exports(lines: DataFrame, segment_lines: int = SEGMENT_LINES) -> DataFrame:
     """The exports that :func:`fold_lines` sets aside, with the reason."""
-    return export_segments(lines, segment_lines).select("export_id", "reason").dropna().distinct()
+    context = segment_context(_segments(lines, segment_lines), "export_id", READER_EXPORT)
+    return context.select("export_id", "reason").dropna().distinct()
 
 
 def fold_lines(lines: DataFrame, segment_lines: int = SEGMENT_LINES) -> DataFrame:

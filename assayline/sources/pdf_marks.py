@@ -4,18 +4,20 @@ It covers forms that a program has printed with text in the WinAnsi encoding and
 files are rejected; pass a :data:`Decoder` built on a full PDF library, or on OCR for scans, to read them.
 """
 
+import math
 import re
 import zlib
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 Matrix = tuple[float, float, float, float, float, float]
+Rule = tuple[float, float, float, float]
 
 
 class PageMarks(NamedTuple):
     """What a page shows when held upright, with y growing downward."""
 
-    rules: list[tuple[float, float, float, float]]
+    rules: list[Rule]
     """Lines from ``(x0, y0)`` to ``(x1, y1)``."""
     strings: list[tuple[float, float, str]]
     """Texts with the point ``(x, y)`` at which they start."""
@@ -27,6 +29,8 @@ Decoder = Callable[[bytes, int | None], list[PageMarks]]
 # From page space to upright, downward coordinates, for each clockwise /Rotate angle.
 _UPRIGHT = {0: (1, 0, 0, -1, 0, 0), 90: (0, 1, 1, 0, 0, 0), 180: (-1, 0, 0, 1, 0, 0), 270: (0, -1, -1, 0, 0, 0)}
 
+_THICKEST_RULE = 2.0
+
 _STRING = r"\((?:[^\\()]++|\\.|\([^\\()]*\))*+\)|<[0-9A-Fa-f\s]*>"
 _STRINGS = re.compile(_STRING, re.S)
 _ANY_OPERATION = rf"((?:[-+.\d\s\[\]]++|{_STRING}|/[^\s/\[(<]*+)*+)([A-Za-z'\"*]+|.?)"
@@ -85,7 +89,7 @@ def _walk_pages(objects: dict[int, tuple[bytes, bytes]], number: int, angle: int
 
 
 def _read_marks(content: str, space: Matrix) -> PageMarks:
-    rules, strings, saved = [], [], []
+    rules, strings, path, bars, saved = [], [], [], [], []
     text_space, pen, leading = space, (0.0, 0.0), 0.0
     for x, y, text, operands, operator in _OPERATIONS.findall(content):
         match operator:
@@ -105,13 +109,19 @@ def _read_marks(content: str, space: Matrix) -> PageMarks:
             case "m" | "l":
                 start, pen = pen, _point(space, *map(float, operands.split()))
                 if operator == "l":
-                    rules.append(start + pen)
-            case "re" | "Do":
-                # An image fills the unit square, so one that is squeezed into a bar gives a rule too.
-                x, y, width, height = map(float, operands.split()) if operator == "re" else (0, 0, 1, 1)
-                outline = (x, y), (x + width, y), (x + width, y + height), (x, y + height)
-                corners = [_point(space, *corner) for corner in outline]
-                rules += [corners[side - 1] + corners[side] for side in range(4)]
+                    path.append(start + pen)
+            case "re":
+                sides = _sides(space, *map(float, operands.split()))
+                path += sides
+                bars += _if_bar(sides)
+            case "S" | "s" | "B" | "B*" | "b" | "b*":
+                rules += path
+                path, bars = [], []
+            case "f" | "F" | "f*" | "n":
+                rules += bars if operator != "n" else []
+                path, bars = [], []
+            case "Do":
+                rules += _if_bar(_sides(space, 0, 0, 1, 1))
             case "TL":
                 leading = float(operands)
             case "Tm":
@@ -130,6 +140,18 @@ def _point(matrix: Matrix, x: float, y: float) -> tuple[float, float]:
     return a * x + c * y + e, b * x + d * y + f
 
 
+def _sides(space: Matrix, x: float, y: float, width: float, height: float) -> list[Rule]:
+    outline = (x, y), (x + width, y), (x + width, y + height), (x, y + height)
+    corners = [_point(space, *corner) for corner in outline]
+    return [corners[side - 1] + corners[side] for side in range(4)]
+
+
+def _if_bar(sides: list[Rule]) -> list[Rule]:
+    """A filled rectangle or an image is a rule if it is long and thin, and otherwise a shading or a logo."""
+    thickness, length = sorted(math.dist(side[:2], side[2:]) for side in sides[:2])
+    return sides if thickness <= _THICKEST_RULE < length else []
+
+
 def _compose(operands: str, outer: Matrix) -> Matrix:
     a, b, c, d, e, f = map(float, operands.split())
     linear = outer[:4] + (0, 0)

@@ -3,6 +3,7 @@
 import math
 import random
 from collections import Counter
+from contextlib import suppress
 
 import pytest
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from assayline.plans.parsing.listing import first_n_files
 from assayline.plans.parsing.pdf_tables import TABLE_KEY, extract_pdf_tables, irregular_pdf_tables, pdf_cells
 from assayline.plans.quality.rejects import rejected_files
 from assayline.plans.specifications import specification
+from assayline.sources.pdf import find_tables, straightening
 from assayline.sources.pdf_marks import PageMarks, decode_pages
 from assayline.sources.tables import read_table
 from tests import builders as make
@@ -129,6 +131,11 @@ def test_the_decoder_follows_transforms_and_all_ways_to_show_text():
     assert page == PageMarks([(0, 0, 5, 0), (5, 0, 5, -5)], [(20, -100, "café"), (20, -88, "Hi"), (20, -76, "a(b)c")])
 
 
+def test_logos_shading_and_clipping_are_not_rules(spark):
+    decoration = ["q 80 0 0 20 20 590 cm /Logo Do Q", "/Stamp Do", "20 560 50 20 re f", "0 0 792 612 re W n"]
+    assert extract(spark, pdf(decoration + drawn_table(SQUARE))) == SQUARE_CELLS
+
+
 def test_bad_files_are_set_aside_with_a_reason(spark):
     grid = make.form(make.form_line(1))
     sound = pdf(drawn_table(grid), drawn_table(SQUARE))
@@ -150,6 +157,20 @@ def test_bad_files_are_set_aside_with_a_reason(spark):
     ]
 
 
+def test_random_damage_never_raises_anything_but_a_rejection():
+    rng = random.Random(11)
+    sound = pdf(["q 1 0 0 1 0 0 cm", *drawn_table([["a (b)", "é"]]), "0 0 9 1 re f Q"], compressed=False)
+    for _ in range(3000):
+        damaged = bytearray(sound)
+        for _ in range(3):
+            damaged[rng.randrange(len(damaged))] = rng.choice(b"()<>[]\\/-. 09Rq\x81")
+        pages = []
+        with suppress(ValueError):
+            pages = straightening(decode_pages, 2.0)(bytes(damaged), None)
+        for page in pages:
+            find_tables(page)
+
+
 def test_another_decoder_can_be_plugged_in(spark):
     def decoder(data, last_page):
         return [PageMarks([(0, 0, 9, 0), (0, 9, 9, 9), (0, 0, 0, 9), (9, 0, 9, 9)], [(1, 1, data.decode())])]
