@@ -10,7 +10,7 @@ from assayline.functions.arrays import once
 from assayline.operators.cells import cells_to_rows, name_columns, select_table, table_width
 from assayline.operators.grids import assemble_rows, band_count, fill_tables, row_cells
 from assayline.operators.keyed import lookup_join
-from assayline.operators.ordering import number_rows
+from assayline.operators.ordering import number_rows, stretch
 from assayline.operators.validation import require_not_null
 from assayline.plans.parsing.pdf_tables import TABLE_KEY, decode_documents
 from assayline.plans.parsing.routing import delivery_columns
@@ -18,6 +18,8 @@ from assayline.scratch import materialize
 from assayline.sources.pdf_marks import Decoder, decode_pages
 from assayline.sources.tables import read_deliveries, read_table
 
+_SPAN_ROWS = 1024
+
 
 def form_lines(rows: DataFrame) -> DataFrame:
     """The rows of a form below its headings, with their ``cells`` named."""
@@ -88,9 +90,8 @@ def enrollment_all_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     rows = assemble_rows(read_table(spark, data_dir, "pdf_layout"), TABLE_KEY)
     lines = materialize(_grid_lines(rows.where(band_count("xs") == FORM_WIDTH), TABLE_KEY))
-    numbered = number_rows(
-        lines, ["doc_id"], ["page_no", "table_no", "row_no"], "record_no", span=F.struct("page_no", "table_no")
-    )
+    span = F.struct("page_no", "table_no", stretch("row_no", _SPAN_ROWS))
+    numbered = number_rows(lines, ["doc_id"], ["page_no", "table_no", "row_no"], "record_no", span)
     in_first_table = (F.col("page_no") == 1) & (F.col("table_no") == 0)
     return numbered.select(
         "doc_id", F.col("record_no").cast("int"), "page_no", in_first_table.alias("in_first_table"), *ENROLLMENT.columns
