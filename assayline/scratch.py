@@ -32,7 +32,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return storage.join(shared_folder(spark), "assayline", f"{purpose}-{uuid.uuid4().hex}")
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, compression: str = "snappy") -> DataFrame:
     """Compute ``rows`` now, once, into a scratch table and continue from there.
 
     This cuts the lineage. Unlike a checkpoint, a table also lets later steps read single columns and tells
@@ -40,10 +40,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = scratch_folder(spark, "step")
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=compression)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
+    """Like :func:`materialize`, with the number of rows, which is read from the files' footers."""
+    stored = materialize(rows)
+    return stored, stored.count()
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` cached for several writes. Blocks lost with an executor are computed again."""
