@@ -1,12 +1,34 @@
 """The corpus operators applied, with their production settings, to the whole stored tables of a folder."""
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from assayline import storage
+from assayline.llm.chat import format_conversations
 from assayline.llm.decontamination import find_contamination, index_benchmark
 from assayline.llm.language_id import identify_languages, train_language_models
+from assayline.llm.language_model import fit_interpolated_model
+from assayline.llm.neighbours import build_index, nearest_neighbours
+from assayline.llm.packing import place_pieces
 from assayline.llm.simhash import near_duplicate_groups
 from assayline.llm.tables import read_corpus_table, read_documents
+from assayline.llm.tokenizing import tokenize_pieces
+from assayline.llm.toxicity import score_toxicity, train_toxicity_model
+from assayline.llm.url_filter import ALLOW, BLOCK, Rule, judge_pages
+
+URL_RULES = (
+    Rule(ALLOW, "com", "/"),
+    Rule(BLOCK, "example.com", "/en/"),
+    Rule(ALLOW, "www.example.com", "/en/"),
+    Rule(BLOCK, "net", "/es/"),
+    Rule(BLOCK, "net", "/fr/"),
+)
+CLASSIFIER_FOLDS, LANGUAGE_MODEL_FOLDS = 4, 7
+TOXICITY_THRESHOLD = 0.3
+SHINGLE_WORDS, MAX_BIT_DISTANCE = 3, 2
+TOKENIZER_FILE, END_ID, SEQUENCE_TOKENS = "word_bpe_49k.json", 0, 2048
 
 
 def held_out(folds: int) -> Column:
@@ -14,6 +36,32 @@ def held_out(folds: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % folds == 2).alias("held_out")
 
 
+def token_pieces(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The documents in pieces of token ids. The tokenizer's folder defaults to the variable ``TOKENIZER_DIR``."""
+    tokenizer_file = storage.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+    return tokenize_pieces(documents, tokenizer_file, SEQUENCE_TOKENS, END_ID)
+
+
+def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every embedding whose id is divisible by 20, the 20 others with the largest inner product."""
+    embeddings = read_corpus_table(spark, data_dir, "embeddings")
+    return nearest_neighbours(build_index(embeddings), embeddings.where(F.col("vec_id") % 20 == 0), k=20)
+
+
+def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page is allowed or blocked, by a rule or else by its host's place in the link graph."""
+    return judge_pages(read_corpus_table(spark, data_dir, "pages"), URL_RULES)
+
+
+def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log10 probability of each document under a trigram model learned from six sevenths of them."""
+    model = fit_interpolated_model(read_documents(spark, data_dir), trains=~held_out(LANGUAGE_MODEL_FOLDS))
+    train_tokens = F.lit(model.corpus.training.tokens).cast("long").alias("train_tokens")
+    return model.scores().select(
+        "doc_id", held_out(LANGUAGE_MODEL_FOLDS), "n_tokens", "n_known", train_tokens, "base_score", "score"
+    )
+
+
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document lie in ten-word passages of benchmark items, and of which items."""
     index = index_benchmark(read_corpus_table(spark, data_dir, "benchmark"))
@@ -27,14 +75,36 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is toxic, by a lexicon learned from three quarters of the labels."""
+    documents, labels = read_documents(spark, data_dir), read_corpus_table(spark, data_dir, "labels")
+    model = train_toxicity_model(documents, labels.where(~held_out(CLASSIFIER_FOLDS)))
+    predicted = (F.col("score") >= TOXICITY_THRESHOLD).cast("int").alias("predicted")
+    return score_toxicity(documents, model).select(
+        "doc_id", held_out(CLASSIFIER_FOLDS), "score", predicted, F.size("hits").alias("n_hits")
+    )
+
+
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash of three-word shingles, and its group under links of at most two differing bits."""
-    groups = near_duplicate_groups(read_documents(spark, data_dir), shingle_words=3, max_distance=2)
+    groups = near_duplicate_groups(read_documents(spark, data_dir), SHINGLE_WORDS, MAX_BIT_DISTANCE)
     return groups.select("doc_id", F.format_string("%016x", "fingerprint").alias("fingerprint"), "component_id")
 
 
+def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document goes in sequences of 2,048 tokens, with a checksum in place of its ids."""
+    pieces = token_pieces(read_documents(spark, data_dir))
+    return place_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+
+
+def formatted_chats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The logged conversations that no longer one continues, rendered as ChatML with the spans to train on."""
+    return format_conversations(read_corpus_table(spark, data_dir, "conversations"))
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of each document, by models learned from three quarters of them."""
     documents = read_documents(spark, data_dir)
-    models = train_language_models(documents.where(~held_out(4)))
-    return identify_languages(documents, models).select("doc_id", held_out(4), "lang_pred", "score", "bits_per_byte")
+    models = train_language_models(documents.where(~held_out(CLASSIFIER_FOLDS)))
+    identified = identify_languages(documents, models)
+    return identified.select("doc_id", held_out(CLASSIFIER_FOLDS), "lang_pred", "score", "bits_per_byte")
