@@ -9,7 +9,6 @@ import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -28,14 +27,21 @@ _QUERIES_AT_ONCE = 256
 _FOUND = "query_id long, vec_id long, score double, leaf int"
 
 
+@dataclass(frozen=True)
+class _Layout:
+    """For each leaf, its number of vectors, the first of the consecutive shards that hold it, and their number."""
+
+    sizes: np.ndarray
+    first: np.ndarray
+    shards: np.ndarray
+
+
 @dataclass(frozen=True)
 class VectorIndex:
     tree: KMeansTree
+    layout: _Layout
     members: DataFrame
     """Every usable vector, with its ``leaf`` and ``shard``."""
-    first_shard: np.ndarray
-    shard_count: np.ndarray
-    """For each leaf, the first of the consecutive shards that hold it, and their number."""
 
 
 def build_index(
@@ -58,11 +64,11 @@ def build_index(
             yield batch.append_column("leaf", pa.array(own.assign(_matrix(batch["embedding"], own.dimensions))))
 
     assigned = materialize(usable.mapInArrow(assign, f"{usable.schema.toDDL()}, leaf int"))
-    first, shards = _pack_leaves(dict(assigned.groupBy("leaf").count().collect()), tree.leaves, shard_size)
-    layout = pa.table({"leaf": np.arange(tree.leaves, dtype=np.int32), "first": first, "shards": shards})
-    members = assigned.join(F.broadcast(vectors.sparkSession.createDataFrame(layout)), "leaf")
+    layout = _pack_leaves(dict(assigned.groupBy("leaf").count().collect()), tree.leaves, shard_size)
+    places = pa.table({"leaf": np.arange(tree.leaves, dtype=np.int32), "first": layout.first, "shards": layout.shards})
+    members = assigned.join(F.broadcast(vectors.sparkSession.createDataFrame(places)), "leaf")
     shard = F.col("first") + F.pmod(F.xxhash64("vec_id"), F.col("shards"))
-    return VectorIndex(tree, members.select("vec_id", "embedding", "leaf", shard.alias("shard")), first, shards)
+    return VectorIndex(tree, layout, members.select("vec_id", "embedding", "leaf", shard.alias("shard")))
 
 
 def nearest_neighbours(
@@ -76,9 +82,9 @@ def nearest_neighbours(
     """
     asked = materialize(_usable(queries))
     visits = calibrate_visits(index, bounded_sample(asked, "vec_id", probes, seed=1).toArrow(), k, recall)
-    shared = share(queries.sparkSession, (index.tree, index.first_shard, index.shard_count))
+    shared = share(queries.sparkSession, (index.tree, index.layout))
     schema = f"{asked.schema.toDDL()}, shard long, leaves array<int>"
-    routed = materialize(asked.mapInArrow(lambda batches: _route(batches, visits, *shared()), schema))
+    routed = materialize(asked.mapInArrow(lambda batches: _route(batches, visits, k, *shared()), schema))
 
     demand = routed.groupBy("shard").agg(F.ceil(F.count("*") / block_size).alias("blocks"))
     demand = broadcast_if_few(*materialize_counted(demand))
@@ -115,8 +121,8 @@ def calibrate_visits(index: VectorIndex, probes: pa.Table, k: int, recall: float
     ]
     visits = 1
     while visits < tree.leaves and turns:
-        recalls = np.array([(own < visits).mean() for own in turns])
-        # A few probes that happen to agree must not pass for certainty.
+        # A few probes that happen to agree must not pass for certainty, so one more is imagined to miss a neighbour.
+        recalls = np.array([1 - 1 / k, *((own < visits).mean() for own in turns)])
         spread = max(recalls.std(), math.sqrt(recall * (1 - recall) / k))
         if recalls.mean() - 2 * spread / math.sqrt(len(recalls)) >= recall:
             break
@@ -139,27 +145,36 @@ def _ranked(found: DataFrame, k: int) -> DataFrame:
     return found.withColumn("rank", rank).where(F.col("rank") <= k)
 
 
-def _pack_leaves(sizes: dict[int, int], leaves: int, shard_size: int) -> tuple[np.ndarray, np.ndarray]:
+def _pack_leaves(sizes: dict[int, int], leaves: int, shard_size: int) -> _Layout:
     """Fill shards with consecutive leaves. A leaf that exceeds a shard gets as many of its own as it needs."""
-    first, count = np.zeros(leaves, np.int64), np.zeros(leaves, np.int64)
-    opened, room = 0, 0
+    layout, opened, room = _Layout(*np.zeros((3, leaves), np.int64)), 0, 0
     for leaf, size in sorted(sizes.items()):
-        count[leaf] = math.ceil(size / shard_size)
+        shards = math.ceil(size / shard_size)
         if size > room:
-            opened, room = opened + count[leaf], shard_size
-        first[leaf], room = opened - count[leaf], room - size
-    return first, count
+            opened, room = opened + shards, shard_size
+        layout.sizes[leaf], layout.first[leaf], layout.shards[leaf] = size, opened - shards, shards
+        room -= size
+    return layout
 
 
 def _route(
-    batches: Iterator[pa.RecordBatch], visits: int, tree: KMeansTree, first_shard: np.ndarray, shard_count: np.ndarray
+    batches: Iterator[pa.RecordBatch], visits: int, k: int, tree: KMeansTree, layout: _Layout
 ) -> Iterator[pa.RecordBatch]:
     """One row for each query and shard, with the leaves to visit there."""
+
+    def visited(query: np.ndarray) -> Iterator[int]:
+        """The calibrated number of leaves, and further ones until they hold ``k`` vectors besides the query."""
+        candidates = 0
+        for turn, leaf in enumerate(tree.best_bins(query)):
+            if turn >= visits and candidates > k:
+                return
+            candidates += layout.sizes[leaf]
+            yield leaf
+
     for batch in (some for whole in batches for some in pa.table(whole).to_batches(_QUERIES_AT_ONCE)):
-        queries = _matrix(batch["embedding"], tree.dimensions)
-        chosen = [sorted(islice(tree.best_bins(query), visits)) for query in queries]
+        chosen = [sorted(visited(query)) for query in _matrix(batch["embedding"], tree.dimensions)]
         leaves = np.concatenate(chosen)
-        shards, copies = ranges(first_shard[leaves], shard_count[leaves]), owners_of(shard_count[leaves])
+        shards, copies = ranges(layout.first[leaves], layout.shards[leaves]), owners_of(layout.shards[leaves])
         rows = owners_of([len(own) for own in chosen])[copies]
         starts = np.union1d(run_starts(rows), run_starts(shards))
         listed = pa.ListArray.from_arrays(np.append(starts, len(rows)), leaves[copies].astype(np.int32))
