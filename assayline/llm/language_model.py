@@ -19,8 +19,9 @@ from assayline.llm.texts import bounds_of, owners_of, segment_sums
 from assayline.scratch import releasing_shuffles
 
 _BUCKETS_PER_ORDER = 64
-# Held-out tokens are counted by their estimates, rounded to half a bit. The last level stands for zero.
-_LEVELS, _LEVELS_PER_BIT = 128, 2
+# Only the ratios of a token's estimates bear on the weights. Held-out tokens are counted by the fourth root of each
+# estimate's ratio to the greatest, in 128 levels, which are 3% apart at the top and reach down to a billionth.
+_LEVELS, _ROOT = 128, 4
 _MAX_ITERATIONS, _TOLERANCE = 1000, 1e-6
 
 
@@ -84,10 +85,10 @@ def _held_out_cells(block: Block, counts: list[Counts], size: TrainingSize) -> p
     other_tokens = size.tokens - block.lengths[owners]
     buckets, estimates = _estimates(block, deleted, other_tokens, size.documents - 1, size.vocabulary)
     trains = block.trains[owners]
-    cells = buckets[trains]
+    cells, greatest = buckets[trains], np.max(estimates, axis=0)[trains]
     for estimate in estimates:
-        bits = -np.log2(np.maximum(estimate[trains], 2.0 ** -((_LEVELS - 1) / _LEVELS_PER_BIT)))
-        cells = cells * _LEVELS + np.rint(bits * _LEVELS_PER_BIT).astype(np.int64)
+        level = np.rint((estimate[trains] / greatest) ** (1 / _ROOT) * (_LEVELS - 1))
+        cells = cells * _LEVELS + level.astype(np.int64)
     cells, tokens = np.unique(cells, return_counts=True)
     return pa.table([*np.divmod(cells, _LEVELS ** len(estimates)), tokens], ["bucket", "cell", "tokens"])
 
@@ -96,7 +97,7 @@ def _maximise(cells: pa.Table, order: int) -> pa.Table:
     """The weights of one bucket. One imagined token, shared evenly, keeps each usable weight above zero."""
     cells, bucket = cells.sort_by("cell"), cells["bucket"][0].as_py()
     levels = np.column_stack(np.unravel_index(cells["cell"].to_numpy(), [_LEVELS] * (order + 1)))
-    estimates, tokens = np.exp2(-levels / _LEVELS_PER_BIT) * (levels < _LEVELS - 1), cells["tokens"].to_numpy()
+    estimates, tokens = (levels / (_LEVELS - 1)) ** _ROOT, cells["tokens"].to_numpy()
     weights = even = _even_weights(bucket, order)
     for _ in range(_MAX_ITERATIONS):
         explained = weights * (tokens / (estimates @ weights) @ estimates) + even
