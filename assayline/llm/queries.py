@@ -1,6 +1,7 @@
 """The corpus operators applied, with their production settings, to the whole stored tables of a folder."""
 
 import os
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,6 +31,9 @@ TOXICITY_THRESHOLD = 0.3
 SHINGLE_WORDS, MAX_BIT_DISTANCE = 3, 2
 TOKENIZER_FILE, END_ID, SEQUENCE_TOKENS = "word_bpe_49k.json", 0, 2048
 
+# The DuckDB query that states what :func:`benchmark_overlap` returns.
+BENCHMARK_OVERLAP_SQL = Path(__file__).with_name("benchmark_overlap.sql").read_text(encoding="utf-8")
+
 
 def held_out(folds: int) -> Column:
     """Marks the one of ``folds`` parts of the documents that models do not learn from, so that they can be tested."""
