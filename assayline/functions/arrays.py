@@ -1,5 +1,7 @@
 """Positional helpers for arrays. A file's rows are one array, so their order survives without a shuffle."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -34,3 +36,8 @@ def once(value: Column) -> Column:
     mention. It cannot move one below a generator, so a costly value wrapped in this is computed once per row.
     """
     return F.explode(F.array(value))
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of ``value``, which is computed once however often ``body`` mentions it."""
+    return F.transform(F.array(value), body)[0]

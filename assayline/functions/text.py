@@ -7,14 +7,18 @@ from functools import cache
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from assayline.functions.arrays import let
+
 # What instruments and spreadsheets write in place of a value.
 MISSING_MARKS = (
     "", "NA", "N/A", "n/a", "#N/A", "#N/A N/A", "#NA", "<NA>", "NULL", "null",
     "NaN", "nan", "-NaN", "-nan", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN",
 )
 
-_PLAIN_WHOLE_NUMBER = r"^[1-9][0-9]*\z"
-_DECIMAL_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]{1,4})?\z"
+# No number of 308 digits overflows a double.
+_PLAIN_WHOLE_NUMBER = r"^[1-9][0-9]{0,307}\z"
+_DECIMAL_NUMBER = r"^[+-]?(?=\.?[0-9])([0-9]*+)\.?([0-9]*+)(?:[eE]([+-]?[0-9]+))?\z"
+_ROUNDS_UP = r"\.(?:[6-9]|50*+[1-9])|[13579]\.5"
 
 
 def split_lines(text: Column) -> Column:
@@ -94,12 +98,31 @@ def split_components(value: Column, separator: str = "^", count: int = 2) -> lis
 
 
 def format_whole_number(text: Column) -> Column:
-    """A decimal number, exponent allowed, in plain digits with ties going to even; null for other text.
+    """A decimal number, exponent allowed, in plain digits with ties going to even.
 
-    This restores stamps that a spreadsheet has turned into ``2.0240102093E+13``. Numbers of up to 20 digits
-    are converted as exact decimals, larger ones through a double.
+    This restores stamps that a spreadsheet has turned into ``2.0240102093E+13``. The point is moved and the rounding
+    is done on the digits themselves, so the result is exact at any length. Text that is no number is null, and so is
+    a number that overflows a double, which no instrument or spreadsheet can have written.
     """
-    exact = F.bround(text.try_cast("decimal(38,18)"), 0).cast("string")
-    approximate = text.try_cast("double")
-    huge = F.when(F.abs(approximate) < float("inf"), F.format_string("%.0f", approximate))
-    return F.when(text.rlike(_PLAIN_WHOLE_NUMBER), text).when(text.rlike(_DECIMAL_NUMBER), F.coalesce(exact, huge))
+    whole, fraction, exponent = (F.regexp_extract(text, _DECIMAL_NUMBER, group) for group in (1, 2, 3))
+    shift = F.coalesce(exponent.try_cast("double"), F.lit(0)) - F.length(fraction)
+
+    def with_point(digits: Column) -> Column:
+        """Two leading zeros make room for a carry and for numbers below a tenth."""
+        padded = F.concat(F.lit("00"), digits)
+        point = F.when(digits == "", 1).otherwise(F.greatest(F.length(padded) + shift, F.lit(1))).cast("int")
+        return let(point, lambda at: F.concat_ws(".", F.rpad(padded, at, "0"), F.substr(padded, at + 1)))
+
+    rounded = let(let(F.ltrim(F.concat(whole, fraction), F.lit("0")), with_point), _round_digits)
+    signed = F.concat(F.when(text.startswith("-"), "-").otherwise(""), rounded)
+    is_number = text.rlike(_DECIMAL_NUMBER) & (F.abs(text.try_cast("double")) < float("inf"))
+    plain = F.regexp_replace(signed, r"^-?0*(0)$|^(-?)0+", "$1$2")
+    return F.when(text.rlike(_PLAIN_WHOLE_NUMBER), text).when(is_number, plain)
+
+
+def _round_digits(number: Column) -> Column:
+    """Digits with a point and a leading zero, rounded half to even. Adding one turns the final nines into zeros."""
+    kept = F.substring_index(number, ".", 1)
+    stem = F.rtrim(kept, F.lit("9"))
+    raised = F.overlay(stem, F.translate(F.right(stem, F.lit(1)), "012345678", "123456789"), F.length(stem))
+    return F.when(number.rlike(_ROUNDS_UP), F.rpad(raised, F.length(kept), "0")).otherwise(kept)

@@ -1,4 +1,6 @@
+import math
 from datetime import date
+from decimal import ROUND_HALF_EVEN, Decimal
 
 import pytest
 from hypothesis import given, settings
@@ -81,9 +83,21 @@ def test_whole_numbers(spark):
     }
     cases |= {"2.0240102093E+13": "20240102093000", "9007199254740993.0": "9007199254740993", "1e25": "1" + "0" * 25}
     cases |= dict.fromkeys(["pending", "1e999", "inf", "1d", " 1", "1\n", "1,5", None]) | {"1e-999": "0"}
+    cases |= {"2.5000000000000000001": "3", "3.4999999999999999999": "3", "2e00013": "20000000000000", "-99.5": "-100"}
+    cases |= {"123456789012345678901.0": "123456789012345678901", "0e99999999999": "0", "7e-99999999999": "0"}
+    cases |= {"1.7e308": "17" + "0" * 307} | dict.fromkeys(["1.8e308", "2" + "0" * 308, "1e99999999999", ".", "e5"])
     assert_maps(spark, text.format_whole_number, cases)
 
 
+@settings(max_examples=15, deadline=None, database=None)
+@given(st.lists(st.from_regex(r"[+-]?[0-59]{1,25}(\.[0459]{0,25})?([eE][+-]?0?[0-4]{1,3})?", fullmatch=True), min_size=40))
+def test_whole_numbers_agree_with_exact_decimals(spark, numbers):
+    def exact(number):
+        return str(int(Decimal(number).to_integral_value(ROUND_HALF_EVEN))) if math.isfinite(float(number)) else None
+
+    assert apply(spark, text.format_whole_number, numbers) == list(map(exact, numbers))
+
+
 @pytest.mark.parametrize(
     ("function", "accepted", "refused"),
     [
