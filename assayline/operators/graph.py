@@ -1,12 +1,13 @@
-"""Connected components with shortest distances, for sparse graphs made of long chains."""
+"""Connected components with shortest distances, for sparse graphs made of chains, trees and a few loops.
 
-from functools import partial
+The graph is kept as *routes*: from a ``source`` to a ``target`` at some ``length``, with the ``best`` label (the
+smallest root and its distance) that the source knows through that route. A route without a target only holds a label.
+"""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from assayline.concurrency import side_by_side
-from assayline.operators.keyed import lookup_join
+from assayline.operators.components import distinct_links
 from assayline.operators.stacking import stack
 from assayline.scratch import materialize
 
@@ -14,81 +15,88 @@ from assayline.scratch import materialize
 def rooted_components(links: DataFrame) -> DataFrame:
     """Each ``node`` of the links from ``source`` to ``target``, with its ``root`` and its ``distance`` from it.
 
-    Links have no direction, and the root is the smallest node that can be reached. Nodes pass on the best root and
-    distance that they know until none improves, which is exact for any graph. On its own that would take one pass
-    per link of the longest chain. So each pass also adds shortcuts, twice as long as those of the pass before, and
-    a chain takes a logarithmic number of passes. No component is ever gathered in one task.
+    Links have no direction, and the root is the smallest node that can be reached. All nodes with at most two
+    neighbours are peeled off at once: a twig hands its best label to its fork, and a chain between two forks becomes
+    one long link. Chains are walked by doubling and each peeling halves a tree's leaves, so passes stay few, and
+    finished components drop out. What remains is a mesh of forks, which pass on labels until none improves. The peeled
+    nodes then learn theirs in reverse order. This is exact for any graph, and no component is gathered in one task.
     """
-    edges = materialize(_both_ways(links))
-    news = edges.groupBy(F.col("source").alias("node")).agg(
-        F.struct(F.col("node").alias("root"), F.lit(0).cast("long").alias("distance")).alias("best")
-    )
-    labels, walks, length = news, _first_steps(edges), 1
-    routes = edges.select("source", "target", F.lit(length).alias("length"))
-    longest_path = edges.count() // 2
-    while True:
-        lengthen = 2 * length <= longest_path
-        steps = [_pass_on(labels, news, routes), *([_doubled(walks)] if lengthen else [])]
-        labels, *longer = side_by_side(links.sparkSession, *(partial(materialize, step) for step in steps))
-        news = labels.where("improved")
-        if news.isEmpty():
-            return labels.select("node", "best.*")
-        if lengthen:
-            walks, length = longer[0], 2 * length
-            routes = stack(routes, _shortcuts(walks).withColumn("length", F.lit(length)))
+    routes, layers = materialize(_both_ways(links)), []
+    while not (nodes := materialize(_nodes(routes))).where("NOT is_fork").isEmpty():
+        own = nodes.select(F.col("node").alias("source"), "best")
+        walked = stack(_walked(routes, nodes), own).join(nodes.select(F.col("node").alias("source"), "is_fork"), "source")
+        layers.append(walked.where("NOT is_fork"))
+        between_forks = walked.where("is_fork").groupBy("source", F.nullif("target", "source").alias("target"))
+        routes = materialize(between_forks.agg(F.min("length").alias("length"), F.min("best").alias("best")))
+
+    labels = news = nodes.select("node", "best")
+    while not news.isEmpty():
+        known = stack(labels.withColumn("improved", F.lit(False)), _offers(routes, news).withColumn("improved", F.lit(True)))
+        labels = materialize(known.groupBy("node").agg(F.min(F.struct("best", "improved")).alias("label")))
+        labels, news = labels.select("node", "label.best"), labels.where("label.improved").select("node", "label.best")
+    for layer in reversed(layers):
+        known = stack(layer.select(F.col("source").alias("node"), "best"), _offers(layer, labels))
+        labels = stack(labels, materialize(known.groupBy("node").agg(F.min("best").alias("best"))))
+    return labels.select("node", "best.*")
 
 
 def _both_ways(links: DataFrame) -> DataFrame:
-    """Each distinct link once in each direction; ``written`` marks the direction in which it was given."""
-    forward = F.struct("source", "target", F.lit(True).alias("written"))
-    backward = F.struct(F.col("target").alias("source"), F.col("source").alias("target"), F.lit(False).alias("written"))
-    return (
-        links.where(F.col("source") != F.col("target"))
-        .select(F.inline(F.array(forward, backward)))
-        .groupBy("source", "target")
-        .agg(F.bool_or("written").alias("written"))
+    backward = F.struct(F.col("target").alias("source"), F.col("source").alias("target"))
+    edges = distinct_links(links).select(F.inline(F.array(F.struct("source", "target"), backward)))
+    own_label = F.struct(F.col("source").alias("root"), F.lit(0).cast("long").alias("distance"))
+    return edges.withColumns({"length": F.lit(1).cast("long"), "best": own_label})
+
+
+def _nodes(routes: DataFrame) -> DataFrame:
+    return routes.groupBy(F.col("source").alias("node")).agg(
+        (F.count("target") > 2).alias("is_fork"),
+        F.min("target").alias("first"),
+        F.max("target").alias("second"),
+        F.min("best").alias("best"),
     )
 
 
-def _first_steps(edges: DataFrame) -> DataFrame:
-    """For each ``edge``, the ``reached`` edge on which a walk goes on without turning back.
-
-    At a fork it prefers a link in its written direction, which in a tree leads to the trunk and not to a twig.
-    """
-    preference = F.struct("written", "target")
-    exits = edges.groupBy("source").agg(
-        F.max(preference)["target"].alias("first"), F.min(preference)["target"].alias("second")
-    )
+def _walked(routes: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Each route, continued to the next fork or dead end, with the best label of the nodes that it passes."""
+    passes = ~F.col("is_fork")
     onward = F.when(F.col("first") != F.col("source"), F.col("first")).otherwise(F.col("second"))
-    return (
-        lookup_join(edges, exits.withColumnRenamed("source", "target"), ["target"])
-        .where(onward != F.col("source"))
+    next_edge = F.struct(F.col("target").alias("source"), onward.alias("target"))
+    walks = materialize(
+        routes.drop("best")
+        .join(nodes, F.col("target") == F.col("node"))
         .select(
             F.struct("source", "target").alias("edge"),
-            F.struct(F.col("target").alias("source"), onward.alias("target")).alias("reached"),
+            F.when(passes & (onward != F.col("source")), next_edge).alias("next"),
+            F.when(~passes, F.col("target")).alias("target"),
+            "length",
+            F.when(passes, _further(F.col("best"))).alias("best"),
+            F.col("node").alias("lowest"),
         )
     )
+    while not walks.where("next IS NOT NULL").isEmpty():
+        walks = materialize(_doubled(walks))
+    return walks.select("edge.source", "target", "length", "best")
 
 
 def _doubled(walks: DataFrame) -> DataFrame:
-    second_halves = walks.select(F.col("edge").alias("reached"), F.col("reached").alias("end"))
-    return walks.join(second_halves, "reached").select("edge", F.col("end").alias("reached"))
-
-
-def _shortcuts(walks: DataFrame) -> DataFrame:
-    start, end = F.col("edge.source"), F.col("reached.source")
-    there, back = (F.struct(a.alias("source"), b.alias("target")) for a, b in ((start, end), (end, start)))
-    return walks.select(F.inline(F.array(there, back)))
-
-
-def _pass_on(labels: DataFrame, news: DataFrame, routes: DataFrame) -> DataFrame:
-    """Offer the labels that have just improved along all routes, and let each node keep its best."""
-    further = F.col("best").withField("distance", F.col("best.distance") + F.col("length"))
-    sent = routes.join(news, F.col("source") == F.col("node"))
-    offers = sent.select(F.col("target").alias("node"), further.alias("best"), F.lit(True).alias("improved"))
-    return (
-        stack(labels.select("node", "best", F.lit(False).alias("improved")), offers)
-        .groupBy("node")
-        .agg(F.min(F.struct("best", "improved")).alias("label"))
-        .select("node", "label.*")
+    """Append to each open walk the one that starts where it ends. Halves that share a node have gone round a ring."""
+    second_halves = walks.select(F.col("edge").alias("next"), F.struct("*").alias("rest"))
+    doubled = walks.join(second_halves, "next").select(
+        "edge",
+        F.when(F.col("lowest") != F.col("rest.lowest"), F.col("rest.next")).alias("next"),
+        "rest.target",
+        (F.col("length") + F.col("rest.length")).alias("length"),
+        F.least("best", _further(F.col("rest.best"))).alias("best"),
+        F.least("lowest", "rest.lowest").alias("lowest"),
     )
+    return stack(walks.where("next IS NULL"), doubled)
+
+
+def _offers(routes: DataFrame, labels: DataFrame) -> DataFrame:
+    """What the labels of their targets offer to the sources of routes."""
+    reached = routes.select("source", "target", "length").join(labels, F.col("target") == F.col("node"))
+    return reached.select(F.col("source").alias("node"), _further(F.col("best")).alias("best"))
+
+
+def _further(label: Column) -> Column:
+    return label.withField("distance", label["distance"] + F.col("length"))

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from assayline.operators import graph, ordering
+from assayline.operators.components import connected_components
 from assayline.operators.keyed import greatest_per_key, least_per_key, unseen, upsert
 from assayline.operators.medians import exact_medians
 from tests.builders import rows_of
@@ -76,6 +77,13 @@ def components_by_search(links):
     return sorted(found.values())
 
 
+def counted_calls(monkeypatch, *names):
+    calls = []
+    for name in names:
+        monkeypatch.setattr(graph, name, lambda *frames, own=getattr(graph, name): calls.append(1) or own(*frames))
+    return calls
+
+
 def test_components_of_loops_stars_and_tangles(spark):
     rng = random.Random(3)
     links = [(rng.randrange(150), rng.randrange(150)) for _ in range(130)]
@@ -89,14 +97,40 @@ def test_a_long_chain_takes_few_passes_whatever_its_order_and_directions(spark,
     rng = random.Random(4)
     nodes = rng.sample(range(500), 500)
     links = [tuple(rng.sample(pair, 2)) for pair in zip(nodes, nodes[1:])]
-    passes = []
-    pass_on = graph._pass_on
-    monkeypatch.setattr(graph, "_pass_on", lambda *frames: passes.append(1) or pass_on(*frames))
+    passes = counted_calls(monkeypatch, "_doubled", "_offers")
     result = graph.rooted_components(spark.createDataFrame(links, "source int, target int"))
     assert rows_of(result) == components_by_search(links)
     assert len(passes) <= 11
 
 
+@pytest.mark.parametrize("twig_length", [1, 3])
+def test_a_long_chain_with_a_twig_at_every_node_takes_few_passes(spark, monkeypatch, twig_length):
+    names = random.Random(5).sample(range(2004), 2004)
+    links = [(names[node], names[node + 1]) for node in range(500)]
+    links += [(names[node], names[node + 501]) for node in range(501 * twig_length)]
+    stored_steps = counted_calls(monkeypatch, "materialize")
+    result = graph.rooted_components(spark.createDataFrame(links, "source int, target int"))
+    assert rows_of(result) == components_by_search(links)
+    assert len(stored_steps) <= 25
+
+
+def test_distances_in_a_mesh_with_a_far_root(spark):
+    links = [(10 * row + col, 10 * row + col + step) for row in range(1, 5) for col in range(4) for step in (1, 10)]
+    links += [(0, 1), (1, 2), (2, 10), (2, 43)]
+    result = graph.rooted_components(spark.createDataFrame(links, "source int, target int"))
+    assert rows_of(result) == components_by_search(links)
+
+
+def test_contraction_finds_the_components_of_chains_stars_and_tangles(spark):
+    rng = random.Random(6)
+    links = [(rng.randrange(150), rng.randrange(150)) for _ in range(110)]
+    links += [(node, node + 1) for node in range(200, 300)] + [(leaf, 400) for leaf in range(310, 500)] * 2
+    labels = connected_components(spark.createDataFrame(links, "source int, target int"))
+    found = grouped(rows_of(labels, "component", "node"))
+    expected = grouped((root, node) for node, root, _ in components_by_search(links))
+    assert sorted(found.values()) == sorted(expected.values())
+
+
 def test_choosing_a_row_per_key_puts_nulls_lowest(spark):
     rows = spark.createDataFrame(
         [("k", "b", 1), ("k", None, 2), ("k", "a", 2), (None, "c", None)], "key string, x string, n int"
