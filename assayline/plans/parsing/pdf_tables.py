@@ -1,15 +1,20 @@
 """Tables of any shape, from PDF bytes, from decoded marks, or from cells extracted earlier."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from assayline.feeds import FORM_WIDTH, PDF_SUFFIX
 from assayline.functions.arrays import once
+from assayline.functions.font_codes import page_texts
 from assayline.operators.cells import name_by_first_row
 from assayline.operators.grids import assemble_rows, fill_tables, grid_cells, merged_cells
+from assayline.operators.rulings import tables_of_pages
+from assayline.operators.stacking import stack
 from assayline.plans.parsing.routing import with_suffix
 from assayline.scratch import materialize
-from assayline.sources.pdf import ruled_tables, straightening
+from assayline.sources.pdf import drawn_pages, ruled_tables
 from assayline.sources.pdf_marks import Decoder, decode_pages
 from assayline.sources.tables import read_deliveries, read_table
 
@@ -33,17 +38,34 @@ def extract_pdf_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return pdf_cells(read_deliveries(spark, data_dir, "pdf_files"))
 
 
-def irregular_pdf_tables(
-    spark: SparkSession, data_dir: str, tolerance: float = 2.0, decoder: Decoder = decode_pages
-) -> DataFrame:
+def untidy_cells(files: DataFrame, key: Sequence[str], tolerance: float, decoder: Decoder = decode_pages) -> DataFrame:
+    """The cells of all tables of the files ``key``, and for each file that gives none, one row with the ``reason``.
+
+    Tasks only list what each page draws. Reading font codes, straightening, snapping, finding the tables and merging
+    their cells is all done with Spark expressions.
+    """
+    drawn = with_suffix(files, PDF_SUFFIX).select(*key, once(drawn_pages(F.col("pdf_bytes"), decoder)).alias("pages"))
+    pages = F.transform("pages", lambda page: F.struct(page["rules"].alias("rules"), page_texts(page).alias("strings")))
+    has_unknown_codes = F.exists(F.flatten("pages.strings"), lambda string: string["text"].isNull())
+    reason = F.when(F.col("pages").isNull(), "unreadable").when(has_unknown_codes, "unknown_encoding")
+    documents = materialize(drawn.withColumn("pages", pages).withColumn("reason", reason))
+
+    readable = documents.where("reason IS NULL").select(*key, F.posexplode("pages"))
+    numbered = readable.select(*key, (F.col("pos") + 1).alias("page_no"), "col.*")
+    tables = materialize(tables_of_pages(numbered, key, tolerance))
+    set_aside = documents.join(tables, list(key), "left_anti").select(*key, "reason").fillna({"reason": "no_table"})
+    return stack(merged_cells(tables, [*key, "page_no", "table_no"]), set_aside)
+
+
+def irregular_pdf_tables(spark: SparkSession, data_dir: str, tolerance: float = 2.0) -> DataFrame:
     """The cells of untidy ruled tables, with ``row_span`` and ``col_span`` for merged ones.
 
-    Pages may be rotated or slightly askew. Rules may be lines, thin rectangles or thin images, and may miss each
-    other by ``tolerance`` points. Scanned pages and fonts with their own encoding need another ``decoder``.
+    It takes the files of both stored PDF tables, named in ``origin``. Pages may be rotated or slightly askew. Rules
+    may be lines, thin rectangles or images, and may miss each other by ``tolerance`` points.
     """
-    files = read_deliveries(spark, data_dir, "pdf_files")
-    documents = decode_documents(files, decoder=straightening(decoder, tolerance))
-    return merged_cells(materialize(documents.select("doc_id", F.inline("tables"))), TABLE_KEY)
+    origins = ("pdf_files", "irregular_pdfs")
+    files = stack(*(read_deliveries(spark, data_dir, name).withColumn("origin", F.lit(name)) for name in origins))
+    return untidy_cells(files, ["origin", "doc_id"], tolerance)
 
 
 def assemble_table_cells(spark: SparkSession, data_dir: str) -> DataFrame:

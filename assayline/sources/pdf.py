@@ -1,7 +1,7 @@
 """Finding the ruled tables in a corpus of PDF files.
 
-Tasks decode the bytes and say which rules and strings belong to one table. Everything after that, from grids
-and cells to records, is left to Spark expressions.
+Tasks decode the bytes and, for tidy forms, say which rules and strings belong to one table. Everything after that,
+from grids and cells to records, is left to Spark expressions, as is all the geometry of untidy drawings.
 """
 
 from collections.abc import Iterator
@@ -29,10 +29,37 @@ _TABLES = pa.list_(
         ]
     )
 )
+_STRING = {"x": pa.float64(), "y": pa.float64(), "text": pa.string()}
+_PAGES = pa.list_(
+    pa.struct(
+        {
+            "rules": pa.list_(pa.struct(dict.fromkeys(("x0", "y0", "x1", "y1"), pa.float64()))),
+            "strings": pa.list_(pa.struct(_STRING)),
+            "font_of": pa.list_(pa.int32()),
+            "fonts": pa.list_(pa.string()),
+        }
+    )
+)
+
+
+def drawn_pages(pdf_bytes: Column, decoder: Decoder = decode_pages) -> Column:
+    """The :class:`PageMarks` of a file's pages, as they are drawn; null if the file is unreadable."""
+
+    def decode(data: bytes | None) -> list[PageMarks] | None:
+        try:
+            return decoder(data or b"", None)
+        except ValueError:
+            return None
+
+    @F.arrow_udf(from_arrow_type(_PAGES))
+    def decode_files(files: pa.Array) -> pa.Array:
+        return pa.concat_arrays([pa.array([decode(file.as_py())], _PAGES) for file in files])
+
+    return decode_files(pdf_bytes)
 
 
 def ruled_tables(pdf_bytes: Column, last_page: int | None = None, decoder: Decoder = decode_pages) -> Column:
-    """A file's tables in reading order, up to ``last_page``; null if the file is unreadable.
+    """A file's tables in reading order, up to ``last_page``; null if it is unreadable or not in plain text.
 
     Each has its ``page_no`` (from 1), ``table_no`` (from 0), the sorted positions ``xs`` and ``ys`` of its
     rules, the rules themselves, and the ``words`` that start inside it.
@@ -43,6 +70,8 @@ def ruled_tables(pdf_bytes: Column, last_page: int | None = None, decoder: Decod
             pages = decoder(data or b"", last_page)
         except ValueError:
             return None
+        if any(page.fonts for page in pages):
+            return None
         found = ((page_no, table) for page_no, page in enumerate(pages, 1) for table in find_tables(page))
         return [(page_no, table_no, *table) for table_no, (page_no, table) in enumerate(found)]
 
@@ -53,31 +82,6 @@ def ruled_tables(pdf_bytes: Column, last_page: int | None = None, decoder: Decod
     return decode_tables(pdf_bytes)
 
 
-def straightening(decoder: Decoder, tolerance: float) -> Decoder:
-    """A decoder for sloppy drawings: it turns pages that are askew, and joins what lies within ``tolerance`` points."""
-
-    def straighten(page: PageMarks) -> PageMarks:
-        if not page.rules:
-            return page
-        ends = np.array(page.rules, dtype=float).view(complex)
-        directions = ends[:, 1] - ends[:, 0]
-        # In the fourth power, all four directions of a grid point the same way, and long rules weigh most.
-        turn = np.exp(-1j * np.angle((directions**4).sum()) / 4)
-        ends = ends * turn
-        xs, ys = _snap(ends.real, tolerance), _snap(ends.imag, tolerance)
-        starts = ((complex(x, y) * turn, text) for x, y, text in page.strings)
-        return PageMarks(np.dstack([xs, ys]).reshape(-1, 4).tolist(), [(at.real, at.imag, text) for at, text in starts])
-
-    return lambda data, last_page: [straighten(page) for page in decoder(data, last_page)]
-
-
-def _snap(positions: np.ndarray, tolerance: float) -> np.ndarray:
-    """Move positions that follow each other within ``tolerance`` onto the first of them."""
-    ordered = np.unique(positions)
-    leaders = ordered[np.diff(ordered, prepend=-np.inf) > tolerance]
-    return leaders[np.searchsorted(leaders, positions, side="right") - 1]
-
-
 def find_tables(page: PageMarks) -> list[tuple]:
     """The sets of touching rules with at least two positions each way, from the top down, then from the left."""
     ends = np.array(page.rules, dtype=float).reshape(-1, 2, 2)

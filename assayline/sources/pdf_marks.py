@@ -1,17 +1,20 @@
 """The default PDF decoder: the straight lines and the strings that each page draws.
 
-It covers forms that a program has printed with text in the WinAnsi encoding and without object streams. Other
-files are rejected; pass a :data:`Decoder` built on a full PDF library, or on OCR for scans, to read them.
+It covers forms that a program has printed without object streams. Other files are rejected; pass a :data:`Decoder`
+built on a full PDF library, or on OCR for scans, to read them. Text in a font's own codes is passed on as it is.
 """
 
 import math
 import re
 import zlib
 from collections.abc import Callable, Iterator
+from itertools import groupby
 from typing import NamedTuple
 
 Matrix = tuple[float, float, float, float, float, float]
 Rule = tuple[float, float, float, float]
+Objects = dict[int, tuple[bytes, bytes]]
+"""The dictionary and the raw stream of each numbered object."""
 
 
 class PageMarks(NamedTuple):
@@ -20,7 +23,11 @@ class PageMarks(NamedTuple):
     rules: list[Rule]
     """Lines from ``(x0, y0)`` to ``(x1, y1)``."""
     strings: list[tuple[float, float, str]]
-    """Texts with the point ``(x, y)`` at which they start."""
+    """Texts with the point ``(x, y)`` at which they start, in drawing order."""
+    font_of: tuple[int | None, ...] = ()
+    """For each string that is hexadecimal codes instead of text, the number of its font."""
+    fonts: tuple[str, ...] = ()
+    """The definitions of those fonts, as the file has them."""
 
 
 Decoder = Callable[[bytes, int | None], list[PageMarks]]
@@ -29,17 +36,19 @@ Decoder = Callable[[bytes, int | None], list[PageMarks]]
 # From page space to upright, downward coordinates, for each clockwise /Rotate angle.
 _UPRIGHT = {0: (1, 0, 0, -1, 0, 0), 90: (0, 1, 1, 0, 0, 0), 180: (-1, 0, 0, 1, 0, 0), 270: (0, -1, -1, 0, 0, 0)}
 
-_THICKEST_RULE = 2.0
+# In points, with a little room for the rounding of a rotation.
+_THICKEST_RULE = 2.01
 
 _STRING = r"\((?:[^\\()]++|\\.|\([^\\()]*\))*+\)|<[0-9A-Fa-f\s]*>"
 _STRINGS = re.compile(_STRING, re.S)
 _ANY_OPERATION = rf"((?:[-+.\d\s\[\]]++|{_STRING}|/[^\s/\[(<]*+)*+)([A-Za-z'\"*]+|.?)"
 # Nearly all of a form is text objects with one plain string. Matching each in one step halves the decoding time.
-_PLAIN_TEXT = r"\s*BT /\w+ [\d.]+ Tf ([-\d.]+) ([-\d.]+) Td \(([^\\()\x80-\x9f]*)\) Tj ET"
+_PLAIN_TEXT = r"\s*BT /(\w+) [\d.]+ Tf ([-\d.]+) ([-\d.]+) Td \(([^\\()\x80-\x9f]*)\) Tj ET"
 _OPERATIONS = re.compile(f"{_PLAIN_TEXT}|{_ANY_OPERATION}", re.S | re.A)
 _ESCAPE = re.compile(r"\\([0-7]{1,3}|\r\n|.)", re.S)
 _ESCAPED = {"n": "\n", "r": "\r", "t": "\t", "b": "\b", "f": "\f", "\n": "", "\r": "", "\r\n": ""}
 _OBJECT = re.compile(rb"(\d+)\s+\d+\s+obj\b(.*?)(endobj|stream\r?\n)", re.S)
+_NAMED = re.compile(rb"/([^\s/]+)\s+(\d+)\s+\d+\s+R")
 _LINK = re.compile(rb"(\d+)\s+\d+\s+R")
 
 
@@ -49,17 +58,14 @@ def decode_pages(data: bytes, last_page: int | None = None) -> list[PageMarks]:
         raise ValueError("not a complete PDF file")
     try:
         objects = _read_objects(data)
-        if any(b"/Identity-" in dictionary for dictionary, _ in objects.values()):
-            raise ValueError("the text is written in a font's own encoding")
         catalog = objects[_links(data[data.rindex(b"/Root") :], b"Root")[0]][0]
-        pages = list(_walk_pages(objects, _links(catalog, b"Pages")[0], 0))
-        return [_read_marks(content, _UPRIGHT[angle % 360]) for content, angle in pages[:last_page]]
+        pages = list(_walk_pages(objects, _links(catalog, b"Pages")[0], b""))
+        return [_read_page(objects, *page) for page in pages[:last_page]]
     except (LookupError, TypeError, RecursionError, zlib.error) as error:
         raise ValueError(f"damaged PDF file: {error!r}") from error
 
 
-def _read_objects(data: bytes) -> dict[int, tuple[bytes, bytes]]:
-    """The dictionary and the raw stream of each numbered object."""
+def _read_objects(data: bytes) -> Objects:
     objects, position = {}, 0
     while found := _OBJECT.search(data, position):
         length = 0 if found[3] == b"endobj" else int(re.search(rb"/Length\s+(\d++)(?!\s+\d+\s+R)", found[2])[1])
@@ -74,65 +80,98 @@ def _links(dictionary: bytes, key: bytes) -> list[int]:
     return [int(number) for number in _LINK.findall(found[1])] if found else []
 
 
-def _walk_pages(objects: dict[int, tuple[bytes, bytes]], number: int, angle: int) -> Iterator[tuple[str, int]]:
-    """The drawing commands and the rotation of each page below a node of the page tree."""
+def _stream(dictionary: bytes, raw: bytes) -> bytes:
+    return zlib.decompress(raw) if b"/Filter" in dictionary else raw
+
+
+def _walk_pages(objects: Objects, number: int, inherited: bytes) -> Iterator[tuple[bytes, str]]:
+    """For each page below a node of the page tree, its dictionary after those above it, and its drawing commands."""
     node = objects[number][0]
-    if rotated := re.search(rb"/Rotate\s+(-?\d+)", node):
-        angle = int(rotated[1])
     if b"/Kids" in node:
         for kid in _links(node, b"Kids"):
-            yield from _walk_pages(objects, kid, angle)
+            yield from _walk_pages(objects, kid, inherited + node)
     else:
-        streams = (objects[part] for part in _links(node, b"Contents"))
-        content = b"\n".join(zlib.decompress(raw) if b"/Filter" in head else raw for head, raw in streams)
-        yield content.decode("latin-1"), angle
-
-
-def _read_marks(content: str, space: Matrix) -> PageMarks:
-    rules, strings, path, bars, saved = [], [], [], [], []
-    text_space, pen, leading = space, (0.0, 0.0), 0.0
-    for x, y, text, operands, operator in _OPERATIONS.findall(content):
+        content = b"\n".join(_stream(*objects[part]) for part in _links(node, b"Contents"))
+        yield inherited + node, content.decode("latin-1")
+
+
+def _read_page(objects: Objects, page: bytes, content: str) -> PageMarks:
+    for key in (b"Resources", b"Font", b"XObject"):
+        page += b"".join(objects[number][0] for number in _links(page, key))
+    resources = {name.decode("latin-1"): objects.get(int(number), (b"", b"")) for name, number in _NAMED.findall(page)}
+    angle = int([0, *re.findall(rb"/Rotate\s+(-?\d+)", page)][-1])
+    rules, shown = _read_marks(content, _UPRIGHT[angle % 360], resources)
+
+    definitions = {}
+    for name in {font for *_, font in shown} & resources.keys():
+        font = resources[name][0]
+        font += b"".join(objects[number][0] for number in _links(font, b"Encoding"))
+        if re.search(rb"/Differences|/Identity-|/Type[03]\b", font) or b"/ToUnicode" in font and b"/WinAnsi" not in font:
+            font += b"".join(_stream(*objects[number]) for number in _links(font, b"ToUnicode"))
+            definitions[name] = font.decode("latin-1")
+    numbers = {name: number for number, name in enumerate(definitions)}
+    strings = [(x, y, raw.encode("latin-1").hex() if font in numbers else _win_ansi(raw)) for x, y, raw, font in shown]
+    font_of = tuple(numbers.get(font) for *_, font in shown) if numbers else ()
+    return PageMarks(rules, strings, font_of, tuple(definitions.values()))
+
+
+def _read_marks(content: str, space: Matrix, resources: dict[str, tuple[bytes, bytes]]) -> tuple[list, list]:
+    """The rules, and the strings as ``(x, y, codes, font)``. All that is shown from one starting point is one string."""
+    rules, shown, path, bars, saved = [], [], [], [], []
+    text_space, leading, font, goes_on = space, 0.0, "", False
+    pen = start = (0.0, 0.0)
+    for name, x, y, text, operands, operator in _OPERATIONS.findall(content):
+        if operator in ("h", "s", "b", "b*") and pen != start:
+            path.append(pen + start)
+            pen = start
         match operator:
             case "" if x:
-                strings.append((*_point(space, float(x), float(y)), text))
+                font = name
+                shown.append((*_point(space, float(x), float(y)), text, font))
             case "BT":
-                text_space = space
+                text_space, goes_on = space, False
             case "Td" | "TD":
                 x, y = map(float, operands.split())
-                text_space = text_space[:4] + _point(text_space, x, y)
+                text_space, goes_on = text_space[:4] + _point(text_space, x, y), False
                 leading = -y if operator == "TD" else leading
             case "Tj" | "TJ" | "T*" | "'":
                 if operator in ("T*", "'"):
-                    text_space = text_space[:4] + _point(text_space, 0, -leading)
+                    text_space, goes_on = text_space[:4] + _point(text_space, 0, -leading), False
                 if operator != "T*":
-                    strings.append((*text_space[4:], "".join(map(_text, _STRINGS.findall(operands)))))
-            case "m" | "l":
-                start, pen = pen, _point(space, *map(float, operands.split()))
-                if operator == "l":
-                    path.append(start + pen)
+                    before = shown.pop()[2] if goes_on and shown[-1][3] == font else ""
+                    shown.append((*text_space[4:], before + "".join(map(_codes, _STRINGS.findall(operands))), font))
+                    goes_on = True
+            case "m":
+                pen = start = _point(space, *map(float, operands.split()))
+            case "l":
+                path.append(pen + _point(space, *map(float, operands.split())))
+                pen = path[-1][2:]
             case "re":
-                sides = _sides(space, *map(float, operands.split()))
-                path += sides
-                bars += _if_bar(sides)
+                corners = _corners(space, *map(float, operands.split()))
+                path += [corners[side - 1] + corners[side] for side in range(4)]
+                bars += _if_bar(corners)
             case "S" | "s" | "B" | "B*" | "b" | "b*":
                 rules += path
-                path, bars = [], []
+                path, bars, start = [], [], pen
             case "f" | "F" | "f*" | "n":
                 rules += bars if operator != "n" else []
-                path, bars = [], []
+                path, bars, start = [], [], pen
             case "Do":
-                rules += _if_bar(_sides(space, 0, 0, 1, 1))
+                for box in _inked_boxes(*resources.get(operands.strip()[1:], (b"", b""))):
+                    rules += _if_bar(_corners(space, *box))
+            case "Tf":
+                font = operands.split()[0][1:]
             case "TL":
                 leading = float(operands)
             case "Tm":
-                text_space = _compose(operands, space)
+                text_space, goes_on = _compose(operands, space), False
             case "cm":
                 space = _compose(operands, space)
             case "q":
-                saved.append(space)
+                saved.append((space, font))
             case "Q":
-                space = saved.pop()
-    return PageMarks(rules, strings)
+                space, font = saved.pop()
+    return rules, shown
 
 
 def _point(matrix: Matrix, x: float, y: float) -> tuple[float, float]:
@@ -140,16 +179,31 @@ def _point(matrix: Matrix, x: float, y: float) -> tuple[float, float]:
     return a * x + c * y + e, b * x + d * y + f
 
 
-def _sides(space: Matrix, x: float, y: float, width: float, height: float) -> list[Rule]:
-    outline = (x, y), (x + width, y), (x + width, y + height), (x, y + height)
-    corners = [_point(space, *corner) for corner in outline]
-    return [corners[side - 1] + corners[side] for side in range(4)]
+def _corners(space: Matrix, x: float, y: float, width: float, height: float) -> list[tuple[float, float]]:
+    return [_point(space, *corner) for corner in ((x, y), (x + width, y), (x + width, y + height), (x, y + height))]
 
 
-def _if_bar(sides: list[Rule]) -> list[Rule]:
-    """A filled rectangle or an image is a rule if it is long and thin, and otherwise a shading or a logo."""
-    thickness, length = sorted(math.dist(side[:2], side[2:]) for side in sides[:2])
-    return sides if thickness <= _THICKEST_RULE < length else []
+def _if_bar(corners: list[tuple[float, float]]) -> list[Rule]:
+    """The centre line of a patch of ink that is long and thin. Any other is a shading or a logo."""
+    a, b, c, d = corners
+    if math.dist(a, b) > math.dist(b, c):
+        a, b, c, d = b, c, d, a
+    centre_line = tuple((one + other) / 2 for one, other in zip(a + c, b + d))
+    return [centre_line] if math.dist(a, b) <= _THICKEST_RULE < math.dist(b, c) else []
+
+
+def _inked_boxes(dictionary: bytes, raw: bytes) -> Iterator[tuple[float, float, float, float]]:
+    """The rectangles of the unit square that an image paints: runs of zeros in a mask's equal rows, or else all."""
+    if not re.search(rb"/ImageMask\s+true", dictionary) or re.search(rb"CCITT|JBIG", dictionary):
+        yield 0, 0, 1, 1
+        return
+    width, height = (int(re.search(rb"/%s\s+(\d+)" % key, dictionary)[1]) for key in (b"Width", b"Height"))
+    pixels, stride, bottom = _stream(dictionary, raw), (width + 7) // 8, 1.0
+    for row, equal in groupby(pixels[at : at + stride] for at in range(0, min(stride * height, len(pixels)), stride)):
+        share = len(list(equal)) / height
+        bottom -= share
+        for run in re.finditer("0+", f"{int.from_bytes(row):0{8 * len(row)}b}"[:width]):
+            yield run.start() / width, bottom, len(run[0]) / width, share
 
 
 def _compose(operands: str, outer: Matrix) -> Matrix:
@@ -158,10 +212,13 @@ def _compose(operands: str, outer: Matrix) -> Matrix:
     return _point(linear, a, b) + _point(linear, c, d) + _point(outer, e, f)
 
 
-def _text(token: str) -> str:
-    """A literal or hexadecimal string in the WinAnsi encoding."""
-    raw = bytes.fromhex(token[1:-1]).decode("latin-1") if token[0] == "<" else _ESCAPE.sub(_unescape, token[1:-1])
-    return raw if raw.isascii() else raw.encode("latin-1").decode("cp1252", "replace")
+def _codes(token: str) -> str:
+    """The bytes of a literal or hexadecimal string, one character each."""
+    return bytes.fromhex(token[1:-1]).decode("latin-1") if token[0] == "<" else _ESCAPE.sub(_unescape, token[1:-1])
+
+
+def _win_ansi(codes: str) -> str:
+    return codes if codes.isascii() else codes.encode("latin-1").decode("cp1252", "replace")
 
 
 def _unescape(found: re.Match) -> str:

@@ -5,17 +5,20 @@ from pyspark.sql import DataFrame, SparkSession
 from assayline import storage
 
 _DELIVERY = "file_path string, size_bytes bigint, modified_at timestamp_ntz, arrived_at timestamp_ntz"
+_CELL = "doc_id bigint, page_no int, table_no int, row_no int, col_no int, cell_text string"
 
 SCHEMAS = {
     "drop_folders": "folder_path string, site_code string, suffix string, folder_rank int",
     "text_files": f"file_id bigint, {_DELIVERY}, file_text string",
     "pdf_files": f"doc_id bigint, {_DELIVERY}, pdf_bytes binary",
+    "irregular_pdfs": f"doc_id bigint, {_DELIVERY}, pdf_bytes binary",
     "reader_lines": "export_id bigint, line_no bigint, line_text string, written_at timestamp_ntz",
     "pdf_layout": (
         "doc_id bigint, page_no int, table_no int, mark_kind string, "
         "x0 double, y0 double, x1 double, y1 double, word string"
     ),
-    "pdf_cells": "doc_id bigint, page_no int, table_no int, row_no int, col_no int, cell_text string",
+    "pdf_cells": _CELL,
+    "rearranged_cells": _CELL,
     "plate_history": (
         "patient_id string, assay string, well string, flag string, od string, s_co string, well_result string, "
         "instrument_id string, run_time string, run_date date, operator_id string, dateinsert date"
@@ -33,6 +36,13 @@ SCHEMAS = {
         "file_path string, size_bytes bigint, modified_at timestamp_ntz, run_at timestamp_ntz, load_status string"
     ),
     "run_log": "log_id bigint, line_no bigint, line_text string",
+    "quarantined_rows": (
+        "entry_id bigint, feed string, file_path string, item_no int, quarantined_at timestamp_ntz, "
+        "row_values array<string>"
+    ),
+    "corrections": (
+        "correction_id bigint, entry_id bigint, column_name string, new_value string, corrected_at timestamp_ntz"
+    ),
 }
 
 

@@ -22,6 +22,7 @@ CELL_WIDTH, CELL_HEIGHT = 40, 12
 
 _ARROW_TYPES = {
     "string": pa.string(),
+    "array<string>": pa.list_(pa.string()),
     "binary": pa.binary(),
     "int": pa.int32(),
     "bigint": pa.int64(),
@@ -190,21 +191,32 @@ def drawn_table(grid: Sequence[Sequence[str]], left: float = 20, top: float = 58
     return rules + [string(x + 3, y - 8, text) for y, row in zip(ys, grid) for x, text in zip(xs, row) if text]
 
 
-def pdf(*pages: Sequence[str], compressed: bool = True, rotate: int = 0) -> bytes:
-    """A file whose page objects are stored last page first, so that only the page tree gives their order."""
+def pdf(
+    *pages: Sequence[str],
+    compressed: bool = True,
+    rotate: int = 0,
+    font: str = "/Subtype /Type1 /BaseFont /Courier /Encoding /WinAnsiEncoding",
+    extra: tuple[str, bytes] = ("", b""),
+) -> bytes:
+    """A file whose page objects are stored last page first, so that only the page tree gives their order.
+
+    ``extra`` is the dictionary and data of one more stream, which pages call ``/Extra`` and the font ``{extra}``.
+    """
+    link = f"{4 + 2 * len(pages)} 0 R"
     numbers = [4 + 2 * index for index in reversed(range(len(pages)))]
     kids = " ".join(f"{number} 0 R" for number in numbers)
     objects = [
         b"<< /Type /Catalog /Pages 2 0 R >>",
         f"<< /Type /Pages /Count {len(pages)} /Kids [{kids}] /MediaBox [0 0 792 612] >>".encode(),
-        b"<< /Type /Font /Subtype /Type1 /BaseFont /Courier /Encoding /WinAnsiEncoding >>",
+        f"<< /Type /Font {font.format(extra=link)} >>".encode(),
     ]
     for number, commands in sorted(zip(numbers, pages)):
         content = "\n".join(commands).encode("cp1252")
         stream, coding = (zlib.compress(content), b" /Filter /FlateDecode") if compressed else (content, b"")
         page = f"/Type /Page /Parent 2 0 R /Rotate {rotate} /Contents {number + 1} 0 R"
-        objects.append(f"<< {page} /Resources << /Font << /F1 3 0 R >> >> >>".encode())
+        objects.append(f"<< {page} /Resources << /Font << /F1 3 0 R >> /XObject << /Extra {link} >> >> >>".encode())
         objects.append(b"<< /Length %d%s >>\nstream\n%s\nendstream" % (len(stream), coding, stream))
+    objects.append(b"<< %s /Length %d >>\nstream\n%s\nendstream" % (extra[0].encode(), len(extra[1]), extra[1]))
     data, index = b"%PDF-1.4\n", b"0000000000 65535 f \n"
     for number, body in enumerate(objects, 1):
         index += b"%010d 00000 n \n" % len(data)
@@ -238,3 +250,12 @@ def loaded_reading(sample_id: str | None, **values) -> dict:
 def loaded_enrollment(sample_id: str | None, **values) -> dict:
     usual = {"row_id": 1, "subj_age": "34", "collect_date": date(2024, 1, 1), "all_tests_excluded": "No"}
     return {"sample_id": sample_id, **usual, "dateinsert": datetime(2024, 1, 3), **values}
+
+
+def quarantined(entry_id: int, feed: str, values: Sequence[str | None]) -> dict:
+    return {"entry_id": entry_id, "feed": feed, "quarantined_at": START, "row_values": list(values)}
+
+
+def correction(correction_id: int, entry_id: int, column: str | None, value: str | None, at: datetime) -> dict:
+    edit = {"column_name": column, "new_value": value, "corrected_at": at}
+    return {"correction_id": correction_id, "entry_id": entry_id, **edit}

@@ -6,7 +6,6 @@ from collections import Counter
 from contextlib import suppress
 
 import pytest
-from pyspark.sql import functions as F
 
 from assayline.operators.grids import assemble_rows, grid_cells
 from assayline.plans.parsing.enrollment import (
@@ -19,7 +18,7 @@ from assayline.plans.parsing.listing import first_n_files
 from assayline.plans.parsing.pdf_tables import TABLE_KEY, extract_pdf_tables, irregular_pdf_tables, pdf_cells
 from assayline.plans.quality.rejects import rejected_files
 from assayline.plans.specifications import specification
-from assayline.sources.pdf import find_tables, straightening
+from assayline.sources.pdf import find_tables
 from assayline.sources.pdf_marks import PageMarks, decode_pages
 from assayline.sources.tables import read_table
 from tests import builders as make
@@ -166,7 +165,7 @@ def test_random_damage_never_raises_anything_but_a_rejection():
             damaged[rng.randrange(len(damaged))] = rng.choice(b"()<>[]\\/-. 09Rq\x81")
         pages = []
         with suppress(ValueError):
-            pages = straightening(decode_pages, 2.0)(bytes(damaged), None)
+            pages = decode_pages(bytes(damaged))
         for page in pages:
             find_tables(page)
 
@@ -212,7 +211,39 @@ def test_cells_without_a_rule_between_them_are_merged(spark, tables):
     ]
 
 
+def test_text_is_read_right_or_its_file_is_set_aside_with_the_reason(spark, tables):
+    def cell(shown, **options):
+        return pdf(["0 0 m 90 0 l 90 20 l 0 20 l h S", f"BT /F1 5 Tf 5 5 Td {shown} ET"], **options)
+
+    to_unicode = "", b"2 beginbfchar <0021> <0053> <0122> <D83DDE00> endbfchar"
+    composite, renamed = "/Subtype /Type0 /Encoding /Identity-H", "/Encoding << /Differences [65 /uni00E9 /uni0031 9 /g] >>"
+    frame_mask = "/ImageMask true /Width 16 /Height 16", b"\x00\x00" + b"\x7f\xfe" * 14 + b"\x00\x00"
+    cases = [
+        (cell("(S000) Tj (000001) Tj"), "S000000001", None),
+        (cell("(z) Tj 0 0 Td (a) Tj"), "z a", None),
+        (cell("<00210122> Tj", font=composite + " /ToUnicode {extra}", extra=to_unicode), "S😀", None),
+        (cell("(BA) Tj", font=renamed), "1é", None),
+        (pdf(["q 16 0 0 16 0 0 cm /Extra Do Q", string(5, 5, "x"), rule(5, 4, 11, 4)], extra=frame_mask), "x", None),
+        (cell("<0021> Tj", font=composite), None, "unknown_encoding"),
+        (cell("(A\\011) Tj", font=renamed), None, "unknown_encoding"),
+        (cell("(cut) Tj")[:200], None, "unreadable"),
+        (pdf([string(5, 5, "Title"), rule(5, 4, 50, 4)]), None, "no_table"),
+    ]
+    files = [make.pdf_file(doc_id, data) for doc_id, (data, *_) in enumerate(cases)]
+    found = rows_of(irregular_pdf_tables(spark, tables(irregular_pdfs=files)), "doc_id", "cell_text", "reason")
+    assert found == [(doc_id, *expected) for doc_id, (_, *expected) in enumerate(cases)]
+    assert rows_of(decode_forms(frame(spark, "pdf_files", files[2:4])), "reason") == [("unreadable",)] * 2
+
+
+def test_the_stored_untidy_forms_all_give_their_headings(spark, data_root):
+    cells = irregular_pdf_tables(spark, str(data_root / "sf0.01")).where("origin = 'irregular_pdfs'").collect()
+    assert {cell.reason for cell in cells} <= {None, "unreadable"}
+    headings = {(cell.doc_id, cell.row_no, cell.col_no) for cell in cells if cell.cell_text == "Code"}
+    assert headings == {(cell.doc_id, 1, 1) for cell in cells if cell.reason is None}
+    assert any(cell.cell_text == "Enrolled" and cell.col_span == 3 for cell in cells)
+
+
 def test_tidy_files_come_out_of_the_tolerant_extraction_unchanged(spark, data_dir):
-    cells = irregular_pdf_tables(spark, data_dir).where((F.col("row_span") == 1) & (F.col("col_span") == 1))
+    cells = irregular_pdf_tables(spark, data_dir).where("origin = 'pdf_files' AND row_span = 1 AND col_span = 1")
     expected = make.arrow_table("pdf_cells", all_cells(stored_documents(data_dir)))
-    assert_matches(cells.drop("row_span", "col_span"), expected)
+    assert_matches(cells.drop("origin", "row_span", "col_span", "reason"), expected)
