@@ -1,4 +1,4 @@
-"""The command line: run one of the two scheduled loads, or any job over a folder of stored tables."""
+"""The command line: run a scheduled load, the service for many sites, or any job over a folder of stored tables."""
 
 import argparse
 import inspect
@@ -10,13 +10,18 @@ from pathlib import Path
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from assayline.feeds import ENROLLMENT, PLATE, READER
 from assayline.plans.catalog import JOBS
 from assayline.plans.loading.feed_load import Targets
 from assayline.plans.loading.inbox import run_enrollment_inbox, run_instrument_inbox
 from assayline.session import build_session
 from assayline.sinks.database import Database
+from assayline.storage import join
+from assayline.streaming.runner import run_available, run_continuously
+from assayline.streaming.sites import Site, SiteService
 
 _LOADS = {"instruments": run_instrument_inbox, "enrollment": run_enrollment_inbox}
+_FEEDS = {"instruments": (PLATE, READER), "enrollment": (ENROLLMENT,)}
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -30,6 +35,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
             result.write.parquet(options.out)
         else:
             result.show()
+    elif options.command == "sites":
+        _serve(options)
     else:
         report = _load(options)
         totals = (F.sum(name).alias(name) for name in ("loaded_rows", "quarantined_rows"))
@@ -41,19 +48,43 @@ def _load(options: argparse.Namespace) -> DataFrame:
     properties = json.loads(options.jdbc_properties.read_text()) if options.jdbc_properties else {}
     database = Database(options.jdbc_url, properties) if options.jdbc_url else None
     folders = spark.createDataFrame([(folder,) for folder in options.folders], "folder_path string")
-    targets = Targets.under(spark, options.out, database)
+    names = {feed.name: getattr(options, f"{feed.name}_table") for feed in _FEEDS[options.command]}
+    folders_and_choices = options.workbooks, options.archive, options.placeholder
+    targets = Targets.under(spark, options.out, database, names, *folders_and_choices)
     return _LOADS[options.command](options.root, folders, targets, options.run_at or datetime.now())
 
 
+def _serve(options: argparse.Namespace) -> None:
+    sites = [Site(**site) for site in json.loads(options.sites.read_text())]
+    service = SiteService(build_session(), options.root, sites, options.out, options.archive, options.placeholder)
+    checkpoint = join(options.out, "checkpoint")
+    if options.every:
+        run_continuously(service.job(), checkpoint, options.every).awaitTermination()
+    else:
+        run_available(service.job(), checkpoint)
+        service.status().orderBy("site_code", "feed").show(2 * len(sites))
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="assayline", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
 
+    places = argparse.ArgumentParser(add_help=False)
+    places.add_argument("--root", required=True, help="the folder that holds the drop folders")
+    places.add_argument("--out", required=True, help="the folder for tables, quarantine and audit log")
+    places.add_argument("--archive", help="the archive folder, on any volume (default: below --out)")
+    places.add_argument("--placeholder", action="store_true", help="give a table without rows one row of spaces")
+
+    sites = commands.add_parser("sites", parents=[places], help="append each site's instrument files to its own tables")
+    sites.add_argument("--sites", required=True, type=Path, help="a JSON file that lists the sites")
+    sites.add_argument("--every", help="keep polling at this interval, such as '1 minute' (default: poll once)")
+
     for name, files in (("instruments", "plate reports and reader exports"), ("enrollment", "PDF enrollment forms")):
-        load = commands.add_parser(name, help=f"load and archive the {files} in the drop folders")
-        load.add_argument("--root", required=True, help="the folder that holds the drop folders")
+        load = commands.add_parser(name, parents=[places], help=f"load and archive the {files} in the drop folders")
         load.add_argument("--folders", required=True, nargs="+", help="the drop folders, relative to the root")
-        load.add_argument("--out", required=True, help="the folder for tables, quarantine, audit log and archive")
+        load.add_argument("--workbooks", help="where workbooks are written until archived (default: below --out)")
+        for feed in _FEEDS[name]:
+            load.add_argument(f"--{feed.name}-table", default=feed.name, help="the name of the table to replace")
         load.add_argument("--jdbc-url", help="keep the feeds' tables in this database instead")
         load.add_argument("--jdbc-properties", type=Path, help="a JSON file with the user, password and other settings")
         load.add_argument("--run-at", type=datetime.fromisoformat, help="the time to stamp (default: now)")

@@ -5,6 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from assayline.operators.ordering import stretch
+
+_ID_RANGES = 64
+
 
 def greatest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """One row per key: the greatest by ``order``, then by the other columns left to right, nulls lowest."""
@@ -51,3 +55,15 @@ def unseen(incoming: DataFrame, current: DataFrame, key: Sequence[str]) -> DataF
     """The incoming rows whose key is not among the current rows, with null equal to null."""
     seen = current.select(*(F.col(name).alias(f"_seen_{name}") for name in key)).distinct()
     return incoming.join(seen, [F.col(name).eqNullSafe(F.col(f"_seen_{name}")) for name in key], "left_anti")
+
+
+def within_id_ranges(rows: DataFrame, chosen: DataFrame, key: str) -> DataFrame:
+    """The rows whose integer ``key`` lies in a few dozen ranges that just cover those of the stored ``chosen`` rows.
+
+    A join cannot prune a scan, but this filter is pushed into it, so the rest of a large table is never read.
+    """
+    lowest, highest = chosen.agg(F.min(key), F.max(key)).first()
+    if lowest is None:
+        return rows.where(F.lit(False))
+    ranges = chosen.groupBy(stretch(key, (highest - lowest) // _ID_RANGES + 1)).agg(F.min(key), F.max(key)).collect()
+    return rows.where(" OR ".join(f"{key} >= {low} AND {key} <= {high}" for _, low, high in sorted(ranges)))

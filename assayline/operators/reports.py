@@ -69,17 +69,18 @@ def attach_header(reports: DataFrame, layout: ReportLayout) -> DataFrame:
     return reports.withColumn("_pairs", pairs).withColumns(values).drop("_pairs")
 
 
-def read_report_body(reports: DataFrame, layout: ReportLayout) -> DataFrame:
+def read_report_body(reports: DataFrame, layout: ReportLayout, keep_empty: bool = False) -> DataFrame:
     """One row per body line of reports with a ``table``.
 
     Adds ``line_no``, the line's ``fields``, the report's ``headings`` and one column per heading of the layout.
-    Headings are looked up once per report, wherever they stand; of equal ones the first wins.
+    Headings are looked up once per report, wherever they stand; of equal ones the first wins. With ``keep_empty``,
+    a report without body lines gives one row of nulls.
     """
     table = F.col("table")
     return (
         reports.withColumn("headings", split_fields(heading_line(table), layout.separator))
         .withColumn("_places", F.array(*(_index_of(F.col("headings"), text) for text in layout.headings.values())))
-        .select("*", F.inline(body_lines(table, layout)))
+        .select("*", (F.inline_outer if keep_empty else F.inline)(body_lines(table, layout)))
         .withColumn("fields", split_fields(F.col("line"), layout.separator))
         .withColumn("fields", once(F.col("fields")))
         .withColumns(

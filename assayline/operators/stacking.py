@@ -28,3 +28,8 @@ def with_placeholders(rows: DataFrame, groups: DataFrame, key: Sequence[str], fi
         rows.withColumns({name: F.col(name).cast("string") for name in values}),
         idle.withColumns({name: F.lit(filler) for name in values}),
     )
+
+
+def placeholder_row(rows: DataFrame, filler: str = " ") -> DataFrame:
+    """One all-text row of ``filler``, with the columns of ``rows``."""
+    return rows.sparkSession.range(1, numPartitions=1).select(*(F.lit(filler).alias(name) for name in rows.columns))

@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from assayline.plans.analysis import assays, controls, estimates, plates, samples
-from assayline.plans.loading import exports, feed_load, incremental, maintenance, merge, replace
+from assayline.plans.loading import backfill, corrections, exports, feed_load, incremental, maintenance, merge, replace
 from assayline.plans.models import feed_routing, form_columns, ratios, retests
 from assayline.plans.parsing import enrollment, instruments, listing, pdf_tables, plate, reader, reader_lines
 from assayline.plans.quality import deliveries, rejects, report_changes, run_logs
@@ -32,6 +32,8 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
         reader_lines.reader_results_from_lines,
         reader_lines.reader_salvage,
         reader_lines.reader_comments,
+        backfill.archive_backfill,
+        corrections.quarantine_replay,
         exports.plate_workbook_export,
         exports.reader_workbook_export,
         exports.enrollment_workbook_export,
@@ -80,6 +82,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
         samples.redraw_families,
         feed_routing.feed_classifier,
         form_columns.form_column_matcher,
+        form_columns.rearranged_forms,
         ratios.ratio_mixture_fit,
         ratios.reader_plate_calibration,
         retests.retest_confirmation_model,

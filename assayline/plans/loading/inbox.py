@@ -1,10 +1,12 @@
 """The two scheduled entry points: from drop folders to workbooks, tables, the audit log and the archive.
 
-A run works on one stored snapshot of the folders. Files that arrive meanwhile wait for the next run, and nothing
-is archived unless every table was loaded, so a failed run is simply run again.
+A run reads each file once, and files that arrive meanwhile wait for the next run. A failed run is simply run again.
+Nothing is archived unless every table was loaded, and if it was the archiving that failed, the next run does nothing
+but finish it, so the tables keep the rows of all files.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import datetime
 from functools import partial
 
@@ -13,19 +15,17 @@ from pyspark.sql import functions as F
 
 from assayline.concurrency import side_by_side
 from assayline.feeds import ENROLLMENT, PDF_SUFFIX, PLATE, READER, TEXT_SUFFIX, Feed
-from assayline.functions.paths import archive_name, file_name, format_run_stamp, timestamp_literal
+from assayline.functions.paths import file_name
 from assayline.operators.stacking import stack
 from assayline.operators.validation import row_faults
 from assayline.plans.loading.feed_load import Targets, load_feed
 from assayline.plans.parsing.enrollment import decode_forms, form_rows
-from assayline.plans.parsing.instruments import NO_FEED, UNROUTED, file_outcomes
-from assayline.plans.parsing.plate import plate_rows
-from assayline.plans.parsing.reader import reader_rows
-from assayline.scratch import materialize
-from assayline.sinks.archive import ARCHIVED, archive_files
+from assayline.plans.parsing.instruments import NO_FEED, UNROUTED, feed_rows, instrument_items
+from assayline.scratch import materialize, releasing_scratch
+from assayline.sinks.archive import Archive
 from assayline.sinks.audit import AuditLog
 from assayline.sinks.quarantine import quarantined_files
-from assayline.sources.inbox import list_inbox, read_inbox, with_text
+from assayline.sources.inbox import FILE_VERSION, list_inbox, read_inbox, with_text
 from assayline.sources.pdf_marks import Decoder, decode_pages
 from assayline.storage import qualify
 
@@ -36,25 +36,18 @@ def run_instrument_inbox(root: str, folders: DataFrame, targets: Targets, run_at
     Routing sees the path below the root only. Returns one row per taken file and feed, with its ``outcome``
     (parsed, rejected or unrouted), its ``loaded_rows`` and ``quarantined_rows``, and its ``archive_name``.
     """
-    spark = folders.sparkSession
     audit = AuditLog(targets.audit, run_at)
-    stamp = format_run_stamp(timestamp_literal(run_at), "text")
-    files = with_text(materialize(read_inbox(list_inbox(folders, TEXT_SUFFIX, root), root)))
-    texts = files.select("file_path", "file_text")
-    outcomes, plate, reader = side_by_side(
-        spark,
-        lambda: materialize(file_outcomes(files).select("file_path", "feed", "reason", _if_rejected("content"))),
-        lambda: materialize(plate_rows(texts)),
-        lambda: materialize(reader_rows(texts)),
-    )
 
-    def load(feed: Feed, rows: DataFrame, *also_quarantined: str) -> list[DataFrame]:
-        rejected = _rejected(outcomes.where(F.col("feed").isin(feed.name, *also_quarantined)))
-        return load_feed(rows, feed, "file_path", targets.feeds[feed.name], audit, rejected)
+    def load(items: DataFrame, feed: Feed, *also_quarantined: str) -> list[DataFrame]:
+        rejected = quarantined_files(items.where(F.col("feed").isin(feed.name, *also_quarantined)), "file_path")
+        return load_feed(feed_rows(items, feed), feed, "file_path", targets.feeds[feed.name], audit, rejected)
+
+    def load_both() -> DataFrame:
+        items = materialize(instrument_items(with_text(read_inbox(list_inbox(folders, TEXT_SUFFIX, root), root))))
+        books = side_by_side(folders.sparkSession, partial(load, items, PLATE, NO_FEED), partial(load, items, READER))
+        return _with_workbooks(consumed_files(items, [PLATE, READER], root), books[0] + books[1])
 
-    plate_books, reader_books = side_by_side(spark, partial(load, PLATE, plate, NO_FEED), partial(load, READER, reader))
-    _archive(root, files, plate_books + reader_books, stamp, targets, audit)
-    return _report(outcomes, stack(_row_counts(plate, PLATE), _row_counts(reader, READER)), stamp)
+    return _run(load_both, targets.text_archive, "text", audit)
 
 
 def run_enrollment_inbox(
@@ -66,61 +59,54 @@ def run_enrollment_inbox(
     ``quarantined_rows``, and its ``archive_name``.
     """
     audit = AuditLog(targets.audit, run_at)
-    stamp = format_run_stamp(timestamp_literal(run_at), "pdf")
-    files = read_inbox(list_inbox(folders, PDF_SUFFIX, root), root).withColumnRenamed("content", "pdf_bytes")
-    decoded = decode_forms(files, decoder).select("*", F.lit(ENROLLMENT.name).alias("feed"), _if_rejected("pdf_bytes"))
-    forms = materialize(decoded.drop("pdf_bytes"))
-    rows = materialize(form_rows(forms.select("file_path", "form", "reason")))
-    books = load_feed(rows, ENROLLMENT, "file_path", targets.feeds[ENROLLMENT.name], audit, _rejected(forms))
-    _archive(root, forms, books, stamp, targets, audit)
-    return _report(forms, _row_counts(rows, ENROLLMENT), stamp).drop("feed")
 
-
-def _if_rejected(content: str) -> Column:
-    """Only the files that go to the quarantine need to carry their content any further."""
-    return F.when(F.col("reason").isNotNull(), F.col(content)).alias("content")
+    def load() -> DataFrame:
+        files = read_inbox(list_inbox(folders, PDF_SUFFIX, root), root).withColumnRenamed("content", "pdf_bytes")
+        content = F.when(F.col("reason").isNotNull(), F.col("pdf_bytes"))
+        decoded = decode_forms(files, decoder).withColumns({"feed": F.lit(ENROLLMENT.name), "content": content})
+        forms = materialize(decoded.drop("pdf_bytes"))
+        rows = materialize(form_rows(forms))
+        rejected = quarantined_files(forms, "file_path")
+        books = load_feed(rows, ENROLLMENT, "file_path", targets.feeds[ENROLLMENT.name], audit, rejected)
+        items = stack(forms, rows.withColumn(ENROLLMENT.name, F.struct(ENROLLMENT.item, *ENROLLMENT.columns)))
+        return _with_workbooks(consumed_files(items, [ENROLLMENT], root), books)
+
+    return _run(load, targets.form_archive, "pdf", audit).drop("feed")
+
+
+def consumed_files(items: DataFrame, feeds: Sequence[Feed], root: str) -> DataFrame:
+    """One row per file of ``items``: its version, its ``location``, and the ``outcomes`` that the feeds gave it."""
+    valid = F.coalesce(*(F.when(F.col(feed.name)[feed.item].isNotNull(), _fits(feed)) for feed in feeds))
+    reason = F.max("reason")
+    outcome = F.struct(
+        "feed",
+        F.when(reason.isNull(), "parsed").when(reason == UNROUTED, UNROUTED).otherwise("rejected").alias("outcome"),
+        F.count_if("valid").alias("loaded_rows"),
+        F.count_if(~F.col("valid")).alias("quarantined_rows"),
+    )
+    location = F.concat(F.lit(qualify(items.sparkSession, root).rstrip("/") + "/"), F.ltrim("file_path", F.lit("/")))
+    return (
+        items.withColumn("valid", valid)
+        .groupBy(*FILE_VERSION, "feed")
+        .agg(outcome.alias("outcome"))
+        .groupBy(*FILE_VERSION)
+        .agg(F.collect_list("outcome").alias("outcomes"))
+        .withColumn("location", location)
+    )
 
 
-def _rejected(outcomes: DataFrame) -> DataFrame:
-    return quarantined_files(outcomes.where(F.col("reason").isNotNull()), "file_path", "content")
+def _fits(feed: Feed) -> Column:
+    return row_faults([replace(field, name=f"{feed.name}.{field.name}") for field in feed.fields]) == ""
 
 
-def _archive(
-    root: str, files: DataFrame, books: Sequence[DataFrame], stamp: Column, targets: Targets, audit: AuditLog
-) -> None:
-    spark = files.sparkSession
-    location = F.concat(F.lit(qualify(spark, root).rstrip("/") + "/"), F.ltrim("file_path", F.lit("/")))
-    inputs = files.select(location.alias("location"), "file_path", "size_bytes", "modified_at")
+def _with_workbooks(inputs: DataFrame, books: Sequence[DataFrame]) -> DataFrame:
     exports = (listed.select(F.col("path").alias("location"), file_name("path").alias("file_path")) for listed in books)
-    run_folder = f"{targets.archive_folder}/{audit.run_at:%Y-%m-%d}_{audit.run_id}"
-
-    def move() -> int:
-        moves = archive_files(stack(inputs, *exports), run_folder, stamp)
-        recorded = targets.manifest.append(moves.withColumn("run_at", timestamp_literal(audit.run_at)))
-        return recorded.where(F.col("load_status") == ARCHIVED).count()
+    return stack(inputs, *exports)
 
-    audit.step("inbox", "archive", move)
 
-
-def _row_counts(rows: DataFrame, feed: Feed) -> DataFrame:
-    checked = rows.select("file_path", F.lit(feed.name).alias("feed"), (row_faults(feed.fields) == "").alias("valid"))
-    return checked.groupBy("file_path", "feed").agg(
-        F.count_if("valid").alias("loaded_rows"), F.count_if(~F.col("valid")).alias("quarantined_rows")
-    )
-
-
-def _report(outcomes: DataFrame, counts: DataFrame, stamp: Column) -> DataFrame:
-    reason = F.col("reason")
-    outcome = F.when(reason.isNull(), "parsed").when(reason == UNROUTED, UNROUTED).otherwise("rejected")
-    return (
-        outcomes.join(counts, ["file_path", "feed"], "left")
-        .fillna(0, ["loaded_rows", "quarantined_rows"])
-        .select(
-            "file_path",
-            "feed",
-            outcome.alias("outcome"),
-            "loaded_rows",
-            "quarantined_rows",
-            archive_name(file_name("file_path"), stamp).alias("archive_name"),
-        )
-    )
+def _run(load: Callable[[], DataFrame], archive: Archive, stamp_style: str, audit: AuditLog) -> DataFrame:
+    if not archive.is_open():
+        with releasing_scratch():
+            archive.plan(load(), audit.run_at, stamp_style)
+    audit.step("inbox", "archive", archive.finish)
+    return archive.moves.read().select("file_path", F.inline("outcomes"), "archive_name")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from assayline.feeds import PDF_SUFFIX, TEXT_SUFFIX
 from assayline.functions.paths import archive_name, file_name, format_run_stamp, timestamp_literal
-from assayline.operators.keyed import lookup_join, unseen
+from assayline.operators.keyed import lookup_join, unseen, within_id_ranges
 from assayline.operators.stacking import stack
 from assayline.plans import DEFAULT_RUN_AT
 from assayline.plans.loading.working_copy import scratch_table
@@ -17,14 +17,14 @@ from assayline.plans.parsing.listing import all_deliveries
 from assayline.plans.parsing.plate import plate_rows
 from assayline.plans.parsing.reader import reader_rows
 from assayline.plans.parsing.routing import with_suffix
-from assayline.scratch import scratch_folder
+from assayline.scratch import cached, scratch_folder
 from assayline.sinks.archive import ARCHIVED
 from assayline.sinks.audit import AuditLog
 from assayline.sinks.table import Table
+from assayline.sources.inbox import FILE_VERSION
 from assayline.sources.tables import read_deliveries, read_table
 from assayline.storage import join
 
-FILE_VERSION = ("file_path", "size_bytes", "modified_at")
 MANIFEST_SCHEMA = (
     "file_path string, size_bytes bigint, modified_at timestamp_ntz, run_at timestamp_ntz, load_status string, "
     "file_id bigint, run_no int"
@@ -46,6 +46,12 @@ def new_deliveries(files: DataFrame, manifest: DataFrame) -> DataFrame:
     return files.select(*FILE_VERSION, "file_id").join(manifest, "file_id", "left_anti")
 
 
+def claimed_files(files: DataFrame, claimed: DataFrame) -> DataFrame:
+    """The texts of the claimed deliveries, read without the history around them."""
+    near = within_id_ranges(files.select("file_id", "file_path", "file_text"), claimed, "file_id")
+    return near.join(claimed, "file_id", "left_semi")
+
+
 @dataclass(frozen=True)
 class AppendLoad:
     """Appends the rows of new instrument files to the plate and reader tables, exactly once.
@@ -70,20 +76,19 @@ class AppendLoad:
         AuditLog(self.audit, run_at).step("inbox", "load", lambda: self._load(texts, run_at, select_new))
 
     def _load(self, files: DataFrame, run_at: datetime, select_new: Selection) -> int:
-        run_no = int(self.manifest.last_load_id() or 0) + 1
-        load_id = str(run_no)
+        load_id = self.manifest.next_load("append")
         claimed = self.claims.replace(select_new(files, self.manifest.read(MANIFEST_SCHEMA)), load_id)
         file_count = claimed.count()
         if file_count:
-            taken = files.select("file_id", "file_path", "file_text").join(claimed, "file_id", "left_semi")
-            self.plate.append(plate_rows(taken).drop("file_path"), load_id)
-            self.reader.append(reader_rows(taken).drop("file_path"), load_id)
+            with cached(claimed_files(files, claimed)) as taken:
+                self.plate.append(plate_rows(taken).drop("file_path"), load_id)
+                self.reader.append(reader_rows(taken).drop("file_path"), load_id)
         entries = claimed.select(
             *FILE_VERSION,
             timestamp_literal(run_at).alias("run_at"),
             F.lit(ARCHIVED).alias("load_status"),
             "file_id",
-            F.lit(run_no).alias("run_no"),
+            F.lit(load_id.number).alias("run_no"),
         )
         self.manifest.append(entries, load_id)
         return file_count

@@ -39,7 +39,7 @@ def excluded_barcodes(enrolled: DataFrame) -> DataFrame:
 
 
 def purge_samples(table: Table, feed: Feed, barcodes: DataFrame) -> None:
-    """Delete the rows of the given barcodes from a result table."""
+    """Delete the rows of the given barcodes from a result table. They stay on disk until :meth:`Table.expire`."""
     stored = table.read()
     # The many controls have no barcode. A key that matches nothing keeps them from meeting in one task.
     key = F.coalesce(barcode(feed.sample_column), F.xxhash64(*stored.columns).cast("string"))
@@ -52,12 +52,13 @@ def excluded_sample_purge(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def purge(feed: Feed) -> DataFrame:
         table = working_copy(read_table(spark, data_dir, f"{feed.name}_history"))
-        before = table.read().select(LOAD_STAMP, F.lit(False).alias("after"))
+        before = materialize(table.read().groupBy(LOAD_STAMP).agg(F.count("*").alias("before")))
         purge_samples(table, feed, excluded)
+        table.expire()
         after = table.read().select(LOAD_STAMP, F.lit(True).alias("after"))
         return stack(before, after).withColumn("feed", F.lit(feed.name))
 
-    rows_before, rows_after = F.count_if(~F.col("after")), F.count_if("after")
+    rows_before, rows_after = F.sum("before"), F.count("after")
     return (
         stack(*side_by_side(spark, partial(purge, PLATE), partial(purge, READER)))
         .groupBy("feed", LOAD_STAMP)

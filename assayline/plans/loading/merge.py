@@ -32,8 +32,8 @@ def with_run_month(wells: DataFrame) -> DataFrame:
 
 
 def with_barcode_range(rows: DataFrame) -> DataFrame:
-    """Add the column that divides a register into ranges of a million consecutive barcodes."""
-    return rows.withColumn(BARCODE_RANGE, F.substring("barcode", 1, 4))
+    """Add the column that divides a register into ranges of 10,000 barcodes, the most that one change rewrites."""
+    return rows.withColumn(BARCODE_RANGE, F.substring("barcode", 1, 6))
 
 
 def lacks_barcode() -> Column:

@@ -91,16 +91,16 @@ def match_columns(traits: DataFrame, model: DataFrame) -> DataFrame:
     )
 
 
-def recover_forms(cells: DataFrame) -> DataFrame:
+def recover_forms(cells: DataFrame, examples: DataFrame | None = None) -> DataFrame:
     """The filled lines of the forms whose columns are not the standard ones, under the right field names.
 
-    Tables of the standard width teach the fields; the few with moved columns do not spoil that, and are themselves
-    recovered. ``missing_fields`` names the fields that a form lacks. A line counts as filled if it has any value
-    besides its preprinted number.
+    The tables of the standard width among ``examples``, by default the cells themselves, teach the fields; a few with
+    moved columns do not spoil that. ``missing_fields`` names the fields that a form lacks. A line counts as filled if
+    it has any value besides its preprinted number.
     """
-    widths = cells.groupBy(*_TABLE).agg(table_width().alias("width"))
-    traits = materialize(cell_traits(cells))
-    model = learn_fields(lookup_join(traits, widths.where(F.col("width") == FORM_WIDTH), _TABLE, "left_semi"))
+    widths, traits = _widths(cells), materialize(cell_traits(cells))
+    taught, standard = (traits, widths) if examples is None else (cell_traits(examples), _widths(examples))
+    model = learn_fields(lookup_join(taught, standard.where(F.col("width") == FORM_WIDTH), _TABLE, "left_semi"))
     sources = F.col("sources")
     moved = F.exists(F.transform(sources, lambda col_no, field_no: col_no != field_no), lambda differs: differs)
     matched = match_columns(traits, model).join(widths, _TABLE)
@@ -127,6 +127,15 @@ def recover_forms(cells: DataFrame) -> DataFrame:
     )
 
 
+def _widths(cells: DataFrame) -> DataFrame:
+    return cells.groupBy(*_TABLE).agg(table_width().alias("width"))
+
+
 def form_column_matcher(spark: SparkSession, data_dir: str) -> DataFrame:
     """The enrollment lines that the regular load rejects or misreads because their form has other columns."""
     return recover_forms(read_table(spark, data_dir, "pdf_cells"))
+
+
+def rearranged_forms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines of the forms that come in other column layouts, matched to the fields of the regular forms."""
+    return recover_forms(*(read_table(spark, data_dir, name) for name in ("rearranged_cells", "pdf_cells")))

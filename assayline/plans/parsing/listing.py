@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from assayline.feeds import ENROLLMENT, PDF_SUFFIX, PLATE, READER, TEXT_SUFFIX
 from assayline.functions.paths import file_name, folder_of
 from assayline.functions.text import blank_to_null
+from assayline.operators.keyed import within_id_ranges
 from assayline.operators.ordering import number_rows
 from assayline.operators.stacking import stack
 from assayline.plans.parsing.enrollment import decode_forms, form_rows
@@ -68,7 +69,8 @@ def first_n_files(spark: SparkSession, data_dir: str, batch_size: int = 2) -> Da
             "waiting",
         )
     )
-    taken = read_table(spark, data_dir, "pdf_files").join(batch, "doc_id", "left_semi")
+    near = within_id_ranges(read_table(spark, data_dir, "pdf_files"), batch, "doc_id")
+    taken = near.join(batch, "doc_id", "left_semi")
     counts = form_rows(decode_forms(taken)).groupBy("doc_id").count()
     return batch.join(counts, "doc_id", "left").select(
         "site_code", "batch_no", "doc_id", "file_path", F.coalesce("count", F.lit(0)).alias("record_count"), "waiting"

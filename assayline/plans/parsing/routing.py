@@ -30,4 +30,4 @@ def with_lines(files: DataFrame) -> DataFrame:
 
 def delivery_columns(files: DataFrame) -> list[str]:
     """The columns that describe a file, and that its parsed rows inherit: all but its content."""
-    return [name for name in files.columns if name not in ("file_text", "pdf_bytes")]
+    return [name for name in files.columns if name not in ("file_text", "pdf_bytes", "content")]

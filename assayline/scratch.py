@@ -4,12 +4,14 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from assayline import storage
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_TO_RELEASE: ContextVar[list[str]] = ContextVar("scratch tables to release")
 
 
 def is_local(spark: SparkSession) -> bool:
@@ -34,7 +36,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return storage.join(shared_folder(spark), "assayline", f"{purpose}-{uuid.uuid4().hex}")
 
 
-def materialize(rows: DataFrame, compression: str = "snappy") -> DataFrame:
+def materialize(rows: DataFrame, compression: str = "snappy", partition_by: str | None = None) -> DataFrame:
     """Compute ``rows`` now, once, into a scratch table and continue from there.
 
     This cuts the lineage. Unlike a checkpoint, a table also lets later steps read single columns and tells
@@ -42,7 +44,8 @@ def materialize(rows: DataFrame, compression: str = "snappy") -> DataFrame:
     """
     spark = rows.sparkSession
     path = scratch_folder(spark, "step")
-    rows.write.parquet(path, compression=compression)
+    _TO_RELEASE.get([]).append(path)
+    rows.write.parquet(path, compression=compression, partitionBy=partition_by)
     return spark.read.schema(rows.schema).parquet(path)
 
 
@@ -62,9 +65,22 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+@contextmanager
+def releasing_scratch() -> Iterator[None]:
+    """Delete, at the end of the block, the tables that :func:`materialize` has made within it."""
+    made: list[str] = []
+    outer = _TO_RELEASE.set(made)
+    try:
+        yield
+    finally:
+        _TO_RELEASE.reset(outer)
+        for path in made:
+            storage.remove_folder(path)
+
+
 @contextmanager
 def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark drop each action's shuffle files as it ends, instead of at some later garbage collection."""
+    """Have Spark drop each write's shuffle files as it ends, instead of at some later garbage collection."""
     before = spark.conf.get(_RELEASE_SHUFFLES)
     spark.conf.set(_RELEASE_SHUFFLES, "true")
     try:

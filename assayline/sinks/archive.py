@@ -1,42 +1,77 @@
 """Moving consumed inputs and exported workbooks into the archive. No file is overwritten or deleted."""
 
+import uuid
 from collections.abc import Iterator
+from dataclasses import dataclass
+from datetime import datetime
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from assayline.functions.paths import archive_name, file_name, folder_of
-from assayline.sources.inbox import modified_at
-from assayline.storage import describe, exists, join, move, qualify
+from assayline.functions.paths import archive_name, file_name, folder_of, format_run_stamp, timestamp_literal
+from assayline.sinks.table import LoadId, Table
+from assayline.sources.inbox import FILE_VERSION, ORIGINALS_FOLDER, modified_at, spread_files
+from assayline.storage import OtherVolume, copy, describe, exists, join, move, qualify
 
 ARCHIVED, CHANGED, MISSING = "archived", "changed", "missing"
 
+_RECORDED = (*FILE_VERSION, "archive_name", "archive_path", "run_at")
 
-def archive_files(files: DataFrame, folder: str, stamp: Column) -> DataFrame:
-    """Move each file from its ``location`` into ``folder``, which must be new for the run, when the result is written.
 
-    Files keep the folder of their ``file_path``, and those whose name takes no stamp are kept apart from the
-    stamped ones, so two files never meet under one name. A file that no longer has its ``size_bytes`` and
-    ``modified_at``, where these are given, was rewritten after it was read, and stays for the next run.
+@dataclass(frozen=True)
+class Archive:
+    """Archives in two steps: a run's ``moves`` are stored before any is made, and then recorded in the ``manifest``.
 
-    Returns manifest rows: ``file_path``, ``size_bytes``, ``modified_at``, ``archive_name``, ``archive_path`` and
-    ``load_status``.
+    If the ``folder`` is on another volume, it receives a copy of each file. The original then leaves the drop folder
+    for its subfolder ``.archived``, where it stays until the share's own retention rules remove it.
     """
-    folder = qualify(files.sparkSession, folder)
-    name = archive_name(file_name("file_path"), stamp)
-    shelf = F.when(name == file_name("file_path"), join(folder, "unstamped")).otherwise(join(folder, "stamped"))
-    below_shelf = F.ltrim(F.concat(folder_of("file_path"), name), F.lit("/"))
-    planned = files.select(
-        "location",
-        "file_path",
-        "size_bytes",
-        "modified_at",
-        name.alias("archive_name"),
-        F.concat_ws("/", shelf, below_shelf).alias("archive_path"),
-    )
-    moved = planned.mapInArrow(_move_files, f"{planned.schema.toDDL()}, load_status string")
-    return moved.drop("location")
+
+    folder: str
+    moves: Table
+    manifest: Table
+
+    @classmethod
+    def under(cls, spark: SparkSession, warehouse: str, folder: str | None = None) -> "Archive":
+        tables = (Table(spark, join(warehouse, name)) for name in ("moves", "manifest"))
+        return cls(qualify(spark, folder or join(warehouse, "archive")), *tables)
+
+    def current_load(self) -> LoadId:
+        """The run that is under way or comes next. It ends when its files are in the manifest."""
+        return self.manifest.next_load("inbox")
+
+    def is_open(self) -> bool:
+        """Whether a run has planned its moves and not finished them."""
+        return self.moves.has(self.current_load())
+
+    def plan(self, files: DataFrame, run_at: datetime, stamp_style: str) -> None:
+        """Store ``files``, with all their columns, and where each is to go from its ``location``.
+
+        Each run has a folder of its own. Files keep the folder of their ``file_path`` in it, and those whose name
+        takes no stamp are kept apart from the stamped ones, so two files never meet under one name.
+        """
+        run = f"{run_at:%Y-%m-%d}_{uuid.uuid4().hex}"
+        name = archive_name(file_name("file_path"), format_run_stamp(timestamp_literal(run_at), stamp_style))
+        shelf = F.when(name == file_name("file_path"), "unstamped").otherwise("stamped")
+        below_shelf = F.ltrim(F.concat(folder_of("file_path"), name), F.lit("/"))
+        places = {
+            "archive_name": name,
+            "archive_path": F.concat_ws("/", F.lit(join(self.folder, run)), shelf, below_shelf),
+            "kept_at": F.concat(folder_of("location"), F.lit(f"{ORIGINALS_FOLDER}/{run}/"), file_name("location")),
+            "run_at": timestamp_literal(run_at),
+        }
+        self.moves.replace(files.withColumns(places), self.current_load())
+
+    def finish(self) -> int:
+        """Make the planned moves that are still to be made, record them all, and count the archived files.
+
+        A file that no longer has its ``size_bytes`` and ``modified_at``, where these are given, was rewritten after
+        it was read, and stays for the next run.
+        """
+        planned = spread_files(self.moves.read().select("location", "kept_at", *_RECORDED))
+        moved = planned.mapInArrow(_move_files, f"{planned.schema.toDDL()}, load_status string")
+        recorded = self.manifest.append(moved.select(*_RECORDED, "load_status"), self.current_load())
+        return recorded.where(F.col("load_status") == ARCHIVED).count()
 
 
 def _move_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -45,13 +80,19 @@ def _move_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _move_file(file: dict) -> str:
-    """Safe to repeat: a task that runs again finds the files that it has already moved."""
-    found = describe(file["location"])
+    """Safe to repeat: a task or a run that comes again finds how far each file has got."""
     if exists(file["archive_path"]):
         return ARCHIVED
-    if not found.is_file:
-        return MISSING
-    if file["size_bytes"] is not None and (found.size, modified_at(found)) != (file["size_bytes"], file["modified_at"]):
-        return CHANGED
-    move(file["location"], file["archive_path"])
+    if not exists(file["kept_at"]):
+        found = describe(file["location"])
+        if not found.is_file:
+            return MISSING
+        if file["modified_at"] and (found.size, modified_at(found)) != (file["size_bytes"], file["modified_at"]):
+            return CHANGED
+        try:
+            move(file["location"], file["archive_path"])
+            return ARCHIVED
+        except OtherVolume:
+            move(file["location"], file["kept_at"])
+    copy(file["kept_at"], file["archive_path"])
     return ARCHIVED

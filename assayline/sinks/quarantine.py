@@ -1,5 +1,7 @@
 """The one shape in which rejected files and refused rows are kept, whole, for someone to look at."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,19 +18,19 @@ _COLUMN_TYPES = {
 }
 
 
-def quarantined_rows(rows: DataFrame, feed: Feed, source: str) -> DataFrame:
+def quarantined_rows(rows: DataFrame, feed: Feed, source: str, also: Sequence[str] = ()) -> DataFrame:
     """Parsed rows with a ``reason``: their file (the column ``source``), their place, and their values as JSON."""
     record = F.to_json(F.struct(*feed.columns), {"ignoreNullFields": "false"})
-    return _entries(rows, feed=F.lit(feed.name), source=F.col(source), item_no=F.col(feed.item), record=record)
+    return _entries(rows, also, feed=F.lit(feed.name), source=F.col(source), item_no=F.col(feed.item), record=record)
 
 
-def quarantined_files(files: DataFrame, source: str, content: str) -> DataFrame:
-    """Files with a ``feed`` and a ``reason``, with the raw bytes of the column ``content``."""
-    return _entries(
-        files, feed=F.col("feed"), source=F.col(source), file_path=F.col("file_path"), content=F.col(content)
-    )
+def quarantined_files(files: DataFrame, source: str, content: str = "content", also: Sequence[str] = ()) -> DataFrame:
+    """The files that have a ``reason``, with their ``feed`` and the raw bytes of the column ``content``."""
+    values = {"feed": "feed", "source": source, "file_path": "file_path", "content": content}
+    return _entries(files.where("reason IS NOT NULL"), also, **{name: F.col(own) for name, own in values.items()})
 
 
-def _entries(rows: DataFrame, **values: Column) -> DataFrame:
+def _entries(rows: DataFrame, also: Sequence[str], **values: Column) -> DataFrame:
     values["reason"] = F.col("reason")
-    return rows.select(*(values.get(name, F.lit(None)).cast(kind).alias(name) for name, kind in _COLUMN_TYPES.items()))
+    entry = (values.get(name, F.lit(None)).cast(kind).alias(name) for name, kind in _COLUMN_TYPES.items())
+    return rows.select(*entry, *also)

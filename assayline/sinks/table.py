@@ -5,14 +5,17 @@ load is retried. Here every write goes to a new folder. Only when it is complete
 file name the folders that now make up the table::
 
     plate/_commits/00000002.json
-    plate/load=v2-3f2a.../run_month=2024-07/part-....parquet
+    plate/load=0-v2-3f2a.../run_month=2024-07/part-....parquet
 
-Nothing is ever deleted, so readers are not disturbed. A table has one writer at a time.
+A write deletes nothing, so readers are not disturbed. A table has one writer at a time.
 """
 
 import json
 import uuid
-from collections.abc import Callable, Sequence
+from bisect import bisect_left
+from collections.abc import Callable, Collection, Sequence
+from itertools import count
+from typing import NamedTuple
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,88 +25,134 @@ from pyspark.sql.types import StructType
 from assayline import storage
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-_REMEMBERED_LOADS = 100
+_LOADS_PER_MERGE = 32
+
+
+class LoadId(NamedTuple):
+    """A load's place among those of one ``job``. Numbers from another ``origin``, such as a new checkpoint, clash."""
+
+    job: str
+    number: int
+    origin: str | None = None
 
 
 class Table:
     """The table at ``path``, optionally divided by a column with few values, such as a month.
 
-    A write that is given a ``load_id`` happens at most once: repeating one of the last hundred changes nothing.
+    A write that is given a ``load_id`` happens at most once, however much later it is repeated: the table remembers
+    each job's highest number.
     """
 
     def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None):
         self.spark = spark
         self.path = storage.qualify(spark, path)
         self.partition_by = partition_by
+        self._own_loads: set[str] = set()
 
     def exists(self) -> bool:
         return self._latest()["version"] > 0
 
-    def last_load_id(self) -> str | None:
-        """The id of the latest write that had one."""
-        return next(reversed(self._latest()["loads"]), None)
-
-    def read(self, schema: StructType | str | None = None) -> DataFrame:
-        """The content as of now. With a ``schema``, a table that was never written reads as empty."""
+    def next_load(self, job: str) -> LoadId:
+        """The first load of ``job``, counted from 1, that the table does not have."""
+        return LoadId(job, self._latest()["jobs"].get(job, {"number": 0})["number"] + 1)
+
+    def has(self, load_id: LoadId) -> bool:
+        """Whether that load has been written."""
+        last = self._latest()["jobs"].get(load_id.job)
+        if last and last["origin"] != load_id.origin:
+            raise ValueError(
+                f"{self.path} is written by {load_id.job} {last['origin']}, not {load_id.origin}; "
+                "go on with the earlier checkpoint, or start new tables with the new one"
+            )
+        return bool(last) and load_id.number <= last["number"]
+
+    def read(self, schema: StructType | str | None = None, partitions: Collection[str] | None = None) -> DataFrame:
+        """The content as of now, or some of its ``partitions``. With a ``schema``, a table never written is empty."""
         commit = self._latest()
         if commit["version"]:
-            return self._read(commit["folders"], StructType.fromJson(commit["schema"]))
+            folders = [folder for folder in commit["folders"] if _is_among(folder, partitions)]
+            return self._read(folders, StructType.fromJson(commit["schema"]))
         if schema is None:
             raise FileNotFoundError(f"no table at {self.path}")
         return self._read([], schema)
 
-    def replace(self, rows: DataFrame, load_id: str | None = None) -> DataFrame:
-        """Make ``rows`` the whole content, and return them as stored."""
-        return self._write(rows, load_id, keep=lambda folder: False)
+    def partitions_of(self, rows: DataFrame) -> set[str] | None:
+        """The partitions into which ``rows`` would fall; ``None``, which stands for all, if there are none."""
+        if self.partition_by is None:
+            return None
+        values = rows.select(F.col(self.partition_by).cast("string")).distinct().collect()
+        return {value or _NULL_PARTITION for (value,) in values}
 
-    def append(self, rows: DataFrame, load_id: str | None = None) -> DataFrame:
-        """Add ``rows`` without touching the stored ones, and return them as stored."""
+    def replace(
+        self, rows: DataFrame, load_id: LoadId | None = None, partitions: Collection[str] | None = None
+    ) -> DataFrame:
+        """Make ``rows`` the whole content, or that of some ``partitions``, and return them as stored."""
+        return self._write(rows, load_id, keep=lambda folder: not _is_among(folder, partitions))
+
+    def append(self, rows: DataFrame, load_id: LoadId | None = None) -> DataFrame:
+        """Add ``rows`` to the stored ones, and return them as stored.
+
+        Every 32 loads are merged into one, and so are every 32 of those, so a stream's table stays at few folders.
+        """
+        self._merge_loads()
         return self._write(rows, load_id, keep=lambda folder: True)
 
     def rewrite(
-        self, affected: DataFrame, change: Callable[[DataFrame], DataFrame], load_id: str | None = None
+        self, affected: DataFrame, change: Callable[[DataFrame], DataFrame], load_id: LoadId | None = None
     ) -> None:
         """Replace the partitions in which ``affected`` has rows by ``change`` of their content.
 
         This is how rows are merged or deleted: the other partitions are neither read nor written.
         """
-        current = self.read(affected.schema)
-        if self.partition_by is None:
-            self.replace(change(current), load_id)
-            return
-        name = F.coalesce(F.col(self.partition_by).cast("string"), F.lit(_NULL_PARTITION))
-        touched = {row[0] for row in affected.select(name).distinct().collect()}
-        changed = change(current.where(name.isin(*touched)))
-        self._write(changed, load_id, keep=lambda folder: unquote(folder.rpartition("=")[2]) not in touched)
+        touched = self.partitions_of(affected)
+        self.replace(change(self.read(affected.schema, touched)), load_id, touched)
 
     def compact(self) -> None:
-        """Rewrite the content as few, large files. Tables that a stream appends to need this now and then."""
+        """Rewrite the content as few, large files."""
         self.replace(self.read().hint("rebalance"))
 
-    def _write(self, rows: DataFrame, load_id: str | None, keep: Callable[[str], bool]) -> DataFrame:
+    def expire(self) -> list[str]:
+        """Delete the superseded folders that this object wrote, which ends all reading of earlier versions.
+
+        Folders of other runs are never deleted. Those that are superseded are returned, for a retention job to remove.
+        """
+        live = set(self._latest()["folders"])
+        loads = (entry.base_name for entry in storage.list_folder(self.path) if entry.base_name.startswith("load="))
+        superseded = {folder for load in loads for folder in self._data_folders(load)} - live
+        own = {folder for folder in superseded if _load_of(folder) in self._own_loads}
+        for folder in own:
+            storage.remove_folder(storage.join(self.path, folder))
+        return sorted(storage.join(self.path, folder) for folder in superseded - own)
+
+    def _merge_loads(self) -> None:
+        for tier in count():
+            folders = {folder for folder in self._latest()["folders"] if folder.startswith(f"load={tier}-")}
+            if len(set(map(_load_of, folders))) < _LOADS_PER_MERGE:
+                return
+            merged = self._read(sorted(folders), StructType.fromJson(self._latest()["schema"])).hint("rebalance")
+            self._write(merged, None, keep=lambda folder, gone=folders: folder not in gone, tier=tier + 1)
+
+    def _write(self, rows: DataFrame, load_id: LoadId | None, keep: Callable[[str], bool], tier: int = 0) -> DataFrame:
+        """A repeat of a job's last load returns the rows that it stored, and a repeat of an older one none."""
         commit = self._latest()
-        if load_id in commit["loads"]:
-            return self._read(self._data_folders(commit["loads"][load_id]), rows.schema)
+        if load_id and self.has(load_id):
+            last = commit["jobs"][load_id.job]
+            return self._read(self._data_folders(last["load"]) if last["number"] == load_id.number else [], rows.schema)
         kept = [folder for folder in commit["folders"] if keep(folder)]
         if kept and rows.schema.simpleString() != StructType.fromJson(commit["schema"]).simpleString():
             raise ValueError(f"{rows.schema.simpleString()} does not match the columns of {self.path}")
 
         version = commit["version"] + 1
-        load = f"load=v{version}-{uuid.uuid4().hex[:12]}"
+        load = f"load={tier}-v{version}-{uuid.uuid4().hex[:12]}"
         writer = rows.write
         if self.partition_by:
             writer = rows.hint("rebalance", self.partition_by).write.partitionBy(self.partition_by)
+        self._own_loads.add(load)
         writer.parquet(storage.join(self.path, load))
-        added = self._data_folders(load)
-        loads = commit["loads"] | ({load_id: load} if load_id else {})
-        self._commit(
-            {
-                "version": version,
-                "schema": rows.schema.jsonValue(),
-                "folders": kept + added,
-                "loads": dict(list(loads.items())[-_REMEMBERED_LOADS:]),
-            }
-        )
+        added, jobs = self._data_folders(load), commit["jobs"]
+        if load_id:
+            jobs = jobs | {load_id.job: {"number": load_id.number, "origin": load_id.origin, "load": load}}
+        self._commit({"version": version, "schema": rows.schema.jsonValue(), "folders": kept + added, "jobs": jobs})
         return self._read(added, rows.schema)
 
     def _data_folders(self, load: str) -> list[str]:
@@ -120,15 +169,31 @@ class Table:
         return self.spark.read.schema(schema).option("basePath", self.path).parquet(*paths).select(*schema.names)
 
     def _latest(self) -> dict:
-        folder = storage.join(self.path, "_commits")
-        names = [entry.base_name for entry in storage.list_folder(folder) if entry.extension == "json"]
-        if not names:
-            return {"version": 0, "schema": None, "folders": [], "loads": {}}
-        return json.loads(storage.read_bytes(storage.join(folder, max(names))))
+        """Versions have no gaps, so the last is found by bisection and the commits are never listed."""
+
+        def unused(version: int) -> bool:
+            return not storage.exists(self._commit_path(version))
+
+        beyond = next(1 << power for power in count() if unused(1 << power))
+        version = bisect_left(range(1, beyond), True, key=unused)
+        if not version:
+            return {"version": 0, "schema": None, "folders": [], "jobs": {}}
+        return {"jobs": {}} | json.loads(storage.read_bytes(self._commit_path(version)))
+
+    def _commit_path(self, version: int) -> str:
+        return storage.join(self.path, "_commits", f"{version:08d}.json")
 
     def _commit(self, commit: dict) -> None:
-        path = storage.join(self.path, "_commits", f"{commit['version']:08d}.json")
+        path = self._commit_path(commit["version"])
         if storage.exists(path):
             raise RuntimeError(f"another writer changed {self.path} meanwhile")
         with storage.create_file(path) as sink:
             sink.write(json.dumps(commit).encode())
+
+
+def _load_of(folder: str) -> str:
+    return folder.partition("/")[0]
+
+
+def _is_among(folder: str, partitions: Collection[str] | None) -> bool:
+    return partitions is None or unquote(folder.rpartition("=")[2]) in partitions

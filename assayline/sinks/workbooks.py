@@ -6,7 +6,7 @@ therefore written by many tasks at once.
 
 import hashlib
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from itertools import groupby, pairwise
 
 import pyarrow as pa
@@ -30,7 +30,7 @@ def export_workbooks(
     rows: DataFrame,
     feed: Feed,
     source: str,
-    folder: str,
+    folder: str | Mapping[str, str],
     series: Column | None = None,
     sheet_rows: int = MAX_SHEET_ROWS,
 ) -> DataFrame:
@@ -38,7 +38,7 @@ def export_workbooks(
 
     Each value of ``series`` gets its own workbooks, numbered from 0, each led by the stored column names and the
     feed's template row. A workbook appears only when it is complete, and its name depends on nothing but its
-    series and number, so exporting again leaves the same files.
+    series and number, so exporting again leaves the same files. ``folder`` may name a folder for each series.
 
     Returns one row per workbook: ``path``, ``series``, ``book_no`` and its ``row_count`` of data rows.
     """
@@ -57,11 +57,12 @@ def export_workbooks(
     if feed.template_row:
         placed = prepend_template_row(placed, feed.template_row, "position")
 
-    prefix = join(qualify(rows.sparkSession, folder), feed.name)
+    folders = {None: folder} if isinstance(folder, str) else folder
+    prefixes = {own: join(qualify(rows.sparkSession, path), feed.name) for own, path in folders.items()}
 
     def write_books(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for book, parts in groupby(_split_at_books(batches), key=_book_of):
-            path = _book_path(prefix, **book)
+            path = _book_path(prefixes.get(None) or prefixes[book["series"]], **book)
             with create_file(path) as sink:
                 written = write_workbook(sink, headings, (part.select(columns).columns for part in parts))
             yield pa.RecordBatch.from_pylist([{"path": path, **book, "row_count": written - template_rows}])

@@ -1,23 +1,26 @@
 """Drop folders as a source of deliveries."""
 
-import re
 from collections.abc import Iterator
 from datetime import UTC, datetime
 
 import numpy as np
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from assayline.operators.stacking import stack
 from assayline.scratch import materialize
-from assayline.storage import join, list_folder, qualify, read_bytes
+from assayline.storage import describe, join, qualify, read_bytes, scan_folder
+
+FILE_VERSION = ("file_path", "size_bytes", "modified_at")
+# Holds the originals of files that were archived on another volume. It is never scanned.
+ORIGINALS_FOLDER = ".archived"
 
 _LISTING = pa.schema([("file_path", pa.string()), ("size_bytes", pa.int64()), ("modified_at", pa.timestamp("us"))])
 _LISTING_COLUMNS = "file_path string, size_bytes bigint, modified_at timestamp_ntz"
 _BYTES_PER_BATCH = 32 << 20
 _FILES_PER_TASK = 10_000
-_SCHEME_AND_HOST = r"^\w+:(//[^/]*)?"
 
 
 def modified_at(entry: fs.FileInfo) -> datetime:
@@ -25,81 +28,76 @@ def modified_at(entry: fs.FileInfo) -> datetime:
     return entry.mtime.astimezone(UTC).replace(tzinfo=None)
 
 
-def list_inbox(folders: DataFrame, suffix: str, root: str) -> DataFrame:
+def list_inbox(folders: DataFrame, suffix: str, root: str, recursive: bool = False) -> DataFrame:
     """The files that now lie directly inside each ``folder_path`` below ``root`` and end in ``suffix``.
 
-    Gives ``file_path`` without the root, ``size_bytes`` and ``modified_at``. Tasks do the listing: Spark's own
-    file sources would gather it in one process, and skip empty files and names that start with ``_`` or ``.``.
+    Gives ``file_path`` without the root, ``size_bytes`` and ``modified_at``. Tasks do the listing, in batches: Spark's
+    own file sources would gather it in one process, and skip empty files and names that start with ``_`` or ``.``.
+    With ``recursive``, the subfolders are listed too, level by level; no given folder should then lie in another.
     """
     root = qualify(folders.sparkSession, root)
 
-    def list_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for folder in (folder for batch in batches for folder in batch["folder_path"].to_pylist()):
-            entries = (entry for entry in list_folder(join(root, folder)) if entry.is_file)
-            files = [
-                {"file_path": folder + entry.base_name, "size_bytes": entry.size, "modified_at": modified_at(entry)}
-                for entry in entries
-                if entry.base_name.endswith(suffix)
-            ]
-            yield pa.RecordBatch.from_pylist(files, _LISTING)
+    def wanted(folder: str, entries: list[fs.FileInfo]) -> Iterator[dict]:
+        for entry in entries:
+            if entry.is_file and entry.base_name.endswith(suffix):
+                yield dict(zip(FILE_VERSION, (folder + entry.base_name, entry.size, modified_at(entry))))
+            elif recursive and entry.type == fs.FileType.Directory and entry.base_name != ORIGINALS_FOLDER:
+                yield {"file_path": f"{folder}{entry.base_name}/"}
+
+    def list_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for folder in (folder for batch in batches for folder in batch["file_path"].to_pylist()):
+            for entries in scan_folder(join(root, folder), _FILES_PER_TASK):
+                yield pa.RecordBatch.from_pylist(list(wanted(folder, entries)), _LISTING)
+
+    def listed(level: DataFrame) -> DataFrame:
+        spread = level.select("file_path").repartition(level.sparkSession.sparkContext.defaultParallelism, "file_path")
+        return materialize(spread.distinct().mapInArrow(list_entries, _LISTING_COLUMNS))
+
+    is_folder = F.col("size_bytes").isNull()
+    levels = [listed(folders.select(as_folder("folder_path").alias("file_path")))]
+    while recursive and not levels[-1].where(is_folder).isEmpty():
+        levels.append(listed(levels[-1].where(is_folder)))
+    return stack(*levels).where(~is_folder)
+
+
+def as_folder(path: Column | str) -> Column:
+    """The path with a final slash."""
+    return F.regexp_replace(path, r"(?<!/)\z", "/")
 
-    distinct = folders.select(F.regexp_replace("folder_path", r"(?<!/)\z", "/").alias("folder_path")).distinct()
-    spread = distinct.repartition(folders.sparkSession.sparkContext.defaultParallelism, "folder_path")
-    return materialize(spread.mapInArrow(list_files, _LISTING_COLUMNS))
+
+def spread_files(files: DataFrame) -> DataFrame:
+    """Deal a stored list of files over enough tasks, so that a crowded folder is handled by all of them."""
+    tasks = max(files.sparkSession.sparkContext.defaultParallelism, files.count() // _FILES_PER_TASK)
+    return files.repartition(tasks, "file_path")
 
 
 def read_inbox(listing: DataFrame, root: str) -> DataFrame:
-    """Add each listed file's ``content``, null if it has vanished or may not be read.
+    """Add each listed file's ``content``, null if it may not be read.
 
-    Files are spread by path first, so a crowded folder is read by all tasks.
+    A file that has vanished or changed since it was listed, perhaps because it is still being written, is left out
+    and so waits for the next run.
     """
     root = qualify(listing.sparkSession, root)
 
-    def content_of(path: str) -> bytes | None:
+    def content_of(file: dict) -> bytes | None:
         try:
-            return read_bytes(join(root, path))
+            return read_bytes(join(root, file["file_path"]))
         except (FileNotFoundError, PermissionError):
             return None
 
+    def is_as_listed(file: dict) -> bool:
+        found = describe(join(root, file["file_path"]))
+        return found.is_file and (found.size, modified_at(found)) == (file["size_bytes"], file["modified_at"])
+
     def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             portions = batch["size_bytes"].to_numpy().cumsum() // _BYTES_PER_BATCH
-            for portion in np.unique(portions):
-                files = batch.filter(portions == portion)
-                contents = [content_of(path) for path in files["file_path"].to_pylist()]
-                yield files.append_column("content", pa.array(contents, pa.binary()))
-
-    tasks = max(listing.sparkSession.sparkContext.defaultParallelism, listing.count() // _FILES_PER_TASK)
-    return listing.repartition(tasks, "file_path").mapInArrow(read_files, f"{_LISTING_COLUMNS}, content binary")
+            for portion in (batch.filter(portions == number) for number in np.unique(portions)):
+                files = portion.to_pylist()
+                read = portion.append_column("content", pa.array(map(content_of, files), pa.binary()))
+                yield read.filter(list(map(is_as_listed, files)))
 
-
-def stream_inbox(spark: SparkSession, root: str, suffix: str, archive: str | None = None) -> DataFrame:
-    """The files that arrive anywhere below ``root`` as a stream, with the columns of :func:`read_inbox`.
-
-    This is Spark's file source. It skips empty files and names that start with ``_`` or ``.``, and it knows files by
-    path, so it misses a new file under an old name; use the batch run for such folders. With ``archive``, it moves
-    the files of a batch there during the next one.
-    """
-    root = qualify(spark, root)
-    cores = spark.sparkContext.defaultParallelism
-    options = {"cleanSource": "archive", "sourceArchiveDir": archive} if archive else {}
-    files = spark.readStream.load(
-        root,
-        format="binaryFile",
-        schema="path string, modificationTime timestamp, length bigint, content binary",
-        pathGlobFilter=f"*{suffix}",
-        recursiveFileLookup=True,
-        maxFilesPerTrigger=_FILES_PER_TASK * cores,
-        **options,
-    )
-    root_length = len(re.sub(_SCHEME_AND_HOST, "", root).rstrip("/"))
-    # Left alone, Spark would start a task, and later write a file, for every 32 of these small files.
-    return files.coalesce(cores).select(
-        F.substr(F.regexp_replace("path", _SCHEME_AND_HOST, ""), F.lit(root_length + 1)).alias("file_path"),
-        F.col("length").alias("size_bytes"),
-        F.convert_timezone(None, F.lit("UTC"), F.col("modificationTime").cast("timestamp_ntz")).alias("modified_at"),
-        "content",
-    )
+    return spread_files(listing).mapInArrow(read_files, f"{_LISTING_COLUMNS}, content binary")
 
 
 def with_text(files: DataFrame) -> DataFrame:

@@ -1,9 +1,12 @@
 """File access that works the same in the session's process and inside tasks, on any Arrow file system."""
 
+import errno
 import os
+import shutil
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from itertools import islice
 
 from pyarrow import NativeFile, fs
 from pyspark.sql import SparkSession
@@ -13,6 +16,10 @@ _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 _CONNECTIONS: dict[str, tuple[fs.FileSystem, str]] = {}
 
 
+class OtherVolume(OSError):
+    """A file cannot be renamed to a place on another file system or device."""
+
+
 def qualify(spark: SparkSession, path: str) -> str:
     """Give a bare path the cluster's default file system, so that Spark and Arrow agree on where it is."""
     if "://" in path or path.startswith("file:"):
@@ -57,6 +64,17 @@ def list_folder(folder: str) -> list[fs.FileInfo]:
     return system.get_file_info(fs.FileSelector(inner, allow_not_found=True))
 
 
+def scan_folder(folder: str, batch_size: int) -> Iterator[list[fs.FileInfo]]:
+    """The entries of :func:`list_folder` in batches. A mounted folder is also read that way; Arrow lists others whole."""
+    system, inner = locate(folder)
+    if isinstance(system, fs.LocalFileSystem) and os.path.isdir(inner):
+        entries = (system.get_file_info(entry.path) for entry in os.scandir(inner))
+    else:
+        entries = iter(list_folder(folder))
+    while batch := list(islice(entries, batch_size)):
+        yield batch
+
+
 def open_file(path: str) -> NativeFile:
     """Open ``path`` for reading, with random access."""
     system, inner = locate(path)
@@ -86,12 +104,32 @@ def create_file(path: str) -> Iterator[NativeFile]:
 
 
 def move(source: str, destination: str) -> None:
-    """Rename a file within one file system. Nothing is ever overwritten."""
+    """Rename a file within one volume. Nothing is ever overwritten."""
     system, inner_source = locate(source)
     destination_system, inner_destination = locate(destination)
     if not system.equals(destination_system):
-        raise ValueError(f"{source} and {destination} are on different file systems")
+        raise OtherVolume(destination)
     if exists(destination):
         raise FileExistsError(destination)
     system.create_dir(inner_destination.rpartition("/")[0])
-    system.move(inner_source, inner_destination)
+    try:
+        system.move(inner_source, inner_destination)
+    except OSError as error:
+        if error.errno == errno.EXDEV:
+            raise OtherVolume(destination) from error
+        raise
+
+
+def copy(source: str, destination: str) -> None:
+    """Copy a file to any volume, where it appears only when complete. Nothing is ever overwritten."""
+    if exists(destination):
+        raise FileExistsError(destination)
+    with open_file(source) as original, create_file(destination) as sink:
+        shutil.copyfileobj(original, sink)
+
+
+def remove_folder(folder: str) -> None:
+    """Delete a folder with its content. Only for folders that the caller has itself made, in this run."""
+    system, inner = locate(folder)
+    if exists(folder):
+        system.delete_dir(inner)

@@ -1,10 +1,12 @@
 """Assembling reader samples from a stream of lines that come late, twice, and split across batches.
 
-Keyed state would send all lines of one endless export to one task. The state is kept in two tables instead, and
-each batch is cut into segments like a stored table:
+Keyed state would send all lines of one endless export to one task. The state is kept in two tables instead:
 
-* ``progress`` says, per export, how many blocks are finished and at which line the next one can begin;
-* ``waiting`` holds the lines from there on, which are an unfinished block or lie beyond a gap.
+* ``progress`` has one row per export: how many blocks are finished and at which line the next one can begin;
+* ``waiting`` holds the lines from there on, which are an unfinished block or lie beyond a gap, as segments.
+
+Lines are only ever shuffled by export and segment. What a batch has to look at is worked out from the sizes of the
+segments, so the backlog behind a gap is neither read nor rewritten until the gap may have closed.
 """
 
 from dataclasses import dataclass
@@ -15,16 +17,20 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from assayline.feeds import READER, READER_EXPORT
 from assayline.functions.arrays import last_rows
-from assayline.operators.keyed import lookup_join
+from assayline.operators.keyed import greatest_per_key
+from assayline.operators.ordering import stretch
 from assayline.operators.records import is_block_record, pivot_blocks
 from assayline.operators.segments import SEGMENT_LINES, finished_blocks, gather_segments, in_segment_order
 from assayline.operators.stacking import stack
 from assayline.plans.parsing.reader_lines import BLOCK_SIZE, line_records
+from assayline.scratch import materialize, releasing_scratch
 from assayline.sinks.table import Table
 from assayline.storage import join
 from assayline.streaming.runner import batch_load_id
 
-_PROGRESS_SCHEMA = "export_id bigint, next_line bigint, next_block bigint"
+_SEGMENT = ["export_id", "segment"]
+# The state is divided by groups of exports with neighbouring ids, and a shelf holds a few segments of each of a group.
+_EXPORTS_PER_GROUP, _GROUPS, _SEGMENTS_PER_SHELF = 4096, 64, 16
 
 
 @dataclass(frozen=True)
@@ -38,7 +44,8 @@ class BlockAssembly:
 
     @classmethod
     def under(cls, spark: SparkSession, folder: str, segment_lines: int = SEGMENT_LINES) -> "BlockAssembly":
-        return cls(*(Table(spark, join(folder, name)) for name in ("blocks", "progress", "waiting")), segment_lines)
+        divided_by = {"blocks": None, "progress": "export_group", "waiting": "shelf"}
+        return cls(*(Table(spark, join(folder, name), column) for name, column in divided_by.items()), segment_lines)
 
     def assemble(self, lines: DataFrame) -> DataStreamWriter:
         """The job over a stream of ``export_id``, ``line_no`` and ``line_text``."""
@@ -46,49 +53,89 @@ class BlockAssembly:
 
     def add_batch(self, records: DataFrame, batch_id: int) -> None:
         """Each write only needs state that a later one replaces, so a replay can pick up after any of them."""
-        load_id = batch_load_id(batch_id)
-        at_hand = stack(records, self.waiting.read(records.schema))
-        finished = self.blocks.append(self._settled_blocks(self._unused(at_hand)), load_id)
-        advanced = finished.groupBy("export_id").agg(
-            (F.max("last_line") + 1).alias("next_line"), (F.max("block_no") + 1).alias("next_block")
+        load_id = batch_load_id(records, batch_id)
+        with releasing_scratch():
+            arrived = materialize(_shelved(gather_segments(records, ["export_id"], self.segment_lines)))
+            work = materialize(self._work_list(arrived))
+            shelves = self.waiting.partitions_of(work)
+            pieces = stack(arrived, self.waiting.read(arrived.schema, shelves)).groupBy(*_SEGMENT)
+            whole = pieces.agg(F.sort_array(F.flatten(F.collect_list("records"))).alias("records"))
+            at_hand = materialize(_unused(whole.join(work, _SEGMENT, "left")))
+
+            finished = self.blocks.append(_settled_blocks(at_hand.where("reachable")), load_id)
+            advanced = finished.groupBy("export_id", _export_group().alias("export_group")).agg(
+                (F.max("last_line") + 1).alias("next_line"), (F.max("block_no") + 1).alias("next_block")
+            )
+            self.progress.rewrite(
+                advanced, lambda known: greatest_per_key(stack(known, advanced), ["export_id"], ["next_line"]), load_id
+            )
+            passed = work.select(*_SEGMENT).join(advanced, "export_id")
+            left = _unused(at_hand.select(*_SEGMENT, "records").join(passed, _SEGMENT, "left"))
+            self.waiting.replace(_shelved(left).where("lines > 0"), load_id, shelves)
+        self.progress.expire()
+        self.waiting.expire()
+
+    def _work_list(self, arrived: DataFrame) -> DataFrame:
+        """The segments that get new lines or are ``reachable`` without a certain gap, with their export's progress."""
+        stored = self.waiting.read(arrived.schema).join(arrived, "export_id", "left_semi")
+        sizes = stack(arrived.withColumn("is_new", F.lit(True)), stored).groupBy(*_SEGMENT, "shelf")
+        progress = self.progress.read("export_id bigint, next_line bigint, next_block bigint")
+        needed_before = F.col("segment") * self.segment_lines - F.col("next_line")
+        room = F.greatest(F.least(needed_before, F.lit(0)) + self.segment_lines, F.lit(0))
+        earlier = in_segment_order("export_id").rowsBetween(Window.unboundedPreceding, -1)
+        return (
+            sizes.agg(F.sum("lines").alias("lines"), F.bool_or("is_new").alias("is_new"))
+            .join(progress, "export_id", "left")
+            .fillna(0, ["next_line", "next_block"])
+            .withColumn("reachable", F.coalesce(F.sum(F.least("lines", room)).over(earlier), F.lit(0)) >= needed_before)
+            .where("reachable OR is_new")
+            .select(*_SEGMENT, "shelf", "next_line", "next_block", "reachable")
         )
-        self.progress.append(advanced, load_id)
-        self.waiting.replace(self._unused(at_hand).select(*records.columns).distinct(), load_id)
 
-    def _unused(self, records: DataFrame) -> DataFrame:
-        """The records that no finished block has passed, with their export's progress."""
-        latest = self.progress.read(_PROGRESS_SCHEMA).groupBy("export_id").agg(
-            F.max("next_line").alias("next_line"), F.max("next_block").alias("next_block")
-        )
-        placed = lookup_join(records, latest, ["export_id"], "left").fillna(0, ["next_line", "next_block"])
-        return placed.where(F.col("record.line_no") >= F.col("next_line"))
-
-    def _settled_blocks(self, records: DataFrame) -> DataFrame:
-        """The complete blocks among the lines that follow their export's ``next_line`` without a gap."""
-        segments = gather_segments(records, ["export_id", "next_line", "next_block"], self.segment_lines)
-        summaries = segments.withColumn("kept", _block_records(F.col("records"))).select(
-            "export_id",
-            "segment",
-            F.array_size("records").alias("lines"),
-            F.array_size("kept").alias("count"),
-            last_rows(F.col("kept"), BLOCK_SIZE).alias("tail"),
-        )
-        so_far = in_segment_order("export_id").rowsBetween(Window.unboundedPreceding, 0)
-        recent = in_segment_order("export_id").rowsBetween(-BLOCK_SIZE, -1)
-        context = (
-            summaries.withColumn("lines_before", F.sum("lines").over(so_far) - F.col("lines"))
-            .where(F.col("count") > 0)
-            .withColumn("records_before", F.sum("count").over(so_far) - F.col("count"))
-            .withColumn("before", last_rows(F.flatten(F.collect_list("tail").over(recent)), BLOCK_SIZE))
-        )
-        first_line = F.col("next_line") + F.col("lines_before")
-        settled = _block_records(F.filter("records", lambda record, index: record["line_no"] == first_line + index))
-        placed = segments.join(context, ["export_id", "segment"]).withColumns(
-            {"records": settled, "offset": F.col("next_block") * BLOCK_SIZE + F.col("records_before")}
-        )
-        blocks = finished_blocks(placed, BLOCK_SIZE).select("export_id", "block_no", "block")
-        last_line = F.element_at("block", -1)["line_no"].alias("last_line")
-        return pivot_blocks(blocks, READER_EXPORT).select("export_id", "block_no", *READER.columns, last_line)
+
+def _export_group() -> Column:
+    return F.pmod(stretch("export_id", _EXPORTS_PER_GROUP), F.lit(_GROUPS))
+
+
+def _shelved(segments: DataFrame) -> DataFrame:
+    shelf = F.concat_ws("_", _export_group(), stretch("segment", _SEGMENTS_PER_SHELF))
+    return segments.select(*_SEGMENT, "records", F.array_size("records").alias("lines"), shelf.alias("shelf"))
+
+
+def _unused(segments: DataFrame) -> DataFrame:
+    """Keep one of each of the sorted records from ``next_line`` on."""
+
+    def is_unused(record: Column, index: Column) -> Column:
+        is_repeat = record["line_no"].eqNullSafe(F.get("records", index - 1)["line_no"])
+        return (record["line_no"] >= F.coalesce("next_line", F.lit(0))) & ~is_repeat
+
+    return segments.withColumn("records", F.filter("records", is_unused))
+
+
+def _settled_blocks(segments: DataFrame) -> DataFrame:
+    """The complete blocks among the lines that follow their export's ``next_line`` without a gap."""
+    summaries = segments.withColumn("kept", _block_records(F.col("records"))).select(
+        *_SEGMENT,
+        F.array_size("records").alias("lines"),
+        F.array_size("kept").alias("count"),
+        last_rows(F.col("kept"), BLOCK_SIZE).alias("tail"),
+    )
+    so_far = in_segment_order("export_id").rowsBetween(Window.unboundedPreceding, 0)
+    recent = in_segment_order("export_id").rowsBetween(-BLOCK_SIZE, -1)
+    context = (
+        summaries.withColumn("lines_before", F.sum("lines").over(so_far) - F.col("lines"))
+        .where(F.col("count") > 0)
+        .withColumn("records_before", F.sum("count").over(so_far) - F.col("count"))
+        .withColumn("before", last_rows(F.flatten(F.collect_list("tail").over(recent)), BLOCK_SIZE))
+    )
+    first_line = F.col("next_line") + F.col("lines_before")
+    settled = _block_records(F.filter("records", lambda record, index: record["line_no"] == first_line + index))
+    placed = segments.join(context, _SEGMENT).withColumns(
+        {"records": settled, "offset": F.col("next_block") * BLOCK_SIZE + F.col("records_before")}
+    )
+    blocks = finished_blocks(placed, BLOCK_SIZE).select("export_id", "block_no", "block")
+    last_line = F.element_at("block", -1)["line_no"].alias("last_line")
+    return pivot_blocks(blocks, READER_EXPORT).select("export_id", "block_no", *READER.columns, last_line)
 
 
 def _block_records(records: Column) -> Column:

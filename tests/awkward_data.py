@@ -55,6 +55,8 @@ def awkward_tables() -> dict[str, list[dict]]:
             {"log_id": rng.choice([1, 1, 2]), "line_no": line_no * 9000, "line_text": _log_line(rng)}
             for line_no in range(600)
         ],
+        "quarantined_rows": [_entry(rng, entry_id) for entry_id in range(120)],
+        "corrections": _with_repeats(rng, [_correction(rng, correction_id) for correction_id in range(900)]),
     }
 
 
@@ -214,3 +216,14 @@ def _log_line(rng: random.Random) -> str:
     ]
     entry = rng.choice([" ", " ", " ", "  ", "\t"]).join(map(rng.choice, [*words, stamps]))
     return rng.choice([entry] * 8 + [f" {entry} ", "", "a note"])
+
+
+def _entry(rng: random.Random, entry_id: int) -> dict:
+    feed, width = rng.choice([("plate", 11), ("reader", 7), ("enrollment", 13)] * 3 + [("plate", 0), ("PLATE", 11)])
+    return make.quarantined(entry_id, feed, rng.choices([None, None, "1/2/2024", "7", "😀" * 51], k=width))
+
+
+def _correction(rng: random.Random, correction_id: int) -> dict:
+    column = rng.choice(["well", "s_co", "sample_id", "run_date", "row_id", "subj_age", "collect_date", "Well", None])
+    value, at = rng.choice([None, "007", *_DAYS[2:5]]), make.START + timedelta(seconds=rng.randint(-1, 1))
+    return make.correction(correction_id, rng.choice([0, rng.randrange(130)]), column, value, at)

@@ -7,15 +7,18 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from assayline import cli
+from assayline import cli, storage
 from assayline.feeds import ENROLLMENT, PLATE
 from assayline.plans.loading.feed_load import Targets
 from assayline.plans.loading.inbox import run_enrollment_inbox, run_instrument_inbox
+from assayline.scratch import shared_folder
 from assayline.sinks import archive, workbooks
 from assayline.sinks.table import Table
-from assayline.sources.inbox import list_inbox
+from assayline.sinks.xlsx import MAX_SHEET_ROWS
+from assayline.sources.inbox import list_inbox, read_inbox
 from tests import builders as make
 from tests.builders import RUN_AT, code, rows_of
+from tests.folders import drop, files_below, folders
 from tests.spreadsheet import sheet_rows
 
 STAMP = "20240102_030405000000"
@@ -24,21 +27,6 @@ EXPORT = make.reader_export(make.reader_sample(1)).encode()
 FORM = make.pdf(make.drawn_table(make.form(make.form_line(1), make.form_line(2, enroll_date="soon"))))
 
 
-def drop(root: Path, files: dict[str, bytes]) -> str:
-    for name, content in files.items():
-        (root / name).parent.mkdir(parents=True, exist_ok=True)
-        (root / name).write_bytes(content)
-    return str(root)
-
-
-def files_below(folder: str | Path, pattern: str = "*.*") -> dict[str, bytes]:
-    return {str(path.relative_to(folder)): path.read_bytes() for path in Path(folder).rglob(pattern) if path.is_file()}
-
-
-def folders(spark, *paths):
-    return spark.createDataFrame([(path,) for path in paths], "folder_path string")
-
-
 def with_target(targets: Targets, feed: str, **changes) -> Targets:
     return replace(targets, feeds={**targets.feeds, feed: replace(targets.feeds[feed], **changes)})
 
@@ -85,8 +73,8 @@ def test_an_instrument_run_loads_logs_and_archives_and_a_second_takes_nothing(sp
         ("reader", "workbook", "ok", 1),
     ]
     assert files_below(root) == left
-    assert sorted(files_below(targets.archive_folder, "*.txt").values()) == sorted(taken.values())
-    (workbook,) = Path(targets.archive_folder).rglob(f"arc_plate_0_{STAMP}.xlsx")
+    assert sorted(files_below(targets.text_archive.folder, "*.txt").values()) == sorted(taken.values())
+    (workbook,) = Path(targets.text_archive.folder).rglob(f"arc_plate_0_{STAMP}.xlsx")
     assert sheet_rows(workbook)[0] == list(PLATE.stored_names.values())
 
     assert run_instrument_inbox(root, watched, targets, RUN_AT).isEmpty()
@@ -110,11 +98,53 @@ def test_a_run_survives_tasks_that_die_after_touching_files(spark, tmp_path, tar
     run_instrument_inbox(root, folders(spark, "Evolis"), targets, RUN_AT)
 
     assert len(list(tmp_path.glob("died in *"))) == 2
-    assert rows_of(targets.manifest.read(), "load_status") == [("archived",)] * 21
-    assert len(files_below(targets.archive_folder)) == 21
+    assert rows_of(targets.text_archive.manifest.read(), "load_status") == [("archived",)] * 21
+    assert len(files_below(targets.text_archive.folder)) == 21
     assert not files_below(root) and not files_below(targets.feeds["plate"].workbook_folder)
 
 
+@pytest.mark.parametrize(
+    ("run", "feed", "name", "content"),
+    [(run_instrument_inbox, "plate", "{}.txt", REPORT), (run_enrollment_inbox, "enrollment", "{}.pdf", FORM)],
+    ids=["instruments", "enrollment"],
+)
+def test_a_run_whose_archive_step_failed_is_finished_by_the_next(
+    spark, tmp_path, targets, monkeypatch, run, feed, name, content
+):
+    def refusing_one(source, destination):
+        if source.endswith(name.format("/7")):
+            raise PermissionError(source)
+        storage.move(source, destination)
+
+    root = drop(tmp_path / "drop", {f"Evolis/{name.format(number)}": content for number in range(20)})
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="PermissionError"):
+        patch.setattr(archive, "move", refusing_one)
+        run(root, folders(spark, "Evolis"), targets, RUN_AT)
+    meanwhile = {f"Evolis/{name.format('new')}": content}
+    drop(Path(root), meanwhile)
+
+    assert rows_of(run(root, folders(spark, "Evolis"), targets, RUN_AT), "loaded_rows") == [(1,)] * 20
+    assert targets.feeds[feed].table.read().count() == targets.feeds[feed].quarantine.read().count() == 20
+    used = targets.text_archive if feed == "plate" else targets.form_archive
+    assert rows_of(used.manifest.read(), "load_status") == [("archived",)] * 21
+    assert len(files_below(used.folder, name.format("*"))) == 20 and files_below(root) == meanwhile
+
+
+def test_tables_folders_and_placeholders_can_be_chosen_and_no_scratch_is_left(spark, tmp_path):
+    root, scratch = drop(tmp_path / "drop", {"Evolis/a.txt": REPORT}), Path(storage.locate(shared_folder(spark))[1])
+    options = f"--out {tmp_path}/out --archive {tmp_path}/old --workbooks {tmp_path}/books --plate-table wells"
+    before = set(scratch.glob("*/*"))
+    cli.main(["instruments", "--root", root, "--folders", "Evolis", "--placeholder", *options.split()])
+    assert rows_of(Table(spark, f"{tmp_path}/out/wells").read(), "patient_id") == [(code(1),)]
+    assert rows_of(Table(spark, f"{tmp_path}/out/reader").read()) == [(" ",) * 8]
+    assert (tmp_path / "books").is_dir() and len(files_below(tmp_path / "old")) == 2
+    assert set(scratch.glob("*/*")) == before
+
+
+def test_a_workbook_takes_a_whole_sheet(targets):
+    assert {feed.sheet_rows for feed in targets.feeds.values()} == {MAX_SHEET_ROWS} == {1_048_576}
+
+
 def test_nothing_is_archived_unless_both_tables_are_loaded(spark, tmp_path, targets):
     files = {"Evolis/a.txt": REPORT, "PR4100/a.txt": EXPORT}
     root = drop(tmp_path / "drop", files)
@@ -148,8 +178,8 @@ def test_an_enrollment_run_from_the_command_line(tmp_path, targets, capsys):
     printed = capsys.readouterr().out.replace(" ", "")
     assert "|parsed|2|1|1|" in printed and "|rejected|1|0|0|" in printed
     assert rows_of(targets.feeds["enrollment"].table.read(), "row_id", "dateinsert") == [(1, RUN_AT)]
-    assert sorted(files_below(targets.archive_folder, "arc_scan_20240102_030405.pdf").values()) == sorted([FORM, blank])
-    (workbook,) = Path(targets.archive_folder).rglob("*.xlsx")
+    assert sorted(files_below(targets.text_archive.folder, "arc_scan_20240102_030405.pdf").values()) == sorted([FORM, blank])
+    (workbook,) = Path(targets.text_archive.folder).rglob("*.xlsx")
     headings, template, *records = sheet_rows(workbook)
     assert (headings[:2], template, len(records)) == (["rowid", "sample_ID"], list(ENROLLMENT.template_row.values()), 2)
 
@@ -162,17 +192,35 @@ def test_jobs_are_listed_and_run_from_the_command_line(spark, tables, tmp_path,
     assert spark.read.parquet(out).count() == 2
 
 
-def test_archiving_can_be_repeated_and_leaves_files_that_changed_after_the_scan(spark, tmp_path):
+@pytest.mark.parametrize("other_volume", [False, True])
+def test_archiving_can_be_repeated_and_leaves_files_that_changed_after_the_scan(
+    spark, tmp_path, monkeypatch, other_volume
+):
+    def within_the_share(source, destination):
+        if not destination.startswith(root):
+            raise storage.OtherVolume(destination)
+        storage.move(source, destination)
+
+    if other_volume:
+        monkeypatch.setattr(archive, "move", within_the_share)
     root = drop(tmp_path / "drop", dict.fromkeys(["in/same.txt", "in/rewritten.txt"], b"first"))
     scanned = list_inbox(folders(spark, "/in/"), ".txt", root)
     later = {"in/rewritten.txt": b"second", "in/new.txt": b"third"}
     drop(Path(root), later)
-    located = scanned.withColumn("location", F.concat(F.lit(root), "file_path"))
-    for _ in range(2):
-        moved = archive.archive_files(located, str(tmp_path / "archive"), F.lit("1"))
-        assert rows_of(moved, "file_path", "load_status") == [
-            ("/in/rewritten.txt", "changed"),
-            ("/in/same.txt", "archived"),
-        ]
-    assert files_below(root) == later
-    assert files_below(tmp_path / "archive") == {"stamped/in/arc_same_1.txt": b"first"}
+    assert rows_of(read_inbox(scanned, root), "file_path", "content") == [("/in/same.txt", b"first")]
+
+    steps = archive.Archive.under(spark, str(tmp_path))
+    steps.plan(scanned.withColumn("location", F.concat(F.lit(root), "file_path")), RUN_AT, "text")
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(Table, "_commit", lambda *_: 1 / 0)
+        steps.finish()
+    assert steps.is_open() and steps.finish() == 1 and not steps.is_open()
+    assert rows_of(steps.manifest.read(), "file_path", "load_status") == [
+        ("/in/rewritten.txt", "changed"),
+        ("/in/same.txt", "archived"),
+    ]
+    originals = files_below(root, ".archived/*/*")
+    assert files_below(root) == later | originals and list(originals.values()) == [b"first"] * other_volume
+    assert list_inbox(folders(spark, "/"), ".txt", root, recursive=True).count() == len(later)
+    (run_folder,) = (tmp_path / "archive").iterdir()
+    assert files_below(run_folder) == {f"stamped/in/arc_same_{STAMP}.txt": b"first"}

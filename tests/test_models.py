@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from assayline.feeds import ENROLLMENT
 from assayline.plans.history import plate_wells
 from assayline.plans.models.feed_routing import feed_classifier
-from assayline.plans.models.form_columns import form_column_matcher
+from assayline.plans.models.form_columns import form_column_matcher, rearranged_forms
 from assayline.plans.models.ratios import ratio_mixture_fit
 from assayline.plans.models.retests import FEATURES, case_features, retest_confirmation_model
 from assayline.plans.specifications import specification
@@ -160,3 +160,22 @@ def test_forms_are_recovered_after_their_columns_were_dropped_added_and_moved(sp
     assert np.mean(right) >= 0.95
     assert {line.column_count for line in lines} == {12, 13, 14}
     assert {line.doc_id for line in lines if line.column_count == 13} <= set(orders)
+
+
+def test_stored_forms_in_other_layouts_are_matched_without_their_headings(spark, tables, data_root):
+    # The headings of the form's columns, in the order of its fields.
+    headings = "No.|Code|Age|Sex|Antibodies|Kind|Additive|Drawn on|Kept at|On|By|Remarks|Left out".split("|")
+    stored = {name: pq.read_table(data_root / "sf0.01" / f"{name}.parquet") for name in ("pdf_cells", "rearranged_cells")}
+    cells = stored["rearranged_cells"].to_pylist()
+    titled = (cell for cell in cells if cell["row_no"] == 1 and cell["cell_text"] in headings)
+    fields = {(cell["doc_id"], cell["col_no"]): ENROLLMENT.columns[headings.index(cell["cell_text"])] for cell in titled}
+    body = [cell for cell in cells if cell["row_no"] > 1 and cell["cell_text"]]
+    data_dir = tables(pdf_cells=stored["pdf_cells"].to_pylist(), rearranged_cells=body)
+    recovered = {(line.doc_id, line.row_no): line.asDict() for line in rearranged_forms(spark, data_dir).collect()}
+    right = [
+        recovered.get((cell["doc_id"], cell["row_no"]), {}).get(field) == cell["cell_text"]
+        for cell in body
+        if (field := fields.get((cell["doc_id"], cell["col_no"])))
+    ]
+    # Without headings, nothing in their looks tells the two dates apart.
+    assert len(right) > 5000 and np.mean(right) >= 0.8

@@ -1,6 +1,7 @@
 """Each streaming job across restarts, with late and repeated input, and with its last batch replayed."""
 
 import random
+import re
 from datetime import date, timedelta
 
 import pyarrow.parquet as pq
@@ -10,12 +11,11 @@ from assayline.plans.loading.merge import BARCODE_RANGE
 from assayline.plans.loading.working_copy import scratch_table
 from assayline.plans.parsing.reader_lines import line_records
 from assayline.sinks.table import Table
-from assayline.sources.inbox import stream_inbox
 from assayline.sources.tables import stream_table
-from assayline.streaming import deliveries
+from assayline.streaming import deliveries, reader_blocks
 from assayline.streaming.reader_blocks import BlockAssembly
 from assayline.streaming.results import match_plate_and_reader, pass_distinct_results
-from assayline.streaming.runner import run_available, run_continuously
+from assayline.streaming.runner import run_available
 from tests import builders as make
 from tests.builders import code, frame, rows_of
 
@@ -71,20 +71,12 @@ def test_each_delivery_is_ingested_once(spark, play):
     assert rows_of(consumed.read(), "file_id") == [(1,), (2,), (3,), (5,), (6,)]
 
 
-def test_real_files_are_picked_up_as_they_arrive(spark, tmp_path):
-    results, _, consumed = tables = ingest_tables(spark)
-    root, checkpoint = tmp_path / "PR4100 share", str(tmp_path / "checkpoint")
-    (root / "Evolis").mkdir(parents=True)
-    job = deliveries.ingest_new_files(stream_inbox(spark, str(root), ".txt"), *tables)
-    (root / "Evolis" / "é (5%).txt").write_text(REPORT)
-    run_available(job, checkpoint)
-    for name in ("b.txt", "c.TXT"):
-        (root / "Evolis" / name).write_text(REPORT)
-    query = run_continuously(job, checkpoint, "100 milliseconds")
-    query.processAllAvailable()
-    query.stop()
-    loaded = results.read().join(consumed.read(), "file_id").groupBy("file_path", "feed").count()
-    assert rows_of(loaded) == [("/Evolis/b.txt", "plate", 2), ("/Evolis/é (5%).txt", "plate", 2)]
+def test_tables_refuse_a_stream_with_another_checkpoint(spark, play, tmp_path):
+    tables = ingest_tables(spark)
+    play(lambda files: deliveries.ingest_deliveries(files, *tables), text_files=[[make.plate_file(1, REPORT)]])
+    job = deliveries.ingest_deliveries(stream_table(spark, str(tmp_path / "text_files"), "text_files"), *tables)
+    with pytest.raises(Exception, match="go on with the earlier checkpoint"):
+        run_available(job, str(tmp_path / "new checkpoint"))
 
 
 def test_a_late_file_corrects_its_own_day(spark, play):
@@ -179,17 +171,43 @@ def test_blocks_wait_for_their_lines_and_stop_at_a_gap(spark, play, tmp_path):
     expected = [(1, number, code(number)) for number in range(6)] + [(2, 0, code(0)), (3, 0, code(0))]
     assert rows_of(assembly.blocks.read(), "export_id", "block_no", "sample_id") == expected
     after_last_block = endless[-1:] + gapped[8:] + cut[8:]
-    waiting = rows_of(assembly.waiting.read(), "export_id", "record.line_no")
+    waiting = rows_of(assembly.waiting.read().selectExpr("export_id", "explode(records.line_no)"))
     assert waiting == [(line["export_id"], line["line_no"]) for line in after_last_block]
 
 
 def test_block_assembly_survives_a_stop_between_its_writes(spark, tmp_path, monkeypatch):
     lines = make.shipped(1, make.export_lines(make.reader_sample(0), make.reader_sample(1)))
     first, second = (line_records(frame(spark, "reader_lines", part)) for part in (lines[:12], lines[12:]))
-    assembly = BlockAssembly.under(spark, str(tmp_path))
-    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
-        patch.setattr(Table, "replace", lambda *_: 1 / 0)
-        assembly.add_batch(first, 0)
-    assembly.add_batch(first, 0)
-    assembly.add_batch(second, 1)
+    assembly = BlockAssembly.under(spark, str(tmp_path), segment_lines=4)
+    for batch_id, (batch, table) in enumerate([(first, assembly.progress), (second, assembly.waiting)]):
+        with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+            patch.setattr(table, "replace", lambda *_: 1 / 0)
+            assembly.add_batch(batch, batch_id)
+        assembly.add_batch(batch, batch_id)
     assert rows_of(assembly.blocks.read(), "block_no", "sample_id") == [(0, code(0)), (1, code(1))]
+    assert rows_of(assembly.progress.read(), "export_id", "next_line", "next_block") == [(1, 15, 2)]
+    assert rows_of(assembly.waiting.read(), "records.line_no") == [([15],)]
+
+
+def test_lines_never_meet_by_export_and_a_backlog_behind_a_gap_is_left_alone(spark, settings, tmp_path, monkeypatch):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.forceOptimizeSkewedJoin": "false"})
+    lines = make.shipped(1, make.export_lines(*(make.reader_sample(number) for number in range(60))))
+    backlog, more, gap = (line_records(frame(spark, "reader_lines", own)) for own in (lines[1:400], lines[400:], lines[:1]))
+    assembly = BlockAssembly.under(spark, str(tmp_path), segment_lines=4)
+    assembly.add_batch(backlog, 0)
+    before = set(assembly.waiting.read().inputFiles())
+    assembly.add_batch(more, 1)
+    assert len(before) == 7 and len(before & set(assembly.waiting.read().inputFiles())) == 5
+
+    plans, materialize, write = [], reader_blocks.materialize, Table._write
+
+    def noted(rows):
+        plans.append(spark._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted"))
+        return rows
+
+    monkeypatch.setattr(reader_blocks, "materialize", lambda rows: materialize(noted(rows)))
+    monkeypatch.setattr(Table, "_write", lambda table, rows, *other, **named: write(table, noted(rows), *other, **named))
+    assembly.add_batch(gap, 2)
+    by_export = re.findall(r"Exchange\nInput (.*)\nArguments: hashpartitioning\(export_id#\w+, \d+\)", "".join(plans))
+    assert by_export and not any(re.search(r"\b(records?|buf)#", columns) for columns in by_export)
+    assert assembly.blocks.read().count() == 60

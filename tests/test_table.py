@@ -4,8 +4,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from assayline import storage
-from assayline.scratch import materialize, shared_folder
-from assayline.sinks.table import Table
+from assayline.concurrency import side_by_side
+from assayline.scratch import materialize, releasing_scratch, shared_folder
+from assayline.sinks.table import LoadId, Table
 from tests.builders import rows_of
 
 
@@ -41,19 +42,53 @@ def test_a_failed_write_leaves_the_earlier_content(spark, table, write):
 
 
 def test_a_load_with_an_id_happens_once(spark, table):
-    table.append(spark.range(2), "first")
-    assert rows_of(table.append(spark.range(7), "first")) == rows_of(table.read()) == [(0,), (1,)]
-    assert table.last_load_id() == "first"
+    first = table.next_load("nightly")
+    table.append(spark.range(2), first)
+    assert rows_of(table.append(spark.range(7), first)) == rows_of(table.read()) == [(0,), (1,)]
+    assert [table.next_load(job).number for job in ("nightly", "other")] == [2, 1]
 
 
 def test_compacting_keeps_the_rows_and_the_memory_of_loads(spark, table):
-    for load_id in "ab":
-        table.append(spark.range(4), load_id)
+    for number in (1, 2):
+        table.append(spark.range(4), LoadId("nightly", number))
     table.compact()
-    table.append(spark.range(4), "b")
+    table.append(spark.range(4), LoadId("nightly", 2))
     assert table.read().count() == 8 and len(table.read().inputFiles()) == 1
 
 
+def test_after_many_loads_the_first_is_still_remembered_and_the_folders_are_few(spark, table):
+    for number in [*range(102), 0]:
+        table.append(spark.range(number, number + 1, numPartitions=1), LoadId("stream", number))
+    assert rows_of(table.read()) == [(number,) for number in range(102)]
+    assert len(table.read().inputFiles()) < 10
+
+
+@pytest.mark.parametrize("partition_by", [None, "part"])
+def test_expiry_deletes_the_own_superseded_folders_and_only_names_those_of_other_runs(spark, tmp_path, partition_by):
+    earlier_run, table = (Table(spark, str(tmp_path), partition_by) for _ in range(2))
+    rows = spark.range(6).withColumn("part", F.col("id") % 2)
+    earlier_run.replace(rows.where("id = 5"))
+    table.replace(rows.where("id < 4"))
+    table.rewrite(rows.where("id = 2"), lambda current: current.where("id != 2"))
+    (left,) = table.expire()
+    assert rows_of(spark.read.parquet(left), "id") == [(5,)]
+    assert rows_of(spark.read.parquet(str(tmp_path)), "id") == [*rows_of(table.read(), "id"), (5,)]
+    assert rows_of(table.read(), "id") == [(0,), (1,), (3,)]
+
+
+def test_only_the_scratch_tables_of_a_block_are_released_at_its_end(spark):
+    outside = materialize(spark.range(1))
+    with releasing_scratch():
+        (inside,) = side_by_side(spark, lambda: materialize(outside).inputFiles())
+    assert inside and not any(map(storage.exists, inside)) and outside.count() == 1
+
+
+def test_a_folder_is_listed_in_batches(tmp_path):
+    for name in "abcde":
+        (tmp_path / name).touch()
+    assert [len(batch) for batch in storage.scan_folder(str(tmp_path), 2)] == [2, 2, 1]
+
+
 def test_rows_of_another_shape_are_not_appended(spark, table):
     table.append(spark.range(2))
     with pytest.raises(ValueError, match="does not match"):
@@ -85,11 +120,12 @@ def test_a_file_that_fails_midway_never_appears(tmp_path):
     assert not list(tmp_path.iterdir())
 
 
-def test_a_move_never_overwrites(tmp_path):
+@pytest.mark.parametrize("transfer", [storage.move, storage.copy])
+def test_a_move_or_copy_never_overwrites(tmp_path, transfer):
     for name in "ab":
         (tmp_path / name).write_text(name)
     with pytest.raises(FileExistsError):
-        storage.move(str(tmp_path / "a"), f"file://{tmp_path}/b")
+        transfer(str(tmp_path / "a"), f"file://{tmp_path}/b")
     assert [(tmp_path / name).read_text() for name in "ab"] == ["a", "b"]
 
 
