@@ -18,7 +18,7 @@ from assayline.scratch import materialize, releasing_shuffles
 PERMITTED_HEADERS = ("age", "cache-control", "content-location", "date", "etag", "expires", "last-modified", "vary")
 
 _NOT_MODIFIED_PROFILE = "/revisit/server-not-modified"
-_IDENTITY = ("record_id", "url", "captured_at")
+_IDENTITY = ("record_id", "url", "captured_at", "warc_file", "record_no")
 
 
 def resolve_revisits(records: DataFrame, permitted: Sequence[str] = PERMITTED_HEADERS) -> DataFrame:
@@ -37,20 +37,31 @@ def resolve_revisits(records: DataFrame, permitted: Sequence[str] = PERMITTED_HE
     """
     is_full = (F.col("record_type") == "response") & (F.col("status") == 200) & ~F.col("partial").eqNullSafe(True)
     is_revisit = (F.col("record_type") == "revisit") & F.col("profile").endswith(_NOT_MODIFIED_PROFILE)
-    captures = records.where(is_full | is_revisit).select(
-        canonical_url("url").alias("canonical_url"),
-        "captured_at",
-        (F.col("record_type") == "response").alias("is_full"),
-        F.struct(F.struct(*_IDENTITY).alias("identity"), "payload_digest", "headers").alias("own"),
+    captures = materialize(
+        records.where(is_full | is_revisit).select(
+            canonical_url("url").alias("canonical_url"),
+            "captured_at",
+            (F.col("record_type") == "response").alias("is_full"),
+            F.struct(F.struct(*_IDENTITY).alias("identity"), "payload_digest", "headers").alias("own"),
+        )
     )
-    # At equal times revisits sort first, so they only see responses that are strictly earlier.
-    latest_full = last_before(F.when(F.col("is_full") & _usable(), F.col("own")))
-    paired = scan(materialize(captures), ["canonical_url"], ["captured_at", "is_full", "own"], original=latest_full)
+    with releasing_shuffles(records.sparkSession):
+        judged = materialize(_judged(captures, permitted))
+
+    # Payloads are shuffled once, for a join that can be split. Only a table that repeats rows pays for a second time.
+    payloads = records.where(is_full).select(_source(F.lit(True), F.struct(*_IDENTITY)), "payload")
+    if not captures.where("is_full").groupBy(F.xxhash64("own.identity")).count().where("count > 1").isEmpty():
+        payloads = payloads.groupBy("source").agg(F.max("payload").alias("payload")).hint("rebalance")
+    return judged.join(payloads, "source", "left").drop("source")
 
-    own, original = F.col("own"), F.col("original")
-    resolved = F.col("outcome") == "resolved"
-    judged = (
-        paired.where(~F.col("is_full"))
+
+def _judged(captures: DataFrame, permitted: Sequence[str]) -> DataFrame:
+    own, original, resolved = F.col("own"), F.col("original"), F.col("outcome") == "resolved"
+    # At equal times revisits sort first, so they only see responses that are strictly earlier.
+    latest_full = last_before(F.when(F.col("is_full") & _usable(), own))
+    return (
+        scan(captures, ["canonical_url"], ["captured_at", "is_full", "own"], original=latest_full)
+        .where(~F.col("is_full"))
         .withColumn("outcome", _outcome(own, original))
         .select(
             "own.identity.*",
@@ -63,7 +74,6 @@ def resolve_revisits(records: DataFrame, permitted: Sequence[str] = PERMITTED_HE
             _source(resolved, F.when(resolved, original).otherwise(own)["identity"]),
         )
     )
-    return _with_payloads(judged, records.where(is_full))
 
 
 def _usable() -> Column:

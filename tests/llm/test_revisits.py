@@ -88,9 +88,10 @@ def test_validators_decide_the_outcome(spark, tmp_path):
         revisit("s3", "d", None, monday),
         revisit("another profile", "d", 1, monday, fields=[]),
     ]
-    expected = [(outcome, f"body{n}".encode() if outcome == "resolved" else None) for n, (*_, outcome) in enumerate(cases)]
+    expected = [(own, b"body%d" % n if own == "resolved" else None) for n, (*_, own) in enumerate(cases)]
     expected += [("validator_mismatch", None), ("unusable", None), ("unusable", None)]
-    assert [row[1:] for row in rows_of(resolved(spark, tmp_path, records), "record_id", "outcome", "payload")] == expected
+    found = rows_of(resolved(spark, tmp_path, records), "record_id", "outcome", "payload")
+    assert [row[1:] for row in found] == expected
 
 
 def test_only_permitted_headers_are_merged_and_only_repeated_revisits_repeat(spark, tmp_path):
@@ -99,7 +100,10 @@ def test_only_permitted_headers_are_merged_and_only_repeated_revisits_repeat(spa
     records = [response("", "p", 0, *stored, body=b"page")] * 3 + [revisit("", "p", 1, *fresh)] * 2
     merged = [("content-length", "4"), ("expires", "then"), ("set-cookie", "old")]
     merged += [("etag", '"1"'), ("vary", "c"), ("date", "now")]
-    assert rows_of(resolved(spark, tmp_path, records), "record_id", "headers", "payload") == [(None, merged, b"page")] * 2
+    found = rows_of(resolved(spark, tmp_path, records), "record_id", "headers", "payload")
+    assert found == [(None, merged, b"page")] * 2
+    read = read_warc(spark, str(tmp_path))
+    assert rows_of(resolve_revisits(read.union(read)), "payload") == [(b"page",)] * 4
 
 
 def test_the_original_is_the_latest_earlier_full_response_also_for_a_crowded_url(spark, settings, tmp_path):
@@ -113,12 +117,13 @@ def test_the_original_is_the_latest_earlier_full_response_also_for_a_crowded_url
             records.append(revisit(name, page, day, 'ETag: "1"'))
         else:
             full += [(page, day, name)] * (kind == "full")
-            fields = ["WARC-Truncated: time"] * (kind == "truncated")
-            records.append(response(name, page, day, 'ETag: "1"', status=404 if kind == "error" else 200, fields=fields))
+            status, fields = 404 if kind == "error" else 200, ["WARC-Truncated: time"] * (kind == "truncated")
+            records.append(response(name, page, day, 'ETag: "1"', status=status, fields=fields))
     expected = []
     for name, page, day in revisits:
         original = max((own for own in full if own[0] == page and own[1] < day), default=[None])[-1]
-        expected.append((name, original, original and original.encode(), "resolved" if original else "no_earlier_response"))
+        outcome = "resolved" if original else "no_earlier_response"
+        expected.append((name, original, original and original.encode(), outcome))
     assert rows_of(resolved(spark, tmp_path, records), "record_id", "original_id", "payload", "outcome") == expected
 
 
