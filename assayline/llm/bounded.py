@@ -31,6 +31,11 @@ def broadcast_if_few(keys: DataFrame, count: int) -> DataFrame:
     return F.broadcast(keys) if count <= MAX_BROADCAST_KEYS else keys
 
 
+def spread_work(rows: DataFrame, count: int, rows_per_task: int) -> DataFrame:
+    """Deal ``count`` rows over tasks by their number, where their few bytes say little about the work in them."""
+    return rows.repartition(max(rows.sparkSession.sparkContext.defaultParallelism, count // rows_per_task))
+
+
 def bounded_sample(rows: DataFrame, key: str, size: int, seed: int = 0) -> DataFrame:
     """The ``size`` rows whose ``key`` hashes lowest, whatever the partitioning; all rows if there are fewer."""
     lot = F.pmod(F.xxhash64(F.lit(seed), key), F.lit(_LOTS))

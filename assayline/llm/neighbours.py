@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from assayline.llm.bounded import bounded_sample, broadcast_if_few, share
+from assayline.llm.bounded import bounded_sample, broadcast_if_few, share, spread_work
 from assayline.llm.kmeans_tree import KMeansTree
 from assayline.llm.texts import owners_of, ranges, run_starts
 from assayline.scratch import materialize, materialize_counted
@@ -80,11 +80,12 @@ def nearest_neighbours(
     Up to ``probes`` of the queries calibrate the search to ``recall``. A task holds one shard and about ``block_size``
     queries, so a shard that many visit is copied rather than overrun.
     """
-    asked = materialize(_usable(queries))
+    asked, count = materialize_counted(_usable(queries))
     visits = calibrate_visits(index, bounded_sample(asked, "vec_id", probes, seed=1).toArrow(), k, recall)
     shared = share(queries.sparkSession, (index.tree, index.layout))
     schema = f"{asked.schema.toDDL()}, shard long, leaves array<int>"
-    routed = materialize(asked.mapInArrow(lambda batches: _route(batches, visits, k, *shared()), schema))
+    spread = spread_work(asked, count, block_size)
+    routed = materialize(spread.mapInArrow(lambda batches: _route(batches, visits, k, *shared()), schema))
 
     demand = routed.groupBy("shard").agg(F.ceil(F.count("*") / block_size).alias("blocks"))
     demand = broadcast_if_few(*materialize_counted(demand))

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from assayline.llm.bounded import broadcast_if_few, salted_lookup
+from assayline.llm.bounded import broadcast_if_few, salted_lookup, spread_work
 from assayline.llm.texts import (
     NOT_WHITE_SPACE,
     bounds_of,
@@ -38,6 +38,7 @@ CODE_LENGTH = 31
 COVERING_RADIUS = 1
 
 _HASH_SEED = 42
+_FINGERPRINTS_PER_TASK = 200_000
 _PAIRS_AT_ONCE = 1_000_000
 
 
@@ -109,9 +110,8 @@ def drop_near_duplicates(documents: DataFrame, shingle_words: int = 3, max_dista
 
 
 def _grouped(prints: DataFrame, max_distance: int) -> DataFrame:
-    distinct = materialize(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
-    # Each row is about to be multiplied, so the few bytes of this table say little about the work in it.
-    spread = distinct.select("fingerprint").repartition(max(prints.rdd.getNumPartitions(), 1))
+    distinct, count = materialize_counted(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
+    spread = spread_work(distinct.select("fingerprint"), count, _FINGERPRINTS_PER_TASK)
     linked = connected_components(fingerprint_links(spread, max_distance)).withColumnRenamed("node", "fingerprint")
     names = linked.join(distinct, "fingerprint").groupBy("component").agg(F.min("first_id").alias("component_id"))
     named = distinct.join(salted_lookup(linked, names, "component", "fingerprint"), "fingerprint", "left")
