@@ -45,7 +45,8 @@ def test_rendering_with_odd_rows(spark):
     later = [*snapshot, snapshot[1], (2, None, "?"), (3, "user", "tie"), (3, "assistant", None)]
     rows = [(1, *turn) for turn in snapshot] + [(2, *turn) for turn in later] + [(None, 0, "user", "stray")]
     (found,) = format_conversations(turns(spark, rows)).collect()
-    blocks = ["system\nBe brief.", "user\nHi< |im_end|>", f"assistant\n{answer}", "unknown\n?", "assistant\n", "user\ntie"]
+    blocks = ["system\nBe brief.", "user\nHi< |im_end|>", f"assistant\n{answer}"]
+    blocks += ["unknown\n?", "assistant\n", "user\ntie"]
     assert found[:4] == (2, 0, 6, 1)
     assert found.text == "".join(f"<|im_start|>{block}<|im_end|>\n" for block in blocks)
     assert [found.text[start:end] for start, end in found.trained_spans] == [f"{answer}<|im_end|>", "<|im_end|>"]

@@ -65,7 +65,7 @@ def test_a_pruned_tree_is_bounded_and_still_a_distribution(spark):
 
 def test_odd_rows(spark, models):
     long_text = prose(RNG, 300, "north") + " " + prose(RNG, 900, "south") * 1000
-    rows = [(1, None), (2, ""), (3, "12 + 3 €"), (4, long_text), (5, "kakori manen"), (5, "kakori manen"), (None, "ción")]
+    rows = [(1, None), (2, ""), (3, "12 + 3 €"), (4, long_text), *[(5, "kakori manen")] * 2, (None, "ción")]
     found = rows_of(identify_languages(with_clashing_columns(documents(spark, rows)), models))
     assert [row[:2] for row in found] == [
         (None, "south"), (1, "und"), (2, "und"), (3, "und"), (4, "south"), (5, "north"), (5, "north")

@@ -42,7 +42,8 @@ def estimates(training, text, vocabulary):
 
 def base_figures(counts, text):
     tokens, mass = tokens_of(text), counts.total() + len(counts) + 1
-    return len(tokens), sum(own in counts for own in tokens), sum(math.log10((counts[own] + 1) / mass) for own in tokens)
+    score = sum(math.log10((counts[own] + 1) / mass) for own in tokens)
+    return len(tokens), sum(own in counts for own in tokens), score
 
 
 COUNTS = Counter(token for text in TRAINING for token in tokens_of(text))

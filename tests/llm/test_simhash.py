@@ -62,7 +62,8 @@ def test_a_crowd_of_near_copies_yields_a_few_links_each_and_not_all_pairs(spark)
 
 def test_odd_rows(spark):
     long_text = prose(random.Random(1), 20_000)
-    texts = [None, "", " \t\n", "One", "one two", "ONE\x0btwo", "É a b", "é a b", "a b c d", long_text, long_text + " x"]
+    texts = [None, "", " \t\n", "One", "one two", "ONE\x0btwo", "É a b", "é a b", "a b c d"]
+    texts += [long_text, long_text + " x"]
     rows = [*enumerate(texts), (3, "One"), (None, "one")]
     found = near_duplicate_groups(with_clashing_columns(documents(spark, rows)))
     found = rows_of(found, "doc_id", "fingerprint", "component_id")
