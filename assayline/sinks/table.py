@@ -53,8 +53,13 @@ class Table:
         return self._latest()["version"] > 0
 
     def next_load(self, job: str) -> LoadId:
-        """The first load of ``job``, counted from 1, that the table does not have."""
-        return LoadId(job, self._latest()["jobs"].get(job, {"number": 0})["number"] + 1)
+        """The first load of ``job``, counted from 1, that the table does not have. The table is its origin."""
+        name_file = storage.join(self.path, "_commits", "name")
+        if not storage.exists(name_file):
+            with storage.create_file(name_file) as sink:
+                sink.write(uuid.uuid4().hex.encode())
+        last = self._latest()["jobs"].get(job, {"number": 0})
+        return LoadId(job, last["number"] + 1, storage.read_bytes(name_file).decode())
 
     def has(self, load_id: LoadId) -> bool:
         """Whether that load has been written."""
@@ -77,7 +82,7 @@ class Table:
         return self._read([], schema)
 
     def partitions_of(self, rows: DataFrame) -> set[str] | None:
-        """The partitions into which ``rows`` would fall; ``None``, which stands for all, if there are none."""
+        """The partitions into which ``rows`` would fall; ``None``, for all, if the table is not divided."""
         if self.partition_by is None:
             return None
         values = rows.select(F.col(self.partition_by).cast("string")).distinct().collect()
@@ -117,8 +122,9 @@ class Table:
         Folders of other runs are never deleted. Those that are superseded are returned, for a retention job to remove.
         """
         live = set(self._latest()["folders"])
-        loads = (entry.base_name for entry in storage.list_folder(self.path) if entry.base_name.startswith("load="))
-        superseded = {folder for load in loads for folder in self._data_folders(load)} - live
+        in_use = set(map(_load_of, live))
+        loads = {entry.base_name for entry in storage.list_folder(self.path) if entry.base_name.startswith("load=")}
+        superseded = (loads - in_use) | ({folder for load in in_use for folder in self._data_folders(load)} - live)
         own = {folder for folder in superseded if _load_of(folder) in self._own_loads}
         for folder in own:
             storage.remove_folder(storage.join(self.path, folder))

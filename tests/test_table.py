@@ -46,6 +46,8 @@ def test_a_load_with_an_id_happens_once(spark, table):
     table.append(spark.range(2), first)
     assert rows_of(table.append(spark.range(7), first)) == rows_of(table.read()) == [(0,), (1,)]
     assert [table.next_load(job).number for job in ("nightly", "other")] == [2, 1]
+    with pytest.raises(ValueError, match="is written by nightly"):
+        table.append(spark.range(7), Table(spark, f"{table.path} 2").next_load("nightly"))
 
 
 def test_compacting_keeps_the_rows_and_the_memory_of_loads(spark, table):
