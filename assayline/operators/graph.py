@@ -23,15 +23,16 @@ def rooted_components(links: DataFrame) -> DataFrame:
     """
     routes, layers = materialize(_both_ways(links)), []
     while not (nodes := materialize(_nodes(routes))).where("NOT is_fork").isEmpty():
-        own = nodes.select(F.col("node").alias("source"), "best")
-        walked = stack(_walked(routes, nodes), own).join(nodes.select(F.col("node").alias("source"), "is_fork"), "source")
+        sources = nodes.withColumnRenamed("node", "source")
+        walked = stack(_walked(routes, nodes), sources.select("source", "best"))
+        walked = walked.join(sources.select("source", "is_fork"), "source")
         layers.append(walked.where("NOT is_fork"))
         between_forks = walked.where("is_fork").groupBy("source", F.nullif("target", "source").alias("target"))
         routes = materialize(between_forks.agg(F.min("length").alias("length"), F.min("best").alias("best")))
 
     labels = news = nodes.select("node", "best")
     while not news.isEmpty():
-        known = stack(labels.withColumn("improved", F.lit(False)), _offers(routes, news).withColumn("improved", F.lit(True)))
+        known = stack(labels, _offers(routes, news).withColumn("improved", F.lit(True))).fillna({"improved": False})
         labels = materialize(known.groupBy("node").agg(F.min(F.struct("best", "improved")).alias("label")))
         labels, news = labels.select("node", "label.best"), labels.where("label.improved").select("node", "label.best")
     for layer in reversed(layers):

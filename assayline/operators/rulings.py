@@ -40,9 +40,9 @@ def tables_of_pages(pages: DataFrame, key: Sequence[str], tolerance: float) -> D
         _rules("left", "right", "top", "bottom").alias("vrules"),
         _rules("top", "bottom", "left", "right").alias("hrules"),
     )
-    edges = {name: F.sort_array(F.array_distinct(f"{rules}.at")) for name, rules in (("xs", "vrules"), ("ys", "hrules"))}
+    xs, ys = (F.sort_array(F.array_distinct(positions)) for positions in ("vrules.at", "hrules.at"))
     return (
-        tables.withColumns(edges)
+        tables.withColumns({"xs": xs, "ys": ys})
         .withColumn("is_grid", (F.array_size("xs") > 1) & (F.array_size("ys") > 1))
         .withColumn("table_no", F.count_if("is_grid").over(Window.partitionBy(*key).orderBy("page_no", box)) - 1)
         .where("is_grid")
@@ -83,7 +83,7 @@ def _upright(pages: DataFrame, page: Sequence[str], tolerance: float) -> DataFra
 
 
 def _snapped(marks: DataFrame, page: Sequence[str], tolerance: float) -> DataFrame:
-    """Move positions that follow each other closely onto the first of them. Baselines of text are drawn more exactly."""
+    """Move positions that follow each other closely onto the first of them. Text is placed more exactly."""
     in_order = Window.partitionBy(*page, "kind").orderBy("at")
     reach = F.when(F.col("kind") == _TEXT, tolerance / 4).otherwise(tolerance)
     return marks.withColumn("at", _start_of_run(F.col("at"), F.lag("at").over(in_order) + reach, in_order))

@@ -48,6 +48,7 @@ _OPERATIONS = re.compile(f"{_PLAIN_TEXT}|{_ANY_OPERATION}", re.S | re.A)
 _ESCAPE = re.compile(r"\\([0-7]{1,3}|\r\n|.)", re.S)
 _ESCAPED = {"n": "\n", "r": "\r", "t": "\t", "b": "\b", "f": "\f", "\n": "", "\r": "", "\r\n": ""}
 _OBJECT = re.compile(rb"(\d+)\s+\d+\s+obj\b(.*?)(endobj|stream\r?\n)", re.S)
+_OWN_CODES = re.compile(rb"/Differences|/Identity-|/Type[03]\b")
 _NAMED = re.compile(rb"/([^\s/]+)\s+(\d+)\s+\d+\s+R")
 _LINK = re.compile(rb"(\d+)\s+\d+\s+R")
 
@@ -106,7 +107,7 @@ def _read_page(objects: Objects, page: bytes, content: str) -> PageMarks:
     for name in {font for *_, font in shown} & resources.keys():
         font = resources[name][0]
         font += b"".join(objects[number][0] for number in _links(font, b"Encoding"))
-        if re.search(rb"/Differences|/Identity-|/Type[03]\b", font) or b"/ToUnicode" in font and b"/WinAnsi" not in font:
+        if _OWN_CODES.search(font) or (b"/ToUnicode" in font and b"/WinAnsi" not in font):
             font += b"".join(_stream(*objects[number]) for number in _links(font, b"ToUnicode"))
             definitions[name] = font.decode("latin-1")
     numbers = {name: number for number, name in enumerate(definitions)}
@@ -116,7 +117,7 @@ def _read_page(objects: Objects, page: bytes, content: str) -> PageMarks:
 
 
 def _read_marks(content: str, space: Matrix, resources: dict[str, tuple[bytes, bytes]]) -> tuple[list, list]:
-    """The rules, and the strings as ``(x, y, codes, font)``. All that is shown from one starting point is one string."""
+    """The rules, and the strings as ``(x, y, codes, font)``. What is shown from one point is one string."""
     rules, shown, path, bars, saved = [], [], [], [], []
     text_space, leading, font, goes_on = space, 0.0, "", False
     pen = start = (0.0, 0.0)

@@ -65,7 +65,7 @@ def list_folder(folder: str) -> list[fs.FileInfo]:
 
 
 def scan_folder(folder: str, batch_size: int) -> Iterator[list[fs.FileInfo]]:
-    """The entries of :func:`list_folder` in batches. A mounted folder is also read that way; Arrow lists others whole."""
+    """The entries of :func:`list_folder` in batches. Arrow can only list a remote folder as a whole."""
     system, inner = locate(folder)
     if isinstance(system, fs.LocalFileSystem) and os.path.isdir(inner):
         entries = (system.get_file_info(entry.path) for entry in os.scandir(inner))

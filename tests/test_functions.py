@@ -90,7 +90,7 @@ def test_whole_numbers(spark):
 
 
 @settings(max_examples=15, deadline=None, database=None)
-@given(st.lists(st.from_regex(r"[+-]?[0-59]{1,25}(\.[0459]{0,25})?([eE][+-]?0?[0-4]{1,3})?", fullmatch=True), min_size=40))
+@given(st.lists(st.from_regex(r"\A[+-]?[0-59]{1,25}(\.[0459]{0,25})?([eE][+-]?0?[0-4]{1,3})?\Z"), min_size=40))
 def test_whole_numbers_agree_with_exact_decimals(spark, numbers):
     def exact(number):
         return str(int(Decimal(number).to_integral_value(ROUND_HALF_EVEN))) if math.isfinite(float(number)) else None

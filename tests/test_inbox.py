@@ -178,8 +178,9 @@ def test_an_enrollment_run_from_the_command_line(tmp_path, targets, capsys):
     printed = capsys.readouterr().out.replace(" ", "")
     assert "|parsed|2|1|1|" in printed and "|rejected|1|0|0|" in printed
     assert rows_of(targets.feeds["enrollment"].table.read(), "row_id", "dateinsert") == [(1, RUN_AT)]
-    assert sorted(files_below(targets.text_archive.folder, "arc_scan_20240102_030405.pdf").values()) == sorted([FORM, blank])
-    (workbook,) = Path(targets.text_archive.folder).rglob("*.xlsx")
+    archived = files_below(targets.form_archive.folder, "arc_scan_20240102_030405.pdf")
+    assert sorted(archived.values()) == sorted([FORM, blank])
+    (workbook,) = Path(targets.form_archive.folder).rglob("*.xlsx")
     headings, template, *records = sheet_rows(workbook)
     assert (headings[:2], template, len(records)) == (["rowid", "sample_ID"], list(ENROLLMENT.template_row.values()), 2)
 

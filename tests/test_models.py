@@ -165,12 +165,11 @@ def test_forms_are_recovered_after_their_columns_were_dropped_added_and_moved(sp
 def test_stored_forms_in_other_layouts_are_matched_without_their_headings(spark, tables, data_root):
     # The headings of the form's columns, in the order of its fields.
     headings = "No.|Code|Age|Sex|Antibodies|Kind|Additive|Drawn on|Kept at|On|By|Remarks|Left out".split("|")
-    stored = {name: pq.read_table(data_root / "sf0.01" / f"{name}.parquet") for name in ("pdf_cells", "rearranged_cells")}
-    cells = stored["rearranged_cells"].to_pylist()
-    titled = (cell for cell in cells if cell["row_no"] == 1 and cell["cell_text"] in headings)
-    fields = {(cell["doc_id"], cell["col_no"]): ENROLLMENT.columns[headings.index(cell["cell_text"])] for cell in titled}
+    field_of, stored = dict(zip(headings, ENROLLMENT.columns)), data_root / "sf0.01"
+    regular, cells = (pq.read_table(stored / f"{kind}_cells.parquet").to_pylist() for kind in ("pdf", "rearranged"))
+    fields = {(own["doc_id"], own["col_no"]): field_of.get(own["cell_text"]) for own in cells if own["row_no"] == 1}
     body = [cell for cell in cells if cell["row_no"] > 1 and cell["cell_text"]]
-    data_dir = tables(pdf_cells=stored["pdf_cells"].to_pylist(), rearranged_cells=body)
+    data_dir = tables(pdf_cells=regular, rearranged_cells=body)
     recovered = {(line.doc_id, line.row_no): line.asDict() for line in rearranged_forms(spark, data_dir).collect()}
     right = [
         recovered.get((cell["doc_id"], cell["row_no"]), {}).get(field) == cell["cell_text"]

@@ -216,7 +216,8 @@ def test_text_is_read_right_or_its_file_is_set_aside_with_the_reason(spark, tabl
         return pdf(["0 0 m 90 0 l 90 20 l 0 20 l h S", f"BT /F1 5 Tf 5 5 Td {shown} ET"], **options)
 
     to_unicode = "", b"2 beginbfchar <0021> <0053> <0122> <D83DDE00> endbfchar"
-    composite, renamed = "/Subtype /Type0 /Encoding /Identity-H", "/Encoding << /Differences [65 /uni00E9 /uni0031 9 /g] >>"
+    composite = "/Subtype /Type0 /Encoding /Identity-H"
+    renamed = "/Encoding << /Differences [65 /uni00E9 /uni0031 9 /g] >>"
     frame_mask = "/ImageMask true /Width 16 /Height 16", b"\x00\x00" + b"\x7f\xfe" * 14 + b"\x00\x00"
     cases = [
         (cell("(S000) Tj (000001) Tj"), "S000000001", None),

@@ -192,7 +192,8 @@ def test_block_assembly_survives_a_stop_between_its_writes(spark, tmp_path, monk
 def test_lines_never_meet_by_export_and_a_backlog_behind_a_gap_is_left_alone(spark, settings, tmp_path, monkeypatch):
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.forceOptimizeSkewedJoin": "false"})
     lines = make.shipped(1, make.export_lines(*(make.reader_sample(number) for number in range(60))))
-    backlog, more, gap = (line_records(frame(spark, "reader_lines", own)) for own in (lines[1:400], lines[400:], lines[:1]))
+    parts = lines[1:400], lines[400:], lines[:1]
+    backlog, more, gap = (line_records(frame(spark, "reader_lines", part)) for part in parts)
     assembly = BlockAssembly.under(spark, str(tmp_path), segment_lines=4)
     assembly.add_batch(backlog, 0)
     before = set(assembly.waiting.read().inputFiles())
@@ -206,7 +207,7 @@ def test_lines_never_meet_by_export_and_a_backlog_behind_a_gap_is_left_alone(spa
         return rows
 
     monkeypatch.setattr(reader_blocks, "materialize", lambda rows: materialize(noted(rows)))
-    monkeypatch.setattr(Table, "_write", lambda table, rows, *other, **named: write(table, noted(rows), *other, **named))
+    monkeypatch.setattr(Table, "_write", lambda table, rows, load_id, keep: write(table, noted(rows), load_id, keep))
     assembly.add_batch(gap, 2)
     by_export = re.findall(r"Exchange\nInput (.*)\nArguments: hashpartitioning\(export_id#\w+, \d+\)", "".join(plans))
     assert by_export and not any(re.search(r"\b(records?|buf)#", columns) for columns in by_export)

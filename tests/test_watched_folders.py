@@ -63,13 +63,18 @@ def test_every_file_is_loaded_or_quarantined_once_and_then_archived(spark, tmp_p
 
 
 def test_sites_fill_their_own_tables_whatever_write_a_poll_stops_at(spark, tmp_path, monkeypatch):
-    root = drop(tmp_path / "drop", {"east/in/Evolis.txt": report(1), "west/in/PR4100.txt": EXPORT, "west/in/a.txt": b""})
+    files = {"east/in/Evolis.txt": report(1), "west/in/PR4100.txt": EXPORT, "west/in/a.txt": b""}
+    root = drop(tmp_path / "drop", files)
     east, west = sites = [Site(**site(tmp_path, name)) for name in ("east", "west")]
     service = SiteService(spark, root, sites, str(tmp_path / "out"), placeholder=True)
     commit = Table._commit
+
+    def commit_unless_doomed(table, version):
+        return 1 / 0 if table.path.endswith(doomed) else commit(table, version)
+
     for doomed in ("west_readings", "manifest"):
         with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
-            patch.setattr(Table, "_commit", lambda own, new, name=doomed: 1 / 0 if name in own.path else commit(own, new))
+            patch.setattr(Table, "_commit", commit_unless_doomed)
             service.poll(RUN_AT)
     service.poll(RUN_AT)
     assert rows_of(service.table(east, READER).read()) == [(" ",) * 8]
@@ -97,8 +102,8 @@ def test_two_sites_cannot_share_a_table(spark, tmp_path):
 def test_the_service_runs_from_the_command_line(spark, tmp_path, capsys):
     root = drop(tmp_path / "drop", {"east/in/PR4100.txt": EXPORT})
     (tmp_path / "sites.json").write_text(json.dumps([site(tmp_path, "east")]))
-    places = {"--root": root, "--sites": tmp_path / "sites.json", "--out": tmp_path / "out", "--archive": tmp_path / "old"}
-    cli.main(["sites", *(str(part) for option in places.items() for part in option)])
+    options = f"--sites {tmp_path}/sites.json --out {tmp_path}/out --archive {tmp_path}/old"
+    cli.main(["sites", "--root", root, *options.split()])
     printed = capsys.readouterr().out.replace(" ", "")
     assert "|east_wells|0|false|0|0|0|" in printed and "|east_readings|1|false|0|1|" in printed
     assert list(files_below(tmp_path / "old").values()) == [EXPORT]
