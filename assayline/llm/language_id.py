@@ -17,14 +17,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from assayline.llm.bounded import share
-from assayline.llm.texts import batch_slices, segment_sums, struct_array, text_bytes, text_function
+from assayline.llm.texts import map_text_batches, run_starts, segment_sums, struct_array, text_bytes, text_function
 from assayline.scratch import materialize
 
 UNDETERMINED = "und"
 
 # Stands before the first byte of a text. No UTF-8 text holds it.
 _START = 0xFF
-_COUNTS_PER_FLUSH = 1_000_000
+_COUNTS_PER_FLUSH = 500_000
 _VERDICT = "lang_pred string, score double, code_bits double, bits_per_byte double"
 
 
@@ -114,7 +114,7 @@ def train_language_models(examples: DataFrame, order: int = 4, max_ngrams: int =
     if not 0 <= order <= 6:
         raise ValueError("order must be between 0 and 6")
     labelled = examples.select("lang", "text").dropna()
-    deepest = labelled.mapInArrow(partial(_count_grams, order=order), "lang string, gram long, count long")
+    deepest = map_text_batches(labelled, partial(_count_grams, order=order), "lang string, gram long, count long")
     suffixes = [
         F.struct(F.lit(depth).alias("depth"), F.col("gram").bitwiseAND(_mask(depth)).alias("gram"))
         for depth in range(order + 1)
@@ -181,22 +181,24 @@ def _most_frequent(counts: DataFrame, max_ngrams: int) -> DataFrame:
 
 
 def _count_grams(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[pa.RecordBatch]:
-    def summed(tables: list[pa.Table]) -> list[pa.RecordBatch]:
-        sums = pa.concat_tables(tables).group_by(["lang", "gram"], use_threads=False).aggregate([("count", "sum")])
-        return sums.rename_columns({"count_sum": "count"}).select(["lang", "gram", "count"]).to_batches()
+    """Each language's counts are kept as two sorted arrays, into which those of every batch are merged."""
 
-    waiting = []
+    def flushed() -> Iterator[pa.RecordBatch]:
+        while tallies:
+            lang, (grams, counts) = tallies.popitem()
+            yield pa.record_batch({"lang": pa.repeat(lang, len(grams)), "gram": grams, "count": counts})
+
+    tallies: dict[str, np.ndarray] = {}
     for batch in batches:
-        for lang in batch["lang"].unique():
+        for lang in batch["lang"].unique().to_pylist():
             texts = batch["text"].filter(pc.equal(batch["lang"], lang))
-            for rows in batch_slices(texts):
-                grams, counts = np.unique(_byte_grams(texts[rows], order)[0], return_counts=True)
-                waiting.append(pa.table({"lang": pa.repeat(lang, len(grams)), "gram": grams, "count": counts}))
-                if sum(map(len, waiting)) > _COUNTS_PER_FLUSH:
-                    yield from summed(waiting)
-                    waiting = []
-    if waiting:
-        yield from summed(waiting)
+            added = np.unique(_byte_grams(texts, order)[0], return_counts=True)
+            both = np.hstack([tallies.get(lang, np.empty((2, 0), np.int64)), added])
+            grams, counts = both[:, np.argsort(both[0], kind="stable")]
+            tallies[lang] = np.array([grams[run_starts(grams)], np.add.reduceat(counts, run_starts(grams))])
+        if sum(tally.shape[1] for tally in tallies.values()) > _COUNTS_PER_FLUSH:
+            yield from flushed()
+    yield from flushed()
 
 
 def _byte_grams(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from assayline.llm.bounded import share
 from assayline.llm.term_trie import MAX_EDITS, MAX_TERM_LETTERS, Term, TermTrie
-from assayline.llm.texts import Words, batch_slices, byte_class, split_words
+from assayline.llm.texts import Words, byte_class, map_text_batches, split_words
 from assayline.scratch import materialize
 
 _WORD_BYTES = byte_class(rb"[0-9a-z\x80-\xff]")
@@ -107,7 +107,7 @@ def _sightings(examples: DataFrame) -> DataFrame:
     """
     schema = "word string, is_toxic boolean, before long, after long, first_text long, last_text long"
     by_predecessor = (
-        examples.mapInArrow(_neighbours, schema)
+        map_text_batches(examples, _neighbours, schema)
         .groupBy("word", "is_toxic", "before")
         .agg(F.min("after").alias("after"), *_text_range())
     )
@@ -129,7 +129,7 @@ def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def checksums(values: pa.Array) -> np.ndarray:
         return np.fromiter(map(zlib.crc32, values.cast(pa.large_binary()).fill_null(b"").to_pylist()), np.int64)
 
-    for batch in (whole[rows] for whole in batches for rows in batch_slices(whole["text"])):
+    for batch in batches:
         _, words = normalise(batch["text"])
         (distinct, places), owners = words.encode(), words.owners()
         own, same_text = checksums(distinct)[places], owners[1:] == owners[:-1]

@@ -23,9 +23,10 @@ from xxhash import xxh3_64_intdigest
 
 from assayline.llm.texts import (
     NOT_WHITE_SPACE,
-    batch_slices,
+    TRANSFER_BYTES,
     binary_array,
     bounds_of,
+    map_text_batches,
     run_starts,
     split_words,
     text_bytes,
@@ -108,7 +109,8 @@ def count_ngrams(documents: DataFrame, trains: Column, order: int, bucket_tokens
         f"doc_ids array<{documents.schema['doc_id'].dataType.simpleString()}>, trains array<boolean>, "
         "lengths array<long>, vocabulary binary, codes binary, tokens long, train_tokens long, train_documents long"
     )
-    encoded = documents.select("doc_id", "text", trains.eqNullSafe(True).alias("trains")).mapInArrow(_encoded, schema)
+    marked = documents.select("doc_id", "text", trains.eqNullSafe(True).alias("trains"))
+    encoded = map_text_batches(marked, _encoded, schema, TRANSFER_BYTES)
     blocks = materialize(encoded.withColumn("block", F.monotonically_increasing_id()), compression="zstd")
     sums = blocks.agg(*map(F.sum, ("tokens", "train_documents", "train_tokens"))).first()
     tokens, *training = (total or 0 for total in sums)
@@ -125,7 +127,7 @@ def count_ngrams(documents: DataFrame, trains: Column, order: int, bucket_tokens
 
 
 def _encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in (whole[rows] for whole in batches for rows in batch_slices(whole["text"])):
+    for batch in batches:
         words = split_words(pc.ascii_lower(batch["text"]), NOT_WHITE_SPACE)
         distinct, places = words.encode()
         vocabulary = np.array([_END, *map(xxh3_64_intdigest, distinct.to_numpy(zero_copy_only=False))], "<u8")

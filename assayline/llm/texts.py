@@ -8,10 +8,13 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-BATCH_BYTES = 4 << 20
+# How much text is sent to Python at a time, and how much of that is worked on, in arrays many times its size.
+TRANSFER_BYTES, BATCH_BYTES = 4 << 20, 1 << 20
+
+_TRANSFER_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def byte_class(pattern: bytes) -> bytes:
@@ -32,18 +35,48 @@ def batch_slices(texts: pa.Array, batch_bytes: int = BATCH_BYTES) -> list[slice]
 def text_function(result_type: str, prepare: Callable[[], Callable[[pa.Array], pa.Array]]) -> Callable[..., Column]:
     """A column function of one text. ``prepare`` runs once per task and returns what computes a batch."""
 
-    @F.arrow_udf(result_type)
-    def over_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def computed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         compute = None
         for texts in batches:
             compute = compute or prepare()
             for rows in batch_slices(texts):
                 yield compute(texts[rows])
 
+    @F.arrow_udf(result_type)
+    def over_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return _releasing_memory(computed(batches))
+
+    _limit_transfers(SparkSession.active())
     # Keeps Catalyst from evaluating the function once more for a filter on its result.
     return over_texts.asNondeterministic()
 
 
+def map_text_batches(
+    rows: DataFrame, function: Callable[[Iterator], Iterator], schema: str, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
+    """Like ``mapInArrow``, with about ``batch_bytes`` of the column ``text`` in each batch."""
+
+    def over_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bounded = (batch[some] for batch in batches for some in batch_slices(batch["text"], batch_bytes))
+        return _releasing_memory(function(bounded))
+
+    _limit_transfers(rows.sparkSession)
+    return rows.mapInArrow(over_batches, schema)
+
+
+def _limit_transfers(spark: SparkSession) -> None:
+    """Unless the session has its own limit, Spark sends up to 64 MB at once, and both sides hold several copies."""
+    if spark.conf.get(_TRANSFER_SETTING, None) is None:
+        spark.conf.set(_TRANSFER_SETTING, TRANSFER_BYTES)
+
+
+def _releasing_memory(results: Iterator) -> Iterator:
+    """A worker outlives its task, and its allocators would keep the most that any task has needed."""
+    yield from results
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def struct_array(**fields: np.ndarray | pa.Array) -> pa.StructArray:
     return pa.StructArray.from_arrays(list(fields.values()), names=list(fields))
 

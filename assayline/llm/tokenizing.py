@@ -10,7 +10,16 @@ from tokenizers import Tokenizer
 
 from assayline import storage
 from assayline.llm.bounded import share
-from assayline.llm.texts import NOT_WHITE_SPACE, batch_slices, binary_array, bounds_of, owners_of, ranges, split_words
+from assayline.llm.texts import (
+    NOT_WHITE_SPACE,
+    batch_slices,
+    binary_array,
+    bounds_of,
+    map_text_batches,
+    owners_of,
+    ranges,
+    split_words,
+)
 
 _REMEMBERED_WORDS = 1_000_000
 _WORDS_AT_ONCE = 500
@@ -30,7 +39,7 @@ def tokenize_pieces(documents: DataFrame, tokenizer_file: str, capacity: int, en
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = None
-        for batch in (whole[rows] for whole in batches for rows in batch_slices(whole["text"])):
+        for batch in batches:
             encoder = encoder or _Encoder(definition())
             ids, bounds = encoder.encode(batch["text"])
             totals = np.diff(bounds) + 1
@@ -43,7 +52,7 @@ def tokenize_pieces(documents: DataFrame, tokenizer_file: str, capacity: int, en
 
     id_type = documents.schema["doc_id"].dataType.simpleString()
     schema = f"doc_id {id_type}, piece int, start long, length long, ids binary"
-    return documents.select("doc_id", "text").mapInArrow(cut, schema)
+    return map_text_batches(documents.select("doc_id", "text"), cut, schema)
 
 
 class _Encoder:
@@ -71,7 +80,9 @@ class _Encoder:
         words = split_words(texts, NOT_WHITE_SPACE)
         distinct, places = words.encode()
         self.words, self.ids = self.words[:_REMEMBERED_WORDS], self.ids[:_REMEMBERED_WORDS]
-        entries = pc.index_in(distinct, self.words).fill_null(-1).to_numpy().copy()
+        # The few words of the batch make the hash table, and the many remembered ones are looked up in it.
+        met, entries = pc.index_in(self.words, distinct), np.full(len(distinct), -1)
+        entries[met.drop_null().to_numpy()] = pc.indices_nonzero(met.is_valid()).to_numpy()
         unseen = distinct.filter(entries < 0)
         entries[entries < 0] = len(self.words) + np.arange(len(unseen))
         learned = (self._tokenize(unseen[at : at + _WORDS_AT_ONCE]) for at in range(0, len(unseen), _WORDS_AT_ONCE))
