@@ -25,6 +25,7 @@ UNDETERMINED = "und"
 # Stands before the first byte of a text. No UTF-8 text holds it.
 _START = 0xFF
 _COUNTS_PER_FLUSH = 500_000
+_LEVELS_PER_DOUBLING = 8
 _VERDICT = "lang_pred string, score double, code_bits double, bits_per_byte double"
 
 
@@ -167,17 +168,18 @@ def _verdict(documents: DataFrame, models: LanguageModels) -> Column:
 def _most_frequent(counts: DataFrame, max_ngrams: int) -> DataFrame:
     """Cut each language at a count. A suffix counts at least as much as its n-gram, so the trees stay connected."""
     allowance = max_ngrams // max(counts.select("lang").distinct().count(), 1)
-    as_frequent = F.sum("ngrams").over(Window.partitionBy("lang").orderBy(F.desc("count")))
+    level = F.floor(F.log2("count") * _LEVELS_PER_DOUBLING)
+    as_frequent = F.sum("ngrams").over(Window.partitionBy("lang").orderBy(F.desc("level")))
     floors = (
-        counts.groupBy("lang", "count")
+        counts.groupBy("lang", level.alias("level"))
         .agg(F.count("*").alias("ngrams"))
         .withColumn("as_frequent", as_frequent)
         .where(F.col("as_frequent") <= allowance)
         .groupBy("lang")
-        .agg(F.min("count").alias("floor"))
+        .agg(F.min("level").alias("floor"))
     )
     # Each floor admits an n-gram, so there are at most max_ngrams of them.
-    return counts.join(F.broadcast(floors), "lang").where(F.col("count") >= F.col("floor")).drop("floor")
+    return counts.join(F.broadcast(floors), "lang").where(level >= F.col("floor")).drop("floor")
 
 
 def _count_grams(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[pa.RecordBatch]:
