@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from assayline.llm.ngram_counts import Block, CountedCorpus, Counts, TrainingSize, count_ngrams
 from assayline.llm.texts import bounds_of, owners_of, segment_sums
-from assayline.scratch import releasing_shuffles
+from assayline.scratch import materialize, releasing_shuffles
 
 _BUCKETS_PER_ORDER = 64
 # Only the ratios of a token's estimates bear on the weights. Held-out tokens are counted by the fourth root of each
@@ -58,8 +58,9 @@ def fit_interpolated_model(
     fitted = counted.applyInArrow(lambda own: _maximise(own, order), "bucket long, weights array<double>")
     weights = np.array([_even_weights(bucket, order) for bucket in range((order + 1) * _BUCKETS_PER_ORDER)])
     with releasing_shuffles(documents.sparkSession):
-        for bucket, learned in fitted.collect():
-            weights[bucket] = learned
+        fitted = materialize(fitted)
+    for bucket, learned in fitted.collect():
+        weights[bucket] = learned
     return InterpolatedModel(corpus, weights)
 
 
