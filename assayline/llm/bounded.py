@@ -26,6 +26,18 @@ def share(spark: SparkSession, model: T) -> Callable[[], T]:
     return lambda: pickle.loads(broadcast.value)
 
 
+def once_per_worker(spark: SparkSession, make: Callable[[], T]) -> Callable[[], T]:
+    """Have each Python worker ``make`` an object once. It lives in a broadcast, which a worker keeps for a stage."""
+    holder = spark.sparkContext.broadcast([])
+
+    def get() -> T:
+        if not holder.value:
+            holder.value.append(make())
+        return holder.value[0]
+
+    return get
+
+
 def broadcast_if_few(keys: DataFrame, count: int) -> DataFrame:
     """Mark ``count`` fixed-width keys for broadcast if they are few; more are left to a shuffle join."""
     return F.broadcast(keys) if count <= MAX_BROADCAST_KEYS else keys

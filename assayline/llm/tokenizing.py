@@ -9,10 +9,9 @@ from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from assayline import storage
-from assayline.llm.bounded import share
+from assayline.llm.bounded import once_per_worker, share
 from assayline.llm.texts import (
     NOT_WHITE_SPACE,
-    batch_slices,
     binary_array,
     bounds_of,
     map_text_batches,
@@ -21,9 +20,9 @@ from assayline.llm.texts import (
     split_words,
 )
 
-_REMEMBERED_WORDS = 1_000_000
+_REMEMBERED_WORDS = 500_000
 _WORDS_AT_ONCE = 500
-_TEXT_BYTES_AT_ONCE = 1 << 18
+_WORD_SEPARATOR = " \x01 "
 _IDS = pa.list_(pa.uint32())
 _SPACING_PROBE = " Two  words,\tthen it's\n\n12 more .\r\n"
 
@@ -36,12 +35,11 @@ def tokenize_pieces(documents: DataFrame, tokenizer_file: str, capacity: int, en
     a document, also with a null or repeated id, and other columns are ignored. Nothing is shuffled.
     """
     definition = share(documents.sparkSession, storage.read_bytes(tokenizer_file).decode())
+    encoder = once_per_worker(documents.sparkSession, lambda: _Encoder(definition()))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = None
         for batch in batches:
-            encoder = encoder or _Encoder(definition())
-            ids, bounds = encoder.encode(batch["text"])
+            ids, bounds = encoder().encode(batch["text"])
             totals = np.diff(bounds) + 1
             n_pieces = -(-totals // capacity)
             owners, piece = owners_of(n_pieces), ranges(0, n_pieces)
@@ -63,6 +61,7 @@ class _Encoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.words, self.ids = pa.array([], pa.large_binary()), pa.array([], _IDS)
+        self.separator = self._ids_of(_WORD_SEPARATOR)
         probe = pa.array([_SPACING_PROBE])
         self.drops_white_space = np.array_equal(self._by_word(probe)[0], self._by_text(probe)[0])
 
@@ -71,9 +70,7 @@ class _Encoder:
         return self._by_word(texts) if self.drops_white_space else self._by_text(texts)
 
     def _by_text(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        some_texts = (texts[rows].fill_null("").to_pylist() for rows in batch_slices(texts, _TEXT_BYTES_AT_ONCE))
-        encoded = (self.tokenizer.encode_batch_fast(some, add_special_tokens=False) for some in some_texts)
-        ids = [np.array(text.ids, np.uint32) for some in encoded for text in some]
+        ids = [self._ids_of(text or "") for text in texts.to_pylist()]
         return np.concatenate(ids), bounds_of([len(own) for own in ids])
 
     def _by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -91,7 +88,16 @@ class _Encoder:
         return per_word.values.to_numpy(), per_word.offsets.to_numpy()[words.bounds].astype(np.int64)
 
     def _tokenize(self, words: pa.Array) -> pa.ListArray:
+        """One text with a rare token between the words is quickest. If a word has that token too, offsets must tell."""
         spelled = words.cast(pa.large_string()).to_numpy(zero_copy_only=False).tolist()
-        encoded = self.tokenizer.encode(spelled, is_pretokenized=True, add_special_tokens=False)
-        bounds = np.searchsorted(encoded.word_ids, np.arange(len(words) + 1))
-        return pa.ListArray.from_arrays(bounds, pa.array(encoded.ids, pa.uint32()))
+        ids = self._ids_of(_WORD_SEPARATOR.join(spelled))
+        between = np.isin(ids, self.separator)
+        if len(self.separator) == 1 and between.sum() == len(words) - 1:
+            ids, owners = ids[~between], np.cumsum(between)[~between]
+        else:
+            encoded = self.tokenizer.encode(spelled, is_pretokenized=True, add_special_tokens=False)
+            ids, owners = encoded.ids, encoded.word_ids
+        return pa.ListArray.from_arrays(np.searchsorted(owners, np.arange(len(words) + 1)), pa.array(ids, pa.uint32()))
+
+    def _ids_of(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)

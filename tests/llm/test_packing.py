@@ -70,7 +70,7 @@ def test_pieces_hold_the_tokenizers_own_ids(spark, settings, tokenizer_dir, monk
     settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
     monkeypatch.setattr(tokenizing, "_REMEMBERED_WORDS", 20)
     rng = random.Random(6)
-    awkward = [*" \t\n\r\x0b\x00\x1c\x85\xa0 ́'sStΣİé1😀.", "<|endoftext|>", "  ", "word"]
+    awkward = [*" \t\n\r\x0b\x00\x01\x1c\x85\xa0 ́'sStΣİé1😀.", "<|endoftext|>", "  ", "word"]
     texts = [None, "", " ", prose(rng, 3000), "x" * 500, *("".join(rng.choices(awkward, k=25)) for _ in range(200))]
     rows = with_clashing_columns(documents(spark, enumerate(texts)))
     tokenizer = Tokenizer.from_file(str(tokenizer_dir / name))
