@@ -64,7 +64,8 @@ def build_index(
             yield batch.append_column("leaf", pa.array(own.assign(_matrix(batch["embedding"], own.dimensions))))
 
     assigned = materialize(usable.mapInArrow(assign, f"{usable.schema.toDDL()}, leaf int"))
-    layout = _pack_leaves(dict(assigned.groupBy("leaf").count().collect()), tree.leaves, shard_size)
+    per_core = count // vectors.sparkSession.sparkContext.defaultParallelism + leaf_size
+    layout = _pack_leaves(dict(assigned.groupBy("leaf").count().collect()), tree.leaves, min(shard_size, per_core))
     places = pa.table({"leaf": np.arange(tree.leaves, dtype=np.int32), "first": layout.first, "shards": layout.shards})
     members = assigned.join(F.broadcast(vectors.sparkSession.createDataFrame(places)), "leaf")
     shard = F.col("first") + F.pmod(F.xxhash64("vec_id"), F.col("shards"))
