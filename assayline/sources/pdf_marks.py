@@ -104,15 +104,17 @@ def _read_page(objects: Objects, page: bytes, content: str) -> PageMarks:
     rules, shown = _read_marks(content, _UPRIGHT[angle % 360], resources)
 
     definitions = {}
-    for name in {font for *_, font in shown} & resources.keys():
+    for name in {string[3] for string in shown} & resources.keys():
         font = resources[name][0]
         font += b"".join(objects[number][0] for number in _links(font, b"Encoding"))
         if _OWN_CODES.search(font) or (b"/ToUnicode" in font and b"/WinAnsi" not in font):
             font += b"".join(_stream(*objects[number]) for number in _links(font, b"ToUnicode"))
             definitions[name] = font.decode("latin-1")
+    if not definitions:
+        return PageMarks(rules, [(x, y, raw if raw.isascii() else _win_ansi(raw)) for x, y, raw, _ in shown])
     numbers = {name: number for number, name in enumerate(definitions)}
     strings = [(x, y, raw.encode("latin-1").hex() if font in numbers else _win_ansi(raw)) for x, y, raw, font in shown]
-    font_of = tuple(numbers.get(font) for *_, font in shown) if numbers else ()
+    font_of = tuple(numbers.get(font) for *_, font in shown)
     return PageMarks(rules, strings, font_of, tuple(definitions.values()))
 
 
@@ -219,7 +221,7 @@ def _codes(token: str) -> str:
 
 
 def _win_ansi(codes: str) -> str:
-    return codes if codes.isascii() else codes.encode("latin-1").decode("cp1252", "replace")
+    return codes.encode("latin-1").decode("cp1252", "replace")
 
 
 def _unescape(found: re.Match) -> str:
