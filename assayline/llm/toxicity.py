@@ -23,7 +23,9 @@ ADDRESSING = ("you", "your", "yours", "yourself", "yourselves", "u", "ur")
 REPORTING = ("said", "says", "wrote", "writes", "called", "quoted", "quotes", "word", "words", "term", "slur", "insult")
 NEGATING = ("not", "never", "nobody", "isn", "aren", "wasn", "weren")
 
-_FEATURES = ("strongest", "evidence", "density")
+# A match of this weight is a word that clean texts practically never use.
+_UNAMBIGUOUS_WEIGHT = 0.95
+_FEATURES = ("strongest", "evidence", "density", "unambiguous")
 _ASSESSMENT = (
     f"score double, {', '.join(f'{name} double' for name in _FEATURES)}, "
     "hits array<struct<word_no: long, word: string, term: string, quoted: boolean, score: double>>"
@@ -52,7 +54,7 @@ class ToxicityModel:
 
     lexicon: Lexicon
     context: ContextWindow = ContextWindow()
-    coefficients: tuple[float, ...] = (-4.0, 2.0, 1.5, 1.5)
+    coefficients: tuple[float, ...] = (-4.0, 2.0, 1.5, 1.5, 0.0)
 
     def assess(self, texts: pa.Array) -> pa.StructArray:
         plain, words = normalise(texts)
@@ -74,7 +76,8 @@ class ToxicityModel:
         factor[(factor == 1) & cued(context.addressing, context.words)] = context.addressed
         scores = weights[forms] * factor
 
-        features = _features(scores, np.column_stack([owners, forms, places[np.maximum(hits - 1, first)]]), words)
+        settings = np.column_stack([owners, forms, places[np.maximum(hits - 1, first)]])
+        features = _features(scores, weights[forms] >= _UNAMBIGUOUS_WEIGHT, settings, words)
         listed = struct_array(
             word_no=hits - first,
             word=distinct.take(forms).cast(pa.string()),
@@ -142,15 +145,19 @@ def _quoted(texts: pa.Array, words: Words, hits: np.ndarray) -> np.ndarray:
     return ((at_hit - at_start) % 2 == 1) & (at_end > at_hit) | (data[lines[line]] == ord(">"))
 
 
-def _features(scores: np.ndarray, settings: np.ndarray, words: Words) -> np.ndarray:
-    """Hits in the same setting (text, word and preceding word) count once, so a repeated line adds nothing."""
+def _features(scores: np.ndarray, unambiguous: np.ndarray, settings: np.ndarray, words: Words) -> np.ndarray:
+    """Hits in the same setting (text, word and preceding word) count once, so a repeated line adds nothing.
+
+    The best unambiguous hit is a feature of its own: one can decide where words with innocent uses need company.
+    """
     distinct, which = np.unique(settings, axis=0, return_inverse=True)
     n_words = np.diff(words.bounds)
-    best, strongest = np.zeros(len(distinct)), np.zeros(len(n_words))
+    best, (strongest, plainest) = np.zeros(len(distinct)), np.zeros((2, len(n_words)))
     np.maximum.at(best, which.ravel(), scores)
     np.maximum.at(strongest, distinct[:, 0], best)
+    np.maximum.at(plainest, settings[:, 0], scores * unambiguous)
     total = np.bincount(distinct[:, 0], best, len(n_words))
-    return np.array([strongest, np.log1p(total), np.log1p(100 * total / (n_words + 50))])
+    return np.array([strongest, np.log1p(total), np.log1p(100 * total / (n_words + 50)), plainest])
 
 
 def _fit_curve(features: np.ndarray, toxic: np.ndarray, prior: np.ndarray) -> tuple[float, ...]:
