@@ -9,6 +9,8 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from assayline.scratch import materialize
+
 T = TypeVar("T")
 
 MAX_MODEL_BYTES = 256 << 20
@@ -65,3 +67,20 @@ def salted_lookup(rows: DataFrame, lookup: DataFrame, key: str, spread_by: Colum
     slots = salted.select("_slot.*").distinct()
     copies = slots.join(lookup, key).withColumn("_slot", F.struct(key, "salt")).drop(key, "salt")
     return salted.join(copies, "_slot", "left").drop("_slot")
+
+
+def bulky_lookup(rows: DataFrame, lookup: DataFrame, key: str, spread_by: str, rows_per_salt: int) -> DataFrame:
+    """Like :func:`salted_lookup`, for a ``lookup`` whose rows are too large to be shuffled twice.
+
+    A key gets one salt for every ``rows_per_salt`` of its rows, and its lookup row is copied for each before the
+    shuffle. Only the hashes of such crowded keys are broadcast; a salt takes more rows if that keeps them few.
+    """
+    salts = F.ceil(F.count("*") / max(rows_per_salt, rows.count() // MAX_BROADCAST_KEYS))
+    crowds = materialize(rows.groupBy(F.xxhash64(key).alias("_crowd")).agg(salts.alias("_salts")).where("_salts > 1"))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        sized = side.withColumn("_crowd", F.xxhash64(key)).join(F.broadcast(crowds), "_crowd", "left")
+        return sized.fillna({"_salts": 1}).withColumn("_salt", salt).drop("_crowd", "_salts")
+
+    copies = salted(lookup, F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)))
+    return salted(rows, F.pmod(F.xxhash64(spread_by), "_salts")).join(copies, [key, "_salt"], "left").drop("_salt")

@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from assayline.llm.bounded import bulky_lookup
 from assayline.llm.urls import canonical_url
 from assayline.llm.warc import header
 from assayline.operators.ordering import last_before, scan
@@ -19,6 +20,7 @@ PERMITTED_HEADERS = ("age", "cache-control", "content-location", "date", "etag",
 
 _NOT_MODIFIED_PROFILE = "/revisit/server-not-modified"
 _IDENTITY = ("record_id", "url", "captured_at", "warc_file", "record_no")
+_REVISITS_PER_COPY = 10_000
 
 
 def resolve_revisits(records: DataFrame, permitted: Sequence[str] = PERMITTED_HEADERS) -> DataFrame:
@@ -33,7 +35,8 @@ def resolve_revisits(records: DataFrame, permitted: Sequence[str] = PERMITTED_HE
 
     Only a resolved row has the original's ``payload`` and its ``headers``, with the ``permitted`` ones replaced by the
     revisit's. A repeated revisit gives repeated rows, a repeated response does not, and other records and columns are
-    ignored. The as-of join moves no payloads and cuts the history of a crowded URL into ranges of time.
+    ignored. The as-of join moves no payloads and cuts the history of a crowded URL into ranges of time. A payload
+    that very many revisits share is copied, so that they do not meet in one task.
     """
     is_full = (F.col("record_type") == "response") & (F.col("status") == 200) & ~F.col("partial").eqNullSafe(True)
     is_revisit = (F.col("record_type") == "revisit") & F.col("profile").endswith(_NOT_MODIFIED_PROFILE)
@@ -46,13 +49,13 @@ def resolve_revisits(records: DataFrame, permitted: Sequence[str] = PERMITTED_HE
         )
     )
     with releasing_shuffles(records.sparkSession):
-        judged = materialize(_judged(captures, permitted))
+        judged = materialize(_judged(captures, permitted).withColumn("row_no", F.monotonically_increasing_id()))
 
-    # Payloads are shuffled once, for a join that can be split. Only a table that repeats rows pays for a second time.
+    # Payloads are shuffled once. Only a table that repeats rows pays for a second time.
     payloads = records.where(is_full).select(_source(F.lit(True), F.struct(*_IDENTITY)), "payload")
     if not captures.where("is_full").groupBy(F.xxhash64("own.identity")).count().where("count > 1").isEmpty():
-        payloads = payloads.groupBy("source").agg(F.max("payload").alias("payload")).hint("rebalance")
-    return judged.join(payloads, "source", "left").drop("source")
+        payloads = payloads.groupBy("source").agg(F.max("payload").alias("payload"))
+    return bulky_lookup(judged, payloads, "source", "row_no", _REVISITS_PER_COPY).drop("source", "row_no")
 
 
 def _judged(captures: DataFrame, permitted: Sequence[str]) -> DataFrame:
@@ -105,14 +108,3 @@ def _freshened(stored: Column, fresh: Column, permitted: Sequence[str]) -> Colum
 
 def _source(is_full: Column, identity: Column) -> Column:
     return F.struct(is_full.alias("is_full"), identity.alias("identity")).alias("source")
-
-
-def _with_payloads(judged: DataFrame, responses: DataFrame) -> DataFrame:
-    """Fetch the payloads that are wanted. Both sides of the last join are tables, so a crowded one can be split."""
-    judged = materialize(judged)
-    stored = responses.select(_source(F.lit(True), F.struct(*_IDENTITY)), "payload")
-    wanted = stored.join(judged.select("source").distinct(), "source")
-    payloads = wanted.groupBy("source").agg(F.max("payload").alias("payload"))
-    with releasing_shuffles(judged.sparkSession):
-        payloads = materialize(payloads, compression="zstd")
-    return judged.join(payloads, "source", "left").drop("source")

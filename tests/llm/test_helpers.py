@@ -45,3 +45,19 @@ def test_a_salted_lookup_spreads_a_crowded_key_and_keeps_every_row(spark, settin
     joined = bounded.salted_lookup(rows, frame(spark, [("hot", 7), ("idle", 8)], "key string, value int"), "key", "id")
     assert rows_of(joined.groupBy("key", "value").count()) == [(None, None, 1), ("hot", 7, 2998), ("unknown", None, 1)]
     assert max(count for _, count in joined.groupBy(F.spark_partition_id()).count().collect()) < 1300
+
+
+@pytest.mark.parametrize(("broadcast_keys", "rows_per_salt"), [(1000, 50), (60, 1)])
+def test_a_bulky_lookup_spreads_a_crowded_key_and_keeps_every_row(
+    spark, settings, monkeypatch, broadcast_keys, rows_per_salt
+):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
+    monkeypatch.setattr(bounded, "MAX_BROADCAST_KEYS", broadcast_keys)
+    rows = spark.range(3000).withColumn("key", F.get(F.lit([None, "unknown", "rare", "hot"]), F.least("id", F.lit(3))))
+    lookup = frame(spark, [("hot", 7), ("rare", 8), ("idle", 9)], "key string, value int")
+    joined = bounded.bulky_lookup(rows, lookup, "key", "id", rows_per_salt)
+    assert joined.columns == ["key", "id", "value"]
+    assert rows_of(joined.groupBy("key", "value").count()) == [
+        (None, None, 1), ("hot", 7, 2997), ("rare", 8, 1), ("unknown", None, 1)
+    ]
+    assert max(count for _, count in joined.groupBy(F.spark_partition_id()).count().collect()) < 1500
