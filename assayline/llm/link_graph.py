@@ -35,15 +35,16 @@ def propagate(links: DataFrame, seeds: DataFrame, damping: float = 0.85, toleran
     the same on a graph of any size. Repeated links count once, and links to the same host or to null not at all.
 
     Both walks advance together, one join and one partial aggregate per step, and only the weight that is still moving
-    is shuffled. They end when that is less than ``tolerance`` of what started.
+    is shuffled. A step passes on at most ``damping`` of that weight, which bounds all visits still to come. The walks
+    end when these are at most ``tolerance`` for all hosts together, however many seeds there are.
     """
     if not (0 <= damping < 1 and tolerance > 0):
         raise ValueError("damping must be at least 0 and below 1, and tolerance above 0")
     routes = _routes(links, damping)
     weights = seeds.dropna(subset="host").unpivot("host", list(_KINDS), "kind", "weight").where("weight > 0")
     steps = [materialize(weights.withColumn("weight", F.col("weight").cast("double")))]
-    started = moving = _totals(steps[0])
-    while any(weight > tolerance * started[kind] for kind, weight in moving.items()):
+    moving = _totals(steps[0])
+    while any(weight * damping / (1 - damping) > tolerance for weight in moving.values()):
         arrivals = routes.join(steps[-1], ["kind", "host"]).groupBy("kind", F.col("next").alias("host"))
         steps.append(materialize(arrivals.agg(F.sum(F.col("weight") * F.col("share")).alias("weight"))))
         moving = _totals(steps[-1])

@@ -83,6 +83,24 @@ def test_hosts_that_lead_to_blocked_ones_are_blocked_unless_trusted_hosts_vouch_
     assert blocked == ["bad.test", "fan.test", "farm.test", "feeder.test"]
 
 
+@pytest.mark.parametrize(("crawled", "listed"), [(0, 0), (3000, 0), (0, 3000)])
+def test_unrelated_seeds_leave_the_verdicts_of_a_chain_unchanged(spark, crawled, listed):
+    sites = {"a": linking_to("x.bad"), "b": linking_to("a"), "c": linking_to("b"), "x.bad": ""}
+    sites |= {f"{number}.bad": "" for number in range(crawled)}
+    rows = pages(spark, [(number, f"http://{host}.test/", html) for number, (host, html) in enumerate(sites.items())])
+    block_list = frame(spark, [(f"{number}.listed.test", 0.0, 1.0) for number in range(listed)], SEEDS)
+    judged = judge_pages(rows, [Rule(BLOCK, "bad.test", "/")], block_list).where("page_id < 3")
+    expected = [(number, BLOCK, pytest.approx(0.85 ** (number + 1))) for number in range(3)]
+    assert rows_of(judged, "page_id", "verdict", "distrust") == expected
+
+
+def test_the_scores_of_a_cycle_lack_no_more_than_the_tolerance(spark):
+    damping, tolerance = 0.7, 0.2
+    links = frame(spark, [("a", "b"), ("b", "a")], "source string, target string")
+    scores = propagate(links, frame(spark, [("a", 1.0, 0.0)], SEEDS), damping, tolerance)
+    assert 0 <= 1 / (1 - damping) - sum(row.trust for row in scores.collect()) <= tolerance
+
+
 def test_no_pages_and_no_rules(spark):
     assert judge_pages(pages(spark, []), []).isEmpty()
 
