@@ -37,26 +37,31 @@ class _Level:
     counts: np.ndarray
     contexts: np.ndarray
     totals: np.ndarray
+    """What the kept bytes count after each context."""
     escapes: np.ndarray
-    """The number of different bytes seen after each context, which is the count of its escape."""
+    """The count of each context's escape: the number of different bytes seen after it, plus the pruned counts."""
     excluded: np.ndarray
-    """What those bytes count in the next shorter context."""
+    """What the kept bytes count in the next shorter context."""
 
 
 class ContextTree:
-    """The frozen statistics of one language. Every n-gram's suffix must be among the n-grams too."""
+    """The frozen statistics of one language. Every n-gram's suffix must be among the n-grams too.
 
-    def __init__(self, depths: np.ndarray, grams: np.ndarray, counts: np.ndarray):
+    ``masses`` has, for each n-gram, the total plus the escape count of its context before any n-gram was pruned.
+    """
+
+    def __init__(self, depths: np.ndarray, grams: np.ndarray, counts: np.ndarray, masses: np.ndarray):
         self.levels: list[_Level] = []
         for depth in np.unique(depths).tolist():
             rows = np.flatnonzero(depths == depth)
             rows = rows[np.argsort(grams[rows])]
-            contexts, owner, escapes = np.unique(grams[rows] >> 8, return_inverse=True, return_counts=True)
+            contexts, first, owner = np.unique(grams[rows] >> 8, return_index=True, return_inverse=True)
             in_parent = np.zeros(len(rows))
             if depth:
                 parent = self.levels[-1]
                 in_parent = parent.counts[np.searchsorted(parent.grams, grams[rows] & _mask(depth - 1))]
             totals, excluded = np.bincount(owner, counts[rows]), np.bincount(owner, in_parent)
+            escapes = masses[rows[first]] - totals
             self.levels.append(_Level(grams[rows], counts[rows], contexts, totals, escapes, excluded))
 
     def code_lengths(self, grams: np.ndarray) -> np.ndarray:
@@ -110,7 +115,8 @@ def train_language_models(examples: DataFrame, order: int = 4, max_ngrams: int =
     """Count the byte n-grams of every whole ``text`` by its ``lang``. Rows with a null in either teach nothing.
 
     ``max_ngrams`` bounds the model, which is collected and broadcast. The languages share it equally, and one with
-    more n-grams loses its rarest, so that its tree is deep only where the evidence is. Repeated rows count again.
+    more n-grams loses its rarest, so that its tree is deep only where the evidence is. Their counts go to the escape
+    of their context, whose total stays as counted. Repeated rows count again.
     """
     if not 0 <= order <= 6:
         raise ValueError("order must be between 0 and 6")
@@ -123,10 +129,13 @@ def train_language_models(examples: DataFrame, order: int = 4, max_ngrams: int =
     total = F.sum("count").alias("count")
     at_all_depths = deepest.groupBy("lang", "gram").agg(total).select("lang", "count", F.inline(F.array(*suffixes)))
     counts = materialize(at_all_depths.groupBy("lang", "depth", "gram").agg(total))
-    kept, trees = _most_frequent(counts, max_ngrams).toArrow(), {}
+    # A context has at most 256 n-grams, so no window is large.
+    context = Window.partitionBy("lang", "depth", F.shiftright("gram", 8))
+    weighed = counts.withColumn("mass", F.sum(F.col("count") + 1).over(context))
+    kept, trees = _most_frequent(weighed, max_ngrams).toArrow(), {}
     for lang in sorted(kept["lang"].unique().to_pylist()):
         own = kept.filter(pc.field("lang") == lang)
-        trees[lang] = ContextTree(*(own[name].to_numpy() for name in ("depth", "gram", "count")))
+        trees[lang] = ContextTree(*(own[name].to_numpy() for name in ("depth", "gram", "count", "mass")))
     return LanguageModels(order, trees)
 
 

@@ -63,6 +63,15 @@ def test_a_pruned_tree_is_bounded_and_still_a_distribution(spark):
         assert (0.5 ** pruned.trees["north"].code_lengths(grams)).sum() == pytest.approx(1)
 
 
+def test_the_counts_of_pruned_ngrams_go_to_the_escape(spark):
+    tree = train_language_models(examples(spark, [("north", "ab" * 50 + "acadae")]), 1, max_ngrams=4).trees["north"]
+    grams = pa.array([int.from_bytes(gram) for gram in (b"ab", b"aa", b"ac")]).to_numpy()
+    # Only a, b, ab and ba are kept. After "a" came 53 bytes of 4 kinds, and in all 106 bytes of 5 kinds.
+    escape, without_b = (4 + 3) / (53 + 4), 106 + 5 - 50
+    expected = [50 / (53 + 4), escape * 53 / without_b, escape * (5 + 3) / without_b / 254]
+    assert (0.5 ** tree.code_lengths(grams)).tolist() == pytest.approx(expected)
+
+
 def test_odd_rows(spark, models):
     long_text = prose(RNG, 300, "north") + " " + prose(RNG, 900, "south") * 1000
     rows = [(1, None), (2, ""), (3, "12 + 3 €"), (4, long_text), *[(5, "kakori manen")] * 2, (None, "ción")]
