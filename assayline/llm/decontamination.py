@@ -6,27 +6,32 @@ longest stretch of any item that ends at each word. The corpus is scanned where
 """
 
 import math
+import pickle
 from collections import defaultdict
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from assayline.llm.bounded import broadcast_if_few, share
+from assayline import storage
+from assayline.llm.bounded import broadcast_if_few
 from assayline.llm.suffix_automaton import SuffixAutomaton
 from assayline.llm.texts import Words, byte_class, run_starts, split_words, struct_array, text_function
 from assayline.operators.ordering import scan, stretch, total_before
 from assayline.operators.stacking import stack
-from assayline.scratch import materialize, materialize_counted
+from assayline.scratch import materialize, materialize_counted, scratch_folder
 
 _WORD_BYTES = byte_class(rb"[0-9a-z\x80-\xff]")
 _SPAN_FIELDS = ("first_word", "end_word", "first_byte", "end_byte")
 _SPANS = f"array<struct<{', '.join(f'{name}: long' for name in _SPAN_FIELDS)}>>"
 _FINDINGS = f"n_words long, longest_match long, spans {_SPANS}, item_ids array<string>"
+_NO_ITEMS = pa.schema({"item_id": pa.string(), "text": pa.string()}).empty_table()
 
 
 @dataclass(frozen=True)
@@ -99,7 +104,7 @@ class _Matcher:
 
 @dataclass(frozen=True)
 class BenchmarkIndex:
-    """The broadcast automata of a benchmark. Each takes one pass over the corpus."""
+    """The automata of a benchmark, which tasks load from the shared folder. Each takes one pass over the corpus."""
 
     shards: list[Callable[[], _Matcher]]
 
@@ -109,17 +114,30 @@ def index_benchmark(
 ) -> BenchmarkIndex:
     """Compile the ``text`` of all items, in shards of ``shard_bytes`` of text plus at most one item.
 
+    Tasks build the shards side by side and store them in the shared folder; only their paths are collected.
     The shard size bounds what any process holds, about a hundred times as much, and has no effect on results. Items
     without words match nothing, repeated items count once, and one with a null ``item_id`` matches but is not named.
     """
     size = F.octet_length("text")
     distinct = materialize(items.select(F.col("item_id").cast("string"), "text").where(size > 0).distinct())
     total = distinct.agg(F.sum(size)).first()[0] or 0
-    shards = [distinct]
+    sharded = distinct.withColumn("shard", F.lit(0))
     if total > shard_bytes:
         placed = materialize(scan(distinct, [], ["item_id", "text"], before=total_before(size)))
-        shards = [placed.where(stretch("before", shard_bytes) == shard) for shard in range(-(-total // shard_bytes))]
-    return BenchmarkIndex([share(items.sparkSession, _Matcher(shard.toArrow(), limits)) for shard in shards])
+        sharded = placed.select("item_id", "text", stretch("before", shard_bytes).alias("shard"))
+    folder = scratch_folder(items.sparkSession, "automata")
+
+    def build(shard: pa.Table) -> pa.Table:
+        path = storage.join(folder, f"{shard['shard'][0].as_py()}.pickle")
+        with storage.create_file(path) as sink:
+            sink.write(cloudpickle.dumps(_Matcher(shard, limits)))
+        return pa.table({"path": [path]})
+
+    # Left to adaptive execution, the few bytes of many shards would go to one task.
+    dealt = sharded.repartition(total // shard_bytes + 1, "shard")
+    stored = sorted(dealt.groupBy("shard").applyInArrow(build, "path string").collect())
+    shards = [partial(_load_matcher, path) for (path,) in stored]
+    return BenchmarkIndex(shards or [partial(_Matcher, _NO_ITEMS, limits)])
 
 
 def find_contamination(documents: DataFrame, index: BenchmarkIndex) -> DataFrame:
@@ -157,6 +175,10 @@ def decontaminate(
     return _matching(documents, found, count, "left_anti").union(_matching(cut, *relapsed, "left_anti"))
 
 
+def _load_matcher(path: str) -> _Matcher:
+    return pickle.loads(storage.read_bytes(path))
+
+
 def _scanned(documents: DataFrame, index: BenchmarkIndex) -> DataFrame:
     findings = (text_function(_FINDINGS, shard)("text").alias("found") for shard in index.shards)
     return stack(*(documents.select(*_identity(), found) for found in findings))

@@ -1,3 +1,4 @@
+import os
 import random
 import re
 
@@ -67,6 +68,20 @@ def test_findings_match_brute_force_however_the_items_are_sharded(spark, limits,
     assert rows_of(found, "doc_id", "n_words", "n_hit", "item_ids") == expected
 
 
+def test_the_automata_are_built_in_tasks(spark, monkeypatch):
+    session_process = os.getpid()
+
+    def only_in_tasks(sequences):
+        if os.getpid() == session_process:
+            raise RuntimeError("an automaton was built outside the tasks")
+        return SuffixAutomaton(sequences)
+
+    monkeypatch.setattr("assayline.llm.decontamination.SuffixAutomaton", only_in_tasks)
+    sharded = index(spark, [(7, ITEM), (8, FILLER)], shard_bytes=len(ITEM))
+    (found,) = find_contamination(documents(spark, [(1, FILLER + ITEM)]), sharded).collect()
+    assert (len(sharded.shards), found.n_hit, found.item_ids) == (2, 32, ["7", "8"])
+
+
 def test_a_passage_at_the_end_of_a_very_long_text_is_located(spark):
     text = FILLER * 30_000 + ITEM.upper() + "!"
     (found,) = find_contamination(documents(spark, [(1, text)]), index(spark, [(7, ITEM)])).collect()
