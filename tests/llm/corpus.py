@@ -19,6 +19,7 @@ SYLLABLES = {
 CLASHING_NAMES = (
     "score", "verdict", "own", "row", "key", "found", "spans", "kept", "fingerprint", "component_id", "toxic", "trains",
     "block", "leaf", "shard", "host", "path", "rule", "part", "n_turns", "copies", "length", "outcome", "_slot", "a.b",
+    "vector", "sketch", "cluster", "distance", "bits", "norm", "bands", "rank", "scan", "labels", "findings", "lot",
 )
 
 
