@@ -3,14 +3,17 @@
 import os
 from pathlib import Path
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from assayline import storage
 from assayline.llm.chat import format_conversations
+from assayline.llm.clustering import cluster_vectors
 from assayline.llm.decontamination import find_contamination, index_benchmark
+from assayline.llm.hard_negatives import encode_vectors, mine_hard_negatives
 from assayline.llm.language_id import identify_languages, train_language_models
 from assayline.llm.language_model import fit_interpolated_model
+from assayline.llm.licences import labels_of, scan_licences
 from assayline.llm.neighbours import build_index, nearest_neighbours
 from assayline.llm.packing import place_pieces
 from assayline.llm.simhash import near_duplicate_groups
@@ -30,9 +33,12 @@ CLASSIFIER_FOLDS, LANGUAGE_MODEL_FOLDS = 4, 7
 TOXICITY_THRESHOLD = 0.3
 SHINGLE_WORDS, MAX_BIT_DISTANCE = 3, 2
 TOKENIZER_FILE, END_ID, SEQUENCE_TOKENS = "word_bpe_49k.json", 0, 2048
+# The commonest notices, whose places are reported one by one.
+BASE_NOTICES = ("gnu general public license", "apache license", "cc by", "mit license")
 
-# The DuckDB query that states what :func:`benchmark_overlap` returns.
+# The DuckDB queries that state what :func:`benchmark_overlap` returns, and where the :data:`BASE_NOTICES` stand.
 BENCHMARK_OVERLAP_SQL = Path(__file__).with_name("benchmark_overlap.sql").read_text(encoding="utf-8")
+BASE_NOTICES_SQL = Path(__file__).with_name("base_notices.sql").read_text(encoding="utf-8")
 
 
 def held_out(folds: int) -> Column:
@@ -112,3 +118,35 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     models = train_language_models(documents.where(~held_out(CLASSIFIER_FOLDS)))
     identified = identify_languages(documents, models)
     return identified.select("doc_id", held_out(CLASSIFIER_FOLDS), "lang_pred", "score", "bits_per_byte")
+
+
+def training_triples(embeddings: DataFrame) -> DataFrame:
+    """For every hundredth id, its five best positives, each with five negatives that score 80 to 100% as high."""
+    return mine_hard_negatives(encode_vectors(embeddings), is_anchor=F.col("vec_id") % 100 == 0)
+
+
+def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's licences, where the commonest notices stand, and a ``score`` of how far they restrict reuse."""
+    base = F.filter("findings", lambda finding: finding["phrase"].isin(*BASE_NOTICES))
+    return scan_licences(read_documents(spark, data_dir)).withColumn("base", base).select(
+        "doc_id",
+        "n_words",
+        F.size("base").cast("long").alias("n_base"),
+        F.array_min("base.word_no").alias("first_word"),
+        F.array_max("base.word_no").alias("last_word"),
+        F.array_join(labels_of(F.col("base")), ",").alias("base_labels"),
+        F.array_join("labels", ",").alias("labels"),
+        F.col("restriction").alias("score"),
+        "expression",
+        "deciding",
+    )
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's cluster among 40 after five passes of k-means, with that cluster's inertia and the total."""
+    clustering = cluster_vectors(read_corpus_table(spark, data_dir, "embeddings"), 40, rounds=5, dimensions=64, seed=2)
+    # There is one row per centroid, so the window and the broadcast are small.
+    clusters = clustering.clusters().withColumn("inertia", F.sum("cluster_inertia").over(Window.partitionBy(F.lit(0))))
+    return clustering.members.join(F.broadcast(clusters), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256"
+    )
