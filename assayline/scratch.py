@@ -36,6 +36,13 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return storage.join(shared_folder(spark), "assayline", f"{purpose}-{uuid.uuid4().hex}")
 
 
+def releasable_folder(spark: SparkSession, purpose: str) -> str:
+    """A :func:`scratch_folder` that is deleted at the end of the enclosing :func:`releasing_scratch`, if any."""
+    path = scratch_folder(spark, purpose)
+    _TO_RELEASE.get([]).append(path)
+    return path
+
+
 def materialize(rows: DataFrame, compression: str = "snappy", partition_by: str | None = None) -> DataFrame:
     """Compute ``rows`` now, once, into a scratch table and continue from there.
 
@@ -43,8 +50,7 @@ def materialize(rows: DataFrame, compression: str = "snappy", partition_by: str
     the planner its true size.
     """
     spark = rows.sparkSession
-    path = scratch_folder(spark, "step")
-    _TO_RELEASE.get([]).append(path)
+    path = releasable_folder(spark, "step")
     rows.write.parquet(path, compression=compression, partitionBy=partition_by)
     return spark.read.schema(rows.schema).parquet(path)
 
@@ -67,7 +73,7 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 @contextmanager
 def releasing_scratch() -> Iterator[None]:
-    """Delete, at the end of the block, the tables that :func:`materialize` has made within it."""
+    """Delete, at the end of the block, the scratch tables and releasable folders that were made within it."""
     made: list[str] = []
     outer = _TO_RELEASE.set(made)
     try:
