@@ -13,19 +13,20 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from assayline.llm.bounded import share
+from assayline.llm.bounded import MAX_MODEL_BYTES, broadcast_if_few, share
 from assayline.llm.texts import map_text_batches, run_starts, segment_sums, struct_array, text_bytes, text_function
-from assayline.scratch import materialize
+from assayline.operators.ordering import number_rows
+from assayline.scratch import materialize_counted, releasing_scratch
 
 UNDETERMINED = "und"
 
 # Stands before the first byte of a text. No UTF-8 text holds it.
 _START = 0xFF
 _COUNTS_PER_FLUSH = 500_000
-_LEVELS_PER_DOUBLING = 8
+_BYTES_PER_NGRAM = 24
 _VERDICT = "lang_pred string, score double, code_bits double, bits_per_byte double"
 
 
@@ -37,31 +38,27 @@ class _Level:
     counts: np.ndarray
     contexts: np.ndarray
     totals: np.ndarray
-    """What the kept bytes count after each context."""
+    """How many bytes were seen after each context."""
     escapes: np.ndarray
-    """The count of each context's escape: the number of different bytes seen after it, plus the pruned counts."""
+    """The count of each context's escape: the number of different bytes seen after it."""
     excluded: np.ndarray
-    """What the kept bytes count in the next shorter context."""
+    """What these bytes count in the next shorter context."""
 
 
 class ContextTree:
-    """The frozen statistics of one language. Every n-gram's suffix must be among the n-grams too.
+    """The frozen statistics of one language. Every n-gram's suffix must be among the n-grams too."""
 
-    ``masses`` has, for each n-gram, the total plus the escape count of its context before any n-gram was pruned.
-    """
-
-    def __init__(self, depths: np.ndarray, grams: np.ndarray, counts: np.ndarray, masses: np.ndarray):
+    def __init__(self, depths: np.ndarray, grams: np.ndarray, counts: np.ndarray):
         self.levels: list[_Level] = []
         for depth in np.unique(depths).tolist():
             rows = np.flatnonzero(depths == depth)
             rows = rows[np.argsort(grams[rows])]
-            contexts, first, owner = np.unique(grams[rows] >> 8, return_index=True, return_inverse=True)
+            contexts, owner, escapes = np.unique(grams[rows] >> 8, return_inverse=True, return_counts=True)
             in_parent = np.zeros(len(rows))
             if depth:
                 parent = self.levels[-1]
                 in_parent = parent.counts[np.searchsorted(parent.grams, grams[rows] & _mask(depth - 1))]
             totals, excluded = np.bincount(owner, counts[rows]), np.bincount(owner, in_parent)
-            escapes = masses[rows[first]] - totals
             self.levels.append(_Level(grams[rows], counts[rows], contexts, totals, escapes, excluded))
 
     def code_lengths(self, grams: np.ndarray) -> np.ndarray:
@@ -111,16 +108,17 @@ class LanguageModels:
         )
 
 
-def train_language_models(examples: DataFrame, order: int = 4, max_ngrams: int = 1_000_000) -> LanguageModels:
-    """Count the byte n-grams of every whole ``text`` by its ``lang``. Rows with a null in either teach nothing.
+@releasing_scratch()
+def train_language_models(examples: DataFrame, order: int = 4, max_examples: int = 5000) -> LanguageModels:
+    """Count every byte n-gram in at most ``max_examples`` whole texts of each ``lang``.
 
-    ``max_ngrams`` bounds the model, which is collected and broadcast. The languages share it equally, and one with
-    more n-grams loses its rarest, so that its tree is deep only where the evidence is. Their counts go to the escape
-    of their context, whose total stays as counted. Repeated rows count again.
+    The examples are the distinct values of ``text`` that hash lowest, so copies count once and no language's model
+    depends on the rows of another. No n-gram is pruned: models too large to broadcast raise an error. Rows with a null
+    in either column teach nothing, nor do empty texts, and an empty table gives no models.
     """
     if not 0 <= order <= 6:
         raise ValueError("order must be between 0 and 6")
-    labelled = examples.select("lang", "text").dropna()
+    labelled = _sample(examples.select("lang", "text").dropna(), max_examples)
     deepest = map_text_batches(labelled, partial(_count_grams, order=order), "lang string, gram long, count long")
     suffixes = [
         F.struct(F.lit(depth).alias("depth"), F.col("gram").bitwiseAND(_mask(depth)).alias("gram"))
@@ -128,14 +126,13 @@ def train_language_models(examples: DataFrame, order: int = 4, max_ngrams: int =
     ]
     total = F.sum("count").alias("count")
     at_all_depths = deepest.groupBy("lang", "gram").agg(total).select("lang", "count", F.inline(F.array(*suffixes)))
-    counts = materialize(at_all_depths.groupBy("lang", "depth", "gram").agg(total))
-    # A context has at most 256 n-grams, so no window is large.
-    context = Window.partitionBy("lang", "depth", F.shiftright("gram", 8))
-    weighed = counts.withColumn("mass", F.sum(F.col("count") + 1).over(context))
-    kept, trees = _most_frequent(weighed, max_ngrams).toArrow(), {}
-    for lang in sorted(kept["lang"].unique().to_pylist()):
-        own = kept.filter(pc.field("lang") == lang)
-        trees[lang] = ContextTree(*(own[name].to_numpy() for name in ("depth", "gram", "count", "mass")))
+    counts, size = materialize_counted(at_all_depths.groupBy("lang", "depth", "gram").agg(total))
+    if size * _BYTES_PER_NGRAM > MAX_MODEL_BYTES:
+        raise ValueError(f"models of {size} n-grams are too large to broadcast; lower max_examples or the order")
+    counted, trees = counts.toArrow(), {}
+    for lang in sorted(counted["lang"].unique().to_pylist()):
+        own = counted.filter(pc.field("lang") == lang)
+        trees[lang] = ContextTree(*(own[name].to_numpy() for name in ("depth", "gram", "count")))
     return LanguageModels(order, trees)
 
 
@@ -144,7 +141,8 @@ def identify_languages(documents: DataFrame, models: LanguageModels) -> DataFram
 
     Only ``text`` is judged, whole, in one pass without a shuffle; other columns are ignored. The score is the
     language's posterior when all are equally likely beforehand, and ties go to the first language by name. A null
-    text, one without a letter, and any text if nothing was learned, is ``und`` with score 0 and null bits.
+    text, one without a letter, and any text if nothing was learned, is ``und`` with score 0 and null bits. A very
+    long text takes memory in proportion, repeated rows are judged alike, and an empty table gives no rows.
     """
     return documents.select("doc_id", _verdict(documents, models).alias("verdict")).select("doc_id", "verdict.*")
 
@@ -174,21 +172,13 @@ def _verdict(documents: DataFrame, models: LanguageModels) -> Column:
     return text_function(_VERDICT, lambda: shared().judge)("text")
 
 
-def _most_frequent(counts: DataFrame, max_ngrams: int) -> DataFrame:
-    """Cut each language at a count. A suffix counts at least as much as its n-gram, so the trees stay connected."""
-    allowance = max_ngrams // max(counts.select("lang").distinct().count(), 1)
-    level = F.floor(F.log2("count") * _LEVELS_PER_DOUBLING)
-    as_frequent = F.sum("ngrams").over(Window.partitionBy("lang").orderBy(F.desc("level")))
-    floors = (
-        counts.groupBy("lang", level.alias("level"))
-        .agg(F.count("*").alias("ngrams"))
-        .withColumn("as_frequent", as_frequent)
-        .where(F.col("as_frequent") <= allowance)
-        .groupBy("lang")
-        .agg(F.min("level").alias("floor"))
-    )
-    # Each floor admits an n-gram, so there are at most max_ngrams of them.
-    return counts.join(F.broadcast(floors), "lang").where(level >= F.col("floor")).drop("floor")
+def _sample(labelled: DataFrame, size: int) -> DataFrame:
+    """Only hashes are shuffled to find each language's last example, and then only the examples."""
+    lot = F.xxhash64("text")
+    drawn = number_rows(labelled.select("lang", lot.alias("lot")).distinct(), ["lang"], ["lot"], "place")
+    last = drawn.where(F.col("place") < size).groupBy("lang").agg(F.max("lot").alias("last_lot"))
+    chosen = labelled.join(broadcast_if_few(*materialize_counted(last)), "lang").where(lot <= F.col("last_lot"))
+    return chosen.select("lang", "text").distinct()
 
 
 def _count_grams(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[pa.RecordBatch]:

@@ -4,6 +4,7 @@ from collections import Counter, defaultdict
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from assayline.llm.language_id import identify_languages, keep_identified, train_language_models
 from assayline.llm.queries import document_languages
@@ -55,21 +56,25 @@ def test_code_lengths_are_exact(models):
     assert models.code_lengths(pa.array(texts)).ravel().tolist() == pytest.approx(expected)
 
 
-def test_a_pruned_tree_is_bounded_and_still_a_distribution(spark):
-    pruned = train_language_models(examples(spark), order=3, max_ngrams=400)
-    assert 200 < sum(len(level.grams) for tree in pruned.trees.values() for level in tree.levels) <= 400
-    for context in (b" ka", b"zzz", b"\xff\xff\xff"):
+def test_every_context_gives_a_distribution(models):
+    for context in (b"a ka", b"zzzz", b"\xff\xff\xff\xff"):
         grams = pa.array([int.from_bytes(context) << 8 | byte for byte in range(256)]).to_numpy()
-        assert (0.5 ** pruned.trees["north"].code_lengths(grams)).sum() == pytest.approx(1)
+        assert (0.5 ** models.trees["north"].code_lengths(grams)).sum() == pytest.approx(1)
 
 
-def test_the_counts_of_pruned_ngrams_go_to_the_escape(spark):
-    tree = train_language_models(examples(spark, [("north", "ab" * 50 + "acadae")]), 1, max_ngrams=4).trees["north"]
-    grams = pa.array([int.from_bytes(gram) for gram in (b"ab", b"aa", b"ac")]).to_numpy()
-    # Only a, b, ab and ba are kept. After "a" came 53 bytes of 4 kinds, and in all 106 bytes of 5 kinds.
-    escape, without_b = (4 + 3) / (53 + 4), 106 + 5 - 50
-    expected = [50 / (53 + 4), escape * 53 / without_b, escape * (5 + 3) / without_b / 254]
-    assert (0.5 ** tree.code_lengths(grams)).tolist() == pytest.approx(expected)
+def test_each_language_learns_all_of_its_own_sample_whatever_copies_and_stray_labels_there_are(spark):
+    strays = [(f"stray {number}", prose(RNG, 5)) for number in range(170)]
+    found = train_language_models(examples(spark, EXAMPLES + EXAMPLES[:10] * 30 + strays), max_examples=7)
+    text = prose(RNG, 60, "north") + prose(RNG, 60, "south")
+    for lang, bits in zip(SYLLABLES, found.code_lengths(pa.array([text]))[0]):
+        own = examples(spark).where(F.col("lang") == lang).orderBy(F.xxhash64("text")).limit(7)
+        assert bits == pytest.approx(byte_by_byte([row.text for row in own.collect()], text, found.order))
+
+
+def test_models_that_are_too_large_are_refused_and_not_cut(spark, monkeypatch):
+    monkeypatch.setattr("assayline.llm.language_id.MAX_MODEL_BYTES", 10_000)
+    with pytest.raises(ValueError, match="lower max_examples"):
+        train_language_models(examples(spark))
 
 
 def test_odd_rows(spark, models):
