@@ -48,7 +48,8 @@ def fit_interpolated_model(
 
     A-Z is lower-cased and white space separates words; each text ends with an end token, which is all that a null or
     empty text has. No n-gram is pruned, and only the weights reach the session's own process. Repeated rows count and
-    are scored again, and other columns are ignored. Without training rows, every token has probability 1.
+    are scored again, and other columns are ignored. Without training rows, every token has probability 1, and an
+    empty table gives no scores. A very long text is a block of its own, and takes memory in proportion.
     """
     if not 1 <= order <= 6:
         raise ValueError("order must be between 1 and 6")

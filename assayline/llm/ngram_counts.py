@@ -1,25 +1,25 @@
 """Corpus-wide counts of the n-grams at every position of every document, without a model that fits in memory.
 
-Documents are stored once as blocks of word hashes. For each n-gram order, a block sends its distinct n-grams, with
-their local counts, to buckets chosen by hash. A bucket adds them up and answers each block with the totals, in the
-order in which it asked. All n-grams of a block for one bucket travel as one row, at about seven bytes each, and an
-n-gram that fills a third of the corpus is still sent only once per block.
+Documents are stored once, as blocks of dictionary-coded words. For each n-gram order, a block sends its distinct
+n-grams, with their local counts, to buckets chosen by hash. A bucket adds them up and answers each block with the
+totals, in the order in which it asked. All n-grams of a block for one bucket travel as one row, and an n-gram that
+fills a third of the corpus is still sent only once per block.
 
-A bucket holds about a million n-grams and tells them apart by 48 bits, so one lookup in a few hundred million meets
-the count of another n-gram.
+A word is its own key, and a longer n-gram has a hash of 128 bits. These keys outweigh the text, so the buckets are
+served in a few passes, each of which releases its shuffle files before the next begins.
 """
 
+import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import partial
-from itertools import islice
+from functools import cached_property, partial, reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_intdigest
+from xxhash import xxh3_128_digest
 
 from assayline.llm.texts import (
     NOT_WHITE_SPACE,
@@ -34,9 +34,9 @@ from assayline.llm.texts import (
 from assayline.operators.stacking import stack
 from assayline.scratch import materialize, releasing_shuffles
 
-# The end of a text is the one word that no text can hold.
-_END = xxh3_64_intdigest(b"")
-_KEY_BYTES = 6
+# The code of the empty word, which no text can hold. It ends each text and stands before its first word.
+_END = 0
+_PASSES = 3
 
 
 @dataclass(frozen=True)
@@ -46,7 +46,15 @@ class Block:
     doc_ids: pa.Array
     trains: np.ndarray
     lengths: np.ndarray
+    words: pa.BinaryArray
     tokens: np.ndarray
+    """Places among the distinct ``words``."""
+
+    @cached_property
+    def word_hashes(self) -> np.ndarray:
+        """Two rows of 64 bits: the high lane, which chooses the bucket, and the low lane."""
+        digests = b"".join(map(xxh3_128_digest, self.words.to_numpy(zero_copy_only=False)))
+        return np.frombuffer(digests, "<u8").reshape(-1, 2).T.copy()
 
     def preceding(self, values: np.ndarray, at_start: int) -> np.ndarray:
         """For each token the value of the token before it, or ``at_start`` for the first of a document."""
@@ -54,12 +62,23 @@ class Block:
         shifted[bounds_of(self.lengths)[:-1]] = at_start
         return shifted
 
-    def ngrams(self) -> Iterator[np.ndarray]:
-        """The hashes of the 1-grams, 2-grams and so on that end at each token, padded at a document's start."""
-        hashes = self.tokens
-        while True:
-            yield hashes
-            hashes = _scrambled(self.preceding(hashes, _END)) + self.tokens
+    def hashes(self, n: int, lane: int, at: np.ndarray | slice = slice(None)) -> np.ndarray:
+        """One lane of the hashes of the n-grams that end at some tokens."""
+        columns = [self.tokens]
+        while len(columns) < n:
+            columns.insert(0, self.preceding(columns[0], _END))
+        words = (self.word_hashes[lane][column[at]] for column in columns)
+        return reduce(lambda start, last: _scrambled(start) + last, words)
+
+    def word_order(self) -> np.ndarray:
+        return np.argsort(self.word_hashes[0], kind="stable")
+
+    def places(self, n: int) -> tuple[np.ndarray, int]:
+        """Which distinct n-gram, in the order of their hashes, ends at each token; and how many there are."""
+        if n == 1:
+            return np.argsort(self.word_order())[self.tokens], len(self.words)
+        firsts, places = _distinct(self.hashes(n, 0), self.hashes(n, 1))
+        return places, len(firsts)
 
 
 @dataclass(frozen=True)
@@ -94,10 +113,9 @@ class CountedCorpus:
             block, counts = _decoded(stored.to_batches()[0]), []
             ordered = answers.sort_by([("n", "ascending"), ("bucket", "ascending")])
             totals = _from_varints(text_bytes(ordered["totals"].combine_chunks())[0])
-            for hashes in islice(block.ngrams(), order):
-                distinct, places = np.unique(hashes, return_inverse=True)
+            for places, distinct in map(block.places, range(1, order + 1)):
                 counts.append(Counts(places, totals[places]))
-                totals = totals[len(distinct) :]
+                totals = totals[distinct:]
             return function(block, counts)
 
         return self.blocks.groupBy("block").cogroup(self.answers.groupBy("block")).applyInArrow(apply, schema)
@@ -115,29 +133,51 @@ def count_ngrams(documents: DataFrame, trains: Column, order: int, bucket_tokens
     sums = blocks.agg(*map(F.sum, ("tokens", "train_documents", "train_tokens"))).first()
     tokens, *training = (total or 0 for total in sums)
 
-    answers = []
-    for n in range(1, order + 1):
-        ask = partial(_questions, n=n, buckets=tokens // bucket_tokens + 1)
-        asked = blocks.mapInArrow(ask, "block long, bucket long, keys binary, counts binary").groupBy("bucket")
-        answered = asked.applyInArrow(_answers, "block long, bucket long, totals binary, seen long")
-        with releasing_shuffles(documents.sparkSession):
-            answers.append(materialize(answered.withColumn("n", F.lit(n)), compression="zstd"))
+    buckets = tokens // bucket_tokens + 1
+    passes = min(_PASSES, math.ceil(buckets / documents.sparkSession.sparkContext.defaultParallelism))
+    answers = [_exchange(blocks, 1, partial(_word_questions, buckets=buckets), _equal_words)]
+    for n in range(2, order + 1):
+        questions = (partial(_ngram_questions, n=n, buckets=buckets, turn=turn, turns=passes) for turn in range(passes))
+        answers += [_exchange(blocks, n, own, _equal_hashes) for own in questions]
     vocabulary = answers[0].agg(F.sum("seen")).first()[0] or 0
     return CountedCorpus(blocks, stack(*answers).drop("seen"), order, TrainingSize(*training, vocabulary))
 
 
+def _exchange(
+    blocks: DataFrame, n: int, questions: Callable[[Block], dict], equal_keys: Callable[[pa.Array], tuple]
+) -> DataFrame:
+    """Send each block's ``questions`` to their buckets, and store the answers."""
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in (batch[at : at + 1] for batch in batches for at in range(len(batch))):
+            asked = questions(_decoded(row))
+            yield pa.record_batch({"block": pa.repeat(row["block"][0], len(asked["bucket"])), **asked})
+
+    def answer(asked: pa.Table) -> pa.Table:
+        """The first answer also carries the number of the bucket's n-grams that were ``seen`` in training."""
+        places, bounds = equal_keys(asked["keys"].combine_chunks())
+        totals = np.bincount(places, _from_varints(text_bytes(asked["counts"].combine_chunks())[0])).astype(np.int64)
+        seen = np.count_nonzero(totals) * (np.arange(len(asked)) == 0)
+        answers = _to_varints(totals[places], bounds)
+        return pa.table({"block": asked["block"], "bucket": asked["bucket"], "totals": answers, "seen": seen})
+
+    by_bucket = blocks.mapInArrow(ask, "block long, bucket long, keys binary, counts binary").groupBy("bucket")
+    answered = by_bucket.applyInArrow(answer, "block long, bucket long, totals binary, seen long")
+    with releasing_shuffles(blocks.sparkSession):
+        return materialize(answered.withColumn("n", F.lit(n)), compression="zstd")
+
+
 def _encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         words = split_words(pc.ascii_lower(batch["text"]), NOT_WHITE_SPACE)
         distinct, places = words.encode()
-        vocabulary = np.array([_END, *map(xxh3_64_intdigest, distinct.to_numpy(zero_copy_only=False))], "<u8")
-        codes = np.insert(places + 1, words.bounds[1:], 0).astype("<u4")
+        codes = np.insert(places + 1, words.bounds[1:], _END).astype("<u4")
         lengths, trains = np.diff(words.bounds) + 1, batch["trains"].to_numpy(zero_copy_only=False)
         lists = {"doc_ids": batch["doc_id"], "trains": batch["trains"], "lengths": lengths}
         yield pa.record_batch(
             {name: pa.ListArray.from_arrays([0, len(batch)], values) for name, values in lists.items()}
             | {
-                "vocabulary": [vocabulary.tobytes()],
+                "vocabulary": [b" ".join([b"", *distinct.to_numpy(zero_copy_only=False)])],
                 # Stored byte plane by byte plane, which compresses far better.
                 "codes": [codes.view(np.uint8).reshape(-1, 4).T.tobytes()],
                 "tokens": [lengths.sum()],
@@ -148,46 +188,79 @@ def _encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _decoded(row: pa.RecordBatch) -> Block:
-    vocabulary = np.frombuffer(row["vocabulary"][0].as_buffer(), "<u8")
     codes = np.frombuffer(row["codes"][0].as_buffer(), np.uint8).reshape(4, -1).T.ravel().view("<u4")
     trains, lengths = (row[name][0].values.to_numpy(zero_copy_only=False) for name in ("trains", "lengths"))
-    return Block(row["doc_ids"][0].values, trains, lengths, vocabulary[codes])
-
-
-def _questions(batches: Iterator[pa.RecordBatch], n: int, buckets: int) -> Iterator[pa.RecordBatch]:
-    for row in (batch[at : at + 1] for batch in batches for at in range(len(batch))):
-        block = _decoded(row)
-        distinct, places = np.unique(next(islice(block.ngrams(), n - 1, None)), return_inverse=True)
-        counts = np.bincount(places[np.repeat(block.trains, block.lengths)], minlength=len(distinct))
-        # The high bits choose the bucket, so answers in the order of buckets are in the order of hashes.
-        bucket_of = ((distinct >> 32) * buckets >> 32).astype(np.int64)
-        bounds = np.append(run_starts(bucket_of), len(distinct))
-        keys = distinct.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :_KEY_BYTES].ravel()
-        yield pa.record_batch(
-            {
-                "block": pa.repeat(row["block"][0], len(bounds) - 1),
-                "bucket": bucket_of[bounds[:-1]],
-                "keys": binary_array(keys, bounds * _KEY_BYTES).cast(pa.binary()),
-                "counts": _to_varints(counts, bounds),
-            }
-        )
+    words = pc.split_pattern(row["vocabulary"], " ").flatten()
+    return Block(row["doc_ids"][0].values, trains, lengths, words, codes.astype(np.intp))
+
+
+def _word_questions(block: Block, buckets: int) -> dict:
+    order = block.word_order()
+    counts = np.bincount(block.tokens[np.repeat(block.trains, block.lengths)], minlength=len(order))[order]
+    asked, bounds = _by_bucket(block.word_hashes[0][order], buckets)
+    keys = pc.binary_join(pa.ListArray.from_arrays(bounds, block.words.take(order)), b" ")
+    return {"bucket": asked, "keys": keys, "counts": _to_varints(counts, bounds)}
+
+
+def _equal_words(keys: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """A number for each key that equal keys share, and the bounds of each question's keys."""
+    words = pc.split_pattern(keys, " ")
+    return words.flatten().dictionary_encode().indices.to_numpy(), words.offsets.to_numpy()
+
+
+def _ngram_questions(block: Block, n: int, buckets: int, turn: int, turns: int) -> dict:
+    high = block.hashes(n, 0)
+    due = np.flatnonzero(_bucket_of(high, buckets) * turns // buckets == turn)
+    high, low = high[due], block.hashes(n, 1, due)
+    firsts, places = _distinct(high, low)
+    counts = np.bincount(places[np.repeat(block.trains, block.lengths)[due]], minlength=len(firsts))
+    asked, bounds = _by_bucket(high[firsts], buckets)
+    keys = binary_array(np.column_stack([high[firsts], low[firsts]]).astype("<u8").ravel(), 2 * bounds)
+    return {"bucket": asked, "keys": keys.cast(pa.binary()), "counts": _to_varints(counts, bounds)}
+
+
+def _equal_hashes(keys: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    data, byte_bounds = text_bytes(keys)
+    return _distinct(*data.view("<u8").reshape(-1, 2).T.copy())[1], byte_bounds // 16
+
+
+def _distinct(high: np.ndarray, low: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each distinct hash occurs once, ascending, and each hash's place among them.
+
+    Sorting by the high lane is several times quicker, and enough unless two hashes differ in the low one alone.
+    """
+
+    def changes(lane: np.ndarray) -> np.ndarray:
+        ordered, changed = lane[order], np.ones(len(lane), bool)
+        changed[1:] = ordered[1:] != ordered[:-1]
+        return changed
+
+    order = np.argsort(high)
+    is_first = changes(high)
+    if (changes(low) & ~is_first).any():
+        order = np.lexsort([low, high])
+        is_first = changes(high) | changes(low)
+    places = np.empty(len(order), np.int64)
+    places[order] = np.cumsum(is_first) - 1
+    return order[is_first], places
+
+
+def _bucket_of(high: np.ndarray, buckets: int) -> np.ndarray:
+    """The top bits choose, so answers in the order of buckets are in the order of hashes."""
+    return ((high >> 32) * buckets >> 32).view(np.int64)
 
 
-def _answers(questions: pa.Table) -> pa.Table:
-    """The first answer also carries the number of the bucket's n-grams that were ``seen`` in training."""
-    key_bytes, byte_bounds = text_bytes(questions["keys"].combine_chunks())
-    keys = np.pad(key_bytes.reshape(-1, _KEY_BYTES), ((0, 0), (0, 8 - _KEY_BYTES))).view("<u8").ravel()
-    _, places = np.unique(keys, return_inverse=True)
-    totals = np.bincount(places, _from_varints(text_bytes(questions["counts"].combine_chunks())[0])).astype(np.int64)
-    seen = np.count_nonzero(totals) * (np.arange(len(questions)) == 0)
-    answers = _to_varints(totals[places], byte_bounds // _KEY_BYTES)
-    return pa.table({"block": questions["block"], "bucket": questions["bucket"], "totals": answers, "seen": seen})
+def _by_bucket(ascending: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray]:
+    """The buckets of some high lanes, and the bounds of those that each takes."""
+    bucket_of = _bucket_of(ascending, buckets)
+    starts = run_starts(bucket_of)
+    return bucket_of[starts], np.append(starts, len(ascending))
 
 
 def _to_varints(values: np.ndarray, bounds: np.ndarray) -> pa.BinaryArray:
     """Segments of natural numbers in LEB128: seven bits to a byte, lowest first, the top bit set if more follow."""
     sizes = np.ones(len(values), np.int64)
-    for shift in range(7, int(values.max()).bit_length(), 7):
+    for shift in range(7, int(values.max(initial=0)).bit_length(), 7):
         sizes += values >> shift > 0
     byte_bounds = bounds_of(sizes)
     data, at = np.empty(byte_bounds[-1], np.uint8), byte_bounds[:-1]

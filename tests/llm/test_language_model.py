@@ -1,3 +1,4 @@
+import hashlib
 import math
 import random
 import re
@@ -84,6 +85,22 @@ def test_a_word_that_fills_the_corpus_is_counted_exactly_across_blocks(spark):
     assert unnamed[1:4] == pytest.approx(expected, rel=1e-12) and repeated[0] == repeated[1]
 
 
+def test_keys_that_agree_in_64_bits_are_told_apart_in_every_pass(spark, model, monkeypatch):
+    def weak_digest(word: bytes) -> bytes:
+        return hashlib.md5(word[:1]).digest()[:8] + hashlib.md5(word).digest()[:8]
+
+    expected = [pytest.approx(row) for row in rows_of(model.scores())]
+    monkeypatch.setattr("assayline.llm.ngram_counts.xxh3_128_digest", weak_digest)
+    rows = documents(spark, enumerate(TRAINING + UNSEEN))
+    assert rows_of(fit_interpolated_model(rows, F.col("doc_id") < len(TRAINING), 3, 100).scores()) == expected
+
+
+def test_words_are_counted_as_themselves_whatever_their_hashes(spark, monkeypatch):
+    monkeypatch.setattr("assayline.llm.ngram_counts.xxh3_128_digest", lambda word: bytes(16))
+    model = fit_interpolated_model(documents(spark, [(1, "w4490060"), (2, "w33434684")]), F.col("doc_id") == 1, order=1)
+    assert rows_of(model.scores())[1][1:4] == pytest.approx(base_figures(Counter(tokens_of("w4490060")), "w33434684"))
+
+
 def test_empty_tables(spark):
     assert fit_interpolated_model(documents(spark, []), F.lit(True)).scores().isEmpty()
     untrained = fit_interpolated_model(documents(spark, [(1, "two words")]), F.lit(False), order=2)
