@@ -4,7 +4,7 @@ A service that logs the whole history with every request stores each conversatio
 of the next. A rolling hash gives every turn a key for all turns before it. A conversation whose own key is among those
 is such a snapshot, and an anti-join removes it. Only hashes are shuffled until it is known what stays.
 
-A conversation is handled in *parts* of a fixed range of turn numbers, so an endless one never meets in one task.
+Turns are ranked without gathering their conversation, so an endless one, or a default id, never meets in one task.
 """
 
 from dataclasses import dataclass
@@ -12,7 +12,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from assayline.operators.ordering import Fold, number_rows, scan, stretch
+from assayline.llm.bounded import broadcast_if_few
+from assayline.operators.ordering import Fold, last_before, number_rows, scan, stretch
+from assayline.operators.stacking import stack
 from assayline.scratch import materialize
 
 PART_TURNS = 4096
@@ -20,6 +22,7 @@ PART_TURNS = 4096
 # The hash is two independent 64-bit lanes.
 _LANES = ("high", "low")
 _KEY = ("n_turns", *_LANES)
+_TURN_ORDER = ("turn", "role", "digest")
 
 
 @dataclass(frozen=True)
@@ -32,6 +35,7 @@ class ChatTemplate:
     between_turns: str = "\n"
     trained_role: str = "assistant"
     missing_role: str = "unknown"
+    asking_role: str = "user"
 
 
 def maximal_conversations(turns: DataFrame, part_turns: int = PART_TURNS) -> DataFrame:
@@ -40,53 +44,83 @@ def maximal_conversations(turns: DataFrame, part_turns: int = PART_TURNS) -> Dat
     Conversations are compared by the ``role`` and ``text`` of their turns in the order of ``turn``, whose values may
     have gaps. Of equal conversations the smallest id stays. Repeated rows count once, different rows with one turn
     number are ordered by role and then by a hash of the text, and a null turn number counts as -1. A null text is
-    empty, rows without a ``conv_id`` belong to no conversation, and other columns are ignored.
+    empty, rows without a ``conv_id`` belong to no conversation, and other columns are ignored. Texts of any length
+    are compared by their SHA-256, and an empty table gives no rows.
     """
-    digests = _messages(turns, part_turns).withColumn("text", _digest("text")).distinct()
-    part = F.col("part")
-    numbered = number_rows(materialize(digests), ["conv_id"], ["turn", "role", "text"], "n_turns", span=part)
-    marks = {f"own_{lane}": F.xxhash64(F.lit(lane), "n_turns", F.isnull("role"), "role", "text") for lane in _LANES}
-    marked = materialize(numbered.withColumns(marks).drop("turn", "role", "text"))
-
-    rolling = {lane: _xor_before(F.col(f"own_{lane}")) for lane in _LANES}
-    proper_prefixes = scan(marked, ["conv_id"], ["n_turns"], span=part, **rolling).select(*_KEY).distinct()
-    whole = (F.bit_xor(f"own_{lane}").alias(lane) for lane in _LANES)
-    return (
-        marked.groupBy("conv_id")
-        .agg(F.count("*").alias("n_turns"), *whole)
-        .groupBy(*_KEY)
-        .agg(F.min("conv_id").alias("conv_id"), F.count("*").alias("copies"))
-        .join(proper_prefixes, list(_KEY), "left_anti")
-        .select("conv_id", "n_turns", "copies")
-    )
+    return _maximal(_ranked(turns), part_turns)
 
 
 def format_conversations(
     turns: DataFrame, template: ChatTemplate = ChatTemplate(), part_turns: int = PART_TURNS
 ) -> DataFrame:
-    """The :func:`maximal_conversations` as ``text``, one row per ``part``; nearly all have only part 0.
+    """Each of the :func:`maximal_conversations` as one row of ``text``, with ``part`` 0 and ``n_parts`` 1.
+
+    Only a conversation of more than ``part_turns`` turns, however they are numbered, comes in several parts of about
+    that many. A part begins with a turn of the asking role, unless that role has been silent for a whole part.
 
     ``trained_spans`` are the half-open ranges of characters that the loss applies to. A null role is rendered as the
     template's missing role. The template's markers are broken by a space where a message itself holds them, so that no
     message can open or close a turn.
     """
-    messages = _messages(turns, part_turns)
-    kept = maximal_conversations(turns, part_turns).join(messages.select("conv_id", "part").distinct(), "conv_id")
-    message = F.struct("turn", "role", _digest("text").alias("digest"), "text")
-    gathered = (
-        messages.join(kept, ["conv_id", "part"])
-        .groupBy("conv_id", "part", "n_turns", "copies")
-        .agg(F.transform(F.sort_array(F.collect_set(message)), lambda own: _rendered(own, template)).alias("turns"))
+    messages, ranked = _messages(turns), _ranked(turns)
+    long_ids = materialize(ranked.where(F.col("n_turns") == part_turns).select("conv_id"))
+    long_ids = broadcast_if_few(long_ids, long_ids.count())
+    cuts = materialize(_cut(ranked.join(long_ids, "conv_id", "left_semi"), part_turns, template.asking_role))
+
+    identity = F.struct("conv_id", *_TURN_ORDER).alias("identity")
+    in_long = messages.join(long_ids, "conv_id", "left_semi").select("*", identity)
+    in_parts = stack(
+        messages.join(long_ids, "conv_id", "left_anti").withColumn("part", F.lit(0)),
+        in_long.join(cuts.select(identity, "part"), "identity").drop("identity"),
     )
+    gathered = in_parts.groupBy("conv_id", "part").agg(F.collect_set(F.struct(*_TURN_ORDER, "text")).alias("turns"))
+
+    part_counts = cuts.groupBy("conv_id").agg((F.max("part") + 1).alias("n_parts"))
+    kept = _maximal(ranked, part_turns).join(part_counts, "conv_id", "left").fillna({"n_parts": 1})
+    kept = kept.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("n_parts") - 1)))
     blocks = F.transform("turns", lambda turn: F.concat(turn["head"], turn["body"], F.lit(template.between_turns)))
-    return gathered.withColumns(
-        {"text": F.array_join(blocks, ""), "trained_spans": _trained_spans(F.col("turns"), template)}
-    ).drop("turns")
+    return (
+        gathered.join(kept, ["conv_id", "part"])
+        .withColumn("turns", F.transform(F.sort_array("turns"), lambda message: _rendered(message, template)))
+        .withColumns({"text": F.array_join(blocks, ""), "trained_spans": _trained_spans(F.col("turns"), template)})
+        .drop("turns")
+    )
 
 
-def _messages(turns: DataFrame, part_turns: int) -> DataFrame:
+def _messages(turns: DataFrame) -> DataFrame:
     filled = turns.select("conv_id", "turn", "role", "text").dropna(subset="conv_id").fillna({"turn": -1, "text": ""})
-    return filled.withColumn("part", stretch("turn", part_turns))
+    return filled.withColumn("digest", _digest("text"))
+
+
+def _ranked(turns: DataFrame) -> DataFrame:
+    """Each distinct turn without its text, with the ``n_turns`` before it and its own share of the rolling hash."""
+    numbered = number_rows(_messages(turns).drop("text").distinct(), ["conv_id"], _TURN_ORDER, "n_turns")
+    marks = {f"own_{lane}": F.xxhash64(F.lit(lane), "n_turns", F.isnull("role"), "role", "digest") for lane in _LANES}
+    return materialize(numbered.withColumns(marks))
+
+
+def _maximal(ranked: DataFrame, part_turns: int) -> DataFrame:
+    rolling = {lane: _xor_before(F.col(f"own_{lane}")) for lane in _LANES}
+    proper_prefixes = scan(ranked, ["conv_id"], ["n_turns"], stretch("n_turns", part_turns), **rolling)
+    whole = (F.bit_xor(f"own_{lane}").alias(lane) for lane in _LANES)
+    return (
+        ranked.groupBy("conv_id")
+        .agg(F.count("*").alias("n_turns"), *whole)
+        .groupBy(*_KEY)
+        .agg(F.min("conv_id").alias("conv_id"), F.count("*").alias("copies"))
+        .join(proper_prefixes.select(*_KEY).distinct(), list(_KEY), "left_anti")
+        .select("conv_id", "n_turns", "copies")
+    )
+
+
+def _cut(ranked: DataFrame, part_turns: int, asking_role: str) -> DataFrame:
+    """Add the ``part`` in which a turn's question falls. Answers without end are cut every ``part_turns`` after it."""
+    rank = F.col("n_turns")
+    asks = F.when(F.col("role") == asking_role, rank)
+    after_question = scan(ranked, ["conv_id"], ["n_turns"], stretch(rank, part_turns), asked=last_before(asks))
+    question = F.coalesce(asks, "asked", F.lit(0))
+    part = stretch(question, part_turns) + stretch(rank - question, part_turns)
+    return after_question.select("conv_id", *_TURN_ORDER, part.alias("part"))
 
 
 def _digest(text: str) -> Column:

@@ -58,6 +58,23 @@ def test_an_endless_conversation_comes_in_parts(spark):
     assert rows_of(found, "part", "text") == [(0, "bot: 0;bot: 1;"), (1, "bot: 2;bot: 3;"), (2, "bot: 4;")]
 
 
+@pytest.mark.parametrize("numbers", [(4095, 4096), (0, 10_000), (-(2**62), 2**62)])
+def test_turn_numbers_never_cut_a_conversation(spark, numbers):
+    rows = turns(spark, [(1, number, role, "x") for number, role in zip(numbers, ("user", "assistant"))])
+    found = format_conversations(rows, ChatTemplate("", ": ", ";", ""))
+    assert rows_of(found, "part", "n_parts", "text") == [(0, 1, "user: x;assistant: x;")]
+
+
+def test_parts_keep_an_answer_with_its_question_and_bound_a_shared_turn_number(spark):
+    roles = "system user assistant assistant user assistant user assistant".split()
+    rows = [(1, 1000 * at, role, str(at)) for at, role in enumerate(roles)] * 2
+    rows += [(2, 0, None, str(text)) for text in range(7)]
+    found = format_conversations(turns(spark, rows), part_turns=3)
+    parts = [(*row[:3], re.sub(r"\D", "", row[3])) for row in rows_of(found, "conv_id", "part", "n_parts", "text")]
+    assert parts[:3] == [(1, 0, 3, "0123"), (1, 1, 3, "45"), (1, 2, 3, "67")]
+    assert [len(texts) for *_, texts in parts[3:]] == [3, 3, 1]
+
+
 def test_an_empty_table(spark):
     assert format_conversations(turns(spark, [])).isEmpty()
 
