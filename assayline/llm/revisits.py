@@ -33,19 +33,22 @@ def resolve_revisits(records: DataFrame, permitted: Sequence[str] = PERMITTED_HE
     - ``validator_mismatch`` if they do not, and ``unverified`` if the two records share no validator;
     - ``no_earlier_response``, or ``unusable`` if the revisit itself has no valid URL or no time.
 
+    A stretch of an archive that could not be read may have held revisits, so it gives a row too: ``unreadable``, with
+    its file, its place and the ``problem``.
+
     Only a resolved row has the original's ``payload`` and its ``headers``, with the ``permitted`` ones replaced by the
     revisit's. A repeated revisit gives repeated rows, a repeated response does not, and other records and columns are
     ignored. The as-of join moves no payloads and cuts the history of a crowded URL into ranges of time. A payload
-    that very many revisits share is copied, so that they do not meet in one task.
+    that very many revisits share is copied, so that they do not meet in one task. An empty table gives no rows.
     """
     is_full = (F.col("record_type") == "response") & (F.col("status") == 200) & ~F.col("partial").eqNullSafe(True)
     is_revisit = (F.col("record_type") == "revisit") & F.col("profile").endswith(_NOT_MODIFIED_PROFILE)
     captures = materialize(
-        records.where(is_full | is_revisit).select(
+        records.where(is_full | is_revisit | F.col("problem").isNotNull()).select(
             canonical_url("url").alias("canonical_url"),
             "captured_at",
-            (F.col("record_type") == "response").alias("is_full"),
-            F.struct(F.struct(*_IDENTITY).alias("identity"), "payload_digest", "headers").alias("own"),
+            F.col("record_type").eqNullSafe("response").alias("is_full"),
+            F.struct(F.struct(*_IDENTITY).alias("identity"), "payload_digest", "headers", "problem").alias("own"),
         )
     )
     with releasing_shuffles(records.sparkSession):
@@ -70,6 +73,7 @@ def _judged(captures: DataFrame, permitted: Sequence[str]) -> DataFrame:
             "own.identity.*",
             "canonical_url",
             "outcome",
+            "own.problem",
             original["identity"]["record_id"].alias("original_id"),
             original["identity"]["captured_at"].alias("original_captured_at"),
             F.when(resolved, _freshened(original["headers"], own["headers"], permitted)).alias("headers"),
@@ -91,7 +95,8 @@ def _outcome(revisit: Column, original: Column) -> Column:
     digests_agree = revisit["payload_digest"] == original["payload_digest"]
     agree = F.coalesce(tags_agree, new_date == old_date, digests_agree) & F.coalesce(digests_agree, F.lit(True))
     return (
-        F.when(~_usable(), "unusable")
+        F.when(revisit["problem"].isNotNull(), "unreadable")
+        .when(~_usable(), "unusable")
         .when(original.isNull(), "no_earlier_response")
         .when(agree, "resolved")
         .when(~agree, "validator_mismatch")

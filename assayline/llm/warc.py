@@ -1,12 +1,11 @@
 """Reading web archives (ISO 28500) as a table of records."""
 
-import gzip
 import re
 import zlib
 from collections.abc import Iterator
+from functools import partial
 from io import BufferedReader
-from itertools import count
-from typing import BinaryIO
+from itertools import groupby, islice
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,9 +24,18 @@ _RAW = pa.schema(
         "problem": pa.string(),
     }
 )
-_BATCH_BYTES = 8 << 20
-_MAX_HEAD_BYTES = 1 << 20
-_CONTENT_LENGTH = re.compile(rb"(?im)^content-length:[ \t]*(\d{1,9})\s*$")
+_BATCH_BYTES, _CHUNK_BYTES, _PACKED_BYTES = 8 << 20, 1 << 20, 1 << 15
+# The most that Spark and Arrow can hold in one row.
+_ROW_BYTES = (1 << 31) - 2 * _BATCH_BYTES
+_GZIP_MAGIC = b"\x1f\x8b\x08"
+
+_NOT_BLANK = re.compile(rb"\S")
+_RECORD_START = re.compile(rb"WARC/\d\.\d\d?\r?\n")
+_HEAD_END = re.compile(rb"\n\r?\n")
+_RECORD_END = re.compile(rb"\r?\n\r?\n|\s*(?:WARC/|\Z)")
+# None of these needs more bytes than this to be recognised.
+_LOOK_AHEAD = 16
+_CONTENT_LENGTH = re.compile(rb"(?im)^content-length:[ \t]*0*(\d+)\s*$")
 _HTTP_HEAD = re.compile(rb"(?s)HTTP/.*?(?:\n\r?\n|\Z)")
 
 
@@ -35,7 +43,10 @@ def read_warc(spark: SparkSession, folder: str) -> DataFrame:
     """The records of all ``.warc`` and ``.warc.gz`` files below ``folder``, each file streamed by one task.
 
     A record that holds an HTTP response has its ``status`` and ``headers`` (lower-case ``name`` and ``value``, in
-    order); ``payload`` is the rest of the block, as stored. A damaged file's last row names the ``problem``.
+    order); ``payload`` is the rest of the block, as stored.
+
+    Reading goes on at the next record after any damage, also within the compression. Each stretch that had to be passed
+    over gives one row that names its ``problem``, as does a record beyond the 2 GB that Spark allows a row.
     """
     files = spark.read.load(folder, "binaryFile", pathGlobFilter="*.{warc,warc.gz}", recursiveFileLookup=True)
     raw = files.select("path").mapInArrow(_split_files, from_arrow_schema(_RAW))
@@ -82,37 +93,94 @@ def _split_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _split_file(path: str) -> Iterator[dict]:
-    with BufferedReader(storage.open_file(path), 1 << 20) as stored:
-        source = gzip.GzipFile(fileobj=stored) if path.endswith(".gz") else stored
-        for record_no in count():
-            place = {"warc_file": path, "record_no": record_no}
+    with BufferedReader(storage.open_file(path), _CHUNK_BYTES) as stored:
+        chunks = _unpacked(stored) if path.endswith(".gz") else iter(partial(stored.read, _CHUNK_BYTES), b"")
+        stretches = (
+            [{"problem": "the compression is damaged"}] if broken else _Records(own)
+            for broken, own in groupby(chunks, lambda chunk: chunk is None)
+        )
+        runs = groupby((row for stretch in stretches for row in stretch), lambda row: "problem" in row)
+        rows = (row for damaged, run in runs for row in islice(run, 1 if damaged else None))
+        for record_no, row in enumerate(rows):
+            yield {"warc_file": path, "record_no": record_no, **row}
+
+
+def _unpacked(stored: BufferedReader) -> Iterator[bytes | None]:
+    """The content of one gzip member after the other, with ``None`` where one breaks off."""
+    size = stored.raw.size()
+    while stored.tell() < size:
+        start, member = stored.tell(), zlib.decompressobj(wbits=31)
+        try:
+            while not member.eof:
+                packed = member.unconsumed_tail or stored.read(_PACKED_BYTES)
+                chunk = member.decompress(packed, _CHUNK_BYTES)
+                if not (packed or chunk):
+                    raise EOFError
+                yield chunk
+            stored.seek(stored.tell() - len(member.unused_data))
+        except (zlib.error, EOFError):
+            yield None
+            stored.seek(start + 1)
+            while len(packed := stored.read(_PACKED_BYTES)) >= len(_GZIP_MAGIC):
+                found = packed.find(_GZIP_MAGIC)
+                stored.seek(stored.tell() - (len(packed) - found if found >= 0 else len(_GZIP_MAGIC) - 1))
+                if found >= 0:
+                    break
+
+
+class _Records:
+    """The records in a run of chunks. Bytes stay ``ahead`` until they prove a record, so a wrong length loses none."""
+
+    def __init__(self, chunks: Iterator[bytes]):
+        self.chunks, self.ahead = chunks, bytearray()
+
+    def __iter__(self) -> Iterator[dict]:
+        while self._skip_to(_NOT_BLANK):
             try:
-                record = _next_record(source)
-            except (ValueError, EOFError, gzip.BadGzipFile, zlib.error) as damage:
-                yield place | {"problem": str(damage)}
-                return
-            if not record:
-                return
-            yield place | record
-
-
-def _next_record(source: BinaryIO) -> dict | None:
-    head = b""
-    while (line := source.readline(_MAX_HEAD_BYTES)) and (line.strip() or not head):
-        head += line if line.strip() else b""
-        if head and (not head.startswith(b"WARC/") or len(head) > _MAX_HEAD_BYTES):
+                yield self._take_record()
+            except ValueError as damage:
+                yield {"problem": str(damage)}
+                del self.ahead[:1]
+                self._skip_to(_RECORD_START)
+
+    def _take_record(self) -> dict:
+        self._holds(_LOOK_AHEAD)
+        if not self.ahead.startswith(b"WARC/"):
             raise ValueError("not the head of a record")
-    if not head:
-        return None
-    length = _CONTENT_LENGTH.search(head)
-    if not length:
-        raise ValueError("the record has no usable length")
-    block = source.read(int(length[1]))
-    if len(block) < int(length[1]):
-        raise EOFError("the record is cut off")
-    http = _HTTP_HEAD.match(block)
-    return {
-        "warc_head": head.decode(errors="replace"),
-        "http_head": http and http[0].decode("latin-1"),
-        "payload": block[http.end() :] if http else block,
-    }
+        while not (head := _HEAD_END.search(self.ahead)):
+            searched = len(self.ahead)
+            self._holds(min(2 * searched, _ROW_BYTES))
+            if len(self.ahead) == searched:
+                raise ValueError("the head has no end")
+        start, length = head.end(), _CONTENT_LENGTH.search(self.ahead, 0, head.end())
+        if not length or _RECORD_START.search(self.ahead, 1, start):
+            raise ValueError("the head is incomplete")
+        end = start + int(length[1])
+        if end > _ROW_BYTES:
+            raise ValueError(f"a record of {end} bytes does not fit a row")
+        self._holds(end + _LOOK_AHEAD)
+        if len(self.ahead) < end or not _RECORD_END.match(self.ahead, end):
+            raise ValueError("the record does not end where its length says")
+        http = _HTTP_HEAD.match(self.ahead, start, end)
+        record = {
+            "warc_head": self.ahead[:start].decode(errors="replace"),
+            "http_head": http and http[0].decode("latin-1"),
+            "payload": self.ahead[http.end() if http else start : end],
+        }
+        del self.ahead[:end]
+        return record
+
+    def _holds(self, size: int) -> bool:
+        """Read on until ``size`` bytes lie ahead, if there are as many."""
+        while len(self.ahead) < size and (chunk := next(self.chunks, None)) is not None:
+            self.ahead += chunk
+        return len(self.ahead) >= size
+
+    def _skip_to(self, pattern: re.Pattern) -> bool:
+        while not (found := pattern.search(self.ahead)):
+            del self.ahead[:-_LOOK_AHEAD]
+            if not self._holds(len(self.ahead) + 1):
+                self.ahead.clear()
+                return False
+        del self.ahead[: found.start()]
+        return True

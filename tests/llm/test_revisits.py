@@ -2,6 +2,7 @@
 
 import gzip
 import random
+import re
 from datetime import UTC, datetime, timedelta
 
 from assayline.llm.revisits import resolve_revisits
@@ -68,6 +69,39 @@ def test_records_are_read_whole_and_damage_is_reported(spark, tmp_path):
     assert found[3].headers == [("x-long", "one two"), ("empty", ""), ("link", "<http://x>")]
 
 
+def with_length(data: bytes, length: bytes) -> bytes:
+    return re.sub(rb"Content-Length: (\d+)", b"Content-Length: " + length, data, count=1)
+
+
+def test_reading_resumes_after_any_damage_and_the_result_reports_it(spark, tmp_path):
+    first = response("first", "other", 0, body=random.Random(1).randbytes(3_000_000))
+    packed = gzip.compress(first)
+    sound = {
+        "padded.warc": with_length(first, rb"0000000000\1"),
+        "long head.warc": response("first", "other", 0, fields=["WARC-Note: " + "x" * 3_000_000]),
+    }
+    damaged = {
+        "too short.warc": with_length(first, b"9"),
+        "too long.warc": with_length(first, b"3000050"),
+        "beyond the file.warc": with_length(first, b"999999999"),
+        "beyond a row.warc": with_length(first, b"99999999999"),
+        "no length.warc": with_length(first, b"unknown"),
+        "half a head.warc": first[:40],
+        "junk.warc": b"junk" * 600_000,
+        "bad head.warc.gz": gzip.compress(first[1:]),
+        "bad checksum.warc.gz": packed[:-8] + bytes(8),
+        "cut member.warc.gz": packed[:50_000],
+    }
+    for name, start in (sound | damaged).items():
+        later = response("original", name, 0, 'ETag: "1"'), revisit(name, name, 1, 'ETag: "1"')
+        (tmp_path / name).write_bytes(start + b"".join(map(gzip.compress, later) if name.endswith(".gz") else later))
+    found = resolve_revisits(read_warc(spark, str(tmp_path)))
+    expected = [(name, "resolved", b"original", False) for name in sound | damaged]
+    expected += [(name, "unreadable", None, True) for name in damaged]
+    columns = "substring_index(warc_file, '/', -1)", "outcome", "payload", "problem IS NOT NULL"
+    assert rows_of(found.selectExpr(*columns)) == sorted(expected)
+
+
 def test_validators_decide_the_outcome(spark, tmp_path):
     monday, friday = "Last-Modified: Mon", "Last-Modified: Fri"
     cases = [
