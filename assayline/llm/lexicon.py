@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from assayline.llm.bounded import share
 from assayline.llm.term_trie import MAX_EDITS, MAX_TERM_LETTERS, Term, TermTrie
 from assayline.llm.texts import Words, byte_class, map_text_batches, split_words
-from assayline.scratch import materialize
+from assayline.scratch import materialize, materialize_counted
 
 _WORD_BYTES = byte_class(rb"[0-9a-z\x80-\xff]")
 _QUOTATION_MARKS = "[“”„«»]"
@@ -26,7 +26,8 @@ _EDIT_DISCOUNT = 0.8
 _STEM_LETTERS = range(4, 13)
 _MIN_STEM_FORMS = 3
 _MIN_RELIABILITY = 0.25
-_MAX_HARMLESS_WORDS = 100_000
+# Learning tries out one edit for terms of this many letters too.
+_LETTERS_FOR_TRIED_EDIT = 3
 
 
 def normalise(texts: pa.Array) -> tuple[pa.Array, Words]:
@@ -40,6 +41,7 @@ class Lexicon:
     """Terms with weights from 0 to 1. A term that ends in ``*`` is a stem, and ``harmless`` words never match.
 
     ``reliability`` may scale the weight of a term's matches at a number of edits, down to 0 for no match at all.
+    Without an entry it is 1 if the term is long enough for these edits, and else 0.
     """
 
     def __init__(
@@ -52,8 +54,9 @@ class Lexicon:
         self.weights, entries = np.zeros((len(terms), MAX_EDITS + 1)), []
         for weights, (name, weight) in zip(self.weights, terms.items()):
             term = Term(name.lower().removesuffix("*"), 0, name.endswith("*"))
-            for edits in range(1 + sum(len(term.text) >= letters for letters in _LETTERS_FOR_EDITS)):
-                weights[edits] = weight * _EDIT_DISCOUNT**edits * (reliability or {}).get((name, edits), 1)
+            for edits, letters in enumerate((0, *_LETTERS_FOR_EDITS)):
+                scale = (reliability or {}).get((name, edits), len(term.text) >= letters)
+                weights[edits] = weight * _EDIT_DISCOUNT**edits * scale
             entries.append(replace(term, edits=int(np.flatnonzero(weights).max(initial=0))))
         self.trie = TermTrie(entries)
 
@@ -70,13 +73,20 @@ class Lexicon:
 
 
 def learn_lexicon(
-    examples: DataFrame, known_terms: Mapping[str, float] | None = None, max_terms: int = 2000, min_lift: float = 8.0
+    examples: DataFrame,
+    known_terms: Mapping[str, float] | None = None,
+    min_lift: float = 8.0,
+    max_terms: int = 50_000,
+    max_harmless: int = 2_000_000,
 ) -> Lexicon:
     """The ``known_terms`` and the words and stems that mark each ``text`` whose ``toxic`` is true.
 
     A term must be ``min_lift`` times as frequent in toxic texts as in clean ones, in at least two of them, and too
-    often for chance in a vocabulary of this size. Look-alikes that clean texts use are then listed as harmless, and a
-    term loses its tolerance for edits if its other near misses are mostly clean as well.
+    often for chance in a vocabulary of this size. Longer forms stay beside their stem, since they bear more edits, and
+    a word too long for the automata is matched as a stem. Look-alikes that clean texts use are listed as harmless. The
+    labels also decide each term's tolerance: it has none if its other near misses are mostly clean as well.
+
+    Nothing is cut to fit: more than ``max_terms`` terms or ``max_harmless`` harmless words raise an error.
     """
     vocabulary = materialize(_sightings(examples))
     size, toxic, clean = vocabulary.agg(F.count("*"), F.sum("toxic"), F.sum("clean")).first()
@@ -87,19 +97,29 @@ def learn_lexicon(
     terms = _telling_terms(vocabulary, toxic / (toxic + clean), worth, math.log(size), max_terms)
     terms |= known_terms or {}
 
-    near = materialize(_near_misses(vocabulary, Lexicon(terms)))
+    tried = {(term, 1): 1.0 for term in terms if len(term.removesuffix("*")) >= _LETTERS_FOR_TRIED_EDIT}
+    near = materialize(_near_misses(vocabulary, Lexicon(terms, reliability=tried)))
     innocent = (F.col("clean") >= 2) & (F.col("toxic") * worth < F.col("clean"))
-    harmless = near.where(innocent).select("word", "clean").distinct().orderBy(F.desc("clean"), "word")
     support = F.sum("toxic") * worth + 1
-    rates = near.where(~innocent & (F.col("edits") > 0)).groupBy("term", "edits")
-    rates = rates.agg(support / (support + F.sum("clean"))).collect()
+    rate = support / (support + F.sum("clean"))
+    # A word that some term matches as it stands is no misspelling of another.
+    rates = near.where(~innocent).join(near.where("edits = 0"), "word", "left_anti").groupBy("term", "edits")
+    rates = materialize(rates.agg(F.when(rate >= _MIN_RELIABILITY, rate).otherwise(0).alias("rate")))
+    harmless = near.where(innocent).join(rates.where("rate = 0"), ["term", "edits"], "left_anti").select("word")
     return Lexicon(
         terms,
-        harmless.limit(_MAX_HARMLESS_WORDS).toArrow()["word"].to_pylist(),
-        {(term, edits): rate if rate >= _MIN_RELIABILITY else 0 for term, edits, rate in rates},
+        _at_most(harmless.distinct(), max_harmless, "max_harmless")["word"].to_pylist(),
+        tried | {(term, edits): rate for term, edits, rate in rates.collect()},
     )
 
 
+def _at_most(rows: DataFrame, limit: int, name: str) -> pa.Table:
+    stored, count = materialize_counted(rows)
+    if count > limit:
+        raise ValueError(f"the examples give {count} entries for the lexicon; raise {name}, or learn from fewer")
+    return stored.toArrow()
+
+
 def _sightings(examples: DataFrame) -> DataFrame:
     """How often each word is seen in ``toxic`` and in ``clean`` texts with both of its neighbours new.
 
@@ -143,8 +163,13 @@ def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _telling_terms(vocabulary: DataFrame, base_rate: float, worth: float, bar: float, limit: int) -> dict[str, float]:
     word, toxic, clean = F.col("word"), F.col("toxic"), F.col("clean")
-    stems = [F.when(F.length(word) >= n, F.concat(F.substring(word, 1, n), F.lit("*"))) for n in _STEM_LETTERS]
-    entries = F.array(F.when(F.length(word) <= MAX_TERM_LETTERS, word), *stems)
+
+    def stem(letters: int) -> Column:
+        return F.when(F.length(word) >= letters, F.concat(F.substring(word, 1, letters), F.lit("*")))
+
+    whole = F.when(F.length(word) <= MAX_TERM_LETTERS, word).otherwise(stem(MAX_TERM_LETTERS))
+    entries = F.array(whole, *map(stem, _STEM_LETTERS))
+    is_shared_stem = F.col("term").endswith("*") & (F.length("term") <= MAX_TERM_LETTERS)
     surprise = sum(
         seen * F.log(F.greatest(seen, F.lit(1)) / (toxic + clean) / rate)
         for seen, rate in ((toxic, base_rate), (clean, 1 - base_rate))
@@ -156,17 +181,10 @@ def _telling_terms(vocabulary: DataFrame, base_rate: float, worth: float, bar: f
         .groupBy("term")
         .agg(*sums, F.count_if(toxic > 0).alias("forms"), *_text_range())
         .where((F.col("first_text") < F.col("last_text")) & (toxic * worth >= clean + 1) & (surprise >= bar))
-        .where(~F.col("term").endswith("*") | (F.col("forms") >= _MIN_STEM_FORMS))
-        .orderBy(surprise.desc(), "term")
-        .limit(limit)
+        .where(~is_shared_stem | (F.col("forms") >= _MIN_STEM_FORMS))
+        .select("term", (toxic * worth / (toxic * worth + clean + 1)).alias("weight"))
     )
-    weights = dict(telling.select("term", toxic * worth / (toxic * worth + clean + 1)).collect())
-
-    def covered_by_stem(term: str) -> bool:
-        shorter = (f"{term[:n]}*" for n in _STEM_LETTERS)
-        return any(stem != term and weights.get(stem, 0) >= 0.9 * weights[term] for stem in shorter)
-
-    return {term: weight for term, weight in weights.items() if not covered_by_stem(term)}
+    return dict(sorted(zip(*_at_most(telling, limit, "max_terms").to_pydict().values())))
 
 
 def _near_misses(vocabulary: DataFrame, lexicon: Lexicon) -> DataFrame:

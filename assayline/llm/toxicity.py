@@ -13,10 +13,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from assayline.llm.bounded import bounded_sample, broadcast_if_few, share
+from assayline.llm.bounded import bounded_sample, broadcast_if_few, share, spread_work
 from assayline.llm.lexicon import Lexicon, learn_lexicon, normalise
 from assayline.llm.texts import Words, struct_array, text_bytes, text_function
-from assayline.scratch import materialize_counted
+from assayline.scratch import materialize_counted, releasing_scratch
 
 # English words that address the reader, that report or mention speech, and that negate.
 ADDRESSING = ("you", "your", "yours", "yourself", "yourselves", "u", "ur")
@@ -25,6 +25,7 @@ NEGATING = ("not", "never", "nobody", "isn", "aren", "wasn", "weren")
 
 # A match of this weight is a word that clean texts practically never use.
 _UNAMBIGUOUS_WEIGHT = 0.95
+_EXAMPLES_PER_TASK = 1000
 _FEATURES = ("strongest", "evidence", "density", "unambiguous")
 _ASSESSMENT = (
     f"score double, {', '.join(f'{name} double' for name in _FEATURES)}, "
@@ -92,6 +93,7 @@ class ToxicityModel:
         )
 
 
+@releasing_scratch()
 def train_toxicity_model(
     documents: DataFrame,
     labels: DataFrame,
@@ -108,7 +110,8 @@ def train_toxicity_model(
     marked = marked.agg(F.bool_or(F.col("toxic").cast("boolean")).alias("toxic"))
     chosen = materialize_counted(bounded_sample(marked, "doc_id", max_examples))
     examples = documents.select("doc_id", "text").join(broadcast_if_few(*chosen), "doc_id").drop("doc_id")
-    model = ToxicityModel(learn_lexicon(examples, known_terms), context)
+    examples, count = materialize_counted(examples)
+    model = ToxicityModel(learn_lexicon(spread_work(examples, count, _EXAMPLES_PER_TASK), known_terms), context)
 
     assessed = examples.select("toxic", F.xxhash64("text").alias("text"), _assessment(documents, model).alias("own"))
     seen = assessed.select("toxic", "text", *(f"own.{name}" for name in _FEATURES)).distinct()
@@ -121,7 +124,8 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     """One row per input row: ``doc_id``, a ``score`` from 0 to 1, and the ``hits`` behind it.
 
     Only ``text`` is judged, whole, in one pass without a shuffle; other columns are ignored. Null and empty texts
-    score like any text without hits, and equal texts score the same.
+    score like any text without hits, and equal texts score the same. A very long text takes memory in proportion,
+    and an empty table gives no rows.
     """
     assessed = documents.select("doc_id", _assessment(documents, model).alias("own"))
     return assessed.select("doc_id", "own.score", "own.hits")
