@@ -25,7 +25,7 @@ from assayline.llm.suffix_automaton import SuffixAutomaton
 from assayline.llm.texts import Words, byte_class, run_starts, split_words, struct_array, text_function
 from assayline.operators.ordering import scan, stretch, total_before
 from assayline.operators.stacking import stack
-from assayline.scratch import materialize, materialize_counted, scratch_folder
+from assayline.scratch import materialize, materialize_counted, releasable_folder
 
 _WORD_BYTES = byte_class(rb"[0-9a-z\x80-\xff]")
 _SPAN_FIELDS = ("first_word", "end_word", "first_byte", "end_byte")
@@ -125,7 +125,7 @@ def index_benchmark(
     if total > shard_bytes:
         placed = materialize(scan(distinct, [], ["item_id", "text"], before=total_before(size)))
         sharded = placed.select("item_id", "text", stretch("before", shard_bytes).alias("shard"))
-    folder = scratch_folder(items.sparkSession, "automata")
+    folder = releasable_folder(items.sparkSession, "automata")
 
     def build(shard: pa.Table) -> pa.Table:
         path = storage.join(folder, f"{shard['shard'][0].as_py()}.pickle")
@@ -145,7 +145,8 @@ def find_contamination(documents: DataFrame, index: BenchmarkIndex) -> DataFrame
 
     ``spans`` are the maximal runs of words inside matches that count, as half-open ranges of words and of UTF-8
     bytes. ``n_hit`` of the ``n_words`` lie in them, ``longest_match`` is the longest such match with a single item,
-    and ``item_ids`` are the matched items as sorted strings. A null text has no words. Other columns are ignored.
+    and ``item_ids`` are the matched items as sorted strings. A null text has no words, and a very long one takes memory
+    in proportion. Other columns are ignored, an empty benchmark hits nothing, and an empty table gives no rows.
     """
     return _merged(_scanned(documents, index))
 
@@ -158,6 +159,7 @@ def decontaminate(
     Each span is replaced by a line break, and ``length_column``, if named, gets the new number of characters. A
     document goes altogether if more than ``max_share`` of its words are hit, or if the words around a cut join into
     a new match. All other rows, null and empty texts included, stay as they are, and repeated rows stay repeated.
+    An empty table stays empty.
     """
     found, count = _contaminated(documents, index)
     touched = _matching(documents, found, count, "left_semi").select(F.struct("*").alias("row"), _key().alias("key"))

@@ -22,7 +22,7 @@ def place_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
 
     Sequences are numbered from 0 and hold at most ``capacity`` tokens; a null or impossible length is an error. Pieces
     of equal length are placed in the order of ``doc_id`` and ``piece``, and repeated rows are placed once each. All
-    columns are kept, but for earlier ones of the two new names.
+    columns are kept, but for earlier ones of the two new names. An empty table gives no sequences.
     """
     row = F.struct("*").alias("row")
     stored = pieces.drop("sequence_id", "offset").select(row, F.monotonically_increasing_id().alias("key"))

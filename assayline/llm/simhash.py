@@ -83,7 +83,8 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = 3, max_dist
 
     Fingerprints link if they differ in at most ``max_distance`` bits. Equal ones are collapsed before the search, so
     any number of copies costs as much as one. Null and empty texts share fingerprint 0 and link like any other. A row
-    with a null id links too, but names no group. Other columns are ignored.
+    with a null id links too, but names no group. Other columns are ignored. A very long text takes memory in
+    proportion, and an empty table gives no rows.
     """
     prints = materialize(documents.select("doc_id", fingerprint("text", shingle_words).alias("fingerprint")))
     return _grouped(prints, max_distance)

@@ -6,7 +6,6 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from tokenizers import Tokenizer
 
 from assayline import storage
 from assayline.llm.bounded import once_per_worker, share
@@ -32,7 +31,8 @@ def tokenize_pieces(documents: DataFrame, tokenizer_file: str, capacity: int, en
 
     A row has ``doc_id``, ``piece`` (from 0), ``start`` (the document's ids before it), ``length`` and ``ids``, as
     little-endian unsigned 32-bit numbers. A null or empty text is one piece with just the end id. Every input row is
-    a document, also with a null or repeated id, and other columns are ignored. Nothing is shuffled.
+    a document, also with a null or repeated id, and other columns are ignored. Nothing is shuffled. A very long
+    text takes memory in proportion, and an empty table gives no pieces.
     """
     definition = share(documents.sparkSession, storage.read_bytes(tokenizer_file).decode())
     encoder = once_per_worker(documents.sparkSession, lambda: _Encoder(definition()))
@@ -57,6 +57,8 @@ class _Encoder:
     """Gives a tokenizer's own ids. If it drops white space, words are independent and each is only tokenized once."""
 
     def __init__(self, definition: str):
+        from tokenizers import Tokenizer
+
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()

@@ -2,6 +2,7 @@ import math
 import random
 import zlib
 from collections import Counter
+from itertools import combinations
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -12,7 +13,7 @@ from tokenizers import Tokenizer
 
 from assayline.llm import tokenizing
 from assayline.llm.packing import assemble_sequences, place_pieces
-from assayline.llm.packing_plan import best_fit, plan_sequences
+from assayline.llm.packing_plan import _Stock, best_fit, plan_sequences
 from assayline.llm.queries import TOKENIZER_FILE, packed_pieces
 from tests.builders import rows_of
 from tests.llm.corpus import documents, frame, prose, with_clashing_columns
@@ -59,6 +60,18 @@ def test_best_fit_on_counts_is_best_fit_piece_by_piece(lengths):
     assert sorted(20 - sum(own) for own, sequences in patterns for _ in range(sequences)) == sorted(gaps)
 
 
+@settings(deadline=None, database=None)
+@given(st.lists(st.integers(1, 24), max_size=12), st.integers(0, 6))
+def test_a_complement_is_found_just_if_some_choice_of_pieces_is_one_and_has_the_fewest(lengths, taken):
+    stock, left = _Stock(Counter(lengths), 24), lengths[taken:]
+    for length in lengths[:taken]:
+        stock.change(length, -1)
+    for gap in range(25):
+        choices = [sorted(own) for size in range(4) for own in combinations(left, size) if sum(own) == gap]
+        found = stock.complement(gap)
+        assert sorted(found) in choices and len(found) == len(choices[0]) if choices else found is None
+
+
 @pytest.mark.parametrize("counts", [{40: 6, 30: 12}, {34: 6, 23: 6, 22: 6, 21: 6}, {13: 42, 11: 14}])
 def test_exact_complements_leave_no_gap_where_best_fit_does(counts):
     fewest = sum(length * count for length, count in counts.items()) // 100
