@@ -1,10 +1,13 @@
 """From raw documents to packed training sequences, in five stages.
 
-Each stage takes what the one before it kept. All but the last return the columns of ``documents``.
+Each stage takes what the one before it kept. All but the last return the columns that they were given, whatever further
+ones there are and whatever their names. In every stage an empty table gives an empty one, a null in any column but
+``text`` removes no row, and a very long text is worked on whole, with memory in proportion to its length.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
+from assayline import storage
 from assayline.llm.decontamination import decontaminate, index_benchmark
 from assayline.llm.language_id import keep_identified, train_language_models
 from assayline.llm.packing import place_pieces
@@ -20,32 +23,50 @@ from assayline.llm.queries import (
 from assayline.llm.simhash import drop_near_duplicates
 from assayline.llm.tables import read_corpus_table, read_documents
 from assayline.llm.toxicity import drop_toxic, train_toxicity_model
-from assayline.scratch import materialize
+from assayline.scratch import releasing_scratch, scratch_folder
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are not surely in a language of the corpus, null and letterless texts among them."""
-    return keep_identified(docs, train_language_models(docs.where(~held_out(CLASSIFIER_FOLDS))))
+    """Drop the documents that are not surely in a language of the corpus.
+
+    Null and letterless texts go, as does one on which two languages tie. Repeated rows stay or go together. If no
+    training row has a ``lang``, there is nothing to judge by and every document stays.
+    """
+    models = train_language_models(docs.where(~held_out(CLASSIFIER_FOLDS)))
+    return keep_identified(docs, models) if models.trees else docs
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that score as toxic. Null and empty texts stay, and without labels so does everything."""
+    """Drop the documents that score as toxic, also those just at the threshold.
+
+    Null and empty texts stay, and without labels so does everything. Repeated rows stay or go together.
+    """
     labels = read_corpus_table(spark, sf_dir, "labels").where(~held_out(CLASSIFIER_FOLDS))
     return drop_toxic(docs, train_toxicity_model(docs, labels), TOXICITY_THRESHOLD)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, that with the smallest id, of each group of copies. Null and empty texts form one such group."""
+    """Keep one row, that with the smallest id, of each group of copies.
+
+    Repeated rows are copies too, and null and empty texts form one group.
+    """
     return drop_near_duplicates(docs, SHINGLE_WORDS, MAX_BIT_DISTANCE)
 
 
 def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out passages of benchmark items and drop the documents that are mostly such. Null and empty texts stay."""
+    """Cut out passages of benchmark items and drop the documents that are mostly such.
+
+    Null and empty texts stay, and with an empty benchmark so does everything. Repeated rows are cut alike, and passages
+    that overlap are cut as one.
+    """
     return decontaminate(docs, index_benchmark(read_corpus_table(spark, sf_dir, "benchmark")), length_column="n_chars")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a document, with its token ids and its place. A null or empty text is just the end id."""
+    """One row per piece of a document, with its token ids and its place.
+
+    A null or empty text is just the end id. Repeated rows are each packed, and pieces of one length in any order.
+    """
     return place_pieces(token_pieces(docs), SEQUENCE_TOKENS)
 
 
@@ -59,8 +80,17 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the table ``documents``. Each result is stored as Parquet and read again by the next."""
-    docs = read_documents(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    """Apply all stages to the table ``documents``. Each result is stored as Parquet and read again by the next.
+
+    Once it is stored, the stage's scratch tables and the result before it are deleted, so only the last one stays.
+    """
+    docs, earlier = read_documents(spark, sf_dir), None
+    for name, stage in STAGES:
+        folder = scratch_folder(spark, name)
+        with releasing_scratch():
+            result = stage(spark, docs, sf_dir)
+            result.write.parquet(folder)
+        if earlier:
+            storage.remove_folder(earlier)
+        docs, earlier = spark.read.schema(result.schema).parquet(folder), folder
     return docs

@@ -1,13 +1,14 @@
 """The stages together, on a made-up corpus with a case planted for each."""
 
 import random
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from assayline.llm.queries import token_pieces
-from assayline.scratch import materialize
+from assayline.scratch import materialize, scratch_folder
 from tests.builders import rows_of
 from tests.llm.corpus import frame, prose, with_clashing_columns
 
@@ -51,3 +52,12 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
 @pytest.mark.usefixtures("tokenizer_dir")
 def test_an_empty_corpus(spark, tmp_path):
     assert corpus_pipeline.run(spark, corpus_folder(spark, tmp_path, [])).isEmpty()
+
+
+@pytest.mark.usefixtures("tokenizer_dir")
+def test_a_corpus_without_languages_is_kept_and_only_the_result_stays_on_disk(spark, tmp_path):
+    folder = corpus_folder(spark, tmp_path, [(doc_id, text, None, None, None) for doc_id, text, *_ in CLEAN[:20]])
+    scratch = Path(scratch_folder(spark, "any").removeprefix("file:")).parent
+    before = set(scratch.glob("*"))
+    assert rows_of(corpus_pipeline.run(spark, folder), "doc_id") == [(doc_id,) for doc_id in range(20)]
+    assert [path.name.partition("-")[0] for path in set(scratch.glob("*")) - before] == ["packing"]
