@@ -8,7 +8,7 @@ from pyspark.sql import Column
 from assayline.functions.text import format_whole_number, split_components, strip_chars
 from assayline.operators.records import BlockValue, RecordLayout
 from assayline.operators.reports import ReportLayout
-from assayline.operators.validation import Field
+from assayline.operators.validation import LOAD_STAMP, Field
 
 
 @dataclass(frozen=True)
@@ -30,6 +30,11 @@ class Feed:
     def columns(self) -> list[str]:
         return [field.name for field in self.fields]
 
+    @property
+    def types(self) -> dict[str, str]:
+        """The type of each column of the table, the load stamp included."""
+        return {field.name: field.data_type for field in self.fields} | {LOAD_STAMP: self.stamp_type}
+
     @property
     def stored_names(self) -> dict[str, str]:
         return {field.name: field.stored_name for field in self.fields}
@@ -173,4 +178,5 @@ FORM_WIDTH = len(ENROLLMENT.fields)
 FORM_HEADING_ROWS = 2
 FORM_REQUIRED_COLUMN = "subj_age"
 
-FEEDS = (PLATE, READER, ENROLLMENT)
+INSTRUMENT_FEEDS = (PLATE, READER)
+FEEDS = (*INSTRUMENT_FEEDS, ENROLLMENT)

@@ -2,6 +2,7 @@
 
 import re
 from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import cache
 
 from pyspark.sql import Column
@@ -19,6 +20,8 @@ MISSING_MARKS = (
 _PLAIN_WHOLE_NUMBER = r"^[1-9][0-9]{0,307}\z"
 _DECIMAL_NUMBER = r"^[+-]?(?=\.?[0-9])([0-9]*+)\.?([0-9]*+)(?:[eE]([+-]?[0-9]+))?\z"
 _ROUNDS_UP = r"\.(?:[6-9]|50*+[1-9])|[13579]\.5"
+_QUOTED = r'"(?:[^"]++|"")*+"'
+_LINE_END = r"\r\n|\n|\r"
 
 
 def split_lines(text: Column) -> Column:
@@ -27,6 +30,29 @@ def split_lines(text: Column) -> Column:
     return F.split(F.when(text.contains("\r"), unified).otherwise(text), "\n")
 
 
+def split_records(text: Column, separator: str = "|") -> Column:
+    """Like :func:`split_lines`, but a field wholly in double quotes keeps the line ends in it, exactly as written.
+
+    The text is read from left to right. A quote that is never closed, or not at the end of a field, is an ordinary
+    character, so it cannot swallow the lines after it.
+    """
+    escaped = re.escape(separator)
+    field = rf"(?>{_QUOTED}(?=[{escaped}\r\n]|\z)|[^{escaped}\r\n]*+)"
+    record = F.lit(rf"(?:{_LINE_END})({field}(?:{escaped}{field})*+)")
+    records = F.regexp_extract_all(F.concat(F.lit("\n"), text), record)
+    return F.when(text.contains('"'), records).otherwise(split_lines(text))
+
+
+def first_lines(records: Column) -> Column:
+    """The physical line, from 0, on which each of a text's :func:`split_records` begins."""
+
+    def its_lines(record: Column) -> Column:
+        return F.array_prepend(F.array_repeat(F.lit(False), F.regexp_count(record, F.lit(_LINE_END))), True)
+
+    opens_record = F.flatten(F.transform(records, its_lines))
+    return F.array_compact(F.transform(opens_record, lambda opens, line_no: F.when(opens, line_no)))
+
+
 def count_lines(lines: Column) -> Column:
     """The number of lines of a split text: a final line end starts no line, and null text has none."""
     return F.coalesce(F.array_size(lines) - (F.element_at(lines, -1) == "").cast("int"), F.lit(0))
@@ -37,13 +63,16 @@ def is_blank(line: Column) -> Column:
     return F.ltrim(line, F.lit(" \t")) == ""
 
 
-def split_fields(line: Column, separator: str = "|") -> Column:
-    """The untrimmed fields of a line.
+def split_fields(line: Column, separator: str = "|", quoted_breaks: bool = False) -> Column:
+    """The untrimmed fields of a line or, with ``quoted_breaks``, of one of the :func:`split_records`.
 
     A field wholly in double quotes loses them, may hold the separator, and has ``""`` for a quote. Any other
     quote is an ordinary character. Only lines with a quote pay for regular expressions.
     """
-    with_quotes = F.split(_one_field_per_line(line, separator), "\n")
+    if quoted_breaks:
+        with_quotes = _fields_across_lines(line, separator)
+    else:
+        with_quotes = F.split(_one_field_per_line(line, separator), "\n")
     return F.when(line.contains('"'), with_quotes).otherwise(F.split(line, re.escape(separator)))
 
 
@@ -59,12 +88,40 @@ def _one_field_per_line(line: Column, separator: str) -> Column:
     return F.regexp_replace(marked, r'\A\n|"(")|\r([^\n]*)', "$1$2")
 
 
-def first_field(line: Column, separator: str = "|") -> Column:
+def _fields_across_lines(record: Column, separator: str) -> Column:
+    def unquoted(field: Column) -> Column:
+        inner = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+        return F.when(field.rlike(rf"\A{_QUOTED}\z"), inner).otherwise(field)
+
+    escaped = re.escape(separator)
+    field = F.lit(rf"{escaped}({_QUOTED}(?={escaped}|\z)|[^{escaped}]*)")
+    return F.transform(F.regexp_extract_all(F.concat(F.lit(separator), record), field), unquoted)
+
+
+def first_field(line: Column, separator: str = "|", quoted_breaks: bool = False) -> Column:
     """Field 0 of a line, without splitting the rest."""
-    quoted = F.get(split_fields(line, separator), 0)
+    quoted = F.get(split_fields(line, separator, quoted_breaks), 0)
     return F.when(line.startswith('"'), quoted).otherwise(F.substring_index(line, separator, 1))
 
 
+@dataclass(frozen=True, kw_only=True)
+class Delimited:
+    """How a text is divided into lines and fields."""
+
+    separator: str = "|"
+    quoted_breaks: bool = False
+    """Whether quoted fields may hold line ends. What is skipped and numbered as a line is then a whole record."""
+
+    def lines(self, text: Column) -> Column:
+        return split_records(text, self.separator) if self.quoted_breaks else split_lines(text)
+
+    def fields(self, line: Column) -> Column:
+        return split_fields(line, self.separator, self.quoted_breaks)
+
+    def first_field(self, line: Column) -> Column:
+        return first_field(line, self.separator, self.quoted_breaks)
+
+
 def field_value(fields: Column, position: int | Column) -> Column:
     """The field at a position counted from 0; null if it is absent or a missing mark."""
     return na_tokens_to_null(F.get(fields, position))

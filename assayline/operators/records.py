@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from assayline.functions.arrays import drop_leading_rows, drop_trailer, positions
-from assayline.functions.text import field_value, first_field, is_blank, na_tokens_to_null, split_fields
+from assayline.functions.text import Delimited, field_value, is_blank, na_tokens_to_null
 
 
 @dataclass(frozen=True)
@@ -24,19 +24,18 @@ class BlockValue:
 
 
 @dataclass(frozen=True)
-class RecordLayout:
+class RecordLayout(Delimited):
     """How the lines of an export form blocks, and the blocks form rows."""
 
     skipped_lines: int
     ignored_tags: Sequence[str]
     block_size: int
     values: Mapping[str, BlockValue]
-    separator: str = "|"
 
 
 def tagged_record(line_no: Column, line: Column, layout: RecordLayout) -> Column:
     """A line with its number and its first field, as written."""
-    return F.struct(line_no.alias("line_no"), line.alias("line"), first_field(line, layout.separator).alias("tag"))
+    return F.struct(line_no.alias("line_no"), line.alias("line"), layout.first_field(line).alias("tag"))
 
 
 def has_tag(record: Column, tags: Sequence[str]) -> Column:
@@ -96,7 +95,7 @@ def chunk_records(records: Column, size: int) -> Column:
 def pivot_blocks(blocks: DataFrame, layout: RecordLayout) -> DataFrame:
     """Add the layout's values to rows with a ``block``. The slot decides the column, not the record's tag."""
     slots = sorted({value.slot for value in layout.values.values()})
-    fields = {f"_slot_{slot}": split_fields(F.get("block", slot)["line"], layout.separator) for slot in slots}
+    fields = {f"_slot_{slot}": layout.fields(F.get("block", slot)["line"]) for slot in slots}
     picked = F.struct(
         *(F.get(f"_slot_{value.slot}", value.field).alias(name) for name, value in layout.values.items())
     )
@@ -111,4 +110,4 @@ def pivot_blocks(blocks: DataFrame, layout: RecordLayout) -> DataFrame:
 
 def record_field(line: Column, position: int, layout: RecordLayout) -> Column:
     """One field of a record; null if it is absent or a missing mark."""
-    return field_value(split_fields(line, layout.separator), position)
+    return field_value(layout.fields(line), position)

@@ -10,11 +10,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from assayline.functions.arrays import drop_leading_rows, drop_trailer, once
-from assayline.functions.text import field_value, is_blank, split_fields
+from assayline.functions.text import Delimited, field_value, is_blank
 
 
 @dataclass(frozen=True)
-class ReportLayout:
+class ReportLayout(Delimited):
     """Where a report keeps its values. Lines count from 0."""
 
     preamble_lines: int
@@ -25,7 +25,6 @@ class ReportLayout:
     headings: Mapping[str, str]
     """Output column to table heading."""
     trailer_lines: int = 1
-    separator: str = "|"
 
 
 def table_lines(lines: Column, layout: ReportLayout) -> Column:
@@ -47,12 +46,12 @@ def body_lines(table: Column, layout: ReportLayout) -> Column:
     return drop_leading_rows(drop_trailer(table, layout.trailer_lines), 1)
 
 
-def read_report_header(lines: Column, line_numbers: Sequence[int], separator: str = "|") -> Column:
-    """The fields of the listed lines: a key, its value, and perhaps more."""
-    listed = F.lit(list(line_numbers))
-    leading = F.slice(lines, 1, max(line_numbers) + 1)
+def read_report_header(lines: Column, layout: ReportLayout) -> Column:
+    """The fields of the layout's header lines: a key, its value, and perhaps more."""
+    listed = F.lit(list(layout.header_lines))
+    leading = F.slice(lines, 1, max(layout.header_lines) + 1)
     chosen = F.filter(leading, lambda _, index: F.array_contains(listed, index))
-    return F.transform(chosen, lambda line: split_fields(line, separator))
+    return F.transform(chosen, layout.fields)
 
 
 def pivot_key_values(pairs: Column, keys: Mapping[str, str]) -> dict[str, Column]:
@@ -64,7 +63,7 @@ def pivot_key_values(pairs: Column, keys: Mapping[str, str]) -> dict[str, Column
 
 def attach_header(reports: DataFrame, layout: ReportLayout) -> DataFrame:
     """Add the header values to reports with ``lines``. Rows exploded later inherit them without a join."""
-    pairs = read_report_header(F.col("lines"), layout.header_lines, layout.separator)
+    pairs = read_report_header(F.col("lines"), layout)
     values = pivot_key_values(F.col("_pairs"), layout.header_keys)
     return reports.withColumn("_pairs", pairs).withColumns(values).drop("_pairs")
 
@@ -78,10 +77,10 @@ def read_report_body(reports: DataFrame, layout: ReportLayout, keep_empty: bool
     """
     table = F.col("table")
     return (
-        reports.withColumn("headings", split_fields(heading_line(table), layout.separator))
+        reports.withColumn("headings", layout.fields(heading_line(table)))
         .withColumn("_places", F.array(*(_index_of(F.col("headings"), text) for text in layout.headings.values())))
         .select("*", (F.inline_outer if keep_empty else F.inline)(body_lines(table, layout)))
-        .withColumn("fields", split_fields(F.col("line"), layout.separator))
+        .withColumn("fields", layout.fields(F.col("line")))
         .withColumn("fields", once(F.col("fields")))
         .withColumns(
             {name: field_value(F.col("fields"), F.get("_places", index)) for index, name in enumerate(layout.headings)}

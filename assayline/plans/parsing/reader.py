@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from assayline.feeds import IDENTIFIER_FIELD, READER, READER_EXPORT, VALUE_FIELD, identifier_parts
 from assayline.functions.text import field_value, split_fields
 from assayline.operators.records import (
+    RecordLayout,
     chunk_records,
     exclude_record_types,
     has_tag,
@@ -20,9 +21,9 @@ from assayline.sources.tables import read_deliveries
 BLOCK_SIZE = READER_EXPORT.block_size
 
 
-def block_records(lines: Column) -> Column:
+def block_records(lines: Column, layout: RecordLayout = READER_EXPORT) -> Column:
     """The records of an export that take a slot in a block."""
-    return exclude_record_types(read_tagged_records(lines, READER_EXPORT), READER_EXPORT.ignored_tags)
+    return exclude_record_types(read_tagged_records(lines, layout), layout.ignored_tags)
 
 
 def reader_rejection(records: Column) -> Column:

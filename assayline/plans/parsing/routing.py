@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from assayline.feeds import ROUTES, TEXT_SUFFIX, Feed
 from assayline.functions.arrays import once
-from assayline.functions.text import split_lines
+from assayline.functions.text import Delimited
 
 
 def with_suffix(files: DataFrame, suffix: str) -> DataFrame:
@@ -23,9 +23,9 @@ def route_by_path(files: DataFrame, feed: Feed) -> DataFrame:
     return with_suffix(files, TEXT_SUFFIX).where(names_feed(feed))
 
 
-def with_lines(files: DataFrame) -> DataFrame:
+def with_lines(files: DataFrame, layout: Delimited = Delimited()) -> DataFrame:
     """Add each file's ``lines``, null if it is unreadable."""
-    return files.withColumn("lines", once(split_lines(F.col("file_text"))))
+    return files.withColumn("lines", once(layout.lines(F.col("file_text"))))
 
 
 def delivery_columns(files: DataFrame) -> list[str]:
