@@ -1,7 +1,8 @@
 """Drop folders as a source of deliveries."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from datetime import UTC, datetime
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -17,8 +18,10 @@ FILE_VERSION = ("file_path", "size_bytes", "modified_at")
 # Holds the originals of files that were archived on another volume. It is never scanned.
 ORIGINALS_FOLDER = ".archived"
 
-_LISTING = pa.schema([("file_path", pa.string()), ("size_bytes", pa.int64()), ("modified_at", pa.timestamp("us"))])
-_LISTING_COLUMNS = "file_path string, size_bytes bigint, modified_at timestamp_ntz"
+LISTING = pa.schema([("file_path", pa.string()), ("size_bytes", pa.int64()), ("modified_at", pa.timestamp("us"))])
+LISTING_COLUMNS = "file_path string, size_bytes bigint, modified_at timestamp_ntz"
+FILE_COLUMNS = f"{LISTING_COLUMNS}, content binary"
+
 _BYTES_PER_BATCH = 32 << 20
 _FILES_PER_TASK = 10_000
 
@@ -31,27 +34,26 @@ def modified_at(entry: fs.FileInfo) -> datetime:
 def list_inbox(folders: DataFrame, suffix: str, root: str, recursive: bool = False) -> DataFrame:
     """The files that now lie directly inside each ``folder_path`` below ``root`` and end in ``suffix``.
 
-    Gives ``file_path`` without the root, ``size_bytes`` and ``modified_at``. Tasks do the listing, in batches: Spark's
-    own file sources would gather it in one process, and skip empty files and names that start with ``_`` or ``.``.
+    Gives ``file_path`` without the root, ``size_bytes`` and ``modified_at``. Tasks do the listing: Spark's own file
+    sources would gather it in one process, and skip empty files and names that start with ``_`` or ``.``. One task
+    reads a folder's names and drops those that are not wanted. Asking for each file's details takes far longer, so for
+    that the names are dealt over all tasks, however crowded their folder is.
+
     With ``recursive``, the subfolders are listed too, level by level; no given folder should then lie in another.
     """
-    root = qualify(folders.sparkSession, root)
+    root, tasks = qualify(folders.sparkSession, root), folders.sparkSession.sparkContext.defaultParallelism
 
-    def wanted(folder: str, entries: list[fs.FileInfo]) -> Iterator[dict]:
-        for entry in entries:
-            if entry.is_file and entry.base_name.endswith(suffix):
-                yield dict(zip(FILE_VERSION, (folder + entry.base_name, entry.size, modified_at(entry))))
-            elif recursive and entry.type == fs.FileType.Directory and entry.base_name != ORIGINALS_FOLDER:
-                yield {"file_path": f"{folder}{entry.base_name}/"}
+    def list_names(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        given = (folder for batch in batches for folder in batch["file_path"].to_pylist())
+        return _in_batches(entry for folder in given for entry in wanted_entries(root, folder, suffix, recursive))
 
-    def list_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for folder in (folder for batch in batches for folder in batch["file_path"].to_pylist()):
-            for entries in scan_folder(join(root, folder), _FILES_PER_TASK):
-                yield pa.RecordBatch.from_pylist(list(wanted(folder, entries)), _LISTING)
+    def describe_names(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _in_batches(with_details(root, (entry for batch in batches for entry in batch.to_pylist())))
 
     def listed(level: DataFrame) -> DataFrame:
-        spread = level.select("file_path").repartition(level.sparkSession.sparkContext.defaultParallelism, "file_path")
-        return materialize(spread.distinct().mapInArrow(list_entries, _LISTING_COLUMNS))
+        spread = level.select("file_path").repartition(tasks, "file_path").distinct()
+        names = spread.mapInArrow(list_names, LISTING_COLUMNS).repartition(tasks, "file_path")
+        return materialize(names.mapInArrow(describe_names, LISTING_COLUMNS))
 
     is_folder = F.col("size_bytes").isNull()
     levels = [listed(folders.select(as_folder("folder_path").alias("file_path")))]
@@ -60,6 +62,34 @@ def list_inbox(folders: DataFrame, suffix: str, root: str, recursive: bool = Fal
     return stack(*levels).where(~is_folder)
 
 
+def wanted_entries(root: str, folder: str, suffix: str, recursive: bool) -> Iterator[dict]:
+    """The files in one folder that end in ``suffix``, perhaps without details; and subfolders, with a final slash."""
+    for entry in scan_folder(join(root, folder)):
+        if entry.type != fs.FileType.Directory:
+            if entry.base_name.endswith(suffix):
+                yield _version(folder + entry.base_name, entry)
+        elif recursive and entry.base_name != ORIGINALS_FOLDER:
+            yield _version(f"{folder}{entry.base_name}/", entry)
+
+
+def with_details(root: str, entries: Iterable[dict]) -> Iterator[dict]:
+    """Look up the size and time of the files that lack them. Those that are gone by now are left out."""
+    for entry in entries:
+        if entry["size_bytes"] is not None or entry["file_path"].endswith("/"):
+            yield entry
+        elif (found := describe(join(root, entry["file_path"]))).is_file:
+            yield _version(entry["file_path"], found)
+
+
+def _version(path: str, entry: fs.FileInfo) -> dict:
+    return dict(zip(FILE_VERSION, (path, entry.size, modified_at(entry)) if entry.is_file else (path, None, None)))
+
+
+def _in_batches(entries: Iterator[dict]) -> Iterator[pa.RecordBatch]:
+    while some := list(islice(entries, _FILES_PER_TASK)):
+        yield pa.RecordBatch.from_pylist(some, LISTING)
+
+
 def as_folder(path: Column | str) -> Column:
     """The path with a final slash."""
     return F.regexp_replace(path, r"(?<!/)\z", "/")
@@ -78,6 +108,11 @@ def read_inbox(listing: DataFrame, root: str) -> DataFrame:
     and so waits for the next run.
     """
     root = qualify(listing.sparkSession, root)
+    return spread_files(listing).mapInArrow(lambda batches: read_listed(root, batches), FILE_COLUMNS)
+
+
+def read_listed(root: str, listing: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One task's share of :func:`read_inbox`, a bounded number of bytes at a time."""
 
     def content_of(file: dict) -> bytes | None:
         try:
@@ -86,18 +121,14 @@ def read_inbox(listing: DataFrame, root: str) -> DataFrame:
             return None
 
     def is_as_listed(file: dict) -> bool:
-        found = describe(join(root, file["file_path"]))
-        return found.is_file and (found.size, modified_at(found)) == (file["size_bytes"], file["modified_at"])
-
-    def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            portions = batch["size_bytes"].to_numpy().cumsum() // _BYTES_PER_BATCH
-            for portion in (batch.filter(portions == number) for number in np.unique(portions)):
-                files = portion.to_pylist()
-                read = portion.append_column("content", pa.array(map(content_of, files), pa.binary()))
-                yield read.filter(list(map(is_as_listed, files)))
-
-    return spread_files(listing).mapInArrow(read_files, f"{_LISTING_COLUMNS}, content binary")
+        return _version(file["file_path"], describe(join(root, file["file_path"]))) == file
+
+    for batch in listing:
+        portions = batch["size_bytes"].to_numpy().cumsum() // _BYTES_PER_BATCH
+        for portion in (batch.filter(portions == number) for number in np.unique(portions)):
+            files = portion.to_pylist()
+            read = portion.append_column("content", pa.array(map(content_of, files), pa.binary()))
+            yield read.filter(list(map(is_as_listed, files)))
 
 
 def with_text(files: DataFrame) -> DataFrame:

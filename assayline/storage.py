@@ -6,7 +6,6 @@ import shutil
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
-from itertools import islice
 
 from pyarrow import NativeFile, fs
 from pyspark.sql import SparkSession
@@ -64,15 +63,19 @@ def list_folder(folder: str) -> list[fs.FileInfo]:
     return system.get_file_info(fs.FileSelector(inner, allow_not_found=True))
 
 
-def scan_folder(folder: str, batch_size: int) -> Iterator[list[fs.FileInfo]]:
-    """The entries of :func:`list_folder` in batches. Arrow can only list a remote folder as a whole."""
+def scan_folder(folder: str) -> Iterator[fs.FileInfo]:
+    """The entries of :func:`list_folder`, with no more than the listing itself tells.
+
+    A mounted folder is read lazily, and tells only the names and which of them are folders. A remote one also tells
+    sizes and times, but Arrow can only list it as a whole.
+    """
     system, inner = locate(folder)
     if isinstance(system, fs.LocalFileSystem) and os.path.isdir(inner):
-        entries = (system.get_file_info(entry.path) for entry in os.scandir(inner))
+        with os.scandir(inner) as entries:
+            for entry in entries:
+                yield fs.FileInfo(entry.path, fs.FileType.Directory if entry.is_dir() else fs.FileType.Unknown)
     else:
-        entries = iter(list_folder(folder))
-    while batch := list(islice(entries, batch_size)):
-        yield batch
+        yield from list_folder(folder)
 
 
 def open_file(path: str) -> NativeFile:

@@ -85,10 +85,13 @@ def test_only_the_scratch_tables_of_a_block_are_released_at_its_end(spark):
     assert inside and not any(map(storage.exists, inside)) and outside.count() == 1
 
 
-def test_a_folder_is_listed_in_batches(tmp_path):
-    for name in "abcde":
+def test_a_mounted_folder_is_listed_lazily_and_by_name_alone(tmp_path):
+    for name in "abcd":
         (tmp_path / name).touch()
-    assert [len(batch) for batch in storage.scan_folder(str(tmp_path), 2)] == [2, 2, 1]
+    (tmp_path / "e").mkdir()
+    entries = storage.scan_folder(str(tmp_path))
+    found = [(entry.base_name, entry.type.name, entry.size) for entry in (next(entries), *entries)]
+    assert sorted(found) == [*((name, "Unknown", None) for name in "abcd"), ("e", "Directory", None)]
 
 
 def test_rows_of_another_shape_are_not_appended(spark, table):
