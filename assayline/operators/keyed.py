@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from assayline.operators.bloom import perhaps_among
 from assayline.operators.ordering import stretch
 
 _ID_RANGES = 64
@@ -52,8 +53,13 @@ def upsert(current: DataFrame, incoming: DataFrame, key: Sequence[str]) -> DataF
 
 
 def unseen(incoming: DataFrame, current: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The incoming rows whose key is not among the current rows, with null equal to null."""
-    seen = current.select(*(F.col(name).alias(f"_seen_{name}") for name in key)).distinct()
+    """The incoming rows whose key is not among the current rows, with null equal to null.
+
+    A Bloom filter of the incoming keys keeps nearly all other current rows out of the shuffle, so a small batch costs
+    one narrow scan however long the history is. ``incoming`` is read twice.
+    """
+    candidates = perhaps_among(current.select(*key), incoming, key)
+    seen = candidates.select(*(F.col(name).alias(f"_seen_{name}") for name in key)).distinct()
     return incoming.join(seen, [F.col(name).eqNullSafe(F.col(f"_seen_{name}")) for name in key], "left_anti")
 
 

@@ -36,14 +36,13 @@ Selection = Callable[[DataFrame, DataFrame], DataFrame]
 
 def new_versions(files: DataFrame, manifest: DataFrame) -> DataFrame:
     """One delivery, the smallest ``file_id``, of each file version that the manifest does not list as archived."""
-    done = manifest.where(F.col("load_status") == ARCHIVED).select(*FILE_VERSION).distinct()
     versions = files.groupBy(*FILE_VERSION).agg(F.min("file_id").alias("file_id"))
-    return versions.join(done, list(FILE_VERSION), "left_anti")
+    return unseen(versions, manifest.where(F.col("load_status") == ARCHIVED), FILE_VERSION)
 
 
 def new_deliveries(files: DataFrame, manifest: DataFrame) -> DataFrame:
     """Every delivery that the manifest does not list, even if it repeats a known file version."""
-    return files.select(*FILE_VERSION, "file_id").join(manifest, "file_id", "left_anti")
+    return unseen(files.select(*FILE_VERSION, "file_id"), manifest, ["file_id"])
 
 
 def claimed_files(files: DataFrame, claimed: DataFrame) -> DataFrame:

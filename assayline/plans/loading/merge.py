@@ -58,7 +58,7 @@ def append_reader_rows(rows: DataFrame, table: Table, quarantine: Table, run_at:
     """Append the first row of each reading that the table lacks. Stored rows are never touched."""
     valid, invalid = conform_schema(rows, READER.fields)
     quarantine.append(quarantined_rows(invalid, READER, "file_id"))
-    readings = table_rows(least_per_key(valid, READING_KEY, ["file_id", READER.item]), READER, run_at)
+    readings = materialize(table_rows(least_per_key(valid, READING_KEY, ["file_id", READER.item]), READER, run_at))
     table.append(unseen(readings, table.read(readings.schema), READING_KEY))
 
 
