@@ -6,37 +6,65 @@ import uuid
 from collections.abc import Callable
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from assayline.functions.paths import format_run_stamp, timestamp_literal
-from assayline.sinks.table import Table
+from assayline.sinks.table import LoadId, Table
 
 OK, EMPTY, FAILED = "ok", "empty", "failed"
 
 _log = logging.getLogger(__name__)
 
 
+def rows_written(write: Callable[[DataFrame], object], rows: DataFrame) -> int:
+    """Have ``write`` store ``rows``, and count them on their way, which takes no job of its own.
+
+    ``write`` must not shuffle them, for then the tasks that are run again after a lost executor would count twice.
+    """
+    observation = Observation()
+    write(rows.observe(observation, F.count("*").alias("rows")))
+    return observation.get["rows"]
+
+
+def rows_appended(table: Table, rows: DataFrame, load_id: LoadId | None = None) -> int:
+    """Append ``rows`` and count them. Only a divided table, or a load that it has already, is read for that."""
+    if table.partition_by or (load_id and table.has(load_id)):
+        return table.append(rows, load_id).count()
+    return rows_written(lambda observed: table.append(observed, load_id), rows)
+
+
 class AuditLog:
-    """Runs the steps of one run and appends their outcomes to ``table``. Steps may run in parallel threads."""
+    """Runs the steps of one run and appends their outcomes to ``table``. Steps may run in parallel threads.
+
+    Each of the ``numbers``, such as a ``batch_no``, is a further column.
+    """
 
-    def __init__(self, table: Table, run_at: datetime):
+    def __init__(self, table: Table, run_at: datetime, **numbers: int | None):
         self.table = table
         self.run_at = run_at
         self.run_id = uuid.uuid4().hex
+        self.numbers = numbers
         self._lock = threading.Lock()
 
-    def step(self, feed: str, step: str, action: Callable[[], int], essential: bool = True) -> None:
-        """Run ``action``, which returns how many rows it wrote. Only the failure of an essential step is raised."""
+    def step(self, feed: str, step: str, action: Callable[[], int], essential: bool = True) -> int:
+        """Run ``action`` and pass on how many rows it wrote. Only the failure of an essential step is raised."""
         try:
             row_count = action()
         except Exception as error:
-            self._record(feed, step, FAILED, 0, f"{type(error).__name__}: {error}")
+            self.failed(feed, step, f"{type(error).__name__}: {error}")
             if essential:
                 raise
             _log.warning("%s %s failed and the run goes on; the audit table has the error", feed, step)
-        else:
-            self._record(feed, step, OK if row_count else EMPTY, row_count, f"{row_count} written")
+            return 0
+        self.succeeded(feed, step, row_count)
+        return row_count
+
+    def succeeded(self, feed: str, step: str, row_count: int) -> None:
+        self._record(feed, step, OK if row_count else EMPTY, row_count, f"{row_count} written")
+
+    def failed(self, feed: str, step: str, message: str) -> None:
+        self._record(feed, step, FAILED, 0, message)
 
     def entries(self) -> DataFrame:
         """The stored rows of this run."""
@@ -53,6 +81,7 @@ class AuditLog:
             F.lit(status).alias("status"),
             F.lit(row_count).cast("long").alias("row_count"),
             F.lit(message).alias("message"),
+            *(F.lit(number).cast("long").alias(name) for name, number in self.numbers.items()),
         )
         with self._lock:
             self.table.append(entry)

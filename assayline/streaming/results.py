@@ -14,6 +14,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from assayline.feeds import PLATE
 from assayline.functions.values import barcode, call, stamp_day
 from assayline.plans.parsing.plate import plate_rows
+from assayline.streaming.audit import counting_written
 
 MATCH_DAYS = 7
 
@@ -75,4 +76,4 @@ def _events(rows: DataFrame, **values: Column) -> DataFrame:
 
 
 def _to_parquet(rows: DataFrame, out_dir: str) -> DataStreamWriter:
-    return rows.writeStream.format("parquet").option("path", out_dir)
+    return counting_written(rows).writeStream.format("parquet").option("path", out_dir)
