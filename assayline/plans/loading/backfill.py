@@ -12,12 +12,12 @@ from assayline.feeds import PLATE, READER, TEXT_SUFFIX
 from assayline.functions.values import month_of
 from assayline.operators.keyed import within_id_ranges
 from assayline.operators.stacking import stack
-from assayline.operators.validation import LOAD_STAMP, conform_schema
-from assayline.plans.parsing.instruments import feed_rows, instrument_items
+from assayline.operators.validation import LOAD_STAMP
+from assayline.plans.loading.screening import screen_items
+from assayline.plans.parsing.instruments import instrument_items
 from assayline.plans.parsing.routing import with_suffix
 from assayline.scratch import materialize, releasing_scratch, scratch_folder
 from assayline.sinks.archive import ARCHIVED
-from assayline.sinks.quarantine import quarantined_files, quarantined_rows
 from assayline.sinks.table import Table
 from assayline.sources.inbox import FILE_VERSION
 from assayline.sources.tables import read_deliveries, read_table
@@ -48,25 +48,31 @@ class Backfill:
         return cls(*(Table(spark, join(folder, field.name), LOAD_MONTH) for field in fields(cls)))
 
     def rebuild(self, manifest: DataFrame, files: DataFrame, first: date = date.min, last: date = date.max) -> None:
-        """Replace what the tables hold for the load days from ``first`` to ``last``, parsing only their files."""
+        """Replace what the tables hold for the load days from ``first`` to ``last``, parsing only their files.
+
+        That includes the days that have no version any more, as when an earlier load of a file has come to light.
+        """
         chosen = F.col(LOAD_STAMP).between(first.isoformat(), last.isoformat())
+        in_chosen_month = F.col(LOAD_MONTH).between(first.isoformat()[:7], last.isoformat()[:7])
 
         def replace_days(table: Table, rows: DataFrame) -> None:
             rebuilt = _with_month(rows)
+            months = new_months | table.partitions_of(table.read(rebuilt.schema).where(in_chosen_month))
             table.replace(stack(rebuilt, table.read(rebuilt.schema, months).where(~chosen)), partitions=months)
 
         with releasing_scratch():
             versions = materialize(archived_versions(manifest, files).where(chosen))
-            months, restored = self.restored.partitions_of(_with_month(versions)), versions.dropna(subset="file_id")
+            new_months, restored = self.restored.partitions_of(_with_month(versions)), versions.dropna(subset="file_id")
             texts = within_id_ranges(files, restored, "file_id").select("file_id", "file_path", "file_text")
             items = materialize(instrument_items(texts.join(restored.select("file_id", LOAD_STAMP), "file_id")))
-            contents = {self.restored: restored, self.missing: versions.where("file_id IS NULL").drop("file_id")}
-            set_aside = [quarantined_files(items, "file_id", also=[LOAD_STAMP])]
-            for feed, table in ((PLATE, self.plate), (READER, self.reader)):
-                valid, invalid = conform_schema(feed_rows(items, feed), feed.fields)
-                contents[table] = valid.select(*feed.columns, LOAD_STAMP)
-                set_aside.append(quarantined_rows(invalid, feed, "file_id", also=[LOAD_STAMP]))
-            contents[self.quarantine] = stack(*set_aside)
+            valid, set_aside = screen_items(items, "file_id", also=[LOAD_STAMP])
+            contents = {
+                self.plate: valid[PLATE.name].select(*PLATE.types),
+                self.reader: valid[READER.name].select(*READER.types),
+                self.quarantine: set_aside,
+                self.restored: restored,
+                self.missing: versions.where("file_id IS NULL").drop("file_id"),
+            }
             side_by_side(files.sparkSession, *(partial(replace_days, *pair) for pair in contents.items()))
 
     def account(self) -> DataFrame:

@@ -34,6 +34,22 @@ def test_history_is_rebuilt_under_its_first_load_days_and_any_day_can_be_rebuilt
     assert rows_of(backfill.quarantine.read(), "source", "reason") == [("1", "od: too_long"), ("3", "unreadable")]
 
 
+def test_a_rebuild_over_old_tables_equals_a_fresh_one_after_a_version_has_moved_to_another_month(spark, tmp_path):
+    reports = [make.plate_file(n, make.plate_report(make.well_line(n), make.well_line(n, od=TOO_LONG))) for n in (1, 2)]
+    files = frame(spark, "text_files", reports)
+
+    def manifest(*loads):
+        entries = [{**reports[n], "run_at": datetime(2024, month, 9), "load_status": "archived"} for n, month in loads]
+        return frame(spark, "load_manifest", entries)
+
+    backfill = Backfill.under(spark, str(tmp_path))
+    backfill.rebuild(manifest((0, 7), (1, 9)), files)
+    backfill.rebuild(manifest((0, 7), (0, 5)), files, last=date(2024, 9, 8))
+    assert rows_of(backfill.account()) == [(date(2024, month, 9), 1, 0, 1, 0, 1) for month in (5, 9)]
+    backfill.rebuild(manifest((0, 5), (1, 6)), files)
+    assert rows_of(backfill.account()) == [(date(2024, month, 9), 1, 0, 1, 0, 1) for month in (5, 6)]
+
+
 def test_an_entry_is_loaded_by_the_first_replay_that_finds_it_valid(spark, tables):
     entries = [quarantined(entry_id, "reader", [TOO_LONG, *READING[1:]]) for entry_id in (1, 2, 3)]
     entries += [quarantined(4, "reader", READING[:1]), quarantined(5, "READER", READING)]
