@@ -5,7 +5,17 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from assayline.plans.analysis import assays, controls, estimates, plates, samples
-from assayline.plans.loading import backfill, corrections, exports, feed_load, incremental, maintenance, merge, replace
+from assayline.plans.loading import (
+    backfill,
+    corrections,
+    exports,
+    feed_load,
+    incremental,
+    maintenance,
+    merge,
+    publish,
+    replace,
+)
 from assayline.plans.models import feed_routing, form_columns, ratios, retests
 from assayline.plans.parsing import enrollment, instruments, listing, pdf_tables, plate, reader, reader_lines
 from assayline.plans.quality import deliveries, rejects, report_changes, run_logs
@@ -45,6 +55,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
         merge.plate_history_upsert,
         merge.reader_history_append,
         merge.enrollment_upsert,
+        publish.catalog_table_publish,
         replace.plate_table_load,
         replace.reader_table_load,
         replace.enrollment_table_load,
