@@ -7,7 +7,7 @@ over one small summary row per segment.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from assayline.functions.arrays import last_rows
@@ -32,21 +32,29 @@ def in_segment_order(export: str) -> WindowSpec:
 
 
 def segment_context(segments: DataFrame, export: str, layout: RecordLayout) -> DataFrame:
-    """What each segment needs to know about the rest of its export.
+    """What each segment needs to know about the rest of its export; see :func:`with_context`."""
+    summaries = segments.withColumns(segment_summary(F.col("records"), layout))
+    return with_context(summaries, export, layout).select(export, "segment", "offset", "before", "after", "reason")
+
+
+def segment_summary(records: Column, layout: RecordLayout) -> dict[str, Column]:
+    """The few small values that stand for a segment's records before its neighbours."""
+    size = layout.block_size
+    return {
+        "count": F.array_size(records),
+        "head": F.slice(records, 1, size),
+        "tail": last_rows(records, size),
+        "repeating": tags_repeat(records, size),
+    }
+
+
+def with_context(summaries: DataFrame, export: str, layout: RecordLayout) -> DataFrame:
+    """Add the context to the summaries of segments, none of which may be empty.
 
     ``offset`` counts the earlier records, ``before`` and ``after`` hold up to one block of neighbouring records,
     and ``reason`` says why the whole export is misaligned, if it is.
     """
     size = layout.block_size
-    records = F.col("records")
-    summaries = segments.select(
-        export,
-        "segment",
-        F.array_size(records).alias("count"),
-        F.slice(records, 1, size).alias("head"),
-        last_rows(records, size).alias("tail"),
-        tags_repeat(records, size).alias("repeating"),
-    )
     ordered = in_segment_order(export)
     neighbours = summaries.withColumns(
         {
@@ -58,7 +66,7 @@ def segment_context(segments: DataFrame, export: str, layout: RecordLayout) -> D
     whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     repeating = F.col("repeating") & tags_repeat(F.concat("before", "head"), size)
     reason = misalignment(F.sum("count").over(whole), F.bool_and(repeating).over(whole), size)
-    return neighbours.select(export, "segment", "offset", "before", "after", reason.alias("reason"))
+    return neighbours.withColumn("reason", reason)
 
 
 def finished_blocks(segments: DataFrame, size: int) -> DataFrame:
