@@ -1,15 +1,13 @@
-"""Drop folders as a stream: each batch takes the instrument files that are there, stores them and archives them.
+"""Loading drop folders continuously: each batch takes some instrument files, stores their rows and archives them.
 
-Spark's file source will not do for this. It skips empty files and names that start with ``_`` or ``.``, and it knows
-files by path, so it misses a new file under an old name. Here the stream only sets the pace and tasks list the
-folders. Progress is kept in tables, so a batch that stopped anywhere is finished by the next, under any checkpoint.
+Progress is kept in tables, so a batch that stopped anywhere is finished by the next, under any checkpoint.
 """
 
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from assayline.concurrency import side_by_side
@@ -18,59 +16,100 @@ from assayline.plans.loading.inbox import consumed_files
 from assayline.plans.parsing.instruments import instrument_items, stacked_rows
 from assayline.scratch import releasing_scratch
 from assayline.sinks.archive import Archive
+from assayline.sinks.audit import AuditLog, rows_appended
 from assayline.sinks.quarantine import quarantined_files
 from assayline.sinks.table import LoadId, Table
-from assayline.sources.inbox import FILE_VERSION, list_inbox, read_inbox, with_text
-from assayline.storage import join
+from assayline.sources.inbox import FILE_VERSION, as_folder, list_inbox, read_inbox, with_text
+from assayline.sources.inbox_stream import BATCH_BYTES, Claims, Watch, stream_inbox
+from assayline.storage import join, qualify
 
 Clock = Callable[[], datetime]
-Store = Callable[[DataFrame, LoadId], None]
-"""Writes the :func:`instrument_items` of a batch. It may be called again with the same items and id."""
+Store = Callable[[DataFrame, LoadId, datetime], int]
+"""Writes the :func:`instrument_items` of a batch and counts its rows. It may be called again with the same id."""
+
+
+def batch_number(load_id: LoadId) -> int:
+    """The place of an inbox's load among its batches, from 0."""
+    return load_id.number - 1
 
 
 @dataclass(frozen=True)
 class WatchedInbox:
-    """Each ``folder_path`` of ``folders`` below ``root``. ``taken`` holds the parsed files of the latest batch."""
+    """Each ``folder_path`` of ``folders`` below ``root``."""
 
     root: str
     folders: DataFrame
+    claims: Claims
     taken: Table
+    """The parsed files of the latest batch."""
     archive: Archive
+    attempts: Table
+    """An audit row, with its ``batch_no``, for each attempt at a batch."""
     recursive: bool = False
+    batch_bytes: int = BATCH_BYTES
+    quoted_breaks: bool = False
 
     @classmethod
     def under(
-        cls, warehouse: str, root: str, folders: DataFrame, archive_folder: str | None = None, recursive: bool = False
+        cls, warehouse: str, root: str, folders: DataFrame, archive_folder: str | None = None, **choices
     ) -> "WatchedInbox":
         """An inbox that keeps its progress, and by default its archive, below ``warehouse``."""
         spark = folders.sparkSession
-        taken, archive = Table(spark, join(warehouse, "taken")), Archive.under(spark, warehouse, archive_folder)
-        return cls(root, folders, taken, archive, recursive)
+        claims = Claims(qualify(spark, join(warehouse, "claims")))
+        taken, attempts = (Table(spark, join(warehouse, name)) for name in ("taken", "attempts"))
+        archive = Archive.under(spark, warehouse, archive_folder)
+        return cls(qualify(spark, root), folders, claims, taken, archive, attempts, **choices)
+
+    def job(self, store: Store, clock: Clock, afterwards: Callable[[], None] = lambda: None) -> DataStreamWriter:
+        """The stream that takes about ``batch_bytes`` at a time. Run it with ``drain`` or ``run_continuously``."""
+
+        def load(files: DataFrame, _: int) -> None:
+            def take() -> None:
+                self._take(files)
+                self.claims.release()
+
+            if self._has_stopped_batch():
+                # A claim made meanwhile lists that batch's files again. Any others are simply claimed anew.
+                self.claims.release()
+                self._attempt(store, clock())
+            elif self.claims.is_open():
+                self._attempt(store, clock(), take)
+            afterwards()
+
+        folders = sorted(path for (path,) in self.folders.select(as_folder("folder_path")).collect())
+        watch = Watch(self.root, folders, TEXT_SUFFIX, self.recursive, self.batch_bytes)
+        return stream_inbox(self.folders.sparkSession, watch, self.claims).writeStream.foreachBatch(load)
 
     def poll(self, store: Store, run_at: datetime) -> None:
-        """Finish the batch that stopped, if one did. Then take, ``store`` and archive the files that are there."""
+        """Without a stream, take all the files that are there as one batch. Tasks do the listing."""
+        if self._has_stopped_batch():
+            self._attempt(store, run_at)
         with releasing_scratch():
-            if self.taken.has(self.archive.current_load()):
-                self._complete(store, run_at)
             listing = list_inbox(self.folders, TEXT_SUFFIX, self.root, self.recursive)
             if not listing.isEmpty():
-                files = with_text(read_inbox(listing, self.root))
-                self.taken.replace(instrument_items(files), self.archive.current_load())
-                self._complete(store, run_at)
-
-    def _complete(self, store: Store, run_at: datetime) -> None:
-        if not self.archive.is_open():
-            store(self.taken.read(), self.archive.current_load())
-            self.archive.plan(consumed_files(self.taken.read(), [PLATE, READER], self.root), run_at, "text")
-        self.archive.finish()
-        self.taken.expire()
-        self.archive.moves.expire()
+                self._attempt(store, run_at, lambda: self._take(read_inbox(listing, self.root)))
+
+    def _has_stopped_batch(self) -> bool:
+        return self.taken.has(self.archive.current_load())
 
+    def _take(self, files: DataFrame) -> None:
+        self.taken.replace(instrument_items(with_text(files), self.quoted_breaks), self.archive.current_load())
 
-def at_every_trigger(spark: SparkSession, action: Callable[[], None]) -> DataStreamWriter:
-    """A stream that calls ``action`` once per batch."""
-    ticks = spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1)
-    return ticks.writeStream.foreachBatch(lambda tick, batch_id: action())
+    def _attempt(self, store: Store, run_at: datetime, take: Callable[[], None] = lambda: None) -> None:
+        load_id = self.archive.current_load()
+
+        @releasing_scratch()
+        def load() -> int:
+            take()
+            row_count = store(self.taken.read(), load_id, run_at)
+            if not self.archive.is_open():
+                self.archive.plan(consumed_files(self.taken.read(), [PLATE, READER], self.root), run_at, "text")
+            self.archive.finish()
+            return row_count
+
+        AuditLog(self.attempts, run_at, batch_no=batch_number(load_id)).step("inbox", "batch", load)
+        self.taken.expire()
+        self.archive.moves.expire()
 
 
 def ingest_new_files(
@@ -81,11 +120,11 @@ def ingest_new_files(
     Rows carry the path, size and time of their file, which tell apart files that came under the same path.
     """
 
-    def store(items: DataFrame, load_id: LoadId) -> None:
-        side_by_side(
+    def store(items: DataFrame, load_id: LoadId, _: datetime) -> int:
+        return side_by_side(
             items.sparkSession,
-            lambda: results.append(stacked_rows(items, FILE_VERSION), load_id),
+            lambda: rows_appended(results, stacked_rows(items, FILE_VERSION), load_id),
             lambda: quarantine.append(quarantined_files(items, "file_path"), load_id),
-        )
+        )[0]
 
-    return at_every_trigger(inbox.folders.sparkSession, lambda: inbox.poll(store, clock()))
+    return inbox.job(store, clock)

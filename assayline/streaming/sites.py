@@ -1,50 +1,36 @@
 """A service that keeps loading the drop folders of many sites, each into its own tables and workbook folder."""
 
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Sequence
 from datetime import datetime
 from functools import partial
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from assayline.concurrency import side_by_side
-from assayline.feeds import PLATE, READER, Feed
-from assayline.functions.paths import folder_of
-from assayline.operators.stacking import placeholder_row, stack
-from assayline.operators.validation import LOAD_STAMP, conform_schema
-from assayline.plans.loading.feed_load import table_rows
+from assayline.feeds import INSTRUMENT_FEEDS, Feed
+from assayline.operators.stacking import stack
+from assayline.operators.validation import stamp_load_time
+from assayline.plans.loading.screening import screen_items
 from assayline.plans.parsing.instruments import feed_rows
 from assayline.plans.parsing.routing import names_feed
-from assayline.scratch import materialize
 from assayline.sinks.archive import ARCHIVED
-from assayline.sinks.audit import AuditLog
-from assayline.sinks.quarantine import quarantined_files, quarantined_rows
+from assayline.sinks.audit import AuditLog, rows_appended
+from assayline.sinks.database import Database, DatabaseTable
+from assayline.sinks.site_tables import DatabaseSiteTables, ParquetSiteTables, Site, is_placeholder
 from assayline.sinks.table import LoadId, Table
 from assayline.sinks.workbooks import export_workbooks
-from assayline.sources.inbox import as_folder
 from assayline.storage import join
-from assayline.streaming.inbox import Clock, WatchedInbox, at_every_trigger
-
-_FEEDS = (PLATE, READER)
-
-
-@dataclass(frozen=True)
-class Site:
-    code: str
-    folders: Sequence[str]
-    """Its drop folders, below the service's root."""
-    tables: Mapping[str, str]
-    """The names of its ``plate`` and ``reader`` tables."""
-    workbook_folder: str
+from assayline.streaming.inbox import Clock, WatchedInbox
 
 
 class SiteService:
-    """Valid rows accumulate in ``<warehouse>/tables/<name>``; quarantine, audit log and manifest lie beside that.
+    """Valid rows accumulate in ``<warehouse>/tables/<name>``, or in the ``database`` if one is given.
 
-    With ``placeholder``, a table holds one all-text row of spaces for as long as it has no valid rows.
+    Quarantine, audit log and manifest lie in the warehouse, as do the workbooks of a site that names no folder for
+    them. With ``placeholder``, a table holds one all-text row of spaces for as long as it has no valid rows. Further
+    ``choices``, such as ``batch_bytes``, are those of the :class:`WatchedInbox`.
     """
 
     def __init__(
@@ -55,87 +41,72 @@ class SiteService:
         warehouse: str,
         archive_folder: str | None = None,
         placeholder: bool = False,
+        database: Database | None = None,
+        **choices,
     ):
-        names = [site.tables[feed.name] for site in sites for feed in _FEEDS]
-        if len(set(names)) < len(names):
-            raise ValueError("each site and feed needs a table of its own")
-        self.spark, self.sites, self.warehouse, self.placeholder = spark, sites, warehouse, placeholder
-        owners = [{"folder_path": folder, "site_code": site.code} for site in sites for folder in site.folders]
-        owners = pa.Table.from_pylist(owners, pa.schema({"folder_path": pa.string(), "site_code": pa.string()}))
-        self.folders = spark.createDataFrame(owners).withColumn("folder_path", as_folder("folder_path")).distinct()
-        self.inbox = WatchedInbox.under(warehouse, root, self.folders, archive_folder)
+        self.spark, self.sites, self.warehouse = spark, sites, warehouse
+        if database:
+            self.tables = DatabaseSiteTables(spark, sites, database, placeholder)
+        else:
+            self.tables = ParquetSiteTables(spark, sites, join(warehouse, "tables"), placeholder)
+        self.inbox = WatchedInbox.under(warehouse, root, self.tables.folders, archive_folder, **choices)
         self.quarantine, self.audit = (Table(spark, join(warehouse, name)) for name in ("quarantine", "audit"))
 
-    def table(self, site: Site, feed: Feed) -> Table:
-        return Table(self.spark, join(self.warehouse, "tables", site.tables[feed.name]))
+    def table(self, site: Site, feed: Feed) -> Table | DatabaseTable:
+        return self.tables.table(site, feed)
 
     def job(self, clock: Clock = datetime.now) -> DataStreamWriter:
-        """The stream, which polls once per batch."""
-        return at_every_trigger(self.spark, lambda: self.poll(clock()))
+        """The stream, which loads and archives one bounded batch after the other."""
+        return self.inbox.job(self._store, clock, afterwards=self.tables.create_absent)
 
     def poll(self, run_at: datetime) -> None:
         """Load and archive what is in the drop folders now, and see to it that every table exists."""
-        self.inbox.poll(partial(self._store, audit=AuditLog(self.audit, run_at)), run_at)
-        absent = [(site, feed) for site in self.sites for feed in _FEEDS if not self.table(site, feed).exists()]
-        side_by_side(self.spark, *(partial(self._create, *pair) for pair in absent))
+        self.inbox.poll(self._store, run_at)
+        self.tables.create_absent()
 
     def status(self) -> DataFrame:
         """One row per site and feed, counted from its table, the quarantine and the manifest."""
         schema = "site_code string, feed string, table_name string, table_rows long, is_placeholder boolean"
-        stored = (self._table_status(site, feed) for site in self.sites for feed in _FEEDS)
+        stored = (self._table_status(site, feed) for site in self.sites for feed in INSTRUMENT_FEEDS)
         refused = self.quarantine.read("feed string, source string, record string").where("record IS NOT NULL")
         archived = self.inbox.archive.manifest.read("file_path string, size_bytes long, load_status string")
-        feeds = F.explode(F.array(*(F.when(names_feed(feed), feed.name) for feed in _FEEDS)))
+        feeds = F.explode(F.array(*(F.when(names_feed(feed), feed.name) for feed in INSTRUMENT_FEEDS)))
         inputs = archived.where(F.col("load_status") == ARCHIVED).select("file_path", feeds.alias("feed"), "size_bytes")
         figures = {
             "quarantined_rows": F.count_if(F.col("size_bytes").isNull()),
             "archived_files": F.count("size_bytes"),
             "archived_bytes": F.sum("size_bytes"),
         }
-        events = self._with_site(stack(inputs, refused.select(F.col("source").alias("file_path"), "feed")))
+        events = self.tables.with_site(stack(inputs, refused.select(F.col("source").alias("file_path"), "feed")))
         counts = events.groupBy("site_code", "feed").agg(*(figure.alias(name) for name, figure in figures.items()))
         tables = stack(self.spark.createDataFrame([], schema), *stored)
         return tables.join(counts, ["site_code", "feed"], "left").fillna(0, list(figures))
 
-    def _store(self, items: DataFrame, load_id: LoadId, audit: AuditLog) -> None:
-        steps, set_aside = [], [quarantined_files(items, "file_path")]
-        for feed in _FEEDS:
-            rows = self._with_site(feed_rows(items, feed))
-            valid, invalid = conform_schema(rows, feed.fields)
-            set_aside.append(quarantined_rows(invalid, feed, "file_path"))
-            steps += [
-                partial(audit.step, feed.name, "workbook", partial(self._export, rows, feed, load_id), essential=False),
-                partial(audit.step, feed.name, "table", partial(self._append, valid, feed, load_id, audit.run_at)),
-            ]
+    def _store(self, items: DataFrame, load_id: LoadId, run_at: datetime) -> int:
+        audit, (valid, set_aside) = AuditLog(self.audit, run_at), screen_items(items, "file_path")
+
+        def append(feed: Feed) -> int:
+            rows = stamp_load_time(self.tables.with_site(valid[feed.name]), run_at, feed.stamp_type)
+            return audit.step(feed.name, "table", lambda: self.tables.append(rows, feed, load_id))
+
+        def export(feed: Feed) -> int:
+            return audit.step(feed.name, "workbook", lambda: self._export(items, feed, load_id), essential=False)
 
         def quarantine() -> int:
-            return self.quarantine.append(stack(*set_aside), load_id).count()
+            return audit.step("inbox", "quarantine", lambda: rows_appended(self.quarantine, set_aside, load_id))
 
-        side_by_side(self.spark, *steps, partial(audit.step, "inbox", "quarantine", quarantine))
+        steps = (partial(step, feed) for step in (append, export) for feed in INSTRUMENT_FEEDS)
+        return sum(side_by_side(self.spark, *steps, quarantine)[: len(INSTRUMENT_FEEDS)])
 
-    def _export(self, rows: DataFrame, feed: Feed, load_id: LoadId) -> int:
-        folders = {site.code: join(site.workbook_folder, f"batch-{load_id.number:06d}") for site in self.sites}
+    def _export(self, items: DataFrame, feed: Feed, load_id: LoadId) -> int:
+        rows, batch = self.tables.with_site(feed_rows(items, feed)), f"batch-{load_id.number:06d}"
+        folders = {
+            site.code: join(site.workbook_folder or join(self.warehouse, "workbooks", site.code), batch)
+            for site in self.sites
+        }
         books = export_workbooks(rows, feed, "file_path", folders, series=F.col("site_code"))
         return books.agg(F.sum("row_count")).first()[0] or 0
 
-    def _append(self, valid: DataFrame, feed: Feed, load_id: LoadId, run_at: datetime) -> int:
-        """The rows are divided by site once, so that each site's write reads only its own."""
-        divided = materialize(valid.hint("rebalance", "site_code"), partition_by="site_code")
-        counts = dict(divided.groupBy("site_code").count().collect())
-
-        def append(site: Site) -> None:
-            table = self.table(site, feed)
-            write = table.replace if table.exists() and _is_placeholder(table.read()) else table.append
-            write(table_rows(divided.where(F.col("site_code") == site.code), feed, run_at), load_id)
-
-        side_by_side(self.spark, *(partial(append, site) for site in self.sites if site.code in counts))
-        return sum(counts.values())
-
-    def _create(self, site: Site, feed: Feed) -> None:
-        types = {field.name: field.data_type for field in feed.fields} | {LOAD_STAMP: feed.stamp_type}
-        empty = self.spark.range(0).select(*(F.lit(None).cast(kind).alias(name) for name, kind in types.items()))
-        self.table(site, feed).replace(placeholder_row(empty) if self.placeholder else empty)
-
     def _table_status(self, site: Site, feed: Feed) -> DataFrame:
         rows = self.table(site, feed).read()
         return rows.select(
@@ -143,13 +114,5 @@ class SiteService:
             F.lit(feed.name).alias("feed"),
             F.lit(site.tables[feed.name]).alias("table_name"),
             F.count("*").alias("table_rows"),
-            F.lit(_is_placeholder(rows)).alias("is_placeholder"),
+            F.lit(is_placeholder(rows)).alias("is_placeholder"),
         )
-
-    def _with_site(self, rows: DataFrame) -> DataFrame:
-        """The folders come from the service's own settings, so they are few."""
-        return rows.withColumn("folder_path", folder_of("file_path")).join(F.broadcast(self.folders), "folder_path")
-
-
-def _is_placeholder(rows: DataFrame) -> bool:
-    return dict(rows.dtypes)[LOAD_STAMP] == "string"

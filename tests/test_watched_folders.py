@@ -10,10 +10,11 @@ import pytest
 from assayline import cli
 from assayline.feeds import PLATE, READER
 from assayline.plans.loading.working_copy import scratch_table
+from assayline.sinks.site_tables import Site
 from assayline.sinks.table import Table
 from assayline.streaming.inbox import WatchedInbox, ingest_new_files
 from assayline.streaming.runner import run_available, run_continuously
-from assayline.streaming.sites import Site, SiteService
+from assayline.streaming.sites import SiteService
 from tests import builders as make
 from tests.builders import RUN_AT, code, rows_of
 from tests.folders import drop, files_below, folders
