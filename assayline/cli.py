@@ -1,4 +1,4 @@
-"""The command line: run a scheduled load, the service for many sites, or any job over a folder of stored tables."""
+"""The command line: run a scheduled load, a continuous one, or any job over a folder of stored tables."""
 
 import argparse
 import inspect
@@ -9,19 +9,23 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
-from assayline.feeds import ENROLLMENT, PLATE, READER
+from assayline.feeds import ENROLLMENT, INSTRUMENT_FEEDS
 from assayline.plans.catalog import JOBS
 from assayline.plans.loading.feed_load import Targets
 from assayline.plans.loading.inbox import run_enrollment_inbox, run_instrument_inbox
 from assayline.session import build_session
 from assayline.sinks.database import Database
+from assayline.sinks.site_tables import Site
+from assayline.sources.inbox_stream import BATCH_BYTES
+from assayline.sources.pieces import PIECE_BYTES
 from assayline.storage import join
-from assayline.streaming.runner import run_available, run_continuously
-from assayline.streaming.sites import Site, SiteService
+from assayline.streaming.backlog import BacklogLoad
+from assayline.streaming.runner import drain, run_continuously
+from assayline.streaming.sites import SiteService
 
-_LOADS = {"instruments": run_instrument_inbox, "enrollment": run_enrollment_inbox}
-_FEEDS = {"instruments": (PLATE, READER), "enrollment": (ENROLLMENT,)}
+_FEEDS = {"instruments": INSTRUMENT_FEEDS, "enrollment": (ENROLLMENT,)}
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -37,6 +41,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
             result.show()
     elif options.command == "sites":
         _serve(options)
+    elif options.command == "backlog":
+        _work_off(options)
     else:
         report = _load(options)
         totals = (F.sum(name).alias(name) for name in ("loaded_rows", "quarantined_rows"))
@@ -44,49 +50,84 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 
 def _load(options: argparse.Namespace) -> DataFrame:
-    spark = build_session()
-    properties = json.loads(options.jdbc_properties.read_text()) if options.jdbc_properties else {}
-    database = Database(options.jdbc_url, properties) if options.jdbc_url else None
-    folders = spark.createDataFrame([(folder,) for folder in options.folders], "folder_path string")
+    spark, run_at = build_session(), options.run_at or datetime.now()
     names = {feed.name: getattr(options, f"{feed.name}_table") for feed in _FEEDS[options.command]}
-    folders_and_choices = options.workbooks, options.archive, options.placeholder
-    targets = Targets.under(spark, options.out, database, names, *folders_and_choices)
-    return _LOADS[options.command](options.root, folders, targets, options.run_at or datetime.now())
+    folders_and_choices = options.workbooks, options.archive, options.placeholder, options.catalog_buckets
+    targets = Targets.under(spark, options.out, _database(options), names, *folders_and_choices)
+    if options.command == "enrollment":
+        return run_enrollment_inbox(options.root, _folders(options), targets, run_at)
+    reading = options.quoted_breaks, options.piece_bytes
+    return run_instrument_inbox(options.root, _folders(options), targets, run_at, *reading)
 
 
 def _serve(options: argparse.Namespace) -> None:
     sites = [Site(**site) for site in json.loads(options.sites.read_text())]
-    service = SiteService(build_session(), options.root, sites, options.out, options.archive, options.placeholder)
+    targets = options.out, options.archive, options.placeholder, _database(options)
+    service = SiteService(build_session(), options.root, sites, *targets, **_inbox_choices(options))
+    _stream(service.job(), options)
+    service.status().orderBy("site_code", "feed").show(2 * len(sites))
+
+
+def _work_off(options: argparse.Namespace) -> None:
+    choices = _inbox_choices(options) | {"archive_folder": options.archive}
+    load = BacklogLoad.under(options.out, options.root, _folders(options), **choices)
+    _stream(load.job(), options)
+    load.batches().orderBy(F.desc("batch_no")).show()
+
+
+def _stream(job: DataStreamWriter, options: argparse.Namespace) -> None:
     checkpoint = join(options.out, "checkpoint")
     if options.every:
-        run_continuously(service.job(), checkpoint, options.every).awaitTermination()
+        run_continuously(job, checkpoint, options.every).awaitTermination()
     else:
-        run_available(service.job(), checkpoint)
-        service.status().orderBy("site_code", "feed").show(2 * len(sites))
+        drain(job, checkpoint)
+
+
+def _inbox_choices(options: argparse.Namespace) -> dict:
+    return {"batch_bytes": options.batch_bytes, "quoted_breaks": options.quoted_breaks}
+
+
+def _folders(options: argparse.Namespace) -> DataFrame:
+    return build_session().createDataFrame([(folder,) for folder in options.folders], "folder_path string")
+
+
+def _database(options: argparse.Namespace) -> Database | None:
+    properties = json.loads(options.jdbc_properties.read_text()) if options.jdbc_properties else {}
+    return Database(options.jdbc_url, properties) if options.jdbc_url else None
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="assayline", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
 
-    places = argparse.ArgumentParser(add_help=False)
+    places, folders, tables, texts, batches = (argparse.ArgumentParser(add_help=False) for _ in range(5))
     places.add_argument("--root", required=True, help="the folder that holds the drop folders")
     places.add_argument("--out", required=True, help="the folder for tables, quarantine and audit log")
     places.add_argument("--archive", help="the archive folder, on any volume (default: below --out)")
-    places.add_argument("--placeholder", action="store_true", help="give a table without rows one row of spaces")
-
-    sites = commands.add_parser("sites", parents=[places], help="append each site's instrument files to its own tables")
+    folders.add_argument("--folders", required=True, nargs="+", help="the drop folders, relative to the root")
+    tables.add_argument("--placeholder", action="store_true", help="give a table without rows one row of spaces")
+    tables.add_argument("--jdbc-url", help="keep the feeds' tables in this database instead")
+    tables.add_argument("--jdbc-properties", type=Path, help="a JSON file with the user, password and other settings")
+    texts.add_argument("--quoted-breaks", action="store_true", help="let fields in double quotes hold line ends")
+    batches.add_argument("--batch-bytes", type=int, default=BATCH_BYTES, help="the size of a batch (default: 16 GB)")
+    batches.add_argument("--every", help="keep going at this interval, such as '1 minute' (default: stop when done)")
+
+    purpose = "append each site's instrument files to its own tables"
+    sites = commands.add_parser("sites", parents=[places, tables, texts, batches], help=purpose)
     sites.add_argument("--sites", required=True, type=Path, help="a JSON file that lists the sites")
-    sites.add_argument("--every", help="keep polling at this interval, such as '1 minute' (default: poll once)")
-
-    for name, files in (("instruments", "plate reports and reader exports"), ("enrollment", "PDF enrollment forms")):
-        load = commands.add_parser(name, parents=[places], help=f"load and archive the {files} in the drop folders")
-        load.add_argument("--folders", required=True, nargs="+", help="the drop folders, relative to the root")
+    purpose = "append any number of instrument files to one plate and one reader table, batch by batch"
+    commands.add_parser("backlog", parents=[places, folders, texts, batches], help=purpose)
+
+    pieces = argparse.ArgumentParser(add_help=False, parents=[texts])
+    pieces.add_argument("--piece-bytes", type=int, default=PIECE_BYTES, help="share larger exports among tasks")
+    kinds = {"instruments": ("plate reports and reader exports", [pieces]), "enrollment": ("PDF enrollment forms", [])}
+    for name, (files, own) in kinds.items():
+        purpose = f"load and archive the {files} in the drop folders"
+        load = commands.add_parser(name, parents=[places, folders, tables, *own], help=purpose)
         load.add_argument("--workbooks", help="where workbooks are written until archived (default: below --out)")
         for feed in _FEEDS[name]:
             load.add_argument(f"--{feed.name}-table", default=feed.name, help="the name of the table to replace")
-        load.add_argument("--jdbc-url", help="keep the feeds' tables in this database instead")
-        load.add_argument("--jdbc-properties", type=Path, help="a JSON file with the user, password and other settings")
+        load.add_argument("--catalog-buckets", type=int, help="publish the tables in Spark's catalog, so bucketed")
         load.add_argument("--run-at", type=datetime.fromisoformat, help="the time to stamp (default: now)")
 
     commands.add_parser("jobs", help="list the jobs over stored tables")
