@@ -96,7 +96,12 @@ def _strips(marks: DataFrame, key: Sequence[str]) -> DataFrame:
 
 def cell_text(col_no: Column) -> Column:
     """The text of one cell of a grid row: its words in reading order, joined by spaces; empty without any."""
-    return _read(_cell_readings(col_no))
+    return F.array_join(F.sort_array(cell_readings(col_no))["text"], " ")
+
+
+def cell_readings(col_no: Column) -> Column:
+    """The readings of the words in one cell of a grid row."""
+    return _band(F.col("words"), F.col("ruler"), "xs", col_no)["reading"]
 
 
 def row_cells() -> Column:
@@ -110,61 +115,6 @@ def grid_cells(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return cells.select(*key, "row_no", "col_no", cell_text(F.col("col_no")).alias("cell_text"))
 
 
-def merged_cells(tables: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The cells of tables that also bring their ``vrules`` and ``hrules``, merged wherever no rule separates them.
-
-    A merged cell is named after its top left grid cell, and covers ``row_span`` rows and ``col_span`` columns.
-    ``tables`` is read twice: those whose rules all run from edge to edge have nothing to merge and skip the shuffle.
-    """
-
-    def unbroken(rules: str, edges: str) -> Column:
-        return F.forall(rules, lambda rule: (rule["start"] <= F.array_min(edges)) & (rule["end"] >= F.array_max(edges)))
-
-    plain = unbroken("vrules", "ys") & unbroken("hrules", "xs")
-    single = grid_cells(fill_tables(tables.where(plain), key), key)
-    merged = _merge(tables.where(~plain), key)
-    return merged.unionByName(single.withColumns({"row_span": F.lit(1), "col_span": F.lit(1)}))
-
-
-def _merge(tables: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Grid cells belong together if the same rules are the nearest to their left and above them."""
-
-    def middle(edges: str, band_no: str) -> Column:
-        return (F.get(edges, band_no) + F.get(edges, F.col(band_no) + 1)) / 2
-
-    def nearest(rules: str, before: str, covering: str) -> Column:
-        passed = F.filter(
-            rules, lambda rule: (rule["at"] < F.col(before)) & F.col(covering).between(rule["start"], rule["end"])
-        )
-        return F.array_max(passed["at"])
-
-    cells = (
-        fill_tables(tables, [*key, "ys", "vrules", "hrules"])
-        .select("*", F.explode(positions(band_count("xs"))).alias("col_no"))
-        .withColumns({"x": middle("xs", "col_no"), "y": middle("ys", "row_no")})
-        .withColumn("readings", _cell_readings(F.col("col_no")))
-    )
-    return (
-        cells.groupBy(*key, nearest("vrules", "x", "y").alias("left"), nearest("hrules", "y", "x").alias("top"))
-        .agg(
-            F.min("row_no").alias("row_no"),
-            F.min("col_no").alias("col_no"),
-            (F.max("row_no") - F.min("row_no") + 1).alias("row_span"),
-            (F.max("col_no") - F.min("col_no") + 1).alias("col_span"),
-            _read(F.flatten(F.collect_list("readings"))).alias("cell_text"),
-        )
-        .drop("left", "top")
-    )
-
-
-def _cell_readings(col_no: Column) -> Column:
-    return _band(F.col("words"), F.col("ruler"), "xs", col_no)["reading"]
-
-
-def _read(readings: Column) -> Column:
-    return F.array_join(F.sort_array(readings)["text"], " ")
-
-
 def _grid_rows(rows: DataFrame, key: Sequence[str], words: Column) -> DataFrame:
     ordered = rows.select(*key, "row_no", "xs", F.sort_array(words).alias("words"))
     return ordered.withColumn("ruler", _ruler("xs", "words.x"))

@@ -1,137 +1,120 @@
-"""Finding tables on pages that are askew, or whose rules come doubled, in pieces and a little off.
+"""Tables on pages that are askew, whose rules come doubled, in pieces and a little off, and whose cells are merged.
 
-The rules and strings of a page are rows that meet in one shuffle. Windows over the page turn it upright, move what is
-nearly in line onto one line, and join the pieces of a rule into a *stroke*. Strokes that touch are a table.
+The positions of a table's rules divide it into *boxes*, and a cell is one box or several. All geometry is done on the
+arrays of one page. Only the boxes of tables that have merged cells are shuffled.
 """
 
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from assayline.functions.arrays import let
+from assayline.functions.arrays import let, positions
+from assayline.functions.geometry import connected_groups, covered_length, rules_along, run_of, starts_of_runs
+from assayline.operators.grids import band_count, cell_readings, fill_tables
 from assayline.operators.stacking import stack
 
-_ACROSS, _DOWN, _TEXT = "across", "down", "text"
 # Lines that are steeper than this are drawings, and say nothing about how the page lies.
 _MOST_SKEW = math.radians(10)
+# Turned coordinates are rounded to hundredths of a point, so that what was equal before stays equal.
+_STEPS_PER_POINT = 100
 
 
-def tables_of_pages(pages: DataFrame, key: Sequence[str], tolerance: float) -> DataFrame:
-    """The tables that the ``rules`` and ``strings`` of each ``page_no`` of the documents ``key`` form.
+def upright(page: Column) -> Column:
+    """The page's ``rules`` and ``strings``, turned so that the rules run level and upright."""
 
-    Each has its ``table_no`` in reading order through the document, and the columns that
-    :func:`~assayline.operators.grids.merged_cells` needs.
+    def weighed(sums: Column, line: Column) -> Column:
+        """At four times their angle, all four directions of a grid agree. Long rules weigh most."""
+        width, height = line["x1"] - line["x0"], line["y1"] - line["y0"]
+        angle, weight = 4 * F.atan2(height, width), (width * width + height * height) ** 2
+        added = F.array(sums[0] + weight * F.sin(angle), sums[1] + weight * F.cos(angle))
+        return F.when(F.cos(angle) > math.cos(4 * _MOST_SKEW), added).otherwise(sums)
+
+    def turned(by: Column) -> Column:
+        def move(mark: Column, *ends: str) -> Column:
+            moved = mark
+            for x, y in ((f"x{end}", f"y{end}") for end in ends):
+                for name, value in ((x, mark[x] * by[0] + mark[y] * by[1]), (y, mark[y] * by[0] - mark[x] * by[1])):
+                    moved = moved.withField(name, F.rint(value * _STEPS_PER_POINT) / _STEPS_PER_POINT)
+            return moved
+
+        rules = F.transform(page["rules"], lambda line: move(line, "0", "1")).alias("rules")
+        strings = F.transform(page["strings"], lambda string: move(string, "")).alias("strings")
+        return F.when(by[1] == 0, page).otherwise(F.struct(rules, strings))
+
+    def direction(sums: Column) -> Column:
+        skew = F.round(F.atan2(sums[0], sums[1]) / 4, 9)
+        return F.array(F.cos(skew), F.sin(skew))
+
+    return let(F.aggregate(page["rules"], F.lit([0.0, 0.0]), weighed, direction), turned)
+
+
+def joined_boxes(xs: Column, ys: Column, rules: Column) -> Column:
+    """The cells of several boxes, each as its boxes' numbers in reading order.
+
+    Neighbouring boxes share a cell unless rules cover more than half of the side between them.
     """
-    page = [*key, "page_no"]
-    marks = _strokes(_snapped(_upright(pages, page, tolerance), page, tolerance), page, tolerance)
-    is_text, at, start, end = F.col("kind") == _TEXT, F.col("at"), F.col("start") - tolerance, F.col("end") + tolerance
-    stroke = F.when(F.col("kind") == _DOWN, _box(start, at, end, at)).when(~is_text, _box(at, start, at, end))
-    word = F.when(is_text, F.struct(at.alias("y"), F.col("start").alias("x"), "drawn", "text"))
-    gathered = marks.groupBy(*page).agg(F.collect_set(stroke).alias("strokes"), F.collect_list(word).alias("words"))
-
-    box = F.col("box")
-    framed = gathered.withColumn("strokes", _bordering(F.col("strokes")))
-    tables = framed.withColumn("box", F.explode(_frames(F.col("strokes")))).select(
-        *page,
-        box,
-        F.filter("words", lambda own: _touch(box, _box(own["y"], own["x"], own["y"], own["x"]))).alias("words"),
-        _rules("left", "right", "top", "bottom").alias("vrules"),
-        _rules("top", "bottom", "left", "right").alias("hrules"),
-    )
-    xs, ys = (F.sort_array(F.array_distinct(positions)) for positions in ("vrules.at", "hrules.at"))
-    return (
-        tables.withColumns({"xs": xs, "ys": ys})
-        .withColumn("is_grid", (F.array_size("xs") > 1) & (F.array_size("ys") > 1))
-        .withColumn("table_no", F.count_if("is_grid").over(Window.partitionBy(*key).orderBy("page_no", box)) - 1)
-        .where("is_grid")
-        .select(*page, F.col("table_no").cast("int"), "xs", "ys", "vrules", "hrules", "words")
-    )
-
-
-def _upright(pages: DataFrame, page: Sequence[str], tolerance: float) -> DataFrame:
-    """Each mark of some ``kind``, lying ``at`` a position across its direction, from ``start`` to ``end`` along it."""
-    points = pages.select(*page, F.posexplode("strings").alias("drawn", "string")).select(
-        *page, "drawn", "string.text", *(F.col("string")[axis].alias(axis + end) for axis in "xy" for end in "01")
-    )
-    width, height = F.col("x1") - F.col("x0"), F.col("y1") - F.col("y0")
-    # At four times their angle, all four directions of a grid agree. Long rules weigh most.
-    angle = 4 * F.atan2(height, width)
-    weight = F.when(F.cos(angle) > math.cos(4 * _MOST_SKEW), F.hypot(width, height) ** 4).otherwise(0)
-    sums = (F.sum(weight * part(angle)).over(Window.partitionBy(*page)) for part in (F.sin, F.cos))
-    marks = stack(pages.select(*page, F.inline("rules")), points).withColumn("skew", F.round(F.atan2(*sums) / 4, 9))
-
-    cos, sin = F.cos("skew"), F.sin("skew")
-    turned = {f"x{end}": F.col(f"x{end}") * cos + F.col(f"y{end}") * sin for end in "01"}
-    turned |= {f"y{end}": F.col(f"y{end}") * cos - F.col(f"x{end}") * sin for end in "01"}
-    down = F.abs(height) > F.abs(width)
-    along = [F.when(down, F.col(f"y{end}")).otherwise(F.col(f"x{end}")) for end in "01"]
-    return (
-        marks.withColumns(turned)
-        .where(F.least(F.abs(width), F.abs(height)) <= tolerance)
-        .select(
-            *page,
-            F.when(F.col("drawn").isNotNull(), _TEXT).when(down, _DOWN).otherwise(_ACROSS).alias("kind"),
-            (F.when(down, F.col("x0") + F.col("x1")).otherwise(F.col("y0") + F.col("y1")) / 2).alias("at"),
-            F.least(*along).alias("start"),
-            F.greatest(*along).alias("end"),
-            "drawn",
-            "text",
-        )
-    )
-
-
-def _snapped(marks: DataFrame, page: Sequence[str], tolerance: float) -> DataFrame:
-    """Move positions that follow each other closely onto the first of them. Text is placed more exactly."""
-    in_order = Window.partitionBy(*page, "kind").orderBy("at")
-    reach = F.when(F.col("kind") == _TEXT, tolerance / 4).otherwise(tolerance)
-    return marks.withColumn("at", _start_of_run(F.col("at"), F.lag("at").over(in_order) + reach, in_order))
-
-
-def _strokes(marks: DataFrame, page: Sequence[str], tolerance: float) -> DataFrame:
-    """Give each piece of a rule the start and the end of its whole stroke."""
-    line = [*page, "kind", "at", "drawn"]
-    along = Window.partitionBy(*line).orderBy("start")
-    reached = F.max("end").over(along.rowsBetween(Window.unboundedPreceding, -1)) + tolerance
-    started = marks.withColumn("start", _start_of_run(F.col("start"), reached, along))
-    return started.withColumn("end", F.max("end").over(Window.partitionBy(*line, "start")))
-
-
-def _start_of_run(position: Column, reached: Column, in_order: WindowSpec) -> Column:
-    return F.max(F.when(reached.isNull() | (position > reached), position)).over(in_order)
-
-
-def _bordering(strokes: Column) -> Column:
-    """The strokes that touch at least two others, as the side of any cell does and an underline does not."""
-    return F.filter(strokes, lambda own: F.array_size(F.filter(strokes, lambda other: _touch(own, other))) > 2)
-
-
-def _frames(strokes: Column) -> Column:
-    """The boxes around the groups of strokes. From the top down, each stroke unites the boxes that it touches."""
-
-    def around(boxes: Column) -> Column:
-        corner, opposite = (boxes[side] for side in ("top", "left")), (boxes[side] for side in ("bottom", "right"))
-        return _box(*map(F.array_min, corner), *map(F.array_max, opposite))
-
-    def add(frames: Column, stroke: Column) -> Column:
-        touched = F.array_append(F.filter(frames, lambda frame: _touch(frame, stroke)), stroke)
-        return F.array_append(F.filter(frames, lambda frame: ~_touch(frame, stroke)), let(touched, around))
-
-    no_frames = F.array().cast("array<struct<top: double, left: double, bottom: double, right: double>>")
-    return F.aggregate(F.sort_array(strokes), no_frames, add)
-
-
-def _rules(at: str, same: str, start: str, end: str) -> Column:
-    own = F.filter("strokes", lambda stroke: (stroke[at] == stroke[same]) & _touch(stroke, F.col("box")))
-    names = {"at": at, "start": start, "end": end}
-    return F.transform(own, lambda stroke: F.struct(*(stroke[side].alias(name) for name, side in names.items())))
-
-
-def _box(top: Column, left: Column, bottom: Column, right: Column) -> Column:
-    return F.struct(top.alias("top"), left.alias("left"), bottom.alias("bottom"), right.alias("right"))
-
-
-def _touch(one: Column, other: Column) -> Column:
-    beside = (one["left"] > other["right"]) | (other["left"] > one["right"])
-    return ~(beside | (one["top"] > other["bottom"]) | (other["top"] > one["bottom"]))
+
+    def open_sides(edges: Column, bands: Column, is_upright: bool) -> Column:
+        next_edge, next_band = (1, band_count(xs)) if is_upright else (band_count(xs), 1)
+
+        def along(edge_no: Column) -> Column:
+            def gaps(stretches: Column) -> Column:
+                def is_open(band: Column) -> Column:
+                    start, end = bands[band], bands[band + 1]
+                    return 2 * covered_length(stretches, start, end) <= end - start
+
+                def is_unbroken(stretch: Column) -> Column:
+                    first, last = bands[0] + bands[1], F.element_at(bands, -1) + F.element_at(bands, -2)
+                    return (F.size(bands) > 2) & (2 * stretch["start"] < first) & (2 * stretch["end"] > last)
+
+                count = F.when(F.exists(stretches, is_unbroken), 0).otherwise(band_count(bands))
+                return F.filter(positions(count), is_open)
+
+            def boxes(band: Column) -> Column:
+                return F.array(*(band * next_band + (edge_no + side) * next_edge for side in (0, 1)))
+
+            return F.transform(let(rules_along(rules, edges, edge_no + 1, is_upright), gaps), boxes)
+
+        return F.flatten(F.transform(positions(band_count(edges) - 1), along))
+
+    sides = F.sort_array(F.concat(open_sides(xs, ys, True), open_sides(ys, xs, False)))
+    cells = connected_groups(sides, "array<int>", F.arrays_overlap)
+    return F.transform(cells, lambda own: F.sort_array(F.array_distinct(F.flatten(own))))
+
+
+def merged_cells(tables: DataFrame, key: Sequence[str], tolerance: float) -> DataFrame:
+    """The cells of tables with ``xs``, ``ys``, ``words`` and the ``joined`` boxes of :func:`joined_boxes`.
+
+    A cell has the least ``row_no`` and ``col_no`` of its boxes, and covers ``row_span`` rows and ``col_span`` columns.
+    Its words are read line by line, where heights that follow each other within ``tolerance`` are one line.
+    ``tables`` is read twice: those without joined boxes skip the shuffle.
+    """
+
+    def boxes(chosen: DataFrame, *kept: str) -> DataFrame:
+        rows = fill_tables(chosen, [*key, *kept]).withColumn("col_no", F.explode(positions(band_count("xs"))))
+        return rows.withColumn("readings", cell_readings(F.col("col_no")))
+
+    firsts = F.flatten(F.transform("joined", lambda cell: F.array_repeat(cell[0], F.size(cell))))
+    joined = tables.where(F.size("joined") > 0).withColumns({"members": F.flatten("joined"), "firsts": firsts})
+    box = F.col("row_no") * band_count("xs") + F.col("col_no")
+    cell = F.coalesce(F.get("firsts", (F.array_position("members", box) - 1).cast("int")), box)
+    extent = {f"{axis}_no": F.min(f"{axis}_no") for axis in ("row", "col")}
+    extent |= {f"{axis}_span": F.max(f"{axis}_no") - F.min(f"{axis}_no") + 1 for axis in ("row", "col")}
+    figures = extent | {"readings": F.flatten(F.collect_list("readings"))}
+    by_cell = boxes(joined, "members", "firsts").groupBy(*key, cell)
+    merged = by_cell.agg(*(figure.alias(name) for name, figure in figures.items()))
+    single = boxes(tables.where(F.size("joined") == 0)).withColumns({"row_span": F.lit(1), "col_span": F.lit(1)})
+    return stack(*(some.select(*key, *extent, _read(tolerance).alias("cell_text")) for some in (merged, single)))
+
+
+def _read(tolerance: float) -> Column:
+    def by_line(lines: Column) -> Column:
+        def placed(word: Column) -> Column:
+            return word.withField("y", run_of(word["y"], lines))
+
+        return F.sort_array(F.transform("readings", placed))
+
+    ordered = let(starts_of_runs(F.col("readings.y"), tolerance), by_line)
+    return F.array_join(F.when(F.size("readings") > 1, ordered).otherwise(F.col("readings"))["text"], " ")

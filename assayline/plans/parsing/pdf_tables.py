@@ -2,37 +2,65 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from assayline.feeds import FORM_WIDTH, PDF_SUFFIX
 from assayline.functions.arrays import once
 from assayline.functions.font_codes import page_texts
+from assayline.functions.geometry import level_rules, ruled_grids
 from assayline.operators.cells import name_by_first_row
-from assayline.operators.grids import assemble_rows, fill_tables, grid_cells, merged_cells
-from assayline.operators.rulings import tables_of_pages
+from assayline.operators.grids import assemble_rows, fill_tables, grid_cells
+from assayline.operators.rulings import joined_boxes, merged_cells, upright
 from assayline.operators.stacking import stack
 from assayline.plans.parsing.routing import with_suffix
 from assayline.scratch import materialize
-from assayline.sources.pdf import drawn_pages, ruled_tables
+from assayline.sources.pdf import drawn_pages
 from assayline.sources.pdf_marks import Decoder, decode_pages
 from assayline.sources.tables import read_deliveries, read_table
 
 TABLE_KEY = ("doc_id", "page_no", "table_no")
 
 
+def page_tables(pages: Column, tolerance: float = 0) -> Column:
+    """The tables of a document's pages in reading order: ``page_no``, ``xs``, ``ys``, ``rules`` and ``words``.
+
+    Each table is given all words of its page. Those outside it fall into none of its cells.
+    """
+
+    def tables_of(page: Column, index: Column) -> Column:
+        words = F.arrays_zip(*(page["strings"][name].alias(name) for name in ("y", "x", "text")))
+        return F.transform(
+            ruled_grids(level_rules(page["rules"], tolerance), tolerance),
+            lambda grid: grid.withField("page_no", index + 1).withField("words", words),
+        )
+
+    return F.flatten(F.transform(pages, tables_of))
+
+
 def decode_documents(files: DataFrame, last_page: int | None = None, decoder: Decoder = decode_pages) -> DataFrame:
-    """The PDF files with their ``tables`` up to ``last_page``, null for an unreadable file."""
-    tables = ruled_tables(F.col("pdf_bytes"), last_page, decoder)
-    return with_suffix(files, PDF_SUFFIX).withColumn("tables", once(tables))
+    """The PDF files with their ``tables`` up to ``last_page``; null for one that is unreadable or not in plain text."""
+    in_plain_text = F.size(F.flatten("pages.fonts")) == 0
+    tables = F.when(in_plain_text, page_tables(F.col("pages")))
+    return _with_pages(files, last_page, decoder).withColumn("tables", once(tables)).drop("pages")
 
 
 def pdf_cells(files: DataFrame, decoder: Decoder = decode_pages) -> DataFrame:
     """Every cell of every ruled table of the readable files. Needs no shuffle."""
-    tables = decode_documents(files, decoder=decoder).select("doc_id", F.inline("tables"))
+    tables = _numbered(decode_documents(files, decoder=decoder), ["doc_id"])
     return grid_cells(fill_tables(tables, TABLE_KEY), TABLE_KEY)
 
 
+def _with_pages(files: DataFrame, last_page: int | None, decoder: Decoder) -> DataFrame:
+    return with_suffix(files, PDF_SUFFIX).withColumn("pages", once(drawn_pages(F.col("pdf_bytes"), last_page, decoder)))
+
+
+def _numbered(documents: DataFrame, kept: Sequence[str]) -> DataFrame:
+    """One row per table, with its ``table_no``; one of nulls for a document without any."""
+    exploded = documents.select(*kept, F.posexplode_outer("tables").alias("table_no", "table"))
+    return exploded.select(*kept, "table_no", "table.*")
+
+
 def extract_pdf_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cells of all ruled tables on all pages of the delivered PDF files. Empty cells hold empty text."""
     return pdf_cells(read_deliveries(spark, data_dir, "pdf_files"))
@@ -41,20 +69,22 @@ def extract_pdf_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 def untidy_cells(files: DataFrame, key: Sequence[str], tolerance: float, decoder: Decoder = decode_pages) -> DataFrame:
     """The cells of all tables of the files ``key``, and for each file that gives none, one row with the ``reason``.
 
-    Tasks only list what each page draws. Reading font codes, straightening, snapping, finding the tables and merging
-    their cells is all done with Spark expressions.
+    Tasks only list what each page draws. Reading font codes, straightening, finding the tables and merging their cells
+    is all done with Spark expressions. A file with a code that its font does not explain is ``unreadable`` too.
     """
-    drawn = with_suffix(files, PDF_SUFFIX).select(*key, once(drawn_pages(F.col("pdf_bytes"), decoder)).alias("pages"))
     pages = F.transform("pages", lambda page: F.struct(page["rules"].alias("rules"), page_texts(page).alias("strings")))
-    has_unknown_codes = F.exists(F.flatten("pages.strings"), lambda string: string["text"].isNull())
-    reason = F.when(F.col("pages").isNull(), "unreadable").when(has_unknown_codes, "unknown_encoding")
-    documents = materialize(drawn.withColumn("pages", pages).withColumn("reason", reason))
-
-    readable = documents.where("reason IS NULL").select(*key, F.posexplode("pages"))
-    numbered = readable.select(*key, (F.col("pos") + 1).alias("page_no"), "col.*")
-    tables = materialize(tables_of_pages(numbered, key, tolerance))
-    set_aside = documents.join(tables, list(key), "left_anti").select(*key, "reason").fillna({"reason": "no_table"})
-    return stack(merged_cells(tables, [*key, "page_no", "table_no"]), set_aside)
+    readable = F.forall(F.flatten("pages.strings"), lambda string: string["text"].isNotNull())
+    documents = (
+        _with_pages(files, None, decoder)
+        .withColumn("pages", once(pages))
+        .withColumn("readable", readable)
+        .withColumn("tables", F.when(F.col("readable"), page_tables(F.transform("pages", upright), tolerance)))
+    )
+    joined = joined_boxes(F.col("xs"), F.col("ys"), F.col("rules"))
+    tables = materialize(_numbered(documents, [*key, "readable"]).withColumn("joined", joined).drop("rules"))
+    reason = F.when(F.col("readable"), "no_table").otherwise("unreadable").alias("reason")
+    set_aside = tables.where(F.col("table_no").isNull()).select(*key, reason)
+    return stack(merged_cells(tables, [*key, "page_no", "table_no"], tolerance), set_aside)
 
 
 def irregular_pdf_tables(spark: SparkSession, data_dir: str, tolerance: float = 2.0) -> DataFrame:

@@ -1,12 +1,8 @@
-"""Finding the ruled tables in a corpus of PDF files.
+"""What the pages of a corpus of PDF files draw.
 
-Tasks decode the bytes and, for tidy forms, say which rules and strings belong to one table. Everything after that,
-from grids and cells to records, is left to Spark expressions, as is all the geometry of untidy drawings.
+Tasks only decode the bytes into lines and strings. Finding tables among these, and all that follows, is left to Spark.
 """
 
-from collections.abc import Iterator
-
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -14,27 +10,11 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from assayline.sources.pdf_marks import Decoder, PageMarks, decode_pages
 
-_RULE = pa.struct([("at", pa.float64()), ("start", pa.float64()), ("end", pa.float64())])
-_WORD = pa.struct([("y", pa.float64()), ("x", pa.float64()), ("text", pa.string())])
-_TABLES = pa.list_(
-    pa.struct(
-        [
-            ("page_no", pa.int32()),
-            ("table_no", pa.int32()),
-            ("xs", pa.list_(pa.float64())),
-            ("ys", pa.list_(pa.float64())),
-            ("vrules", pa.list_(_RULE)),
-            ("hrules", pa.list_(_RULE)),
-            ("words", pa.list_(_WORD)),
-        ]
-    )
-)
-_STRING = {"x": pa.float64(), "y": pa.float64(), "text": pa.string()}
 _PAGES = pa.list_(
     pa.struct(
         {
             "rules": pa.list_(pa.struct(dict.fromkeys(("x0", "y0", "x1", "y1"), pa.float64()))),
-            "strings": pa.list_(pa.struct(_STRING)),
+            "strings": pa.list_(pa.struct({"x": pa.float64(), "y": pa.float64(), "text": pa.string()})),
             "font_of": pa.list_(pa.int32()),
             "fonts": pa.list_(pa.string()),
         }
@@ -42,12 +22,12 @@ _PAGES = pa.list_(
 )
 
 
-def drawn_pages(pdf_bytes: Column, decoder: Decoder = decode_pages) -> Column:
-    """The :class:`PageMarks` of a file's pages, as they are drawn; null if the file is unreadable."""
+def drawn_pages(pdf_bytes: Column, last_page: int | None = None, decoder: Decoder = decode_pages) -> Column:
+    """The :class:`PageMarks` of a file's pages up to ``last_page``; null if the file is unreadable."""
 
     def decode(data: bytes | None) -> list[PageMarks] | None:
         try:
-            return decoder(data or b"", None)
+            return decoder(data or b"", last_page)
         except ValueError:
             return None
 
@@ -56,57 +36,3 @@ def drawn_pages(pdf_bytes: Column, decoder: Decoder = decode_pages) -> Column:
         return pa.concat_arrays([pa.array([decode(file.as_py())], _PAGES) for file in files])
 
     return decode_files(pdf_bytes)
-
-
-def ruled_tables(pdf_bytes: Column, last_page: int | None = None, decoder: Decoder = decode_pages) -> Column:
-    """A file's tables in reading order, up to ``last_page``; null if it is unreadable or not in plain text.
-
-    Each has its ``page_no`` (from 1), ``table_no`` (from 0), the sorted positions ``xs`` and ``ys`` of its
-    rules, the rules themselves, and the ``words`` that start inside it.
-    """
-
-    def decode(data: bytes | None) -> list[tuple] | None:
-        try:
-            pages = decoder(data or b"", last_page)
-        except ValueError:
-            return None
-        if any(page.fonts for page in pages):
-            return None
-        found = ((page_no, table) for page_no, page in enumerate(pages, 1) for table in find_tables(page))
-        return [(page_no, table_no, *table) for table_no, (page_no, table) in enumerate(found)]
-
-    @F.arrow_udf(from_arrow_type(_TABLES))
-    def decode_tables(files: pa.Array) -> pa.Array:
-        return pa.concat_arrays([pa.array([decode(file.as_py())], _TABLES) for file in files])
-
-    return decode_tables(pdf_bytes)
-
-
-def find_tables(page: PageMarks) -> list[tuple]:
-    """The sets of touching rules with at least two positions each way, from the top down, then from the left."""
-    ends = np.array(page.rules, dtype=float).reshape(-1, 2, 2)
-    boxes = np.hstack([ends.min(axis=1), ends.max(axis=1)])
-    boxes = boxes[(boxes[:, 0] == boxes[:, 2]) != (boxes[:, 1] == boxes[:, 3])]
-    tables = []
-    for group in _touching_groups(boxes):
-        vrules = [(left, top, bottom) for left, top, right, bottom in group if left == right]
-        hrules = [(top, left, right) for left, top, right, bottom in group if top == bottom]
-        xs, ys = sorted({rule[0] for rule in vrules}), sorted({rule[0] for rule in hrules})
-        if len(xs) > 1 and len(ys) > 1:
-            left, right, top, bottom = xs[0], xs[-1], ys[0], ys[-1]
-            words = [(y, x, text) for x, y, text in page.strings if left <= x < right and top <= y < bottom]
-            tables.append((xs, ys, vrules, hrules, words))
-    return sorted(tables, key=lambda table: (table[1][0], table[0][0]))
-
-
-def _touching_groups(boxes: np.ndarray) -> Iterator[list[list[float]]]:
-    """Split boxes ``(left, top, right, bottom)`` into groups that are connected by contact."""
-    while len(boxes):
-        group, frontier, boxes = [], boxes[:1], boxes[1:]
-        while len(frontier):
-            group += frontier.tolist()
-            left, top, right, bottom = frontier.T[:, :, None]
-            overlap = (boxes[:, 0] <= right) & (boxes[:, 1] <= bottom) & (boxes[:, 2] >= left) & (boxes[:, 3] >= top)
-            reached = overlap.any(axis=0)
-            frontier, boxes = boxes[reached], boxes[~reached]
-        yield group

@@ -1,8 +1,9 @@
 """A slow, literal reading of simple PDF files that shares no code with the library, to compare it with."""
 
+import math
 import re
 import zlib
-from itertools import pairwise
+from itertools import pairwise, product
 
 import pyarrow.parquet as pq
 
@@ -70,3 +71,54 @@ def _grids(page: str) -> list[tuple[list[float], list[float]]]:
 
 def _touch(a: tuple, b: tuple) -> bool:
     return a[0] <= b[2] and b[0] <= a[2] and a[1] <= b[3] and b[1] <= a[3]
+
+
+def cells_by_hand(pages: list, tolerance: float) -> list[tuple]:
+    """Page, table, row, column, both spans and text of the cells on upright pages. Only a tolerance merges boxes."""
+
+    def touch(a: tuple, b: tuple) -> bool:
+        return math.hypot(max(a[0] - b[2], b[0] - a[2], 0), max(a[1] - b[3], b[1] - a[3], 0)) <= tolerance
+
+    def levels(values) -> dict[float, float]:
+        return {own: min(run) for run in _chains(set(values), lambda a, b: abs(a - b) <= tolerance) for own in run}
+
+    tables = []
+    for page_no, (lines, strings, *_) in enumerate(pages, 1):
+        grids = []
+        for rules in _chains([(min(a, c), min(b, d), max(a, c), max(b, d)) for a, b, c, d in lines], touch):
+            at = [levels(rule[axis] for rule in rules if rule[axis] == rule[axis + 2]) for axis in (0, 1)]
+            grids += [(rules, at)] * all(len(set(own.values())) > 1 for own in at)
+        tops = levels(min(at[1]) for _, at in grids)
+        grids.sort(key=lambda grid: (tops[min(grid[1][1])], min(grid[1][0])))
+        tables += [(page_no, strings, *grid) for grid in grids]
+
+    cells = []
+    for table_no, (page_no, strings, rules, at) in enumerate(tables):
+        edges = [sorted(set(own.values())) for own in at]
+
+        def is_open(a: tuple, b: tuple) -> bool:
+            if not tolerance or math.dist(a, b) != 1:
+                return False
+            axis = int(a[0] == b[0])
+            start, end = edges[1 - axis][a[1 - axis] :][:2]
+            flat = (rule for rule in rules if rule[axis] == rule[axis + 2])
+            spans = [rule[1 - axis :: 2] for rule in flat if at[axis][rule[axis]] == edges[axis][max(a, b)[axis]]]
+            cuts = sorted({start, end, *(cut for span in spans for cut in span if start < cut < end)})
+            covered = sum(q - p for p, q in pairwise(cuts) if any(low <= p and q <= high for low, high in spans))
+            return 2 * covered <= end - start
+
+        box_of = [tuple(sum(edge <= own for edge in some) - 1 for own, some in zip(point, edges)) for point in strings]
+        for boxes in _chains(product(*(range(len(own) - 1) for own in edges)), is_open):
+            words = [string for string, box in zip(strings, box_of) if box in boxes]
+            line_of, (columns, rows) = levels(y for _, y, _ in words), map(set, zip(*boxes))
+            text = " ".join(text for *_, text in sorted((line_of[y], x, text) for x, y, text in words))
+            cells.append((page_no, table_no, min(rows), min(columns), len(rows), len(columns), text))
+    return cells
+
+
+def _chains(items, linked) -> list[list]:
+    groups = []
+    for item in items:
+        reached = [group for group in groups if any(linked(item, other) for other in group)]
+        groups = [group for group in groups if group not in reached] + [sum(reached, [item])]
+    return groups

@@ -3,7 +3,6 @@
 import math
 import random
 from collections import Counter
-from contextlib import suppress
 
 import pytest
 
@@ -15,17 +14,22 @@ from assayline.plans.parsing.enrollment import (
     enrollment_records,
 )
 from assayline.plans.parsing.listing import first_n_files
-from assayline.plans.parsing.pdf_tables import TABLE_KEY, extract_pdf_tables, irregular_pdf_tables, pdf_cells
+from assayline.plans.parsing.pdf_tables import (
+    TABLE_KEY,
+    extract_pdf_tables,
+    irregular_pdf_tables,
+    pdf_cells,
+    untidy_cells,
+)
 from assayline.plans.quality.rejects import rejected_files
 from assayline.plans.specifications import specification
-from assayline.sources.pdf import find_tables
 from assayline.sources.pdf_marks import PageMarks, decode_pages
 from assayline.sources.tables import read_table
 from tests import builders as make
 from tests.awkward_data import awkward_tables
 from tests.builders import code, drawn_table, frame, pdf, rows_of, rule, string
 from tests.comparison import assert_matches, run_sql
-from tests.plain_pdf import all_cells, rejection, stored_documents
+from tests.plain_pdf import all_cells, cells_by_hand, rejection, stored_documents
 
 SQUARE = [["a", "b"], ["c", ""]]
 SQUARE_CELLS = [(0, 0, "a"), (0, 1, "b"), (1, 0, "c"), (1, 1, "")]
@@ -156,18 +160,50 @@ def test_bad_files_are_set_aside_with_a_reason(spark):
     ]
 
 
-def test_random_damage_never_raises_anything_but_a_rejection():
-    rng = random.Random(11)
+def test_random_damage_never_raises_anything_but_a_rejection(spark, tables):
+    rng, files = random.Random(11), []
     sound = pdf(["q 1 0 0 1 0 0 cm", *drawn_table([["a (b)", "é"]]), "0 0 9 1 re f Q"], compressed=False)
-    for _ in range(3000):
+    for doc_id in range(3000):
         damaged = bytearray(sound)
         for _ in range(3):
             damaged[rng.randrange(len(damaged))] = rng.choice(b"()<>[]\\/-. 09Rq\x81")
-        pages = []
-        with suppress(ValueError):
-            pages = decode_pages(bytes(damaged))
-        for page in pages:
-            find_tables(page)
+        files.append(make.pdf_file(doc_id, bytes(damaged)))
+    data_dir = tables(pdf_files=files)
+    assert len(extract_pdf_tables(spark, data_dir).collect()) > 2000
+    assert len({cell.doc_id for cell in irregular_pdf_tables(spark, data_dir).collect()}) == 3000
+
+
+def scribbled_page(rng: random.Random, off: list[float]) -> PageMarks:
+    """Rules of any length on a coarse lattice, each end ``off`` a little, and strings well inside its boxes."""
+
+    def near(step: int) -> float:
+        return 20 * step + rng.choice(off)
+
+    rules = []
+    for _ in range(rng.randrange(40)):
+        at, start = near(rng.randrange(7)), rng.randrange(6)
+        start, end = near(start), near(start + rng.choice([1, 1, 2, 4])) - rng.choice([0, 0, 0, 9, 10, 11])
+        rules.append(rng.choice([(at, start, at, end), (end, at, start, at)]))
+    places = ([20 * rng.randrange(7) + rng.choice([6, 7.5, 9, 12]) for _ in "xy"] for _ in range(60))
+    return PageMarks(rules, [(*place, str(number)) for number, place in enumerate(places)])
+
+
+@pytest.mark.parametrize("tolerance", [0, 2])
+def test_any_drawing_gives_the_cells_of_a_literal_reading(spark, tolerance):
+    rng, off = random.Random(tolerance), [0, 0, 0, -1.5, 0.75, 1.5] if tolerance else [0]
+    drawings = [[scribbled_page(rng, off) for _ in range(2)] for _ in range(150)]
+    files = frame(spark, "pdf_files", [make.pdf_file(doc_id, b"%d" % doc_id) for doc_id in range(len(drawings))])
+
+    def decoder(data, last_page):
+        return drawings[int(data)]
+
+    expected = [(doc_id, *cell) for doc_id, pages in enumerate(drawings) for cell in cells_by_hand(pages, tolerance)]
+    if tolerance:
+        found = untidy_cells(files, ["doc_id"], tolerance, decoder)
+        assert rows_of(found.where("reason IS NULL").drop("reason")) == sorted(expected)
+    else:
+        assert rows_of(pdf_cells(files, decoder)) == sorted((*cell[:5], cell[-1]) for cell in expected)
+    assert len(expected) > 500
 
 
 def test_another_decoder_can_be_plugged_in(spark):
@@ -221,12 +257,12 @@ def test_text_is_read_right_or_its_file_is_set_aside_with_the_reason(spark, tabl
     frame_mask = "/ImageMask true /Width 16 /Height 16", b"\x00\x00" + b"\x7f\xfe" * 14 + b"\x00\x00"
     cases = [
         (cell("(S000) Tj (000001) Tj"), "S000000001", None),
-        (cell("(z) Tj 0 0 Td (a) Tj"), "z a", None),
+        (cell("(z) Tj 0 0 Td (a) Tj"), "a z", None),
         (cell("<00210122> Tj", font=composite + " /ToUnicode {extra}", extra=to_unicode), "S😀", None),
         (cell("(BA) Tj", font=renamed), "1é", None),
         (pdf(["q 16 0 0 16 0 0 cm /Extra Do Q", string(5, 5, "x"), rule(5, 4, 11, 4)], extra=frame_mask), "x", None),
-        (cell("<0021> Tj", font=composite), None, "unknown_encoding"),
-        (cell("(A\\011) Tj", font=renamed), None, "unknown_encoding"),
+        (cell("<0021> Tj", font=composite), None, "unreadable"),
+        (cell("(A\\011) Tj", font=renamed), None, "unreadable"),
         (cell("(cut) Tj")[:200], None, "unreadable"),
         (pdf([string(5, 5, "Title"), rule(5, 4, 50, 4)]), None, "no_table"),
     ]
