@@ -5,18 +5,34 @@ Distrust is the same walk from blocked seeds against the links (Krishnan and Raj
 probably bad.
 """
 
-from pyspark.sql import Column, DataFrame
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from assayline import storage
+from assayline.llm.bounded import broadcast_if_few
 from assayline.llm.urls import ascii_lower
 from assayline.operators.stacking import stack
-from assayline.scratch import materialize
+from assayline.scratch import materialize, materialize_counted, releasable_folder, releasing_shuffles
+from assayline.sinks.catalog import write_bucketed
 
 # Comments and scripts are matched as well, so that anchors inside them are passed over.
 _ANCHOR = r"(?is)<!--.*?(?:-->|\z)|<script\b.*?(?:</script|\z)|(<a\s[^<>]*)"
 _LINKED_HOST = r"""(?i)\shref\s*=\s*["']?\s*(?:https?:)?//([^/?#"'\s]+)"""
 _NOT_ENDORSED = r"""(?i)\srel\s*=\s*["']?[\w ]*\b(?:nofollow|ugc|sponsored)\b"""
 _KINDS = ("trust", "distrust")
+_PLACE = ["kind", "host"]
+_ROUTES_PER_BUCKET = 2_000_000
+
+
+class Routes(NamedTuple):
+    """For each ``kind`` of walk, the ways on from each ``host``."""
+
+    edges: DataFrame
+    """The ``share`` of the weight that goes to each ``next`` host, bucketed by kind, host and ``salt``."""
+    hubs: DataFrame
+    """The number of ``salts`` over which a host's edges are dealt, where that is more than one."""
 
 
 def linked_hosts(html: Column | str) -> Column:
@@ -34,35 +50,65 @@ def propagate(links: DataFrame, seeds: DataFrame, damping: float = 0.85, toleran
     expected number of visits to a host, which is its personalised PageRank before normalising. So a threshold means
     the same on a graph of any size. Repeated links count once, and links to the same host or to null not at all.
 
-    Both walks advance together, one join and one partial aggregate per step, and only the weight that is still moving
-    is shuffled. A step passes on at most ``damping`` of that weight, which bounds all visits still to come. The walks
-    end when these are at most ``tolerance`` for all hosts together, however many seeds there are.
+    Both walks advance together, one :func:`step` at a time, each of which replaces the table of the one before. A step
+    passes on at most ``damping`` of the moving weight, which bounds all visits still to come. The walks end when these
+    are at most ``tolerance`` for all hosts together, however many seeds there are.
     """
     if not (0 <= damping < 1 and tolerance > 0):
         raise ValueError("damping must be at least 0 and below 1, and tolerance above 0")
-    routes = _routes(links, damping)
+    spark, routes, earlier = links.sparkSession, store_routes(links, damping), None
     weights = seeds.dropna(subset="host").unpivot("host", list(_KINDS), "kind", "weight").where("weight > 0")
-    steps = [materialize(weights.withColumn("weight", F.col("weight").cast("double")))]
-    moving = _totals(steps[0])
-    while any(weight * damping / (1 - damping) > tolerance for weight in moving.values()):
-        arrivals = routes.join(steps[-1], ["kind", "host"]).groupBy("kind", F.col("next").alias("host"))
-        steps.append(materialize(arrivals.agg(F.sum(F.col("weight") * F.col("share")).alias("weight"))))
-        moving = _totals(steps[-1])
-    visits = (F.sum(F.when(F.col("kind") == kind, F.col("weight")).otherwise(0)).alias(kind) for kind in _KINDS)
-    return stack(*steps).groupBy("host").agg(*visits)
-
-
-def _routes(links: DataFrame, damping: float) -> DataFrame:
-    """For each kind of walk, the ``share`` of a host's weight that goes on to each ``next`` host."""
+    walks = weights.withColumns(dict.fromkeys(("weight", "visits"), F.col("weight").cast("double")))
+    while True:
+        moving, folder = Observation(), releasable_folder(spark, "walks")
+        with releasing_shuffles(spark):
+            walks.observe(moving, *_by_kind("weight")).write.parquet(folder)
+        if earlier:
+            storage.remove_folder(earlier)
+        walks, earlier = spark.read.schema(walks.schema).parquet(folder), folder
+        if max(moving.get.values()) * damping / (1 - damping) <= tolerance:
+            return walks.groupBy("host").agg(*_by_kind("visits"))
+        walks = step(walks, routes)
+
+
+def store_routes(links: DataFrame, damping: float, hub_edges: int = 100_000) -> Routes:
+    """Shuffle the edges once and for all. Those of a host with more than ``hub_edges`` fall into several buckets."""
     directions = (
         F.struct(F.lit(kind).alias("kind"), F.col(start).alias("host"), F.col(end).alias("next"))
         for kind, start, end in zip(_KINDS, ("source", "target"), ("target", "source"))
     )
     distinct = links.select("source", "target").where(F.col("source") != F.col("target")).distinct()
-    both_ways = materialize(distinct.select(F.inline(F.array(*directions))))
-    shares = materialize(both_ways.groupBy("kind", "host").agg((damping / F.count("*")).alias("share")))
-    return materialize(both_ways.join(shares, ["kind", "host"]))
+    edges, count = materialize_counted(distinct.select(F.inline(F.array(*directions))))
+    figures = (damping / F.count("*")).alias("share"), F.ceil(F.count("*") / hub_edges).alias("salts")
+    shares = materialize(edges.groupBy(_PLACE).agg(*figures))
+    hubs = broadcast_if_few(*materialize_counted(shares.where("salts > 1").drop("share")))
+
+    salted = _with_salts(edges, hubs).withColumn("salt", F.pmod(F.xxhash64("next"), "salts"))
+    routed = salted.join(_for_every_salt(shares), [*_PLACE, "salt"]).drop("salts")
+    folder = releasable_folder(links.sparkSession, "routes")
+    # Spark makes no use of a single bucket.
+    return Routes(write_bucketed(routed, folder, [*_PLACE, "salt"], count // _ROUTES_PER_BUCKET + 2), hubs)
+
+
+def step(walks: DataFrame, routes: Routes) -> DataFrame:
+    """Move each host's ``weight`` along its edges, and add it to the ``visits`` where it arrives.
+
+    The weights travel to the buckets of the edges, which are neither shuffled nor sorted.
+    """
+    leaving = _for_every_salt(_with_salts(walks.where("weight > 0"), routes.hubs)).hint("shuffle_hash")
+    carried = dict.fromkeys(("weight", "visits"), F.col("weight") * F.col("share")) | {"host": F.col("next")}
+    arriving = routes.edges.join(leaving, [*_PLACE, "salt"]).withColumns(carried).select(*walks.columns)
+    totals = (F.sum(name).alias(name) for name in ("weight", "visits"))
+    return stack(walks.withColumn("weight", F.lit(0.0)), arriving).groupBy(_PLACE).agg(*totals)
+
+
+def _with_salts(rows: DataFrame, hubs: DataFrame) -> DataFrame:
+    return rows.join(hubs, _PLACE, "left").fillna({"salts": 1})
+
+
+def _for_every_salt(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("salt", F.explode(F.sequence(F.lit(0), F.col("salts") - 1))).drop("salts")
 
 
-def _totals(step: DataFrame) -> dict[str, float]:
-    return dict(step.groupBy("kind").agg(F.sum("weight")).collect())
+def _by_kind(name: str) -> list[Column]:
+    return [F.coalesce(F.sum(F.when(F.col("kind") == kind, F.col(name))), F.lit(0.0)).alias(kind) for kind in _KINDS]

@@ -42,7 +42,8 @@ def judge_pages(
     page that no rule fits is blocked if its host's distrust exceeds its trust by ``threshold``.
 
     A null URL or one without ``://`` has an empty host and path, stays out of the graph and is allowed. Null ``html``
-    has no links, repeated rows are judged alike, and other columns are ignored. The pages are read once.
+    has no links, repeated rows are judged alike, and other columns are ignored. The pages are read once, ``html`` of
+    any length is searched whole, and an empty table gives no rows.
     """
     located = pages.select("page_id", url_host("url").alias("host"), url_path("url").alias("path"), "html")
     ruled = located.select("*", _first_fitting(rules).alias("fit"), linked_hosts("html").alias("targets"))

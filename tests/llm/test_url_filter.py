@@ -1,15 +1,17 @@
 """All hosts and pages are made up for the tests."""
 
 import random
+import re
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
-from assayline.llm.link_graph import linked_hosts, propagate
+from assayline.llm.link_graph import linked_hosts, propagate, step, store_routes
 from assayline.llm.queries import URL_RULES, page_verdicts
 from assayline.llm.url_filter import ALLOW, BLOCK, Rule, judge_pages
 from tests.builders import rows_of
-from tests.llm.corpus import frame, with_clashing_columns
+from tests.llm.corpus import ascii_lower, frame, with_clashing_columns
 
 SEEDS = "host string, trust double, distrust double"
 
@@ -105,7 +107,51 @@ def test_no_pages_and_no_rules(spark):
     assert judge_pages(pages(spark, []), []).isEmpty()
 
 
-def test_every_stored_page_is_judged_once(spark, stored):
-    judged = rows_of(page_verdicts(spark, stored), "page_id", "verdict")
-    assert [row[:1] for row in judged] == rows_of(spark.read.parquet(f"{stored}/pages.parquet"), "page_id")
-    assert {verdict for _, verdict in judged} == {ALLOW, BLOCK}
+def test_a_step_leaves_the_edges_in_their_buckets_and_splits_a_hub(spark, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    links = frame(spark, [("hub", str(number)) for number in range(100)], "source string, target string")
+    routes = store_routes(links, damping=0.5, hub_edges=25)
+    assert len(set(rows_of(routes.edges.where("host = 'hub'"), "salt"))) == 4
+    walks = frame(spark, [("trust", "hub", 1.0, 3.0)], "kind string, host string, weight double, visits double")
+    after = step(walks, routes)
+    assert sorted(row[2:] for row in after.collect()) == [(0, 3)] + [(0.005, 0.005)] * 100
+    plan = after._jdf.queryExecution().executedPlan().toString()
+    edge_side, _ = plan[plan.index("ShuffledHashJoin") :].split("Bucketed: true", 1)
+    assert "Exchange" not in edge_side and "Sort" not in edge_side
+
+
+def solved_verdicts(rows, damping):
+    """Each page's host, path, rule and verdict, from plain loops and the solved equations of both walks."""
+    located, links = [], set()
+    for page_id, url, html in rows:
+        host, path = re.search(r"://([^/?#]*)([^?#]*)", url).groups()
+        host = ascii_lower(host)
+        fitting = (own for own in URL_RULES if f".{host}".endswith(f".{own.host}") and path.startswith(own.path))
+        located.append((page_id, host, path, max(fitting, key=lambda own: len(own.name), default=None)))
+        links |= {(host, target) for target in re.findall(r'href="https://([^/]+)', html) if target != host}
+    hosts = sorted({row[1] for row in located} | {target for _, target in links})
+    adjacent, scores = np.array([[(source, target) in links for target in hosts] for source in hosts]), {}
+    for verdict, ways in ((ALLOW, adjacent), (BLOCK, adjacent.T)):
+        ruled = [(host, bool(rule) and rule.verdict == verdict) for _, host, _, rule in located]
+        seeds = [np.mean([fits for own, fits in ruled if own == host] or 0) for host in hosts]
+        moves = ways / np.maximum(ways.sum(axis=1, keepdims=True), 1)
+        scores[verdict] = np.linalg.solve(np.eye(len(hosts)) - damping * moves.T, seeds)
+    by_graph = dict(zip(hosts, np.where(scores[BLOCK] - scores[ALLOW] >= 0.1, BLOCK, ALLOW)))
+    return sorted((*row, rule and rule.name, rule.verdict if rule else by_graph[row[1]]) for *row, rule in located)
+
+
+def test_the_verdicts_of_a_linked_crawl_are_those_of_the_solved_equations(spark):
+    rng, rows = random.Random(11), []
+    hosts = [f"h{number}.{rng.choice(['com', 'net', 'org', 'org'])}" for number in range(40)]
+    for page_id in range(120):
+        url = f"http://{rng.choice(hosts)}/{rng.choice(['es', 'fr', 'en'])}/"
+        rows.append((page_id, url, f'<a href="https://{rng.choice(hosts)}/">'))
+    expected = solved_verdicts(rows, damping=0.4)
+    assert [row[:5] for row in rows_of(judge_pages(pages(spark, rows), URL_RULES, damping=0.4))] == expected
+    assert {verdict for *_, rule, verdict in expected if rule is None} == {ALLOW, BLOCK}
+
+
+def test_every_stored_page_has_its_solved_verdict(spark, stored):
+    rows = zip(*pq.read_table(f"{stored}/pages.parquet").to_pydict().values())
+    judged = [row[:5] for row in rows_of(page_verdicts(spark, stored))]
+    assert judged == solved_verdicts(rows, damping=0.85) and {row[4] for row in judged} == {ALLOW, BLOCK}
