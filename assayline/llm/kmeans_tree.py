@@ -54,17 +54,49 @@ class KMeansTree:
         return leaves
 
     def best_bins(self, query: np.ndarray) -> Iterator[int]:
-        """All leaves, lazily, the most promising first. The branches not taken wait in one priority queue."""
-        length, queue, queued = np.linalg.norm(query), [(0.0, 0, self.root)], 0
+        """All leaves, lazily, the most promising first."""
+        return (leaf for leaf, _ in self.promises(query))
+
+    def promises(self, query: np.ndarray) -> Iterator[tuple[int, float]]:
+        """The best bins, each with the least promise taken so far. Branches not taken wait in one priority queue."""
+        length, queue, queued, least = np.linalg.norm(query), [(-math.inf, 0, self.root)], 0, math.inf
         while queue:
-            node = heapq.heappop(queue)[2]
+            priority, _, node = heapq.heappop(queue)
+            least = min(least, -priority)
             if isinstance(node, int):
-                yield node
+                yield node, least
                 continue
             for promise, child in zip((node.centres @ query + length * node.reach).tolist(), node.children):
                 queued += 1
                 heapq.heappush(queue, (-promise, queued, child))
 
+    def bins_above(self, queries: np.ndarray, floors: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """The :meth:`promises` of many queries down to their ``floors``: each leaf, who visits it, and the promises."""
+        lengths = np.linalg.norm(queries, axis=1)
+        pending = [(self.root, np.arange(len(queries)), np.full(len(queries), math.inf))]
+        while pending:
+            node, rows, least = pending.pop()
+            if isinstance(node, int):
+                yield node, rows, least
+                continue
+            promises = np.minimum(node.centres @ queries[rows].T + np.outer(node.reach, lengths[rows]), least)
+            onward = zip(node.children, promises, promises >= floors[rows])
+            pending += [(child, rows[kept], own[kept]) for child, own, kept in onward if kept.any()]
+
+    def reach_from(self, centre: np.ndarray) -> float:
+        return _reach(self.root, centre)
+
+    def extend_reach(self, below_leaves: dict[int, float]) -> None:
+        """Let the promises allow for subtrees that hang below some leaves and reach this far."""
+
+        def extend(node: _Branch | int, centre: np.ndarray) -> float:
+            if isinstance(node, int):
+                return below_leaves.get(node, 0.0)
+            node.reach[:] = [extend(*pair) for pair in zip(node.children, node.centres)]
+            return _reach(node, centre)
+
+        extend(self.root, np.zeros(self.dimensions))
+
 
 def _k_means(points: np.ndarray, clusters: int, random: np.random.Generator) -> np.ndarray:
     """Up to ``clusters`` centres, each the nearest to at least one point."""

@@ -1,18 +1,25 @@
 """Approximate search for the largest inner products, in a k-means tree whose leaves are spread over the cluster.
 
-Only the tree's centres are broadcast. The leaves are packed into shards of bounded size, and a crowded leaf is dealt
-over several. Each query walks the tree best bin first and is sent to the shards of the leaves that it visits, where it
-is scored exactly against those leaves alone. How many leaves to visit is calibrated against brute force.
+Only the top of the tree, which is fitted to a sample, is broadcast. Its leaves are packed into shards of bounded size,
+and one that exceeds a shard is dealt over several. Wherever a leaf has too many rows, the task of its shard grows the
+tree on from all of them, down to *twigs* of the wanted size, and stores that subtree with the rows.
+
+Each query walks the top best bin first and is sent to the shards of the leaves that it visits. It goes on there for as
+long as a bin promises more than the best that it left behind, and is scored exactly against the twigs that it reaches.
+How many leaves to visit is calibrated against brute force.
 """
 
 import math
+import pickle
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,8 +30,8 @@ from assayline.scratch import materialize, materialize_counted
 
 _MIN_LEAF_POINTS = 8
 _SCORES_AT_ONCE = 2_000_000
-_QUERIES_AT_ONCE = 256
-_FOUND = "query_id long, vec_id long, score double, leaf int"
+_QUERIES_AT_ONCE, _QUERIES_PER_TASK = 256, 2048
+_FOUND = "query_id long, vec_id long, score double"
 
 
 @dataclass(frozen=True)
@@ -41,16 +48,25 @@ class VectorIndex:
     tree: KMeansTree
     layout: _Layout
     members: DataFrame
-    """Every usable vector, with its ``leaf`` and ``shard``."""
+    """Every usable vector, with its ``leaf``, ``shard`` and ``twig``. One row of a ``subtree`` carries it."""
+
+
+class _Meeting(NamedTuple):
+    """Some queries, by their rows, at the members of one twig."""
+
+    asking: np.ndarray
+    members: np.ndarray
+    promises: np.ndarray
 
 
 def build_index(
-    vectors: DataFrame, branching: int = 16, leaf_size: int = 64, sample_size: int = 50_000, shard_size: int = 8192
+    vectors: DataFrame, branching: int = 16, leaf_size: int = 64, sample_size: int = 50_000, shard_size: int = 65_536
 ) -> VectorIndex:
     """Index the ``embedding`` of every ``vec_id``, in a tree that is fitted to at most ``sample_size`` of them.
 
     Rows with a null id take no part, nor do vectors that are null, zero or have a null or non-finite component. Of
-    rows that repeat an id, the least vector counts. Short vectors are padded with zeros. Other columns are ignored.
+    rows that repeat an id, the least vector counts. Short vectors are padded with zeros. Other columns are ignored,
+    and an empty table gives an index in which nothing is found.
     """
     usable = materialize(_usable(vectors))
     count, dimensions = usable.agg(F.count("*"), F.max(F.size("embedding"))).first()
@@ -69,11 +85,17 @@ def build_index(
     places = pa.table({"leaf": np.arange(tree.leaves, dtype=np.int32), "first": layout.first, "shards": layout.shards})
     members = assigned.join(F.broadcast(vectors.sparkSession.createDataFrame(places)), "leaf")
     shard = F.col("first") + F.pmod(F.xxhash64("vec_id"), F.col("shards"))
-    return VectorIndex(tree, layout, members.select("vec_id", "embedding", "leaf", shard.alias("shard")))
+    members = members.select("vec_id", "embedding", "leaf", shard.alias("shard"))
+
+    grow = partial(_grow_subtrees, tree.dimensions, branching, leaf_size)
+    schema = f"{members.schema.toDDL()}, twig int, subtree binary, reach double"
+    grown = materialize(members.groupBy("shard").applyInArrow(lambda own: grow(own), schema))
+    tree.extend_reach(dict(grown.where("reach > 0").groupBy("leaf").agg(F.max("reach")).collect()))
+    return VectorIndex(tree, layout, grown)
 
 
 def nearest_neighbours(
-    index: VectorIndex, queries: DataFrame, k: int, recall: float = 0.95, probes: int = 256, block_size: int = 2048
+    index: VectorIndex, queries: DataFrame, k: int, recall: float = 0.95, probes: int = 256, block_size: int = 16_384
 ) -> DataFrame:
     """Each query's ``k`` best found: ``query_id``, ``rank`` from 1, ``vec_id`` and the exact inner product ``score``.
 
@@ -84,8 +106,8 @@ def nearest_neighbours(
     asked, count = materialize_counted(_usable(queries))
     visits = calibrate_visits(index, bounded_sample(asked, "vec_id", probes, seed=1).toArrow(), k, recall)
     shared = share(queries.sparkSession, (index.tree, index.layout))
-    schema = f"{asked.schema.toDDL()}, shard long, leaves array<int>"
-    spread = spread_work(asked, count, block_size)
+    schema = f"{asked.schema.toDDL()}, shard long, leaves array<int>, floor double, must_fill boolean"
+    spread = spread_work(asked, count, _QUERIES_PER_TASK)
     routed = materialize(spread.mapInArrow(lambda batches: _route(batches, visits, k, *shared()), schema))
 
     demand = routed.groupBy("shard").agg(F.ceil(F.count("*") / block_size).alias("blocks"))
@@ -101,26 +123,33 @@ def nearest_neighbours(
 def calibrate_visits(index: VectorIndex, probes: pa.Table, k: int, recall: float) -> int:
     """Widen the leaf visits until the probes' mean recall, less two standard errors, reaches ``recall``.
 
-    Visited leaves are searched exactly, so one brute-force pass gives the recall of every width: a true neighbour is
-    found as soon as its leaf has had its turn.
+    Visited twigs are searched exactly, so one brute-force pass gives the recall of every width: a true neighbour is
+    found as soon as its leaf has had its turn, and so have all leaves that promise more than its twig.
     """
     tree, ids = index.tree, probes["vec_id"].to_numpy()
     vectors = _matrix(probes["embedding"], tree.dimensions)
     shared = share(index.members.sparkSession, (ids, vectors))
 
-    def brute_force(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own_ids, own_vectors = shared()
-        for batch in batches:
-            everything = [(np.arange(len(own_ids)), np.arange(len(batch)))]
-            yield from _best(own_ids, own_vectors, pa.table(batch), everything, k).to_batches()
-
-    truth = _ranked(index.members.mapInArrow(brute_force, _FOUND), k)
-    true_leaves = dict(truth.groupBy("query_id").agg(F.collect_list("leaf")).collect())
-    turns = [
-        np.argsort(list(tree.best_bins(vector)))[true_leaves[probe]]
-        for probe, vector in zip(ids.tolist(), vectors)
-        if probe in true_leaves
-    ]
+    def brute_force(members: pa.Table) -> pa.Table:
+        own_ids, queries = shared()
+        everywhere = dict.fromkeys(members["leaf"].unique().to_pylist(), np.arange(len(queries)))
+        meetings = list(_meetings(members, everywhere, queries, np.full(len(queries), -np.inf)))
+        query, member, score = _best(own_ids, queries, members, meetings, k)
+        meeting_of = np.empty(len(members), np.int64)
+        for number, meeting in enumerate(meetings):
+            meeting_of[meeting.members] = number
+        promise = np.array([meetings[number].promises[own] for number, own in zip(meeting_of[member], query)])
+        found = {"query_id": own_ids[query], "vec_id": members["vec_id"].take(member), "score": score}
+        return pa.table(found | {"leaf": members["leaf"].take(member), "promise": promise})
+
+    def turns_of(vector: np.ndarray, neighbours: list[tuple[int, float]]) -> np.ndarray:
+        order, promised = map(np.array, zip(*tree.promises(vector)))
+        leaves, promises = map(np.array, zip(*neighbours))
+        return np.maximum(np.argsort(order)[leaves], np.searchsorted(-promised, -promises) - 1)
+
+    truth = _ranked(index.members.groupBy("shard").applyInArrow(brute_force, f"{_FOUND}, leaf int, promise double"), k)
+    places = dict(truth.groupBy("query_id").agg(F.collect_list(F.struct("leaf", "promise"))).collect())
+    turns = [turns_of(vector, places[probe]) for probe, vector in zip(ids.tolist(), vectors) if probe in places]
     visits = 1
     while visits < tree.leaves and turns:
         # A few probes that happen to agree must not pass for certainty, so one more is imagined to miss a neighbour.
@@ -159,47 +188,93 @@ def _pack_leaves(sizes: dict[int, int], leaves: int, shard_size: int) -> _Layout
     return layout
 
 
+def _grow_subtrees(dimensions: int, branching: int, leaf_size: int, members: pa.Table) -> pa.Table:
+    members = members.sort_by("vec_id")
+    vectors, subtrees = _matrix(members["embedding"], dimensions), [None] * len(members)
+    twigs, reaches = np.zeros(len(members), np.int32), np.zeros(len(members))
+    for rows in _grouped(members["leaf"].to_numpy(), np.arange(len(members))).values():
+        if len(rows) > 2 * leaf_size:
+            subtree = KMeansTree(vectors[rows], branching, leaf_size)
+            twigs[rows], subtrees[rows[0]] = subtree.assign(vectors[rows]), cloudpickle.dumps(subtree)
+            reaches[rows[0]] = subtree.reach_from(vectors[rows].mean(axis=0))
+    added = {"twig": twigs, "subtree": pa.array(subtrees, pa.binary()), "reach": reaches}
+    return pa.table([*members.columns, *added.values()], [*members.column_names, *added])
+
+
 def _route(
     batches: Iterator[pa.RecordBatch], visits: int, k: int, tree: KMeansTree, layout: _Layout
 ) -> Iterator[pa.RecordBatch]:
-    """One row for each query and shard, with the leaves to visit there."""
-
-    def visited(query: np.ndarray) -> Iterator[int]:
-        """The calibrated number of leaves, and further ones until they hold ``k`` vectors besides the query."""
-        candidates = 0
-        for turn, leaf in enumerate(tree.best_bins(query)):
-            if turn >= visits and candidates > k:
-                return
+    """One row for each query and shard, with the ``leaves`` to visit there and the promise that it leaves behind.
+
+    Beyond the calibrated number, leaves are visited until they hold ``k`` vectors besides the query. The shards of the
+    first leaves that do so ``must_fill`` the query's list.
+    """
+
+    def walk(query: np.ndarray) -> tuple[list[tuple[int, bool]], float]:
+        chosen, candidates = [], 0
+        for leaf, promise in tree.promises(query):
+            if len(chosen) >= visits and candidates > k:
+                return sorted(chosen), promise
+            chosen.append((leaf, candidates <= k))
             candidates += layout.sizes[leaf]
-            yield leaf
+        return sorted(chosen), -math.inf
 
     for batch in (some for whole in batches for some in pa.table(whole).to_batches(_QUERIES_AT_ONCE)):
-        chosen = [sorted(visited(query)) for query in _matrix(batch["embedding"], tree.dimensions)]
-        leaves = np.concatenate(chosen)
+        chosen, floors = zip(*map(walk, _matrix(batch["embedding"], tree.dimensions)))
+        leaves, needed = np.concatenate(chosen).T
         shards, copies = ranges(layout.first[leaves], layout.shards[leaves]), owners_of(layout.shards[leaves])
         rows = owners_of([len(own) for own in chosen])[copies]
         starts = np.union1d(run_starts(rows), run_starts(shards))
-        listed = pa.ListArray.from_arrays(np.append(starts, len(rows)), leaves[copies].astype(np.int32))
-        yield batch.take(rows[starts]).append_column("shard", pa.array(shards[starts])).append_column("leaves", listed)
+        added = {
+            "shard": shards[starts],
+            "leaves": pa.ListArray.from_arrays(np.append(starts, len(rows)), leaves[copies].astype(np.int32)),
+            "floor": np.array(floors)[rows[starts]],
+            "must_fill": np.logical_or.reduceat(needed[copies], starts),
+        }
+        yield pa.record_batch([*batch.take(rows[starts]).columns, *added.values()], [*batch.column_names, *added])
 
 
 def _search_shard(k: int, dimensions: int, visitors: pa.Table, members: pa.Table) -> pa.Table:
-    def by_leaf(leaves: np.ndarray, rows: np.ndarray) -> dict[int, np.ndarray]:
-        order = np.argsort(leaves, kind="stable")
-        starts = run_starts(leaves[order])
-        return dict(zip(leaves[order][starts].tolist(), np.split(rows[order], starts[1:])))
-
-    wanted = visitors["leaves"].combine_chunks()
-    asking = by_leaf(wanted.flatten().to_numpy(), wanted.value_parent_indices().to_numpy())
-    stored = by_leaf(members["leaf"].to_numpy(), np.arange(len(members)))
-    meetings = ((asking[leaf], rows) for leaf, rows in stored.items() if leaf in asking)
-    return _best(visitors["vec_id"].to_numpy(), _matrix(visitors["embedding"], dimensions), members, meetings, k)
+    ids, queries = visitors["vec_id"].to_numpy(), _matrix(visitors["embedding"], dimensions)
+    wanted, floors = visitors["leaves"].combine_chunks(), visitors["floor"].to_numpy()
+    asking = _grouped(wanted.flatten().to_numpy(), wanted.value_parent_indices().to_numpy())
+    meetings, met = list(_meetings(members, asking, queries, floors)), np.zeros(len(visitors))
+    for meeting in meetings:
+        met[meeting.asking] += len(meeting.members)
+    if (short := visitors["must_fill"].to_numpy() & (met <= k)).any():
+        meetings = _meetings(members, asking, queries, np.where(short, -np.inf, floors))
+    query, member, score = _best(ids, queries, members, meetings, k)
+    return pa.table({"query_id": ids[query], "vec_id": members["vec_id"].take(member), "score": score})
+
+
+def _meetings(
+    members: pa.Table, asking: dict[int, np.ndarray], queries: np.ndarray, floors: np.ndarray
+) -> Iterator[_Meeting]:
+    """The queries that are ``asking`` for each leaf, at those of its twigs that promise no less than their floors."""
+    twigs = members["twig"].to_numpy()
+    carriers = members.select(["leaf", "subtree"]).drop_null()
+    subtrees = dict(zip(carriers["leaf"].to_pylist(), carriers["subtree"]))
+    for leaf, rows in _grouped(members["leaf"].to_numpy(), np.arange(len(members))).items():
+        if (own := asking.get(leaf)) is None:
+            continue
+        if leaf in subtrees:
+            at_twig = _grouped(twigs[rows], rows)
+            for twig, some, promises in pickle.loads(subtrees[leaf].as_py()).bins_above(queries[own], floors[own]):
+                yield _Meeting(own[some], at_twig[twig], promises)
+        else:
+            yield _Meeting(own, rows, np.full(len(own), np.inf))
+
+
+def _grouped(keys: np.ndarray, rows: np.ndarray) -> dict[int, np.ndarray]:
+    order = np.argsort(keys, kind="stable")
+    starts = run_starts(keys[order])
+    return dict(zip(keys[order][starts].tolist(), np.split(rows[order], starts[1:])))
 
 
 def _best(
-    query_ids: np.ndarray, queries: np.ndarray, members: pa.Table, meetings: Iterable[tuple[np.ndarray, ...]], k: int
-) -> pa.Table:
-    """The ``k`` best members of each query, where each meeting pairs some queries with some members.
+    query_ids: np.ndarray, queries: np.ndarray, members: pa.Table, meetings: Iterable[_Meeting], k: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The ``k`` best members that each query meets: the rows of both, and their score.
 
     Matrix products round differently from place to place, so they only narrow the field. What lies within rounding
     of a query's ``k``-th best is scored again term by term, which gives equal vectors equal scores everywhere.
@@ -211,7 +286,7 @@ def _best(
     contends[_leading(alike, [ids], k + 1)] = True
     slack = 1e-9 * np.linalg.norm(queries, axis=1) * np.linalg.norm(vectors, axis=1).max(initial=0)
     top, close = np.full((len(queries), k), -np.inf), [np.empty((3, 0))]
-    for asking, rows in meetings:
+    for asking, rows, _ in meetings:
         rows = rows[contends[rows]]
         for some in np.array_split(asking, len(asking) * len(rows) // _SCORES_AT_ONCE + 1):
             scores = np.where(query_ids[some, None] == ids[rows], -np.inf, queries[some] @ vectors[rows].T)
@@ -223,8 +298,7 @@ def _best(
     query, member = (side[rough > (top[:, 0] - slack)[query]] for side in (query, member))
     exact = sum(queries[query, axis] * vectors[member, axis] for axis in range(queries.shape[1]))
     best = _leading(query, [-exact, ids[member]], k)
-    columns = [query_ids[query[best]], ids[member[best]], exact[best], members["leaf"].to_numpy()[member[best]]]
-    return pa.table(columns, ["query_id", "vec_id", "score", "leaf"])
+    return query[best], member[best], exact[best]
 
 
 def _leading(groups: np.ndarray, order: list[np.ndarray], count: int) -> np.ndarray:

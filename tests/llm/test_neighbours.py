@@ -46,6 +46,28 @@ def test_the_traversal_reaches_every_leaf_once_and_a_good_one_early():
     assert np.mean(turns) < tree.leaves / 20
 
 
+def test_many_queries_at_once_reach_the_bins_that_their_queues_give_above_a_floor():
+    points = clustered(2000)
+    tree = KMeansTree(points, branching=4, leaf_points=20)
+    queued = [list(tree.promises(query)) for query in points[:20]]
+    floors = np.array([own[3 * number][1] - 1e-9 for number, own in enumerate(queued)])
+    found = {(row, leaf) for leaf, rows, _ in tree.bins_above(points[:20], floors) for row in rows.tolist()}
+    assert found == {(row, leaf) for row, own in enumerate(queued) for leaf, promise in own if promise >= floors[row]}
+
+
+def test_bins_stay_small_on_an_input_far_larger_than_the_sample(spark):
+    vectors = clustered(20_000)
+    rows = embeddings(spark, enumerate(vectors.tolist()))
+    index = build_index(rows, leaf_size=16, sample_size=200)
+    keys = ["leaf"], ["leaf", "shard", "twig"]
+    leaves, twigs = (rows_of(index.members.groupBy(key).count(), "count") for key in keys)
+    assert np.median(leaves) > 300 and np.max(twigs) <= 32
+    found = nearest_neighbours(index, rows.where("vec_id % 50 = 0"), k=10)
+    assert recall_of(found, vectors, range(0, 20_000, 50), 10) >= 0.9
+    hasty = nearest_neighbours(index, rows.where("vec_id < 30"), k=100, recall=0.01)
+    assert recall_of(hasty, vectors, range(30), 100) >= 0.01
+
+
 def test_visits_widen_with_the_recall_asked_for(spark):
     rows = embeddings(spark, enumerate(clustered(3000).tolist()))
     index, probes = build_index(rows, leaf_size=16), rows.limit(200).toArrow()
