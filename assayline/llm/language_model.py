@@ -7,7 +7,7 @@ its own counts from the totals, so all of them take part and none is lost to the
 """
 
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -15,13 +15,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from assayline.llm.ngram_counts import Block, CountedCorpus, Counts, TrainingSize, count_ngrams
-from assayline.llm.texts import bounds_of, owners_of, segment_sums
+from assayline.llm.texts import bounds_of, owners_of, run_starts, segment_sums
 from assayline.scratch import materialize, releasing_shuffles
 
 _BUCKETS_PER_ORDER = 64
 # Only the ratios of a token's estimates bear on the weights. Held-out tokens are counted by the fourth root of each
 # estimate's ratio to the greatest, in 128 levels, which are 3% apart at the top and reach down to a billionth.
-_LEVELS, _ROOT = 128, 4
+_LEVELS = 128
 _MAX_ITERATIONS, _TOLERANCE = 1000, 1e-6
 
 
@@ -80,26 +80,32 @@ def _estimates(
 def _held_out_cells(block: Block, counts: list[Counts], size: TrainingSize) -> pa.Table:
     """How many training tokens have each bucket and estimates, once their own document is deleted from the counts."""
     owners = owners_of(block.lengths)
-    deleted = []
-    for order in counts:
-        _, places, own = np.unique(owners << 32 | order.places, return_inverse=True, return_counts=True)
-        deleted.append(order.totals - own[places])
+    deleted = [order.totals - _own_counts(order.places, owners) for order in counts]
     other_tokens = size.tokens - block.lengths[owners]
     buckets, estimates = _estimates(block, deleted, other_tokens, size.documents - 1, size.vocabulary)
-    trains = block.trains[owners]
-    cells, greatest = buckets[trains], np.max(estimates, axis=0)[trains]
+    cells, greatest = buckets, reduce(np.maximum, estimates)
     for estimate in estimates:
-        level = np.rint((estimate[trains] / greatest) ** (1 / _ROOT) * (_LEVELS - 1))
+        level = np.rint(np.sqrt(np.sqrt(estimate / greatest, dtype=np.float32)) * (_LEVELS - 1))
         cells = cells * _LEVELS + level.astype(np.int64)
-    cells, tokens = np.unique(cells, return_counts=True)
+    cells, tokens = np.unique(cells[block.trains[owners]], return_counts=True)
     return pa.table([*np.divmod(cells, _LEVELS ** len(estimates)), tokens], ["bucket", "cell", "tokens"])
 
 
+def _own_counts(places: np.ndarray, owners: np.ndarray) -> np.ndarray:
+    """How often each token's n-gram occurs in its own document. Most occur only once in the whole block."""
+    repeated, counts = np.flatnonzero((np.bincount(places) > 1)[places]), np.ones(len(places), np.int64)
+    keys = np.sort(places[repeated] << 32 | repeated)
+    tokens = keys & 0xFFFFFFFF
+    runs = np.diff(run_starts(keys - tokens + owners[tokens]), append=len(keys))
+    counts[tokens] = np.repeat(runs, runs)
+    return counts
+
+
 def _maximise(cells: pa.Table, order: int) -> pa.Table:
     """The weights of one bucket. One imagined token, shared evenly, keeps each usable weight above zero."""
     cells, bucket = cells.sort_by("cell"), cells["bucket"][0].as_py()
     levels = np.column_stack(np.unravel_index(cells["cell"].to_numpy(), [_LEVELS] * (order + 1)))
-    estimates, tokens = (levels / (_LEVELS - 1)) ** _ROOT, cells["tokens"].to_numpy()
+    estimates, tokens = (levels / (_LEVELS - 1)) ** 4, cells["tokens"].to_numpy()
     weights = even = _even_weights(bucket, order)
     for _ in range(_MAX_ITERATIONS):
         explained = weights * (tokens / (estimates @ weights) @ estimates) + even

@@ -6,13 +6,13 @@ totals, in the order in which it asked. All n-grams of a block for one bucket tr
 fills a third of the corpus is still sent only once per block.
 
 A word is its own key, and a longer n-gram has a hash of 128 bits. These keys outweigh the text, so the buckets are
-served in a few passes, each of which releases its shuffle files before the next begins.
+served in two passes, of which the first releases its shuffle files before the second begins.
 """
 
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import cached_property, partial, reduce
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
@@ -36,7 +36,7 @@ from assayline.scratch import materialize, releasing_shuffles
 
 # The code of the empty word, which no text can hold. It ends each text and stands before its first word.
 _END = 0
-_PASSES = 3
+_PASSES = 2
 
 
 @dataclass(frozen=True)
@@ -46,14 +46,14 @@ class Block:
     doc_ids: pa.Array
     trains: np.ndarray
     lengths: np.ndarray
-    words: pa.BinaryArray
+    words: list[bytes]
     tokens: np.ndarray
     """Places among the distinct ``words``."""
 
     @cached_property
     def word_hashes(self) -> np.ndarray:
         """Two rows of 64 bits: the high lane, which chooses the bucket, and the low lane."""
-        digests = b"".join(map(xxh3_128_digest, self.words.to_numpy(zero_copy_only=False)))
+        digests = b"".join(map(xxh3_128_digest, self.words))
         return np.frombuffer(digests, "<u8").reshape(-1, 2).T.copy()
 
     def preceding(self, values: np.ndarray, at_start: int) -> np.ndarray:
@@ -62,21 +62,22 @@ class Block:
         shifted[bounds_of(self.lengths)[:-1]] = at_start
         return shifted
 
-    def hashes(self, n: int, lane: int, at: np.ndarray | slice = slice(None)) -> np.ndarray:
-        """One lane of the hashes of the n-grams that end at some tokens."""
-        columns = [self.tokens]
-        while len(columns) < n:
-            columns.insert(0, self.preceding(columns[0], _END))
-        words = (self.word_hashes[lane][column[at]] for column in columns)
-        return reduce(lambda start, last: _scrambled(start) + last, words)
+    def hashes(self, n: int, lane: int) -> np.ndarray:
+        """One lane of the hashes of the n-grams that end at each token."""
+        hashes = words = self.word_hashes[lane][self.tokens]
+        for _ in range(n - 1):
+            hashes = _scrambled(self.preceding(hashes, self.word_hashes[lane][_END])) + words
+        return hashes
 
     def word_order(self) -> np.ndarray:
-        return np.argsort(self.word_hashes[0], kind="stable")
+        return _ascending(self.word_hashes[0])
 
     def places(self, n: int) -> tuple[np.ndarray, int]:
         """Which distinct n-gram, in the order of their hashes, ends at each token; and how many there are."""
         if n == 1:
-            return np.argsort(self.word_order())[self.tokens], len(self.words)
+            ranks = np.empty(len(self.words), np.int64)
+            ranks[self.word_order()] = np.arange(len(ranks))
+            return ranks[self.tokens], len(ranks)
         firsts, places = _distinct(self.hashes(n, 0), self.hashes(n, 1))
         return places, len(firsts)
 
@@ -190,7 +191,7 @@ def _encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _decoded(row: pa.RecordBatch) -> Block:
     codes = np.frombuffer(row["codes"][0].as_buffer(), np.uint8).reshape(4, -1).T.ravel().view("<u4")
     trains, lengths = (row[name][0].values.to_numpy(zero_copy_only=False) for name in ("trains", "lengths"))
-    words = pc.split_pattern(row["vocabulary"], " ").flatten()
+    words = row["vocabulary"][0].as_py().split(b" ")
     return Block(row["doc_ids"][0].values, trains, lengths, words, codes.astype(np.intp))
 
 
@@ -198,7 +199,7 @@ def _word_questions(block: Block, buckets: int) -> dict:
     order = block.word_order()
     counts = np.bincount(block.tokens[np.repeat(block.trains, block.lengths)], minlength=len(order))[order]
     asked, bounds = _by_bucket(block.word_hashes[0][order], buckets)
-    keys = pc.binary_join(pa.ListArray.from_arrays(bounds, block.words.take(order)), b" ")
+    keys = pc.binary_join(pa.ListArray.from_arrays(bounds, pa.array(block.words, pa.binary()).take(order)), b" ")
     return {"bucket": asked, "keys": keys, "counts": _to_varints(counts, bounds)}
 
 
@@ -211,7 +212,7 @@ def _equal_words(keys: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def _ngram_questions(block: Block, n: int, buckets: int, turn: int, turns: int) -> dict:
     high = block.hashes(n, 0)
     due = np.flatnonzero(_bucket_of(high, buckets) * turns // buckets == turn)
-    high, low = high[due], block.hashes(n, 1, due)
+    high, low = high[due], block.hashes(n, 1)[due]
     firsts, places = _distinct(high, low)
     counts = np.bincount(places[np.repeat(block.trains, block.lengths)[due]], minlength=len(firsts))
     asked, bounds = _by_bucket(high[firsts], buckets)
@@ -235,7 +236,7 @@ def _distinct(high: np.ndarray, low: np.ndarray) -> tuple[np.ndarray, np.ndarray
         changed[1:] = ordered[1:] != ordered[:-1]
         return changed
 
-    order = np.argsort(high)
+    order = _ascending(high)
     is_first = changes(high)
     if (changes(low) & ~is_first).any():
         order = np.lexsort([low, high])
@@ -245,6 +246,14 @@ def _distinct(high: np.ndarray, low: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return order[is_first], places
 
 
+def _ascending(hashes: np.ndarray) -> np.ndarray:
+    """A stable ``argsort``. A plain sort, with the positions in the lowest bits, does nearly all of it much faster."""
+    bits = len(hashes).bit_length()
+    packed = np.sort(hashes >> bits << bits | np.arange(len(hashes), dtype=np.uint64))
+    nearly = (packed & (1 << bits) - 1).view(np.int64)
+    return nearly[np.argsort(hashes[nearly], kind="stable")]
+
+
 def _bucket_of(high: np.ndarray, buckets: int) -> np.ndarray:
     """The top bits choose, so answers in the order of buckets are in the order of hashes."""
     return ((high >> 32) * buckets >> 32).view(np.int64)
@@ -281,7 +290,9 @@ def _from_varints(data: np.ndarray) -> np.ndarray:
 
 
 def _scrambled(hashes: np.ndarray) -> np.ndarray:
-    """The output function of SplitMix64."""
-    hashes = (hashes ^ hashes >> 30) * 0xBF58476D1CE4E5B9
-    hashes = (hashes ^ hashes >> 27) * 0x94D049BB133111EB
-    return hashes ^ hashes >> 31
+    """The output function of SplitMix64, applied in place."""
+    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+        hashes ^= hashes >> shift
+        hashes *= factor
+    hashes ^= hashes >> 31
+    return hashes
