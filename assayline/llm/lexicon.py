@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from assayline.llm.bounded import share
 from assayline.llm.term_trie import MAX_EDITS, MAX_TERM_LETTERS, Term, TermTrie
 from assayline.llm.texts import Words, byte_class, map_text_batches, split_words
-from assayline.scratch import materialize, materialize_counted
+from assayline.scratch import materialize, materialize_counted, releasing_shuffles
 
 _WORD_BYTES = byte_class(rb"[0-9a-z\x80-\xff]")
 _QUOTATION_MARKS = "[“”„«»]"
@@ -88,7 +88,8 @@ def learn_lexicon(
 
     Nothing is cut to fit: more than ``max_terms`` terms or ``max_harmless`` harmless words raise an error.
     """
-    vocabulary = materialize(_sightings(examples))
+    with releasing_shuffles(examples.sparkSession):
+        vocabulary = materialize(_sightings(examples))
     size, toxic, clean = vocabulary.agg(F.count("*"), F.sum("toxic"), F.sum("clean")).first()
     if not (toxic and clean):
         return Lexicon(known_terms or {})
@@ -126,11 +127,9 @@ def _sightings(examples: DataFrame) -> DataFrame:
     Copies, near copies and repeated lines keep at least one neighbour, so they cannot make a word look telling.
     """
     schema = "word string, is_toxic boolean, before long, after long, first_text long, last_text long"
-    by_predecessor = (
-        map_text_batches(examples, _neighbours, schema)
-        .groupBy("word", "is_toxic", "before")
-        .agg(F.min("after").alias("after"), *_text_range())
-    )
+    seen = map_text_batches(examples, _neighbours, schema).groupBy("word", "is_toxic", "before")
+    # Stored, so that the largest shuffle is released before the next is written.
+    by_predecessor = materialize(seen.agg(F.min("after").alias("after"), *_text_range()).drop("before"), "zstd")
     is_toxic = F.col("is_toxic")
     return (
         by_predecessor.groupBy("word", "is_toxic", "after")
