@@ -25,7 +25,7 @@ _LETTERS_FOR_EDITS = (5, 9)
 _EDIT_DISCOUNT = 0.8
 _STEM_LETTERS = range(4, 13)
 _MIN_STEM_FORMS = 3
-_MIN_RELIABILITY = 0.25
+_MIN_RELIABILITY, _MISSPELLED_SHARE = 0.25, 0.1
 # Learning tries out one edit for terms of this many letters too.
 _LETTERS_FOR_TRIED_EDIT = 3
 
@@ -101,11 +101,7 @@ def learn_lexicon(
     tried = {(term, 1): 1.0 for term in terms if len(term.removesuffix("*")) >= _LETTERS_FOR_TRIED_EDIT}
     near = materialize(_near_misses(vocabulary, Lexicon(terms, reliability=tried)))
     innocent = (F.col("clean") >= 2) & (F.col("toxic") * worth < F.col("clean"))
-    support = F.sum("toxic") * worth + 1
-    rate = support / (support + F.sum("clean"))
-    # A word that some term matches as it stands is no misspelling of another.
-    rates = near.where(~innocent).join(near.where("edits = 0"), "word", "left_anti").groupBy("term", "edits")
-    rates = materialize(rates.agg(F.when(rate >= _MIN_RELIABILITY, rate).otherwise(0).alias("rate")))
+    rates = materialize(_reliabilities(near.where(~innocent), worth))
     harmless = near.where(innocent).join(rates.where("rate = 0"), ["term", "edits"], "left_anti").select("word")
     return Lexicon(
         terms,
@@ -114,6 +110,22 @@ def learn_lexicon(
     )
 
 
+def _reliabilities(matches: DataFrame, worth: float) -> DataFrame:
+    """For each ``term`` and number of ``edits``, the ``rate`` of its near misses that are abuse; 0 if that is low.
+
+    A word that some term matches as it stands is no misspelling of another. The labelled texts may hold no misspellings
+    at all, so a share of the term's own uses is added to those seen, unless it is too short for that benefit.
+    """
+    exact = matches.where("edits = 0")
+    is_long = F.length(F.rtrim("term", F.lit("*"))) >= _LETTERS_FOR_EDITS[0]
+    expected = exact.where(is_long).groupBy("term").agg((F.sum("toxic") * _MISSPELLED_SHARE).alias("expected"))
+    missed = matches.join(exact, "word", "left_anti").groupBy("term", "edits")
+    seen = missed.agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")).join(expected, "term", "left")
+    support = (F.col("toxic") + F.coalesce("expected", F.lit(0))) * worth + 1
+    rate = support / (support + F.col("clean"))
+    return seen.select("term", "edits", F.when(rate >= _MIN_RELIABILITY, rate).otherwise(0).alias("rate"))
+
+
 def _at_most(rows: DataFrame, limit: int, name: str) -> pa.Table:
     stored, count = materialize_counted(rows)
     if count > limit:
