@@ -5,7 +5,7 @@ leave. A rotation keeps distances, and two remainders are at least as far apart
 distance between two sketches never exceeds that between their vectors. Only the centroids that this bound cannot rule
 out are measured, in integers. The axes therefore decide how much work is done, and never the result.
 
-A round is one scan of the stored vectors. They are never shuffled: each task sends one sum per centroid.
+A pass is one scan of the stored vectors. They are never shuffled: each task sends one sum per centroid.
 """
 
 import hashlib
@@ -62,7 +62,7 @@ class Clustering:
 def cluster_vectors(
     embeddings: DataFrame,
     clusters: int,
-    rounds: int,
+    passes: int,
     dimensions: int,
     scale: int = 256,
     seed: int = 0,
@@ -71,16 +71,16 @@ def cluster_vectors(
     """Cluster every ``embedding`` that has exactly ``dimensions`` components, none of them null or non-finite.
 
     A component ``x`` becomes ``floor(scale * x)``. The centroids start as the vectors with the smallest SHA-256 of
-    ``<seed>:<vec_id>``. A round gives each vector to its nearest centroid, the smaller number if they tie, and moves
+    ``<seed>:<vec_id>``. A pass gives each vector to its nearest centroid, the smaller number if they tie, and moves
     each centroid to the mean of its vectors, rounded down; one without any stays. The last assignment follows the last
-    round. Sketches have as many axes as carry the share ``explained`` of the variance of all vectors.
+    pass. Sketches have as many axes as carry the share ``explained`` of the variance of all vectors.
 
     Repeated rows count and are returned again, a row with a null id is the last to start a centroid, and other columns
     are ignored. With fewer vectors than ``clusters`` each starts one, and an empty table gives neither members nor
     centroids. Components too large for exact 64-bit distances raise an error.
     """
-    if clusters < 1 or rounds < 0 or dimensions < 1 or not 0 <= explained <= 1:
-        raise ValueError("clusters and dimensions must be positive, rounds not negative, and explained a share")
+    if clusters < 1 or passes < 0 or dimensions < 1 or not 0 <= explained <= 1:
+        raise ValueError("clusters and dimensions must be positive, passes not negative, and explained a share")
     kept = embeddings.select("vec_id", "embedding").where(is_finite("embedding") & (F.size("embedding") == dimensions))
     vectors = kept.select("vec_id", quantised("embedding", scale).alias("vector"))
     axes = principal_axes(vectors, dimensions, explained)
@@ -89,7 +89,7 @@ def cluster_vectors(
     lot = F.sha2(F.concat(F.lit(f"{seed}:"), F.col("vec_id").cast("string")), 256)
     starts = stored.orderBy(lot.asc_nulls_last(), "vector").limit(clusters).select("vector").collect()
     centroids = np.array([row.vector for row in starts], np.int64).reshape(-1, dimensions)
-    for _ in range(rounds):
+    for _ in range(passes):
         centroids, before = _moved(stored, centroids, axes), centroids
         if np.array_equal(centroids, before):
             break

@@ -144,7 +144,7 @@ def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each embedding's cluster among 40 after five passes of k-means, with that cluster's inertia and the total."""
-    clustering = cluster_vectors(read_corpus_table(spark, data_dir, "embeddings"), 40, rounds=5, dimensions=64, seed=2)
+    clustering = cluster_vectors(read_corpus_table(spark, data_dir, "embeddings"), 40, passes=5, dimensions=64, seed=2)
     # There is one row per centroid, so the window and the broadcast are small.
     clusters = clustering.clusters().withColumn("inertia", F.sum("cluster_inertia").over(Window.partitionBy(F.lit(0))))
     return clustering.members.join(F.broadcast(clusters), "cluster").select(

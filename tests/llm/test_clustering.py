@@ -20,7 +20,7 @@ def sha256(text: str) -> str:
     return hashlib.sha256(text.encode()).hexdigest()
 
 
-def plain_k_means(rows, clusters, rounds, seed=0):
+def plain_k_means(rows, clusters, passes, seed=0):
     """Every distance, in Python's own integers. Gives ``(vec_id, cluster, distance)`` and the centroids."""
     points = [(vec_id, [math.floor(256 * x) for x in vector]) for vec_id, vector in rows]
     centroids = [vector for _, vector in sorted((sha256(f"{seed}:{key}"), vector) for key, vector in points)][:clusters]
@@ -28,7 +28,7 @@ def plain_k_means(rows, clusters, rounds, seed=0):
     def nearest(vector):
         return min((sum((a - b) ** 2 for a, b in zip(vector, own)), at) for at, own in enumerate(centroids))[::-1]
 
-    for _ in range(rounds):
+    for _ in range(passes):
         assigned = [nearest(vector)[0] for _, vector in points]
         for cluster in set(assigned):
             own = [vector for (_, vector), chosen in zip(points, assigned) if chosen == cluster]
@@ -46,8 +46,8 @@ def blobs(count: int) -> list[tuple]:
 @pytest.mark.parametrize("explained", [0, 0.9, 1])
 def test_the_axes_change_the_work_and_never_the_result(spark, explained):
     rows = blobs(400)
-    found = cluster_vectors(embeddings(spark, rows), 12, rounds=3, dimensions=24, explained=explained)
-    members, centroids = plain_k_means(rows, 12, rounds=3)
+    found = cluster_vectors(embeddings(spark, rows), 12, passes=3, dimensions=24, explained=explained)
+    members, centroids = plain_k_means(rows, 12, passes=3)
     assert rows_of(found.members.drop("verified")) == members and found.centroids.tolist() == centroids
     assert np.mean(rows_of(found.members, "verified")) < {0: 6, 0.9: 3, 1: 1.1}[explained]
 
@@ -75,31 +75,31 @@ def test_rounded_sketches_lose_no_tie(offset):
 def test_ties_repeats_empty_clusters_and_unusable_rows(spark):
     usable = [(vec_id, [-0.01, 0.0]) for vec_id in range(6)] + [(6, [0.0, 0.0]), *[(7, [-0.5, -0.013])] * 2]
     unusable = [None, [], [1.0], [1.0, 2.0, 3.0], [None, 1.0], [math.nan, 1.0], [1.0, -math.inf]]
-    found = cluster_vectors(embeddings(spark, usable + list(enumerate(unusable, 8))), 5, rounds=2, dimensions=2)
-    members, centroids = plain_k_means(usable, 5, rounds=2)
+    found = cluster_vectors(embeddings(spark, usable + list(enumerate(unusable, 8))), 5, passes=2, dimensions=2)
+    members, centroids = plain_k_means(usable, 5, passes=2)
     sizes = Counter(cluster for _, cluster, _ in members)
     assert rows_of(found.members.drop("verified")) == members and len(sizes) < 5
     assert rows_of(found.clusters(), "cluster", "centroid", "size") == [(n, centroids[n], sizes[n]) for n in range(5)]
 
 
 def test_fewer_vectors_than_clusters_and_a_null_id(spark):
-    found = cluster_vectors(embeddings(spark, [(None, [1.0]), (1, [2.0])]), 40, rounds=1, dimensions=1)
+    found = cluster_vectors(embeddings(spark, [(None, [1.0]), (1, [2.0])]), 40, passes=1, dimensions=1)
     assert rows_of(found.members.drop("verified")) == [(None, 1, 0), (1, 0, 0)]
 
 
 def test_an_empty_table(spark):
-    found = cluster_vectors(embeddings(spark, []), 3, rounds=2, dimensions=4)
+    found = cluster_vectors(embeddings(spark, []), 3, passes=2, dimensions=4)
     assert found.members.isEmpty() and found.clusters().isEmpty()
 
 
 def test_components_that_would_overflow_are_refused(spark):
     with pytest.raises(Exception, match="lower the scale"):
-        cluster_vectors(embeddings(spark, [(1, [1e30])]), 1, rounds=1, dimensions=1)
+        cluster_vectors(embeddings(spark, [(1, [1e30])]), 1, passes=1, dimensions=1)
 
 
 def test_the_stored_embeddings(spark, stored):
     rows = zip(*pq.read_table(f"{stored}/embeddings.parquet", columns=["vec_id", "embedding"]).to_pydict().values())
-    members, centroids = plain_k_means(rows, 40, rounds=5, seed=2)
+    members, centroids = plain_k_means(rows, 40, passes=5, seed=2)
     inertia = [sum(distance for _, own, distance in members if own == cluster) for cluster in range(40)]
     assert rows_of(embedding_clusters(spark, stored)) == [
         (vec_id, cluster, distance, inertia[cluster], sum(inertia), sha256(",".join(map(str, centroids[cluster]))))
