@@ -20,14 +20,13 @@ from assayline.operators.stacking import stack
 from assayline.operators.validation import row_faults
 from assayline.plans.loading.feed_load import Targets, load_feed
 from assayline.plans.parsing.enrollment import decode_forms, form_rows
-from assayline.plans.parsing.instruments import NO_FEED, UNROUTED, feed_rows, instrument_items
-from assayline.plans.parsing.reader_pieces import export_items
-from assayline.plans.parsing.routing import names_feed
+from assayline.plans.parsing.instruments import NO_FEED, UNROUTED, feed_rows
+from assayline.plans.parsing.listed_files import listed_items
 from assayline.scratch import materialize, releasing_scratch
 from assayline.sinks.archive import Archive
 from assayline.sinks.audit import AuditLog
 from assayline.sinks.quarantine import quarantined_files
-from assayline.sources.inbox import FILE_VERSION, list_inbox, read_inbox, with_text
+from assayline.sources.inbox import FILE_VERSION, list_inbox, read_inbox
 from assayline.sources.pdf_marks import Decoder, decode_pages
 from assayline.sources.pieces import PIECE_BYTES
 from assayline.storage import qualify
@@ -47,24 +46,16 @@ def run_instrument_inbox(
     (parsed, rejected or unrouted), its ``loaded_rows`` and ``quarantined_rows``, and its ``archive_name``.
 
     A reader export of more than ``piece_bytes`` is shared among tasks; if it is rejected, its content is found in the
-    archive and not in the quarantine. With ``quoted_breaks``, quoted fields may hold line ends and all files are read
-    whole, since no piece could tell whether it begins within quotes.
+    archive and not in the quarantine. With ``quoted_breaks``, quoted fields may hold line ends.
     """
     audit = AuditLog(targets.audit, run_at)
 
-    def parse(listing: DataFrame) -> DataFrame:
-        is_large = names_feed(READER) & ~names_feed(PLATE) & (F.col("size_bytes") > piece_bytes)
-        if quoted_breaks or listing.where(is_large).isEmpty():
-            return instrument_items(with_text(read_inbox(listing, root)), quoted_breaks)
-        whole = instrument_items(with_text(read_inbox(listing.where(~is_large), root)))
-        return stack(whole, export_items(listing.where(is_large), root, piece_bytes))
-
     def load(items: DataFrame, feed: Feed, *also_quarantined: str) -> list[DataFrame]:
         rejected = quarantined_files(items.where(F.col("feed").isin(feed.name, *also_quarantined)), "file_path")
         return load_feed(feed_rows(items, feed), feed, "file_path", targets.feeds[feed.name], audit, rejected)
 
     def load_both() -> DataFrame:
-        items = materialize(parse(list_inbox(folders, TEXT_SUFFIX, root)))
+        items = materialize(listed_items(list_inbox(folders, TEXT_SUFFIX, root), root, quoted_breaks, piece_bytes))
         books = side_by_side(folders.sparkSession, partial(load, items, PLATE, NO_FEED), partial(load, items, READER))
         return _with_workbooks(consumed_files(items, [PLATE, READER], root), books[0] + books[1])
 

@@ -20,14 +20,12 @@ from assayline.scratch import materialize
 from assayline.sources.inbox import with_text
 from assayline.sources.pieces import PIECE_BYTES, cut_files, read_pieces
 
-_PIECE = ("file_path", "size_bytes", "piece_no", "start", "end")
-
 
 class FoldedExports(NamedTuple):
     samples: DataFrame
-    """``file_path``, ``block_no``, the block's ``start_line`` and ``start_byte``, and its values."""
+    """The file's columns, ``block_no``, the block's ``start_line`` and ``start_byte``, and its values."""
     rejected: DataFrame
-    """``file_path`` and ``reason``."""
+    """The file's columns and the ``reason``."""
 
 
 def fold_export_files(files: DataFrame, root: str, piece_bytes: int = PIECE_BYTES) -> FoldedExports:
@@ -37,24 +35,23 @@ def fold_export_files(files: DataFrame, root: str, piece_bytes: int = PIECE_BYTE
     fails if a piece has been rewritten since this call.
     """
     ranges = cut_files(files, root, piece_bytes, READER_EXPORT.skipped_lines)
-    pieces = materialize(_in_context(_summaries(ranges, root)))
+    pieces = materialize(_in_context(_summaries(ranges, root), ranges.columns))
     sound = read_pieces(pieces.where("reason IS NULL").drop("reason"), root)
     changed = F.raise_error(F.concat("file_path", F.lit(" changed while it was read")))
     unchanged = F.when(F.crc32("content") == F.col("checksum"), F.col("content")).otherwise(changed)
     blocks = finished_blocks(_with_records(sound.withColumn("content", unchanged)), READER_EXPORT.block_size)
     first = F.get("block", 0)
     place = first["line_no"].alias("start_line"), first["byte"].alias("start_byte")
-    folded = pivot_blocks(blocks.select("file_path", READER.item, "block"), READER_EXPORT)
-    samples = folded.select("file_path", READER.item, *place, *READER.columns)
-    return FoldedExports(samples, pieces.select("file_path", "reason").dropna().distinct())
+    folded = pivot_blocks(blocks.select(*files.columns, READER.item, "block"), READER_EXPORT)
+    samples = folded.select(*files.columns, READER.item, *place, *READER.columns)
+    return FoldedExports(samples, pieces.where("reason IS NOT NULL").select(*files.columns, "reason").distinct())
 
 
 def export_items(files: DataFrame, root: str, piece_bytes: int = PIECE_BYTES) -> DataFrame:
     """The listed exports as :func:`~assayline.plans.parsing.instruments.instrument_items`, but without ``content``."""
     samples, rejected = fold_export_files(files, root, piece_bytes)
-    rows = samples.select("file_path", F.struct(READER.item, *READER.columns).alias(READER.name))
-    items = stack(files.join(rows, "file_path"), files.join(rejected, "file_path", "left"))
-    return items.withColumn("feed", F.lit(READER.name))
+    rows = samples.select(*files.columns, F.struct(READER.item, *READER.columns).alias(READER.name))
+    return stack(rows, files.join(rejected, files.columns, "left")).withColumn("feed", F.lit(READER.name))
 
 
 def _with_records(pieces: DataFrame) -> DataFrame:
@@ -75,10 +72,10 @@ def _summaries(pieces: DataFrame, root: str) -> DataFrame:
     read = _with_records(read_pieces(pieces, root).withColumn("first_line", first_line))
     figures = {"line_count": F.array_size("line_starts"), "checksum": F.crc32("content")}
     figures |= segment_summary(F.col("records"), READER_EXPORT)
-    return read.withColumns(figures).select(*_PIECE, "first_line", *figures)
+    return read.withColumns(figures).select(*pieces.columns, "first_line", *figures)
 
 
-def _in_context(summaries: DataFrame) -> DataFrame:
+def _in_context(summaries: DataFrame, kept: list[str]) -> DataFrame:
     earlier = in_segment_order("file_path").rowsBetween(Window.unboundedPreceding, -1)
     shift = F.col("lines_before") - F.col("first_line")
     tail = F.transform("tail", lambda record: record.withField("line_no", record["line_no"] + shift))
@@ -92,4 +89,4 @@ def _in_context(summaries: DataFrame) -> DataFrame:
     unreadable = F.bool_or(F.col("count").isNull()).over(Window.partitionBy("file_path"))
     reason = F.when(unreadable, "unreadable").otherwise(F.col("reason")).alias("reason")
     context = with_context(numbered, "file_path", READER_EXPORT)
-    return context.select(*_PIECE, "first_line", "checksum", "offset", "before", reason)
+    return context.select(*kept, "first_line", "checksum", "offset", "before", reason)

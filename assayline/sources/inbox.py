@@ -1,5 +1,6 @@
 """Drop folders as a source of deliveries."""
 
+import math
 from collections.abc import Iterable, Iterator
 from datetime import UTC, datetime
 from itertools import islice
@@ -111,24 +112,32 @@ def read_inbox(listing: DataFrame, root: str) -> DataFrame:
     return spread_files(listing).mapInArrow(lambda batches: read_listed(root, batches), FILE_COLUMNS)
 
 
-def read_listed(root: str, listing: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One task's share of :func:`read_inbox`, a bounded number of bytes at a time."""
+def read_listed(root: str, listing: Iterable[pa.RecordBatch], most_bytes: float = math.inf) -> Iterator[pa.RecordBatch]:
+    """One task's share of :func:`read_inbox`, a little at a time. Files of over ``most_bytes`` are not opened."""
 
     def content_of(file: dict) -> bytes | None:
         try:
-            return read_bytes(join(root, file["file_path"]))
+            return read_bytes(join(root, file["file_path"])) if file["size_bytes"] <= most_bytes else None
         except (FileNotFoundError, PermissionError):
             return None
 
-    def is_as_listed(file: dict) -> bool:
-        return _version(file["file_path"], describe(join(root, file["file_path"]))) == file
-
     for batch in listing:
         portions = batch["size_bytes"].to_numpy().cumsum() // _BYTES_PER_BATCH
         for portion in (batch.filter(portions == number) for number in np.unique(portions)):
-            files = portion.to_pylist()
-            read = portion.append_column("content", pa.array(map(content_of, files), pa.binary()))
-            yield read.filter(list(map(is_as_listed, files)))
+            read = portion.append_column("content", pa.array(map(content_of, portion.to_pylist()), pa.binary()))
+            yield _unchanged(root, read)
+
+
+def still_as_listed(listing: DataFrame, root: str) -> DataFrame:
+    """The listed files that have neither vanished nor changed since."""
+    root = qualify(listing.sparkSession, root)
+    return materialize(listing.mapInArrow(lambda batches: (_unchanged(root, own) for own in batches), listing.schema))
+
+
+def _unchanged(root: str, files: pa.RecordBatch) -> pa.RecordBatch:
+    listed = files.select(FILE_VERSION).to_pylist()
+    same = [_version(file["file_path"], describe(join(root, file["file_path"]))) == file for file in listed]
+    return files.filter(pa.array(same, pa.bool_()))
 
 
 def with_text(files: DataFrame) -> DataFrame:

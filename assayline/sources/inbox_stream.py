@@ -10,6 +10,7 @@ the last one, and the consumer must move those files away before its batch ends.
 """
 
 import json
+import math
 import uuid
 from collections import deque
 from collections.abc import Iterable, Iterator, Sequence
@@ -17,15 +18,17 @@ from dataclasses import asdict, dataclass
 from itertools import cycle
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
 
 from assayline import storage
-from assayline.sources.inbox import FILE_COLUMNS, LISTING, read_listed, wanted_entries, with_details
+from assayline.sources.inbox import FILE_COLUMNS, LISTING, LISTING_COLUMNS, read_listed, wanted_entries, with_details
 
 BATCH_BYTES = 16 << 30
 
 _PORTION_BYTES, _PORTION_FILES = 64 << 20, 1000
+_NO_CLAIM = {"claim": 0, "id": None}
 
 
 @dataclass(frozen=True)
@@ -35,37 +38,46 @@ class Claims:
     folder: str
 
     def latest(self) -> dict:
-        """Its ``offset``, and the paths of its ``portions``; none once it is released."""
+        """Its ``offset``, its number of ``portions``, which is 0 once it is released, and its ``largest`` file size."""
         if not storage.exists(self._path):
-            return {"offset": {"claim": 0, "id": None}, "portions": []}
+            return {"offset": _NO_CLAIM, "portions": 0, "largest": 0}
         return json.loads(storage.read_bytes(self._path))
 
     def is_open(self) -> bool:
-        return bool(self.latest()["portions"])
+        return self.latest()["portions"] > 0
 
-    def make(self, portions: Iterable[list[dict]]) -> str | None:
-        """Claim the files, if there are any, and return the new folder that lists them."""
-        offset = {"claim": self.latest()["offset"]["claim"] + 1, "id": uuid.uuid4().hex}
-        folder, paths = storage.join(self.folder, "{claim:08d}-{id}".format(**offset)), []
+    def make(self, portions: Iterable[list[dict]]) -> bool:
+        """Claim the files, and say whether there were any."""
+        offset, count, largest = {"claim": self.latest()["offset"]["claim"] + 1, "id": uuid.uuid4().hex}, 0, 0
         for files in portions:
-            paths.append(storage.join(folder, f"{len(paths)}.arrow"))
-            with storage.create_file(paths[-1]) as sink, pa.ipc.new_stream(sink, LISTING) as writer:
-                writer.write_batch(pa.RecordBatch.from_pylist(files, LISTING))
-        if paths:
-            self._store(offset, paths)
-        return folder if paths else None
+            with storage.create_file(self.portion(offset, count)) as sink:
+                pq.write_table(pa.Table.from_pylist(files, LISTING), sink)
+            count, largest = count + 1, max(largest, *(file["size_bytes"] for file in files))
+        if count:
+            self._store({"offset": offset, "portions": count, "largest": largest})
+        return count > 0
 
     def release(self) -> None:
         """Say that the claimed files need not be read again."""
-        self._store(self.latest()["offset"], [])
+        self._store(self.latest() | {"portions": 0})
+
+    def listing(self, spark: SparkSession) -> DataFrame:
+        """The files of the open claim, without their content."""
+        return spark.read.schema(LISTING_COLUMNS).parquet(self.folder_of(self.latest()["offset"]))
+
+    def folder_of(self, offset: dict) -> str:
+        return storage.join(self.folder, "{claim:08d}-{id}".format(**offset))
+
+    def portion(self, offset: dict, number: int) -> str:
+        return storage.join(self.folder_of(offset), f"{number}.parquet")
 
     @property
     def _path(self) -> str:
         return storage.join(self.folder, "latest.json")
 
-    def _store(self, offset: dict, portions: list[str]) -> None:
+    def _store(self, claim: dict) -> None:
         with storage.create_file(self._path) as sink:
-            sink.write(json.dumps({"offset": offset, "portions": portions}).encode())
+            sink.write(json.dumps(claim).encode())
 
 
 @dataclass(frozen=True)
@@ -78,6 +90,8 @@ class Watch:
     recursive: bool = False
     batch_bytes: int = BATCH_BYTES
     """A batch exceeds this only if it is a single file, and stays under it only if the next file would not fit."""
+    content_bytes: float = math.inf
+    """A larger file comes without its content, for the consumer to read in a way of its own."""
 
 
 def stream_inbox(spark: SparkSession, watch: Watch, claims: Claims) -> DataFrame:
@@ -109,27 +123,29 @@ class InboxReader(DataSourceStreamReader):
         self.watch, self.claims, self.tasks = watch, claims, tasks
         self._walk: Iterator[dict] | None = None
         self._next_file: dict | None = None
-        self._own_folders: dict[int, str] = {}
+        self._own_claims: deque[dict] = deque()
 
     def initialOffset(self) -> dict:
-        return {"claim": 0, "id": None}
+        return _NO_CLAIM
 
     def latestOffset(self) -> dict:
-        if not self.claims.is_open() and (folder := self.claims.make(self._portions(self._batch()))):
-            self._own_folders[self.claims.latest()["offset"]["claim"]] = folder
+        if not self.claims.is_open() and self.claims.make(self._portions(self._batch())):
+            self._own_claims.append(self.claims.latest()["offset"])
         return self.claims.latest()["offset"]
 
     def partitions(self, start: dict, end: dict) -> list[InputPartition]:
         claim = self.claims.latest()
-        return [InputPartition(path) for path in claim["portions"] if claim["offset"] == end]
+        portions = claim["portions"] if claim["offset"] == end else 0
+        return [InputPartition(self.claims.portion(end, number)) for number in range(portions)]
 
     def read(self, partition: InputPartition) -> Iterator[pa.RecordBatch]:
-        return read_listed(self.watch.root, pa.ipc.open_stream(storage.read_bytes(partition.value)))
+        with storage.open_file(partition.value) as portion:
+            yield from read_listed(self.watch.root, pq.ParquetFile(portion).iter_batches(), self.watch.content_bytes)
 
     def commit(self, end: dict) -> None:
-        for number in [number for number in self._own_folders if number <= end["claim"]]:
-            if number < self.claims.latest()["offset"]["claim"]:
-                storage.remove_folder(self._own_folders.pop(number))
+        """Delete the lists of this reader's claims but the latest, all of which have been released."""
+        while len(self._own_claims) > 1:
+            storage.remove_folder(self.claims.folder_of(self._own_claims.popleft()))
 
     def _batch(self) -> Iterator[dict]:
         if self._next_file is None:

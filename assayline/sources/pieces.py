@@ -25,7 +25,7 @@ _CONTENT = pa.struct({"content": pa.binary(), "line_starts": pa.list_(pa.int64()
 
 
 def cut_files(files: DataFrame, root: str, piece_bytes: int = PIECE_BYTES, head_lines: int = 0) -> DataFrame:
-    """The pieces of each ``file_path`` below ``root``: ``piece_no``, and the range from ``start`` up to ``end``.
+    """A row for each piece of each ``file_path`` below ``root``, with its ``piece_no``, ``start`` and ``end``.
 
     Piece 0 is just the first ``head_lines`` lines, and the others have ``piece_bytes`` each. They cover the
     ``size_bytes`` with which the file is listed, so whatever is appended later is left for another time.
@@ -48,11 +48,11 @@ def cut_files(files: DataFrame, root: str, piece_bytes: int = PIECE_BYTES, head_
         for batch in batches:
             yield batch.append_column("head_bytes", pa.array(map(head_bytes, batch.to_pylist()), pa.int64()))
 
-    listed = spread_files(files.select("file_path", "size_bytes"))
     head, size, piece_no = F.col("head_bytes"), F.col("size_bytes"), F.col("piece_no")
     start = F.when(piece_no == 0, 0).otherwise(head + (piece_no - 1) * piece_bytes)
     return materialize(
-        listed.mapInArrow(measure_heads, "file_path string, size_bytes long, head_bytes long")
+        spread_files(files)
+        .mapInArrow(measure_heads, f"{files.schema.toDDL()}, head_bytes long")
         .withColumn("piece_no", F.explode(F.sequence(F.lit(0), F.ceil((size - head) / piece_bytes))))
         .withColumns({"start": start, "end": F.least(head + piece_no * piece_bytes, size)})
         .drop("head_bytes")

@@ -8,19 +8,23 @@ from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from assayline.concurrency import side_by_side
 from assayline.feeds import PLATE, READER, TEXT_SUFFIX
+from assayline.operators.stacking import stack
 from assayline.plans.loading.inbox import consumed_files
 from assayline.plans.parsing.instruments import instrument_items, stacked_rows
+from assayline.plans.parsing.listed_files import listed_items
 from assayline.scratch import releasing_scratch
 from assayline.sinks.archive import Archive
 from assayline.sinks.audit import AuditLog, rows_appended
 from assayline.sinks.quarantine import quarantined_files
 from assayline.sinks.table import LoadId, Table
-from assayline.sources.inbox import FILE_VERSION, as_folder, list_inbox, read_inbox, with_text
+from assayline.sources.inbox import FILE_VERSION, as_folder, list_inbox, with_text
 from assayline.sources.inbox_stream import BATCH_BYTES, Claims, Watch, stream_inbox
+from assayline.sources.pieces import PIECE_BYTES
 from assayline.storage import join, qualify
 
 Clock = Callable[[], datetime]
@@ -48,6 +52,8 @@ class WatchedInbox:
     recursive: bool = False
     batch_bytes: int = BATCH_BYTES
     quoted_breaks: bool = False
+    piece_bytes: int = PIECE_BYTES
+    """A larger reader export is shared among tasks."""
 
     @classmethod
     def under(
@@ -64,20 +70,16 @@ class WatchedInbox:
         """The stream that takes about ``batch_bytes`` at a time. Run it with ``drain`` or ``run_continuously``."""
 
         def load(files: DataFrame, _: int) -> None:
-            def take() -> None:
-                self._take(files)
-                self.claims.release()
-
             if self._has_stopped_batch():
                 # A claim made meanwhile lists that batch's files again. Any others are simply claimed anew.
                 self.claims.release()
                 self._attempt(store, clock())
             elif self.claims.is_open():
-                self._attempt(store, clock(), take)
+                self._attempt(store, clock(), lambda: self._take_claimed(files))
             afterwards()
 
         folders = sorted(path for (path,) in self.folders.select(as_folder("folder_path")).collect())
-        watch = Watch(self.root, folders, TEXT_SUFFIX, self.recursive, self.batch_bytes)
+        watch = Watch(self.root, folders, TEXT_SUFFIX, self.recursive, self.batch_bytes, self.piece_bytes)
         return stream_inbox(self.folders.sparkSession, watch, self.claims).writeStream.foreachBatch(load)
 
     def poll(self, store: Store, run_at: datetime) -> None:
@@ -87,13 +89,24 @@ class WatchedInbox:
         with releasing_scratch():
             listing = list_inbox(self.folders, TEXT_SUFFIX, self.root, self.recursive)
             if not listing.isEmpty():
-                self._attempt(store, run_at, lambda: self._take(read_inbox(listing, self.root)))
+                self._attempt(store, run_at, lambda: self._take(self._parsed(listing)))
 
     def _has_stopped_batch(self) -> bool:
         return self.taken.has(self.archive.current_load())
 
-    def _take(self, files: DataFrame) -> None:
-        self.taken.replace(instrument_items(with_text(files), self.quoted_breaks), self.archive.current_load())
+    def _parsed(self, listing: DataFrame) -> DataFrame:
+        return listed_items(listing, self.root, self.quoted_breaks, self.piece_bytes)
+
+    def _take_claimed(self, files: DataFrame) -> None:
+        is_large = F.col("size_bytes") > self.piece_bytes
+        items = instrument_items(with_text(files.where(~is_large)), self.quoted_breaks)
+        if self.claims.latest()["largest"] > self.piece_bytes:
+            items = stack(items, self._parsed(self.claims.listing(files.sparkSession).where(is_large)))
+        self._take(items)
+        self.claims.release()
+
+    def _take(self, items: DataFrame) -> None:
+        self.taken.replace(items, self.archive.current_load())
 
     def _attempt(self, store: Store, run_at: datetime, take: Callable[[], None] = lambda: None) -> None:
         load_id = self.archive.current_load()

@@ -6,12 +6,15 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from assayline import storage
 from assayline.plans.loading.feed_load import Targets
 from assayline.plans.loading.inbox import run_instrument_inbox
 from assayline.plans.parsing.reader import reader_rows
 from assayline.plans.parsing.reader_pieces import fold_export_files
 from assayline.sources.inbox import list_inbox, read_inbox, with_text
 from assayline.sources.pieces import cut_files, read_pieces
+from assayline.streaming.backlog import BacklogLoad
+from assayline.streaming.runner import drain
 from tests import builders as make
 from tests.builders import RUN_AT, rows_of
 from tests.folders import drop, files_below, folders
@@ -62,10 +65,11 @@ def test_samples_and_rejections_are_those_of_whole_files_at_any_piece_size(spark
     root = drop(tmp_path, FILES)
     files = listed(spark, root)
     samples, rejected = fold_export_files(files, root, piece_bytes)
-    found = rows_of(samples)
+    found = rows_of(samples.drop("size_bytes", "modified_at"))
     whole = reader_rows(with_text(read_inbox(files, root))).drop("size_bytes", "modified_at")
     assert [row[:2] + row[4:] for row in found] == rows_of(whole) and len(found) == 12
-    assert rows_of(rejected) == sorted((f"PR4100/{name}.txt", name.split()[0]) for name in REJECTED)
+    reasons = sorted((f"PR4100/{name}.txt", name.split()[0]) for name in REJECTED)
+    assert rows_of(rejected, "file_path", "reason") == reasons
     for path, _, start_line, start_byte, _, sample_id, *_ in found:
         assert line_starts(FILES[path])[start_line] == start_byte
         assert FILES[path].startswith(b"O|1|order%d|" % int(sample_id[1:]), start_byte)
@@ -88,7 +92,8 @@ def test_a_file_may_grow_meanwhile_but_one_that_is_rewritten_is_never_half_read(
     (tmp_path / "PR4100/gone.txt").unlink()
     samples, rejected = fold_export_files(files, root, piece_bytes=100)
     assert rows_of(samples, "file_path") == [("PR4100/grown.txt",)] * 5
-    assert rows_of(rejected) == [("PR4100/gone.txt", "unreadable"), ("PR4100/shrunk.txt", "unreadable")]
+    reasons = [("PR4100/gone.txt", "unreadable"), ("PR4100/shrunk.txt", "unreadable")]
+    assert rows_of(rejected, "file_path", "reason") == reasons
     drop(tmp_path, {"PR4100/grown.txt": export.replace(b"0.052", b"0.053")})
     with pytest.raises(Exception, match="grown.txt changed while it was read"):
         samples.collect()
@@ -103,3 +108,16 @@ def test_an_inbox_run_loads_large_exports_like_small_ones(spark, tmp_path):
         results.append([rows_of(report), rows_of(table), rows_of(quarantine, "source", "reason")])
         assert not files_below(root)
     assert results[0] == results[1] and list(map(len, results[0])) == [len(FILES), 12, len(REJECTED)]
+
+
+def test_a_stream_opens_no_large_export_whole(spark, tmp_path, monkeypatch):
+    def read_if_small(path):
+        assert "Evolis" in path or storage.describe(path).size <= 300
+        return storage.read_bytes(path)
+
+    monkeypatch.setattr("assayline.sources.inbox.read_bytes", read_if_small)
+    root = drop(tmp_path / "drop", FILES | {"Evolis/a.txt": make.plate_report(make.well_line(1)).encode()})
+    load = BacklogLoad.under(f"{tmp_path}/out", root, folders(spark, "PR4100", "Evolis"), piece_bytes=300)
+    drain(load.job(), f"{tmp_path}/checkpoint")
+    counts = [table.read().count() for table in (load.plate, load.reader, load.quarantine, load.files)]
+    assert counts == [1, 12, len(REJECTED), len(FILES) + 1] and not files_below(root)
