@@ -17,6 +17,7 @@ from functools import cached_property, partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
@@ -46,15 +47,14 @@ class Block:
     doc_ids: pa.Array
     trains: np.ndarray
     lengths: np.ndarray
-    words: list[bytes]
+    words: pa.LargeBinaryArray
     tokens: np.ndarray
     """Places among the distinct ``words``."""
 
     @cached_property
     def word_hashes(self) -> np.ndarray:
         """Two rows of 64 bits: the high lane, which chooses the bucket, and the low lane."""
-        digests = b"".join(map(xxh3_128_digest, self.words))
-        return np.frombuffer(digests, "<u8").reshape(-1, 2).T.copy()
+        return _hashed(self.words)
 
     def preceding(self, values: np.ndarray, at_start: int) -> np.ndarray:
         """For each token the value of the token before it, or ``at_start`` for the first of a document."""
@@ -172,13 +172,14 @@ def _encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         words = split_words(pc.ascii_lower(batch["text"]), NOT_WHITE_SPACE)
         distinct, places = words.encode()
+        letters, word_bounds = text_bytes(distinct)
         codes = np.insert(places + 1, words.bounds[1:], _END).astype("<u4")
         lengths, trains = np.diff(words.bounds) + 1, batch["trains"].to_numpy(zero_copy_only=False)
         lists = {"doc_ids": batch["doc_id"], "trains": batch["trains"], "lengths": lengths}
         yield pa.record_batch(
             {name: pa.ListArray.from_arrays([0, len(batch)], values) for name, values in lists.items()}
             | {
-                "vocabulary": [b" ".join([b"", *distinct.to_numpy(zero_copy_only=False)])],
+                "vocabulary": [np.insert(letters, word_bounds[:-1], ord(" ")).tobytes()],
                 # Stored byte plane by byte plane, which compresses far better.
                 "codes": [codes.view(np.uint8).reshape(-1, 4).T.tobytes()],
                 "tokens": [lengths.sum()],
@@ -191,7 +192,9 @@ def _encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _decoded(row: pa.RecordBatch) -> Block:
     codes = np.frombuffer(row["codes"][0].as_buffer(), np.uint8).reshape(4, -1).T.ravel().view("<u4")
     trains, lengths = (row[name][0].values.to_numpy(zero_copy_only=False) for name in ("trains", "lengths"))
-    words = row["vocabulary"][0].as_py().split(b" ")
+    spaced = np.frombuffer(row["vocabulary"][0].as_buffer(), np.uint8)
+    ends = np.append(np.flatnonzero(spaced == ord(" ")), len(spaced))
+    words = binary_array(spaced[spaced != ord(" ")], np.append(0, ends - np.arange(len(ends))))
     return Block(row["doc_ids"][0].values, trains, lengths, words, codes.astype(np.intp))
 
 
@@ -199,7 +202,7 @@ def _word_questions(block: Block, buckets: int) -> dict:
     order = block.word_order()
     counts = np.bincount(block.tokens[np.repeat(block.trains, block.lengths)], minlength=len(order))[order]
     asked, bounds = _by_bucket(block.word_hashes[0][order], buckets)
-    keys = pc.binary_join(pa.ListArray.from_arrays(bounds, pa.array(block.words, pa.binary()).take(order)), b" ")
+    keys = pc.binary_join(pa.ListArray.from_arrays(bounds, block.words.cast(pa.binary()).take(order)), b" ")
     return {"bucket": asked, "keys": keys, "counts": _to_varints(counts, bounds)}
 
 
@@ -289,6 +292,22 @@ def _from_varints(data: np.ndarray) -> np.ndarray:
     return values
 
 
+def _hashed(words: pa.Array) -> np.ndarray:
+    """Only long words need a hash function. A shorter one fits the 128 bits with its length, and is merely mixed."""
+    letters, bounds = text_bytes(words)
+    lengths = np.diff(bounds)
+    keys = sliding_window_view(np.append(letters, np.zeros(16, np.uint8)), 16)[bounds[:-1]]
+    keys *= np.tri(16, k=-1, dtype=np.uint8)[np.minimum(lengths, 15)]
+    keys[:, -1], is_long = lengths, lengths > 15
+    digests = b"".join(map(xxh3_128_digest, words.filter(is_long).to_numpy(zero_copy_only=False)))
+    keys[is_long] = np.frombuffer(digests, np.uint8).reshape(-1, 16)
+    # A Feistel network can be undone, so different keys stay different.
+    high, low = keys.view("<u8").T
+    for step in range(1, 5):
+        high, low = low ^ _scrambled(high + step), high
+    return np.array([high, low])
+
+
 def _scrambled(hashes: np.ndarray) -> np.ndarray:
     """The output function of SplitMix64, applied in place."""
     for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):

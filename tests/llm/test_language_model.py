@@ -1,4 +1,3 @@
-import hashlib
 import math
 import random
 import re
@@ -6,11 +5,14 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from assayline.llm.language_model import fit_interpolated_model
+from assayline.llm.ngram_counts import _hashed
 from assayline.llm.queries import document_likelihoods
 from tests.builders import rows_of
 from tests.llm.corpus import ascii_lower, documents, prose, with_clashing_columns
@@ -85,18 +87,24 @@ def test_a_word_that_fills_the_corpus_is_counted_exactly_across_blocks(spark):
     assert unnamed[1:4] == pytest.approx(expected, rel=1e-12) and repeated[0] == repeated[1]
 
 
+def test_a_words_hash_depends_on_all_its_bytes_and_on_nothing_else():
+    words = [b"", *(start * size + end for start in (b"\0", b"a") for size in range(1, 300) for end in (b"\0", b"b"))]
+    hashes = _hashed(pa.array(words))
+    assert len(np.unique(hashes)) == 2 * len(words) and (_hashed(pa.array(words[::-1]))[:, ::-1] == hashes).all()
+
+
 def test_keys_that_agree_in_64_bits_are_told_apart_in_every_pass(spark, model, monkeypatch):
-    def weak_digest(word: bytes) -> bytes:
-        return hashlib.md5(word[:1]).digest()[:8] + hashlib.md5(word).digest()[:8]
+    def weak_hashes(words):
+        return np.array([[xxh64_intdigest(word[:size]) for word in words.to_pylist()] for size in (1, None)], np.uint64)
 
     expected = [pytest.approx(row) for row in rows_of(model.scores())]
-    monkeypatch.setattr("assayline.llm.ngram_counts.xxh3_128_digest", weak_digest)
+    monkeypatch.setattr("assayline.llm.ngram_counts._hashed", weak_hashes)
     rows = documents(spark, enumerate(TRAINING + UNSEEN))
     assert rows_of(fit_interpolated_model(rows, F.col("doc_id") < len(TRAINING), 3, 100).scores()) == expected
 
 
 def test_words_are_counted_as_themselves_whatever_their_hashes(spark, monkeypatch):
-    monkeypatch.setattr("assayline.llm.ngram_counts.xxh3_128_digest", lambda word: bytes(16))
+    monkeypatch.setattr("assayline.llm.ngram_counts._hashed", lambda words: np.zeros((2, len(words)), np.uint64))
     model = fit_interpolated_model(documents(spark, [(1, "w4490060"), (2, "w33434684")]), F.col("doc_id") == 1, order=1)
     assert rows_of(model.scores())[1][1:4] == pytest.approx(base_figures(Counter(tokens_of("w4490060")), "w33434684"))
 
