@@ -17,6 +17,8 @@ from assayline.operators.segments import finished_blocks, in_segment_order, segm
 from assayline.operators.stacking import stack
 from assayline.plans.parsing.routing import with_lines
 from assayline.scratch import materialize
+from assayline.sinks.quarantine import quarantined_files
+from assayline.sinks.table import Table
 from assayline.sources.inbox import with_text
 from assayline.sources.pieces import PIECE_BYTES, cut_files, read_pieces
 
@@ -47,6 +49,14 @@ def fold_export_files(files: DataFrame, root: str, piece_bytes: int = PIECE_BYTE
     return FoldedExports(samples, pieces.where("reason IS NOT NULL").select(*files.columns, "reason").distinct())
 
 
+def read_export_files(files: DataFrame, root: str, quarantine: Table, piece_bytes: int = PIECE_BYTES) -> DataFrame:
+    """The samples of :func:`fold_export_files`. Rejected exports are named in the ``quarantine``, not copied there."""
+    samples, rejected = fold_export_files(files, root, piece_bytes)
+    entries = rejected.withColumns({"feed": F.lit(READER.name), "content": F.lit(None)})
+    quarantine.append(quarantined_files(entries, "file_path"))
+    return samples
+
+
 def export_items(files: DataFrame, root: str, piece_bytes: int = PIECE_BYTES) -> DataFrame:
     """The listed exports as :func:`~assayline.plans.parsing.instruments.instrument_items`, but without ``content``."""
     samples, rejected = fold_export_files(files, root, piece_bytes)
