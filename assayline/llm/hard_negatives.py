@@ -119,8 +119,9 @@ def _search(coded: CodedVectors, anchors: DataFrame, grid: tuple[int, int], k: i
         return F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))
 
     def search_tile(asking: pa.Table, rows: pa.Table) -> pa.Table:
-        shard = Shard(shared(), rows)
-        found = (shard.best(some, k, same_label) for some in asking.combine_chunks().to_batches(_ANCHORS_AT_ONCE))
+        # In order of label, most stretches of rows have no positive for a stretch of anchors and are passed over.
+        shard, ordered = Shard(shared(), rows.sort_by("label")), asking.sort_by("label").combine_chunks()
+        found = (shard.best(some, k, same_label) for some in ordered.to_batches(_ANCHORS_AT_ONCE))
         return pa.Table.from_batches(found, pa.schema((column.split()[0], pa.int64()) for column in _FOUND.split(",")))
 
     sides = (
@@ -156,10 +157,12 @@ class Shard:
         leaders = np.empty((3, 0), np.int64)
         for start in range(0, len(self.ids), _ROWS_AT_ONCE):
             some = slice(start, start + _ROWS_AT_ONCE)
+            eligible = ((labels[:, None] == self.labels[some]) == same_label) & (ids[:, None] != self.ids[some])
+            if not eligible.any():
+                continue
             at_least, at_most = self.coder.intervals(queries, Codes(*(part[some] for part in self.codes)))
             anchor, row = np.nonzero(
-                ((labels[:, None] == self.labels[some]) == same_label)
-                & (ids[:, None] != self.ids[some])
+                eligible
                 & (at_most >= np.minimum.reduceat(lows, first_bands)[:, None])
                 & (at_least <= np.maximum.reduceat(highs, first_bands)[:, None])
             )
