@@ -1,6 +1,7 @@
 """Tables of any shape, from PDF bytes, from decoded marks, or from cells extracted earlier."""
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,9 +41,7 @@ def page_tables(pages: Column, tolerance: float = 0) -> Column:
 
 def decode_documents(files: DataFrame, last_page: int | None = None, decoder: Decoder = decode_pages) -> DataFrame:
     """The PDF files with their ``tables`` up to ``last_page``; null for one that is unreadable or not in plain text."""
-    in_plain_text = F.size(F.flatten("pages.fonts")) == 0
-    tables = F.when(in_plain_text, page_tables(F.col("pages")))
-    return _with_pages(files, last_page, decoder).withColumn("tables", once(tables)).drop("pages")
+    return _with_pages(files, last_page, decoder).withColumn("tables", once(_plain_text_tables())).drop("pages")
 
 
 def pdf_cells(files: DataFrame, decoder: Decoder = decode_pages) -> DataFrame:
@@ -51,6 +50,12 @@ def pdf_cells(files: DataFrame, decoder: Decoder = decode_pages) -> DataFrame:
     return grid_cells(fill_tables(tables, TABLE_KEY), TABLE_KEY)
 
 
+@cache
+def _plain_text_tables() -> Column:
+    """Building this takes hundreds of calls into the JVM, and a stream needs it for every batch."""
+    return F.when(F.size(F.flatten("pages.fonts")) == 0, page_tables(F.col("pages")))
+
+
 def _with_pages(files: DataFrame, last_page: int | None, decoder: Decoder) -> DataFrame:
     return with_suffix(files, PDF_SUFFIX).withColumn("pages", once(drawn_pages(F.col("pdf_bytes"), last_page, decoder)))
 
