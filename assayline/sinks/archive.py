@@ -4,12 +4,14 @@ import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from assayline.functions.paths import archive_name, file_name, folder_of, format_run_stamp, timestamp_literal
+from assayline.sinks.audit import rows_written
 from assayline.sinks.table import LoadId, Table
 from assayline.sources.inbox import FILE_VERSION, ORIGINALS_FOLDER, modified_at, spread_files
 from assayline.storage import OtherVolume, copy, describe, exists, join, move, qualify
@@ -70,8 +72,8 @@ class Archive:
         """
         planned = spread_files(self.moves.read().select("location", "kept_at", *_RECORDED))
         moved = planned.mapInArrow(_move_files, f"{planned.schema.toDDL()}, load_status string")
-        recorded = self.manifest.append(moved.select(*_RECORDED, "load_status"), self.current_load())
-        return recorded.where(F.col("load_status") == ARCHIVED).count()
+        record = partial(self.manifest.append, load_id=self.current_load())
+        return rows_written(record, moved.select(*_RECORDED, "load_status"), only=F.col("load_status") == ARCHIVED)
 
 
 def _move_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

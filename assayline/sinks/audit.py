@@ -6,7 +6,7 @@ import uuid
 from collections.abc import Callable
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from assayline.functions.paths import format_run_stamp, timestamp_literal
@@ -17,13 +17,13 @@ OK, EMPTY, FAILED = "ok", "empty", "failed"
 _log = logging.getLogger(__name__)
 
 
-def rows_written(write: Callable[[DataFrame], object], rows: DataFrame) -> int:
-    """Have ``write`` store ``rows``, and count them on their way, which takes no job of its own.
+def rows_written(write: Callable[[DataFrame], object], rows: DataFrame, only: Column | None = None) -> int:
+    """Have ``write`` store ``rows``, and count all, or ``only`` some, on their way. That takes no job of its own.
 
     ``write`` must not shuffle them, for then the tasks that are run again after a lost executor would count twice.
     """
     observation = Observation()
-    write(rows.observe(observation, F.count("*").alias("rows")))
+    write(rows.observe(observation, (F.count("*") if only is None else F.count_if(only)).alias("rows")))
     return observation.get["rows"]
 
 
