@@ -98,6 +98,14 @@ def is_identifier(token: str) -> bool:
     return token not in ("(", ")", *_PRECEDENCE)
 
 
+def starts_operand(token: str) -> bool:
+    return token == "(" or is_identifier(token)
+
+
+def ends_operand(token: str) -> bool:
+    return token == ")" or is_identifier(token)
+
+
 def to_postfix(tokens: Iterable[str]) -> list[str]:
     """Dijkstra's shunting yard. ``WITH`` binds tightest, then ``AND``, then ``OR``. Raises ``ValueError`` if malformed.
 
@@ -105,8 +113,7 @@ def to_postfix(tokens: Iterable[str]) -> list[str]:
     """
     output, waiting, previous = [], [], "("
     for token in tokens:
-        starts_operand = token == "(" or is_identifier(token)
-        if starts_operand == _ends_operand(previous):
+        if starts_operand(token) == ends_operand(previous):
             raise ValueError(f"{token} is out of place")
         if (token == WITH and (previous == ")" or waiting[-1:] == [WITH])) or (previous, token) == (WITH, "("):
             raise ValueError(f"{WITH} needs one licence and one exception")
@@ -122,10 +129,6 @@ def to_postfix(tokens: Iterable[str]) -> list[str]:
             elif not (waiting and waiting.pop()):
                 raise ValueError("a bracket is closed that was not opened")
         previous = token
-    if "(" in waiting or not _ends_operand(previous):
+    if "(" in waiting or not ends_operand(previous):
         raise ValueError("the expression is unfinished")
     return output + waiting[::-1]
-
-
-def _ends_operand(token: str) -> bool:
-    return token == ")" or is_identifier(token)

@@ -18,7 +18,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from assayline.llm.licence_terms import AND, OR, WITH, Catalogue, is_identifier, label_of, to_postfix
+from assayline.llm.licence_terms import (
+    AND,
+    OR,
+    WITH,
+    Catalogue,
+    ends_operand,
+    is_identifier,
+    label_of,
+    starts_operand,
+    to_postfix,
+)
 from assayline.llm.texts import Words, bounds_of, byte_class, split_words, text_bytes, text_function
 
 TAG = "spdx license identifier"
@@ -26,8 +36,8 @@ TAG = "spdx license identifier"
 MALFORMED = "malformed"
 
 _WORD_BYTES = byte_class(rb"[0-9a-z\x80-\xff]")
-_TAG_VALUE = re.compile(rb"[ \t]*:([a-z0-9.+() \t-]*)")
-_TOKEN = re.compile(r"[()]|[a-z0-9]+(?:[.-]+[a-z0-9]+)*\+?")
+_COLON = re.compile(rb"[ \t]*:")
+_TOKEN = re.compile(rb"[ \t]*([()]|[a-z0-9]+(?:[.-]+[a-z0-9]+)*\+?)")
 _VERSION = re.compile(rb"[ ,(-]{1,3}(?:version |v\.? ?|(?=\d\.\d))(\d)(?:\.(\d))?(?!\w)")
 # What may stand between two notices that offer a choice, within one sentence.
 _CHOICE = re.compile(rb"(?:[^.]|\.(?=\w)){0,40}\bor\b(?![^.]*\blater\b)[^.]{0,40}")
@@ -149,15 +159,25 @@ class _Scanner:
             if version := _VERSION.match(data, match.end, text_end):
                 return [f"{self.labels[match.phrase]}-{int(version[1])}.{int(version[2] or 0)}"], version.end()
             return [self.labels[match.phrase]], match.end
-        value = _TAG_VALUE.match(data, match.end, text_end)
-        if not value:
-            return [], match.end
-        tokens = [own.upper() if own.upper() in (AND, OR, WITH) else own for own in _TOKEN.findall(value[1].decode())]
-        try:
-            to_postfix(tokens)
-        except ValueError:
-            tokens = [MALFORMED]
-        return tokens, value.end()
+        colon = _COLON.match(data, match.end, text_end)
+        return _tag_value(data, colon.end(), text_end) if colon else ([], match.end)
+
+
+def _tag_value(data: bytes, at: int, text_end: int) -> tuple[list[str], int]:
+    """A tag's expression ends with its line, at any other sign, or where prose follows it without an operator."""
+    tokens = []
+    while found := _TOKEN.match(data, at, text_end):
+        word = found[1].decode()
+        token = word.upper() if word.upper() in (AND, OR, WITH) else word
+        if tokens and ends_operand(tokens[-1]) and starts_operand(token):
+            break
+        tokens.append(token)
+        at = found.end()
+    try:
+        to_postfix(tokens)
+    except ValueError:
+        return [MALFORMED], at
+    return tokens, at
 
 
 def _offers_choice(data: bytes, start: int, end: int) -> bool:

@@ -78,6 +78,9 @@ def test_what_texts_come_to(spark):
         "SPDX-License-Identifier: MIT OR CC-BY-NC-4.0": (
             "mit OR cc-by-nc-4.0", terms.PERMISSIVE, ["cc-by", "cc-by-nc", "mit"],
         ),
+        "SPDX-License-Identifier: MIT Copyright (c) 2020, icons CC BY-SA": (
+            "mit AND cc-by-sa", terms.COPYLEFT, ["cc-by", "cc-by-sa", "mit"],
+        ),
         "SPDX-License-Identifier: MIT OR": ("malformed", terms.UNKNOWN, ["malformed"]),
         "Every file has an SPDX license identifier.": (None, 0, []),
         "Under the GNU General Public License, version 2.1, or the MIT Licence. Art: CC BY 4.0. CC BY 4.0": (
