@@ -24,6 +24,9 @@ _WORDS_AT_ONCE = 500
 _WORD_SEPARATOR = " \x01 "
 _IDS = pa.list_(pa.uint32())
 _SPACING_PROBE = " Two  words,\tthen it's\n\n12 more .\r\n"
+_FOLDING_PROBE = "The USA, Émile. McCoy IS here, a."
+# Latin, Greek or Cyrillic letters, perhaps with a full stop or a comma after them. Not İ, which lower case splits.
+_SIMPLE_WORD = "^[A-Za-zÀ-ÖØ-öø-įı-ɏΑ-ΡΣ-ωЀ-џ]+[.,]?$"
 
 
 def tokenize_pieces(documents: DataFrame, tokenizer_file: str, capacity: int, end_id: int) -> DataFrame:
@@ -54,7 +57,10 @@ def tokenize_pieces(documents: DataFrame, tokenizer_file: str, capacity: int, en
 
 
 class _Encoder:
-    """Gives a tokenizer's own ids. If it drops white space, words are independent and each is only tokenized once."""
+    """Gives a tokenizer's own ids. If it drops white space, words are independent and each is only tokenized once.
+
+    If it also ignores case and takes a final stop or comma by itself, the forms of a word share that work too.
+    """
 
     def __init__(self, definition: str):
         from tokenizers import Tokenizer
@@ -64,40 +70,66 @@ class _Encoder:
         self.tokenizer.no_padding()
         self.words, self.ids = pa.array([], pa.large_binary()), pa.array([], _IDS)
         self.separator = self._ids_of(_WORD_SEPARATOR)
-        probe = pa.array([_SPACING_PROBE])
-        self.drops_white_space = np.array_equal(self._by_word(probe)[0], self._by_text(probe)[0])
+        vocabulary, suffix = self.tokenizer.get_vocab(), getattr(self.tokenizer.model, "end_of_word_suffix", None)
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends_word[[number for token, number in vocabulary.items() if suffix and token.endswith(suffix)]] = True
+        self.drops_white_space = self._passes(_SPACING_PROBE, fold=False)
+        self.folds = self.drops_white_space and self._passes(_FOLDING_PROBE, fold=True)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and the bounds of each text."""
-        return self._by_word(texts) if self.drops_white_space else self._by_text(texts)
+        return self._by_word(texts, self.folds) if self.drops_white_space else self._by_text(texts)
+
+    def _passes(self, probe: str, fold: bool) -> bool:
+        return np.array_equal(self._by_word(pa.array([probe]), fold)[0], self._ids_of(probe))
 
     def _by_text(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         ids = [self._ids_of(text or "") for text in texts.to_pylist()]
         return np.concatenate(ids), bounds_of([len(own) for own in ids])
 
-    def _by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    def _by_word(self, texts: pa.Array, fold: bool) -> tuple[np.ndarray, np.ndarray]:
         words = split_words(texts, NOT_WHITE_SPACE)
         distinct, places = words.encode()
+        spelled = distinct.cast(pa.large_string())
+        is_simple = pc.and_(pc.match_substring_regex(spelled, _SIMPLE_WORD), fold)
+        stems, last = pc.ascii_lower(pc.ascii_rtrim(spelled, ".,")), pc.utf8_slice_codeunits(spelled, -1)
+        has_sign = pc.and_not(is_simple, pc.utf8_is_alpha(last))
+        halves = pa.concat_arrays([pc.if_else(is_simple, stems, spelled), pc.if_else(has_sign, last, "")])
+        parts = halves.cast(pa.large_binary()).dictionary_encode()
+        entries = self._entries(parts.dictionary)[parts.indices.to_numpy()].reshape(2, -1).T
+        in_halves = self.ids.take(entries.ravel())
+        per_word = pa.ListArray.from_arrays(in_halves.offsets.to_numpy()[::2], in_halves.values).take(places)
+        return per_word.values.to_numpy(), per_word.offsets.to_numpy()[words.bounds].astype(np.int64)
+
+    def _entries(self, distinct: pa.Array) -> np.ndarray:
+        """Where the ids of each word are remembered, once those not seen before have been tokenized."""
         self.words, self.ids = self.words[:_REMEMBERED_WORDS], self.ids[:_REMEMBERED_WORDS]
         # The few words of the batch make the hash table, and the many remembered ones are looked up in it.
         met, entries = pc.index_in(self.words, distinct), np.full(len(distinct), -1)
         entries[met.drop_null().to_numpy()] = pc.indices_nonzero(met.is_valid()).to_numpy()
-        unseen = distinct.filter(entries < 0)
-        entries[entries < 0] = len(self.words) + np.arange(len(unseen))
-        learned = (self._tokenize(unseen[at : at + _WORDS_AT_ONCE]) for at in range(0, len(unseen), _WORDS_AT_ONCE))
-        self.words, self.ids = pa.concat_arrays([self.words, unseen]), pa.concat_arrays([self.ids, *learned])
-        per_word = self.ids.take(entries[places])
-        return per_word.values.to_numpy(), per_word.offsets.to_numpy()[words.bounds].astype(np.int64)
-
-    def _tokenize(self, words: pa.Array) -> pa.ListArray:
+        is_plain = pc.utf8_is_alpha(distinct.cast(pa.large_string())).to_numpy(zero_copy_only=False)
+        for chosen, tokenize in ((is_plain, self._tokenize_plain), (~is_plain, self._tokenize)):
+            rows = np.flatnonzero(chosen & (entries < 0))
+            unseen, entries[rows] = distinct.take(rows), len(self.words) + np.arange(len(rows))
+            spelled = unseen.cast(pa.large_string()).to_numpy(zero_copy_only=False).tolist()
+            learned = (tokenize(spelled[at : at + _WORDS_AT_ONCE]) for at in range(0, len(rows), _WORDS_AT_ONCE))
+            self.words, self.ids = pa.concat_arrays([self.words, unseen]), pa.concat_arrays([self.ids, *learned])
+        return entries
+
+    def _tokenize_plain(self, words: list[str]) -> pa.ListArray:
+        """Words of letters need no separator if tokens mark the ends of words, and there are just as many marks."""
+        ids = self._ids_of(" ".join(words) if self.ends_word.any() else "")
+        ends = np.flatnonzero(self.ends_word[ids]) + 1
+        return pa.ListArray.from_arrays(np.append(0, ends), ids) if len(ends) == len(words) else self._tokenize(words)
+
+    def _tokenize(self, words: list[str]) -> pa.ListArray:
         """One text with a rare token between the words is quickest. If a word has that token too, offsets must tell."""
-        spelled = words.cast(pa.large_string()).to_numpy(zero_copy_only=False).tolist()
-        ids = self._ids_of(_WORD_SEPARATOR.join(spelled))
-        between = np.isin(ids, self.separator)
+        ids = self._ids_of(_WORD_SEPARATOR.join(words))
+        between = (ids[:, None] == self.separator).any(axis=1)
         if len(self.separator) == 1 and between.sum() == len(words) - 1:
             ids, owners = ids[~between], np.cumsum(between)[~between]
         else:
-            encoded = self.tokenizer.encode(spelled, is_pretokenized=True, add_special_tokens=False)
+            encoded = self.tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
             ids, owners = encoded.ids, encoded.word_ids
         return pa.ListArray.from_arrays(np.searchsorted(owners, np.arange(len(words) + 1)), pa.array(ids, pa.uint32()))
 

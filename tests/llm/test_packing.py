@@ -5,6 +5,7 @@ from collections import Counter
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
@@ -78,6 +79,16 @@ def test_exact_complements_leave_no_gap_where_best_fit_does(counts):
     assert sequences_in(plan_sequences(counts, 100)) == fewest < sequences_in(best_fit(counts, 100))
 
 
+def test_forms_of_a_word_that_share_their_tokenizing_still_get_the_tokenizers_own_ids(tokenizer_dir):
+    encoder, rng = tokenizing._Encoder((tokenizer_dir / TOKENIZER_FILE).read_text()), random.Random(7)
+    letters = [chr(point) for point in range(0x500) if chr(point).isalpha()]
+    pieces = [*"aAjJIsS..,,'\u030c\u0307가ᄀ", *"     ", "the", "Word"]
+    texts = ["".join(rng.choices(pieces, k=30)) for _ in range(3000)] + [f"{own}. A{own}, {own}Z" for own in letters]
+    ids, bounds = encoder.encode(pa.array(texts))
+    expected = [own.ids for own in encoder.tokenizer.encode_batch(texts, add_special_tokens=False)]
+    assert encoder.folds and [own.tolist() for own in np.split(ids, bounds[1:-1])] == expected
+
+
 @pytest.mark.parametrize("name", [TOKENIZER_FILE, "byte_bpe_50k.json"])
 def test_pieces_hold_the_tokenizers_own_ids(spark, settings, tokenizer_dir, monkeypatch, name):
     settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
