@@ -17,12 +17,11 @@ def listed_items(
 ) -> DataFrame:
     """The :func:`instrument_items` of the listed files below ``root`` that have not changed since.
 
-    A reader export of more than ``piece_bytes`` is shared among tasks, and keeps no ``content`` if it is rejected. With
-    ``quoted_breaks`` all files are read whole, since no piece could tell whether it begins within quotes.
+    A reader export of more than ``piece_bytes`` is shared among tasks, and keeps no ``content`` if it is rejected.
     """
     is_large = names_feed(READER) & ~names_feed(PLATE) & (F.col("size_bytes") > piece_bytes)
-    if quoted_breaks or listing.where(is_large).isEmpty():
+    if listing.where(is_large).isEmpty():
         return instrument_items(with_text(read_inbox(listing, root)), quoted_breaks)
-    whole = instrument_items(with_text(read_inbox(listing.where(~is_large), root)))
-    in_pieces = export_items(still_as_listed(listing.where(is_large), root), root, piece_bytes)
+    whole = instrument_items(with_text(read_inbox(listing.where(~is_large), root)), quoted_breaks)
+    in_pieces = export_items(still_as_listed(listing.where(is_large), root), root, piece_bytes, quoted_breaks)
     return stack(whole, in_pieces.withColumn(READER.name, F.col(READER.name).cast(whole.schema[READER.name].dataType)))

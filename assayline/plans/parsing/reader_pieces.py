@@ -3,16 +3,19 @@
 The files are read twice, in :mod:`~assayline.sources.pieces`, and their lines are never shuffled or stored. The first
 reading gives one small summary per piece. Running sums over these number the lines and records, hand each piece the
 records that open its first block, and show which exports are misaligned. The second reading folds the others.
+Where quoted fields may hold line ends, one more reading comes first, which moves every cut between two records.
 """
 
+from dataclasses import replace
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from assayline.feeds import READER, READER_EXPORT
 from assayline.functions.arrays import once
-from assayline.operators.records import is_block_record, pivot_blocks, tagged_record
+from assayline.functions.text import first_lines
+from assayline.operators.records import RecordLayout, is_block_record, pivot_blocks, tagged_record
 from assayline.operators.segments import finished_blocks, in_segment_order, segment_summary, with_context
 from assayline.operators.stacking import stack
 from assayline.plans.parsing.routing import with_lines
@@ -21,6 +24,7 @@ from assayline.sinks.quarantine import quarantined_files
 from assayline.sinks.table import Table
 from assayline.sources.inbox import with_text
 from assayline.sources.pieces import PIECE_BYTES, cut_files, read_pieces
+from assayline.sources.quoted_pieces import cut_between_records
 
 
 class FoldedExports(NamedTuple):
@@ -30,58 +34,77 @@ class FoldedExports(NamedTuple):
     """The file's columns and the ``reason``."""
 
 
-def fold_export_files(files: DataFrame, root: str, piece_bytes: int = PIECE_BYTES) -> FoldedExports:
+def fold_export_files(
+    files: DataFrame, root: str, piece_bytes: int = PIECE_BYTES, quoted_breaks: bool = False
+) -> FoldedExports:
     """Fold each listed ``file_path`` below ``root``, of ``size_bytes``, as a reader export, whatever its path.
 
     The result does not depend on ``piece_bytes``. The samples are read from the files when they are used, and that
-    fails if a piece has been rewritten since this call.
+    fails if a piece has been rewritten since this call. With ``quoted_breaks``, a field in double quotes may hold line
+    ends; the head is then skipped by records, and ``start_line`` still counts physical lines.
     """
-    ranges = cut_files(files, root, piece_bytes, READER_EXPORT.skipped_lines)
-    pieces = materialize(_in_context(_summaries(ranges, root), ranges.columns))
+    layout = replace(READER_EXPORT, quoted_breaks=quoted_breaks)
+    if quoted_breaks:
+        ranges = cut_between_records(files, root, piece_bytes, layout.skipped_lines, layout.separator)
+    else:
+        ranges = cut_files(files, root, piece_bytes, layout.skipped_lines)
+    pieces = materialize(_in_context(_summaries(ranges, root, layout), ranges.columns))
     sound = read_pieces(pieces.where("reason IS NULL").drop("reason"), root)
     changed = F.raise_error(F.concat("file_path", F.lit(" changed while it was read")))
     unchanged = F.when(F.crc32("content") == F.col("checksum"), F.col("content")).otherwise(changed)
-    blocks = finished_blocks(_with_records(sound.withColumn("content", unchanged)), READER_EXPORT.block_size)
+    blocks = finished_blocks(_with_records(sound.withColumn("content", unchanged), layout), layout.block_size)
     first = F.get("block", 0)
     place = first["line_no"].alias("start_line"), first["byte"].alias("start_byte")
-    folded = pivot_blocks(blocks.select(*files.columns, READER.item, "block"), READER_EXPORT)
+    folded = pivot_blocks(blocks.select(*files.columns, READER.item, "block"), layout)
     samples = folded.select(*files.columns, READER.item, *place, *READER.columns)
     return FoldedExports(samples, pieces.where("reason IS NOT NULL").select(*files.columns, "reason").distinct())
 
 
-def read_export_files(files: DataFrame, root: str, quarantine: Table, piece_bytes: int = PIECE_BYTES) -> DataFrame:
+def read_export_files(
+    files: DataFrame, root: str, quarantine: Table, piece_bytes: int = PIECE_BYTES, quoted_breaks: bool = False
+) -> DataFrame:
     """The samples of :func:`fold_export_files`. Rejected exports are named in the ``quarantine``, not copied there."""
-    samples, rejected = fold_export_files(files, root, piece_bytes)
+    samples, rejected = fold_export_files(files, root, piece_bytes, quoted_breaks)
     entries = rejected.withColumns({"feed": F.lit(READER.name), "content": F.lit(None)})
     quarantine.append(quarantined_files(entries, "file_path"))
     return samples
 
 
-def export_items(files: DataFrame, root: str, piece_bytes: int = PIECE_BYTES) -> DataFrame:
+def export_items(files: DataFrame, root: str, piece_bytes: int = PIECE_BYTES, quoted_breaks: bool = False) -> DataFrame:
     """The listed exports as :func:`~assayline.plans.parsing.instruments.instrument_items`, but without ``content``."""
-    samples, rejected = fold_export_files(files, root, piece_bytes)
-    rows = samples.select(*files.columns, F.struct(READER.item, *READER.columns).alias(READER.name))
+    samples, rejected = fold_export_files(files, root, piece_bytes, quoted_breaks)
+    place = ["start_line"] if quoted_breaks else []
+    rows = samples.select(*files.columns, F.struct(READER.item, *READER.columns).alias(READER.name), *place)
     return stack(rows, files.join(rejected, files.columns, "left")).withColumn("feed", F.lit(READER.name))
 
 
-def _with_records(pieces: DataFrame) -> DataFrame:
+def _with_records(pieces: DataFrame, layout: RecordLayout) -> DataFrame:
     """Add the block ``records``, numbered from ``first_line`` on; null if the piece is unreadable."""
     records = F.transform(
         "lines",
-        lambda line, index: tagged_record(F.col("first_line") + index, line, READER_EXPORT).withField(
+        lambda line, index: tagged_record(F.col("first_line") + index, line, layout).withField(
             "byte", F.get("line_starts", index)
         ),
     )
-    in_blocks = F.filter(records, lambda record: is_block_record(record, READER_EXPORT))
-    return with_lines(with_text(pieces)).withColumn("records", once(in_blocks))
+    in_blocks = F.filter(records, lambda record: is_block_record(record, layout))
+    split = with_lines(with_text(pieces), layout)
+    if layout.quoted_breaks:
+        split = split.withColumn("first_lines", once(first_lines(F.col("lines"))))
+        in_blocks = F.transform(in_blocks, _on_physical_line)
+    return split.withColumn("records", once(in_blocks))
 
 
-def _summaries(pieces: DataFrame, root: str) -> DataFrame:
+def _on_physical_line(record: Column) -> Column:
+    line = F.get("first_lines", (record["line_no"] - F.col("first_line")).cast("int"))
+    return record.withField("line_no", F.col("first_line") + line).withField("byte", F.get("line_starts", line))
+
+
+def _summaries(pieces: DataFrame, root: str, layout: RecordLayout) -> DataFrame:
     """Piece 0 holds all the skipped lines, so it does no harm that the others do not yet know their ``first_line``."""
     first_line = F.when(F.col("piece_no") == 0, 0).otherwise(READER_EXPORT.skipped_lines).cast("long")
-    read = _with_records(read_pieces(pieces, root).withColumn("first_line", first_line))
+    read = _with_records(read_pieces(pieces, root).withColumn("first_line", first_line), layout)
     figures = {"line_count": F.array_size("line_starts"), "checksum": F.crc32("content")}
-    figures |= segment_summary(F.col("records"), READER_EXPORT)
+    figures |= segment_summary(F.col("records"), layout)
     return read.withColumns(figures).select(*pieces.columns, "first_line", *figures)
 
 
