@@ -4,6 +4,7 @@ import re
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import product
 from typing import NamedTuple
 
 # How far a kind of licence restricts the reuse of a text, from 0 to 1.
@@ -11,7 +12,18 @@ PUBLIC_DOMAIN, PERMISSIVE, WEAK_COPYLEFT, COPYLEFT, UNKNOWN, RESTRICTED, RESERVE
 
 AND, OR, WITH = "AND", "OR", "WITH"
 _PRECEDENCE = {OR: 1, AND: 2, WITH: 3}
-_VERSION_SUFFIX = re.compile(r"(-\d+\.\d+)?(-only|-or-later|\+)?$")
+# A version may be followed by the jurisdiction of a ported licence, or by a variant that leaves its kind as it is.
+_VARIANT = r"-[a-z]{2}|-igo|-(no-)?invariants|-no-copyleft-exception"
+_VERSION_SUFFIX = re.compile(rf"(-\d+(\.\d+)+[a-z]?({_VARIANT})?)?(-only|-or-later|\+)?$")
+
+RESERVATION = "all-rights-reserved"
+
+# What a Creative Commons licence may add to attribution, in the spellings of its several versions.
+_CC_ELEMENTS = {
+    "nc": ("noncommercial", "non commercial"),
+    "sa": ("sharealike", "share alike"),
+    "nd": ("noderivatives", "no derivatives", "noderivs", "no derivs", "no derivative works"),
+}
 
 
 class Licence(NamedTuple):
@@ -22,17 +34,33 @@ class Licence(NamedTuple):
     """Phrases that name it: lower-case words with single spaces."""
 
 
-# Common licences of code and text, with their usual English names.
+def _creative_commons(restriction: float, *elements: str) -> Licence:
+    """The attribution licence with these further elements, by its abbreviation, its address and its titles."""
+    short = " ".join(("by", *elements))
+    spellings = product(["creative commons attribution"], *(_CC_ELEMENTS[element] for element in elements))
+    notices = f"cc {short}", f"creativecommons org licenses {short}", *map(" ".join, spellings)
+    return Licence("-".join(("cc", "by", *elements)), restriction, notices)
+
+
+# Common licences of code and text, with their usual English names and the words of their web addresses.
 LICENCES = (
-    Licence("cc0", PUBLIC_DOMAIN, ("cc0 1 0", "creative commons zero", "public domain dedication")),
+    Licence(
+        "cc0",
+        PUBLIC_DOMAIN,
+        ("cc0 1 0", "creative commons zero", "public domain dedication", "creativecommons org publicdomain zero"),
+    ),
     Licence("unlicense", PUBLIC_DOMAIN, ("the unlicense", "free and unencumbered software")),
-    Licence("mit", PERMISSIVE, ("mit license", "permission is hereby granted free of charge")),
+    Licence(
+        "mit",
+        PERMISSIVE,
+        ("mit license", "permission is hereby granted free of charge", "opensource org licenses mit"),
+    ),
     Licence("isc", PERMISSIVE, ("isc license",)),
     Licence("zlib", PERMISSIVE, ("zlib license",)),
-    Licence("bsd", PERMISSIVE, ("bsd license", "redistribution and use in source and binary forms")),
+    Licence("bsd", PERMISSIVE, ("bsd license", "bsd style license", "redistribution and use in source and binary forms")),
     Licence("bsd-2-clause", PERMISSIVE, ("bsd 2 clause", "2 clause bsd license")),
     Licence("bsd-3-clause", PERMISSIVE, ("bsd 3 clause", "3 clause bsd license")),
-    Licence("apache", PERMISSIVE, ("apache license", "apache software license")),
+    Licence("apache", PERMISSIVE, ("apache license", "apache software license", "apache org licenses license")),
     Licence("bsl", PERMISSIVE, ("boost software license",)),
     Licence("mpl", WEAK_COPYLEFT, ("mozilla public license",)),
     Licence("epl", WEAK_COPYLEFT, ("eclipse public license",)),
@@ -41,13 +69,13 @@ LICENCES = (
     Licence("agpl", COPYLEFT, ("affero general public license", "gnu agpl")),
     Licence("gfdl", COPYLEFT, ("gnu free documentation license",)),
     Licence("odbl", COPYLEFT, ("open database license",)),
-    Licence("cc-by", PERMISSIVE, ("cc by", "creative commons attribution")),
-    Licence("cc-by-sa", COPYLEFT, ("cc by sa", "creative commons attribution sharealike")),
-    Licence("cc-by-nd", RESTRICTED, ("cc by nd", "creative commons attribution noderivatives")),
-    Licence("cc-by-nc", RESTRICTED, ("cc by nc", "creative commons attribution noncommercial")),
-    Licence("cc-by-nc-sa", RESTRICTED, ("cc by nc sa", "creative commons attribution noncommercial sharealike")),
-    Licence("cc-by-nc-nd", RESTRICTED, ("cc by nc nd", "creative commons attribution noncommercial noderivatives")),
-    Licence("all-rights-reserved", RESERVED, ("all rights reserved",)),
+    _creative_commons(PERMISSIVE),
+    _creative_commons(COPYLEFT, "sa"),
+    _creative_commons(RESTRICTED, "nd"),
+    _creative_commons(RESTRICTED, "nc"),
+    _creative_commons(RESTRICTED, "nc", "sa"),
+    _creative_commons(RESTRICTED, "nc", "nd"),
+    Licence(RESERVATION, RESERVED, ("all rights reserved",)),
 )
 
 # Exceptions that let other works be combined with the licensed one, which leaves at most a weak copyleft.

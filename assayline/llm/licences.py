@@ -21,6 +21,7 @@ from pyspark.sql.types import StructType
 from assayline.llm.licence_terms import (
     AND,
     OR,
+    RESERVATION,
     WITH,
     Catalogue,
     ends_operand,
@@ -38,9 +39,18 @@ MALFORMED = "malformed"
 _WORD_BYTES = byte_class(rb"[0-9a-z\x80-\xff]")
 _COLON = re.compile(rb"[ \t]*:")
 _TOKEN = re.compile(rb"[ \t]*([()]|[a-z0-9]+(?:[.-]+[a-z0-9]+)*\+?)")
-_VERSION = re.compile(rb"[ ,(-]{1,3}(?:version |v\.? ?|(?=\d\.\d))(\d)(?:\.(\d))?(?!\w)")
+_VERSION = re.compile(rb"[ ,(/-]{1,3}(?:version |v\.? ?|(?=\d\.\d))(\d)(?:\.(\d))?(?!\w)")
 # What may stand between two notices that offer a choice, within one sentence.
 _CHOICE = re.compile(rb"(?:[^.]|\.(?=\w)){0,40}\bor\b(?![^.]*\blater\b)[^.]{0,40}")
+# What may stand between a notice and the address of its licence.
+_LINK = re.compile(rb"(?:[^.]|\.(?=\w)){0,40}(?://|www\.)")
+# What may stand between "all rights reserved" and a licence that grants some of them. A space means any punctuation.
+_GRANT = re.compile(
+    (
+        rb" (?:(?:(?:use of )?this (?:source )?\w+ is )?"
+        rb"(?:(?:licensed|released|distributed) under|governed by) (?:the terms of )?(?:the |an? )?)?"
+    ).replace(b" ", rb"[^0-9a-z\x80-\xff]++")
+)
 _SCAN = (
     "n_words long, findings array<struct<word_no: long, phrase: string, labels: array<string>>>, "
     "expression string, deciding string, restriction double"
@@ -55,6 +65,9 @@ def scan_licences(documents: DataFrame, catalogue: Catalogue = Catalogue()) -> D
     - ``expression``: what the tags and the longest notices state together, with the versions that they name;
     - ``restriction``: how far that limits reuse, from 0 to 1, and ``deciding``, the licence that sets the limit.
 
+    "All rights reserved" binds like any notice, unless a licence follows at once, as in the usual BSD header. A notice
+    that is followed by its own address is stated once.
+
     A-Z is lower-cased, and words are runs of digits, letters and non-ASCII characters. Of licences that restrict
     equally, the first by name is chosen and the last binds. A text without findings, as every null or empty one, has
     restriction 0 and no expression. A text is scanned whole, with memory in proportion to its length. Repeated rows
@@ -140,8 +153,13 @@ class _Scanner:
             match.tokens, match.end = self._statement(match, data, text_end)
             if not match.tokens or (before and match.start < before.end):
                 continue
-            if before and TAG not in (before.phrase, match.phrase) and _offers_choice(data, before.end, match.start):
+            are_notices = before and TAG not in (before.phrase, match.phrase)
+            if are_notices and match.labels() == before.labels() and _LINK.fullmatch(data, before.end, match.start):
+                clauses[-1][-1] = max(clauses[-1][-1], *match.tokens, key=len)
+            elif are_notices and _offers_choice(data, before.end, match.start):
                 clauses[-1] += [OR, *match.tokens]
+            elif clauses[-1:] == [[RESERVATION]] and _GRANT.fullmatch(data, before.end, match.start):
+                clauses[-1] = list(match.tokens)
             else:
                 clauses.append(list(match.tokens))
             before = match

@@ -95,6 +95,36 @@ def test_what_texts_come_to(spark):
     assert [row[1:] for row in rows_of(found, "doc_id", "expression", "restriction", "labels")] == list(cases.values())
 
 
+def test_no_spelling_of_a_restrictive_licence_passes_for_a_permissive_one(spark):
+    cases = {
+        "Creative Commons Attribution-NoDerivs 3.0 Unported": ("cc-by-nd-3.0", terms.RESTRICTED),
+        "Creative Commons Attribution Non-Commercial Share Alike": ("cc-by-nc-sa", terms.RESTRICTED),
+        "Creative Commons Attribution-Noncommercial-No Derivative Works 2.5": ("cc-by-nc-nd-2.5", terms.RESTRICTED),
+        "Creative Commons Attribution-Share Alike 3.0": ("cc-by-sa-3.0", terms.COPYLEFT),
+        "https://creativecommons.org/licenses/by-nc/4.0/": ("cc-by-nc-4.0", terms.RESTRICTED),
+        "SPDX-License-Identifier: CC-BY-NC-SA-3.0-DE": ("cc-by-nc-sa-3.0-de", terms.RESTRICTED),
+        "SPDX-License-Identifier: GFDL-1.3-no-invariants-or-later": ("gfdl-1.3-no-invariants-or-later", terms.COPYLEFT),
+        "SPDX-License-Identifier: Apache-2.0-unsellable": ("apache-2.0-unsellable", terms.UNKNOWN),
+    }
+    found = scan_licences(documents(spark, enumerate(cases)))
+    assert [row[1:] for row in rows_of(found, "doc_id", "expression", "restriction")] == list(cases.values())
+
+
+def test_a_reservation_yields_to_the_grant_after_it_and_an_address_only_repeats_its_notice(spark):
+    cases = {
+        "# All rights reserved.\n#\n# Redistribution and use in source and binary forms": "bsd",
+        "// All rights reserved.\n// Use of this source code is governed by a BSD-style\n// license": "bsd",
+        "All Rights Reserved. Licensed under the Apache License, Version 2.0": "apache-2.0",
+        "All rights reserved.\nSPDX-License-Identifier: MIT OR ISC": "mit OR isc",
+        "All rights reserved. Icons are licensed under the MIT License": "all-rights-reserved AND mit",
+        "Photos: all rights reserved. Code: all rights reserved. MIT License": "all-rights-reserved AND mit",
+        "MIT License or CC BY-NC (https://creativecommons.org/licenses/by-nc/4.0/)": "mit OR cc-by-nc-4.0",
+        "CC BY (https://creativecommons.org/licenses/by-nc/4.0/)": "cc-by AND cc-by-nc-4.0",
+    }
+    found = scan_licences(documents(spark, enumerate(cases)))
+    assert [expression for _, expression in rows_of(found, "doc_id", "expression")] == list(cases.values())
+
+
 def test_every_place_of_every_phrase_is_found(spark):
     phrases = [TAG, *(notice for licence in terms.LICENCES for notice in licence.notices)]
     rng, pieces = random.Random(12), [*phrases, *"CC by NC sa mit License émit K ß 4".split()]
