@@ -44,11 +44,14 @@ def encode_vectors(embeddings: DataFrame, scale: int = 256, codes: int = 3) -> C
     Rows take no part if their ``vec_id``, ``label`` or vector is null, or a component is null or not finite. Of rows
     that repeat an id, the least by label and vector counts. Short, empty and zero vectors are padded with zeros and
     stay, and other columns are ignored. Components too large for exact 64-bit scores raise an error.
+
+    The codes are as wide as the usual vectors, so that a stray long one does not widen every row's. They leave out its
+    further components, which can add to a score only with another such vector; those few pairs are always scored.
     """
     given = embeddings.select(F.col("vec_id").cast("long"), "label", "embedding")
     usable = given.dropna().where(is_finite("embedding"))
     vectors = usable.select("vec_id", "label", quantised("embedding", scale).alias("vector"))
-    coder = BitCoder.random(usable.agg(F.max(F.size("embedding"))).first()[0] or 1, codes)
+    coder = BitCoder.random(_usual_width(usable), codes)
     shared = share(embeddings.sparkSession, coder)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -103,6 +106,19 @@ def mine_hard_negatives(
     return named.select("anchor_id", "positive_id", "rank", "negative_id", "positive_score", "negative_score")
 
 
+def _usual_width(embeddings: DataFrame) -> int:
+    width = F.size("embedding")
+    median, nearly_all = embeddings.where(width > 0).agg(F.percentile_approx(width, [0.5, 0.999])).first()[0] or (1, 1)
+    return min(nearly_all, 4 * median)
+
+
+def _wider_vectors(vectors: pa.Array | pa.ChunkedArray, dimensions: int) -> tuple[np.ndarray, dict[int, np.ndarray]]:
+    """Which vectors have more components than the codes, and these whole, by their places."""
+    widths = pc.list_value_length(vectors).to_numpy()
+    wider = widths > dimensions
+    return wider, {at: integer_matrix(vectors[at : at + 1], int(widths[at]))[0] for at in np.flatnonzero(wider)}
+
+
 def _band(positive_id: Column, positive_score: Column, low: Column, high: Column) -> Column:
     fields = {"positive_id": positive_id, "positive_score": positive_score, "low": low, "high": high}
     return F.struct(*(value.alias(name) for name, value in fields.items()))
@@ -144,12 +160,14 @@ class Shard:
         bits = matrix("bits", math.ceil(coder.dimensions / 64)).view(np.uint64)
         self.coder, self.codes = coder, Codes(bits, matrix("alignments"), rows["norm"].to_numpy())
         self.ids, self.vectors = rows["vec_id"].to_numpy(), integer_matrix(rows["vector"], coder.dimensions)
+        self.is_wide, self.wide = _wider_vectors(rows["vector"], coder.dimensions)
         self.known_labels = rows["label"].unique()
         self.labels, self.scored = self._numbered(rows["label"]), 0
 
     def best(self, anchors: pa.RecordBatch, k: int, same_label: bool) -> pa.RecordBatch:
         ids, labels = anchors["vec_id"].to_numpy(), self._numbered(anchors["label"])
         vectors = integer_matrix(anchors["vector"], self.coder.dimensions)
+        is_wide, wide = _wider_vectors(anchors["vector"], self.coder.dimensions)
         queries, bands = self.coder.prepare(vectors), anchors["bands"].flatten()
         band_counts = anchors["bands"].value_lengths().to_numpy()
         first_bands = bounds_of(band_counts)[:-1]
@@ -161,12 +179,17 @@ class Shard:
             if not eligible.any():
                 continue
             at_least, at_most = self.coder.intervals(queries, Codes(*(part[some] for part in self.codes)))
+            both_wide = np.ix_(is_wide, self.is_wide[some])
+            at_least[both_wide], at_most[both_wide] = -np.inf, np.inf
             anchor, row = np.nonzero(
                 eligible
                 & (at_most >= np.minimum.reduceat(lows, first_bands)[:, None])
                 & (at_least <= np.maximum.reduceat(highs, first_bands)[:, None])
             )
             scores = np.einsum("ij,ij->i", vectors[anchor], self.vectors[some][row])
+            for at in np.flatnonzero(is_wide[anchor] & self.is_wide[some][row]):
+                left, right = wide[anchor[at]], self.wide[row[at] + start]
+                scores[at] = left[: len(right)] @ right[: len(left)]
             self.scored += len(scores)
             band, pair = ranges(first_bands[anchor], band_counts[anchor]), owners_of(band_counts[anchor])
             inside = (lows[band] <= scores[pair]) & (scores[pair] <= highs[band])

@@ -97,3 +97,13 @@ def test_no_rows_no_anchors_or_no_positives(spark, rows):
 def test_the_stored_embeddings(spark, stored):
     rows = list(zip(*pq.read_table(f"{stored}/embeddings.parquet").to_pydict().values()))
     assert rows_of(training_triples(spark.read.parquet(f"{stored}/embeddings.parquet"))) == every_pair(rows, 100) != []
+
+
+def test_stray_long_vectors_widen_no_code_and_are_scored_whole(spark):
+    random = np.random.default_rng(5)
+    widths = {0: 100_000, 3: 60_000, 4: 500, 7: 500, 10: 40, 11: 300, 20: 17}
+    rows = [(n, (random.random(widths.get(n, 4)) / 4).tolist(), n % 3) for n in range(120)]
+    coded = encode_vectors(embeddings(spark, rows))
+    found = rows_of(mine_hard_negatives(coded, F.col("vec_id") % 10 == 0, band_percent=(0, 100)))
+    assert coded.coder.dimensions == 16 and found == every_pair(rows, 10, band=(0, 100))
+    assert {row[3] for row in found if row[:2] == (0, 3)} >= {4, 7, 11}
