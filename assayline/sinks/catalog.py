@@ -55,8 +55,9 @@ class CatalogTable:
         statement = f"CREATE TABLE {self.name} {shape} {place} TBLPROPERTIES ('{_LAYOUT}' = '{layout}')"
         if published == layout:
             self.spark.sql(f"ALTER TABLE {self.name} SET {place}")
+        elif published:
+            self._declare_anew(statement)
         else:
-            self.spark.sql(f"DROP TABLE IF EXISTS {self.name}")
             self.spark.sql(statement)
         self.spark.catalog.refreshTable(self.name)
         with storage.create_file(storage.join(self.folder, "_table.sql")) as sink:
@@ -76,6 +77,16 @@ class CatalogTable:
             storage.remove_folder(load)
         return sorted(superseded - self._own_loads)
 
+    def _declare_anew(self, statement: str) -> None:
+        """Other columns or buckets need a new entry. If the catalog refuses it, the earlier one is put back."""
+        earlier = self.spark.sql(f"SHOW CREATE TABLE {self.name}").first()[0]
+        self.spark.sql(f"DROP TABLE {self.name}")
+        try:
+            self.spark.sql(statement)
+        except Exception:
+            self.spark.sql(earlier)
+            raise
+
     def _published_layout(self) -> str | None:
         if not self.spark.catalog.tableExists(self.name):
             return None

@@ -59,6 +59,21 @@ def test_a_failed_write_keeps_the_earlier_content_and_leaves_no_other_table(spar
     assert by_name(spark, table.name) == [(code(1), code(1))] and rows_of(spark.sql("SHOW TABLES")) == names
 
 
+def test_a_refused_change_of_layout_keeps_the_earlier_table(spark, table, monkeypatch):
+    def refusing(statement, run=spark.sql):
+        if "INTO 8 BUCKETS" in statement:
+            raise RuntimeError("the catalog refuses")
+        return run(statement)
+
+    table.replace(wells(spark, code(1)))
+    monkeypatch.setattr(spark, "sql", refusing)
+    wider = CatalogTable(spark, table.name, table.folder, PLATE, buckets=8)
+    with pytest.raises(RuntimeError, match="the catalog refuses"):
+        wider.replace(wells(spark, code(2)))
+    assert wider.expire() == [] and by_name(spark, table.name) == [(code(1), code(1))]
+    assert rows_of(table.replace(wells(spark, code(3))), "barcode") == [(code(3),)]
+
+
 def test_types_stay_without_rows_and_follow_a_placeholder(spark, table):
     assert rows_of(table.replace(placeholder_row(wells(spark)))) == [(*[" "] * 12, None)]
     assert table.replace(wells(spark)).dtypes == [*PLATE.types.items(), ("barcode", "string")]
