@@ -63,7 +63,7 @@ def _summaries(pieces: DataFrame, kept: list[str], separator: str, records: int)
 
 
 def _reading(text: Column, first_byte: Column, bounds: str, records: int) -> Column:
-    """Where a field opens whose quotes are still open at the end, and where the first records end if it never closes."""
+    """Where a quote opens that is still open at the end, and where the first records end if it is never closed."""
     opening = rf'(?<![^{bounds}])"{_WITHIN_QUOTES}'
     field = rf'{opening}"(?![^{bounds}])'
     through_open_quote = rf'\A(?:[^"]++|{field}|(?!{opening}\z)")*+"'
