@@ -22,6 +22,7 @@ from assayline.sources.inbox_stream import BATCH_BYTES
 from assayline.sources.pieces import PIECE_BYTES
 from assayline.storage import join
 from assayline.streaming.backlog import BacklogLoad
+from assayline.streaming.database import ledger_balances
 from assayline.streaming.runner import drain, run_continuously
 from assayline.streaming.sites import SiteService
 
@@ -66,6 +67,8 @@ def _serve(options: argparse.Namespace) -> None:
     service = SiteService(build_session(), options.root, sites, *targets, **_inbox_choices(options))
     _stream(service.job(), options)
     service.status().orderBy("site_code", "feed").show(2 * len(sites))
+    if options.jdbc_url:
+        ledger_balances(service.tables).orderBy("site_code", "feed").show(2 * len(sites), truncate=False)
 
 
 def _work_off(options: argparse.Namespace) -> None:
@@ -84,7 +87,7 @@ def _stream(job: DataStreamWriter, options: argparse.Namespace) -> None:
 
 
 def _inbox_choices(options: argparse.Namespace) -> dict:
-    return {"batch_bytes": options.batch_bytes, "quoted_breaks": options.quoted_breaks}
+    return {name: getattr(options, name) for name in ("batch_bytes", "quoted_breaks", "piece_bytes")}
 
 
 def _folders(options: argparse.Namespace) -> DataFrame:
@@ -109,6 +112,7 @@ def _parser() -> argparse.ArgumentParser:
     tables.add_argument("--jdbc-url", help="keep the feeds' tables in this database instead")
     tables.add_argument("--jdbc-properties", type=Path, help="a JSON file with the user, password and other settings")
     texts.add_argument("--quoted-breaks", action="store_true", help="let fields in double quotes hold line ends")
+    texts.add_argument("--piece-bytes", type=int, default=PIECE_BYTES, help="share larger exports among tasks")
     batches.add_argument("--batch-bytes", type=int, default=BATCH_BYTES, help="the size of a batch (default: 16 GB)")
     batches.add_argument("--every", help="keep going at this interval, such as '1 minute' (default: stop when done)")
 
@@ -118,9 +122,7 @@ def _parser() -> argparse.ArgumentParser:
     purpose = "append any number of instrument files to one plate and one reader table, batch by batch"
     commands.add_parser("backlog", parents=[places, folders, texts, batches], help=purpose)
 
-    pieces = argparse.ArgumentParser(add_help=False, parents=[texts])
-    pieces.add_argument("--piece-bytes", type=int, default=PIECE_BYTES, help="share larger exports among tasks")
-    kinds = {"instruments": ("plate reports and reader exports", [pieces]), "enrollment": ("PDF enrollment forms", [])}
+    kinds = {"instruments": ("plate reports and reader exports", [texts]), "enrollment": ("PDF enrollment forms", [])}
     for name, (files, own) in kinds.items():
         purpose = f"load and archive the {files} in the drop folders"
         load = commands.add_parser(name, parents=[places, folders, tables, *own], help=purpose)

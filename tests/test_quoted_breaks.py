@@ -86,9 +86,10 @@ def test_files_without_quoted_line_ends_give_the_same_rows_either_way(spark, dat
     assert found.where("feed = 'plate' AND start_line != item_no").isEmpty()
 
 
+@pytest.mark.parametrize("pieces", [[], ["--piece-bytes", "20"]], ids=["whole", "in_pieces"])
 @pytest.mark.parametrize("command", ["instruments", "backlog"])
-def test_the_loads_offer_the_option(spark, tmp_path, command):
+def test_the_loads_offer_the_option(spark, tmp_path, command, pieces):
     root = drop(tmp_path / "drop", {"in/Evolis.txt": REPORT.encode(), "in/PR4100.txt": EXPORT.encode()})
-    cli.main([command, "--root", root, "--folders", "in", "--out", f"{tmp_path}/out", "--quoted-breaks"])
+    cli.main([command, "--root", root, "--folders", "in", "--out", f"{tmp_path}/out", "--quoted-breaks", *pieces])
     assert (NOTE,) in rows_of(Table(spark, f"{tmp_path}/out/plate").read(), "flag")
     assert rows_of(Table(spark, f"{tmp_path}/out/reader").read(), "cutoff_result") == [("NEG",), (NOTE,)]
