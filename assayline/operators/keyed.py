@@ -28,14 +28,28 @@ def _extreme_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str],
     return chosen.select(*key, "_row.*").select(*rows.columns)
 
 
-def lookup_join(rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join rows that may crowd on one key to a lookup with few rows per key.
+def merge_join(left: DataFrame, right: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join two sides that both grow with the input, by shuffling and sorting them. Neither is ever broadcast.
 
-    Adaptive execution broadcasts the lookup if it measures it as small, and otherwise splits oversized
-    partitions of ``rows``. It only splits a join whose two sides come straight from a shuffle, which a lookup
-    aggregated on the join key does not. Rebalancing the lookup restores that shape.
+    Left to itself, the planner judges a side by the size of the compressed files below it, and may take millions of
+    keys for a few megabytes. Their hash table would then be built in one process and held by every task.
     """
-    return rows.join(lookup.hint("rebalance"), list(key), how)
+    return left.join(right.hint("merge"), list(key), how)
+
+
+def lookup_join(
+    rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str = "inner", bounded: bool = False
+) -> DataFrame:
+    """Join rows that may crowd on one key to a lookup with few rows per key, but any number of keys.
+
+    Adaptive execution splits oversized partitions of ``rows``. It only splits a join whose two sides come straight
+    from a shuffle, which a lookup aggregated on the join key does not. Rebalancing the lookup restores that shape.
+
+    A ``bounded`` lookup, which stays small whatever the input, is broadcast instead.
+    """
+    if bounded:
+        return rows.join(F.broadcast(lookup), list(key), how)
+    return merge_join(rows, lookup.hint("rebalance"), key, how)
 
 
 def regroup(rows: DataFrame, key: Sequence[str], *aggregates: Column) -> DataFrame:

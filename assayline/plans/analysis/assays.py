@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from assayline.feeds import PLATE
 from assayline.functions.values import month_of
-from assayline.operators.keyed import lookup_join
+from assayline.operators.keyed import lookup_join, merge_join
 from assayline.operators.validation import LOAD_STAMP, require_not_null
 from assayline.plans.history import enrollments, plate_wells, reader_readings
 
@@ -147,7 +147,7 @@ def antibody_reactivity(spark: SparkSession, data_dir: str) -> DataFrame:
         .distinct()
     )
     return (
-        antibodies.join(_sample_calls(plate_wells(spark, data_dir)), "barcode")
+        merge_join(antibodies, _sample_calls(plate_wells(spark, data_dir)), ["barcode"])
         .groupBy("antibody", "assay")
         .agg(F.count("*").alias("tested_samples"), F.count_if("reactive").alias("reactive_samples"))
         .withColumn("reactive_rate", F.col("reactive_samples") / F.col("tested_samples"))

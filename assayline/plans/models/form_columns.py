@@ -67,7 +67,7 @@ def match_columns(traits: DataFrame, model: DataFrame) -> DataFrame:
     unseen = F.lit(math.log(_UNSEEN_SHARE))
     means = (F.avg(F.coalesce(F.get("log_shares", field_no), unseen)) for field_no in _FIELD_NOS)
     scores = (
-        lookup_join(traits, model, ["is_heading", "trait"], "left")
+        lookup_join(traits, model, ["is_heading", "trait"], "left", bounded=True)
         .groupBy(*_COLUMN, "is_heading")
         .agg(F.array(*means).alias("scores"))
         .select(*_COLUMN, F.posexplode("scores").alias("field_no", "score"))
