@@ -168,8 +168,7 @@ def plate_reader_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     by_chance = plate_share * reader_share + (1 - plate_share) * (1 - reader_share)
     return (
-        _sample_calls(plate_wells(spark, data_dir).where(decided))
-        .join(reader_calls, "barcode")
+        merge_join(_sample_calls(plate_wells(spark, data_dir).where(decided)), reader_calls, ["barcode"])
         .groupBy("assay")
         .agg(
             F.count_if(plate & reader).alias("both_positive"),
