@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from assayline.feeds import RUN_KEY
 from assayline.functions.values import is_well
+from assayline.operators.keyed import merge_join
 from assayline.operators.stacking import stack
 from assayline.plans.analysis.assays import CONFIRMED, NOT_RETESTED, initially_reactive, is_reactive
 from assayline.plans.analysis.plates import adjacent_wells, well_number
@@ -35,16 +36,16 @@ def case_features(wells: DataFrame) -> DataFrame:
         .groupBy(*RUN_KEY, "number")
         .agg(F.max("ratio").alias("neighbour_ratio"))
     )
+    flagged = F.bool_or(F.col("flag").isNotNull()).alias("flagged")
+    own_wells = reactive.groupBy(*RUN_KEY, "number", "barcode", "assay").agg(flagged)
     surroundings = (
-        reactive.groupBy(*RUN_KEY, "number", "barcode", "assay")
-        .agg(F.bool_or(F.col("flag").isNotNull()).alias("flagged"))
-        .join(next_door, [*RUN_KEY, "number"], "left")
+        merge_join(own_wells, next_door, [*RUN_KEY, "number"], "left")
         .groupBy(*RUN_KEY, "barcode", "assay")
         .agg(F.bool_or("flagged").alias("flagged"), F.max("neighbour_ratio").alias("neighbour_ratio"))
     )
     lowest, highest = map(F.lit, _RATIO_RANGE)
     log_ratio = F.log(F.least(F.greatest("first_s_co", lowest), highest))
-    return cases.join(surroundings, [*RUN_KEY, "barcode", "assay"]).select(
+    return merge_join(cases, surroundings, [*RUN_KEY, "barcode", "assay"]).select(
         "barcode",
         "assay",
         "outcome",
