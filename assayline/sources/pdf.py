@@ -3,6 +3,8 @@
 Tasks only decode the bytes into lines and strings. Finding tables among these, and all that follows, is left to Spark.
 """
 
+from collections.abc import Iterable, Iterator
+
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -20,10 +22,15 @@ _PAGES = pa.list_(
         }
     )
 )
+_BATCH_BYTES = 1 << 20
+_BATCH_FILES = 256
 
 
 def drawn_pages(pdf_bytes: Column, last_page: int | None = None, decoder: Decoder = decode_pages) -> Column:
-    """The :class:`PageMarks` of a file's pages up to ``last_page``; null if the file is unreadable."""
+    """The :class:`PageMarks` of a file's pages up to ``last_page``; null if the file is unreadable.
+
+    Marks take many times the room of their compressed file, so a task hands them on about a megabyte at a time.
+    """
 
     def decode(data: bytes | None) -> list[PageMarks] | None:
         try:
@@ -32,7 +39,20 @@ def drawn_pages(pdf_bytes: Column, last_page: int | None = None, decoder: Decode
             return None
 
     @F.arrow_udf(from_arrow_type(_PAGES))
-    def decode_files(files: pa.Array) -> pa.Array:
-        return pa.concat_arrays([pa.array([decode(file.as_py())], _PAGES) for file in files])
+    def decode_files(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for files in batches:
+            yield from _in_small_batches(pa.array([decode(file.as_py())], _PAGES) for file in files)
 
     return decode_files(pdf_bytes)
+
+
+def _in_small_batches(documents: Iterable[pa.Array]) -> Iterator[pa.Array]:
+    held, size = [], 0
+    for document in documents:
+        held.append(document)
+        size += document.get_total_buffer_size()
+        if size >= _BATCH_BYTES or len(held) == _BATCH_FILES:
+            yield pa.concat_arrays(held)
+            held, size = [], 0
+    if held:
+        yield pa.concat_arrays(held)

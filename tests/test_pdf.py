@@ -4,7 +4,9 @@ import math
 import random
 from collections import Counter
 
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from assayline.operators.grids import assemble_rows, grid_cells
 from assayline.plans.parsing.enrollment import (
@@ -23,6 +25,7 @@ from assayline.plans.parsing.pdf_tables import (
 )
 from assayline.plans.quality.rejects import rejected_files
 from assayline.plans.specifications import specification
+from assayline.sources import pdf as pdf_source
 from assayline.sources.pdf_marks import PageMarks, decode_pages
 from assayline.sources.tables import read_table
 from tests import builders as make
@@ -284,3 +287,15 @@ def test_tidy_files_come_out_of_the_tolerant_extraction_unchanged(spark, data_di
     cells = irregular_pdf_tables(spark, data_dir).where("origin = 'pdf_files' AND row_span = 1 AND col_span = 1")
     expected = make.arrow_table("pdf_cells", all_cells(stored_documents(data_dir)))
     assert_matches(cells.drop("origin", "row_span", "col_span", "reason"), expected)
+
+
+def test_a_task_holds_the_marks_of_only_a_few_files_at_a_time(spark):
+    def busy_page(data, last_page):
+        strings = [(0.0, 0.0, data.decode()), (0.0, 0.0, str(pa.total_allocated_bytes()))]
+        return [PageMarks([(0.0, 0.0, 1.0, 0.0)] * 2000, strings)]
+
+    pages = pdf_source.drawn_pages(F.col("id").cast("string").cast("binary"), decoder=busy_page)
+    decoded = rows_of(spark.range(300, numPartitions=1).withColumn("texts", pages[0]["strings"]["text"]), "id", "texts")
+    assert [int(texts[0]) for _, texts in decoded] == list(range(300))
+    held = [int(texts[1]) for _, texts in decoded]
+    assert max(held) - held[0] < 4 << 20
