@@ -24,7 +24,6 @@ from xxhash import xxh3_128_digest
 
 from assayline.llm.texts import (
     NOT_WHITE_SPACE,
-    TRANSFER_BYTES,
     binary_array,
     bounds_of,
     map_text_batches,
@@ -34,6 +33,7 @@ from assayline.llm.texts import (
 )
 from assayline.operators.stacking import stack
 from assayline.scratch import materialize, releasing_shuffles
+from assayline.session import TRANSFER_BYTES
 
 # The code of the empty word, which no text can hold. It ends each text and stands before its first word.
 _END = 0

@@ -11,10 +11,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# How much text is sent to Python at a time, and how much of that is worked on, in arrays many times its size.
-TRANSFER_BYTES, BATCH_BYTES = 4 << 20, 1 << 20
+from assayline.session import limit_transfers
 
-_TRANSFER_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+# How much text is worked on at a time, in arrays many times its size.
+BATCH_BYTES = 1 << 20
 
 
 def byte_class(pattern: bytes) -> bytes:
@@ -46,7 +46,7 @@ def text_function(result_type: str, prepare: Callable[[], Callable[[pa.Array], p
     def over_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         return _releasing_memory(computed(batches))
 
-    _limit_transfers(SparkSession.active())
+    limit_transfers(SparkSession.active())
     # Keeps Catalyst from evaluating the function once more for a filter on its result.
     return over_texts.asNondeterministic()
 
@@ -60,16 +60,10 @@ def map_text_batches(
         bounded = (batch[some] for batch in batches for some in batch_slices(batch["text"], batch_bytes))
         return _releasing_memory(function(bounded))
 
-    _limit_transfers(rows.sparkSession)
+    limit_transfers(rows.sparkSession)
     return rows.mapInArrow(over_batches, schema)
 
 
-def _limit_transfers(spark: SparkSession) -> None:
-    """Unless the session has its own limit, Spark sends up to 64 MB at once, and both sides hold several copies."""
-    if spark.conf.get(_TRANSFER_SETTING, None) is None:
-        spark.conf.set(_TRANSFER_SETTING, TRANSFER_BYTES)
-
-
 def _releasing_memory(results: Iterator) -> Iterator:
     """A worker outlives its task, and its allocators would keep the most that any task has needed."""
     yield from results

@@ -16,6 +16,7 @@ from assayline.operators.rulings import joined_boxes, merged_cells, upright
 from assayline.operators.stacking import stack
 from assayline.plans.parsing.routing import with_suffix
 from assayline.scratch import materialize
+from assayline.session import limit_transfers
 from assayline.sources.pdf import drawn_pages
 from assayline.sources.pdf_marks import Decoder, decode_pages
 from assayline.sources.tables import read_deliveries, read_table
@@ -57,6 +58,7 @@ def _plain_text_tables() -> Column:
 
 
 def _with_pages(files: DataFrame, last_page: int | None, decoder: Decoder) -> DataFrame:
+    limit_transfers(files.sparkSession)
     return with_suffix(files, PDF_SUFFIX).withColumn("pages", once(drawn_pages(F.col("pdf_bytes"), last_page, decoder)))
 
 

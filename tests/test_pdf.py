@@ -299,3 +299,19 @@ def test_a_task_holds_the_marks_of_only_a_few_files_at_a_time(spark):
     assert [int(texts[0]) for _, texts in decoded] == list(range(300))
     held = [int(texts[1]) for _, texts in decoded]
     assert max(held) - held[0] < 4 << 20
+
+
+def test_a_task_receives_only_a_few_megabytes_of_forms_at_a_time(spark, tables, monkeypatch):
+    hand_on = pdf_source._in_small_batches
+
+    def counted(documents):
+        received = list(documents)
+        if len(received) > 5:
+            raise MemoryError(f"{len(received)} large files at once")
+        return hand_on(received)
+
+    monkeypatch.setattr(pdf_source, "_in_small_batches", counted)
+    with_logo = pdf(drawn_table(make.form(make.form_line(1))), extra=("", bytes(1 << 20)))
+    data_dir = tables(pdf_files=[make.pdf_file(doc_id, with_logo) for doc_id in range(12)])
+    forms = decode_forms(read_table(spark.newSession(), data_dir, "pdf_files").coalesce(1))
+    assert rows_of(forms, "doc_id", "reason") == [(doc_id, None) for doc_id in range(12)]
