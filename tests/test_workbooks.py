@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from assayline.feeds import Feed
 from assayline.operators.validation import Field
-from assayline.sinks import xlsx
+from assayline.plans.loading.feed_load import load_all_feeds
+from assayline.sinks import workbooks, xlsx
 from assayline.sinks.workbooks import export_workbooks, read_workbooks
 from assayline.storage import create_file
-from tests.builders import rows_of
+from tests.builders import plate_file, plate_report, rows_of, well_line
 from tests.spreadsheet import sheet_rows
 
 NOTES = Feed("notes", "line_no", "text", (Field("text", "Text & <more>"), Field("other", "Other:")), "date")
@@ -114,3 +115,16 @@ def test_a_row_larger_than_a_chunk_is_written_and_read_whole(spark, tmp_path):
     rows = notes(spark, [("", 1, line_no, text, None) for line_no, text in enumerate(texts)])
     cells = read_workbooks(export_workbooks(rows, NOTES, "file_id", str(tmp_path)), NOTES)
     assert rows_of(cells, "sheet_row", "text") == list(enumerate(texts, 2))
+
+
+def test_loading_all_feeds_exports_a_long_sheet_without_holding_its_xml(spark, tables, tmp_path, monkeypatch):
+    def watched(sink, headings, batches):
+        written, peak = traced_write(sink, headings, batches)
+        (tmp_path / "peak").write_text(str(peak))
+        return written
+
+    monkeypatch.setattr(workbooks, "write_workbook", watched)
+    report = plate_report(*map(well_line, range(96)))
+    audit = load_all_feeds(spark, tables(text_files=[plate_file(file_id, report) for file_id in range(250)]))
+    assert rows_of(audit.where("feed = 'plate' AND step = 'workbook'"), "row_count") == [(24_000,)]
+    assert int((tmp_path / "peak").read_text()) < 8 << 20
