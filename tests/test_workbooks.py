@@ -92,6 +92,8 @@ def test_no_rows_give_no_workbook(spark, tmp_path):
 def traced_write(sink, headings, batches):
     """The rows written and the most memory held. The XML is copied out of Arrow, where it could not be traced."""
     rows_xml = xlsx._rows_xml
+    # The first array of a process makes Arrow import pandas, which is no part of a sheet.
+    pa.array(headings)
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(xlsx, "_rows_xml", lambda columns, first_row: rows_xml(columns, first_row).to_pybytes())
         tracemalloc.start()
