irregular_pdf_tables: group touching rules in short batches

Symptom: Pages whose tables are drawn side by side in hundreds of short rules cost far more JVM CPU than their size explains.
Evidence: Finding the grids took 4.8 of 21 CPU seconds in a step-by-step profile, and nearly as long with a trivial contact test: Spark deep-copies the state of an aggregate at every step, so one step per rule copies all earlier rules.
Fix: Rules are grouped in batches of 64 and the batches' groups are then united. Each group is searched once per step instead of twice, and the contact test stops at the first side that rules a pair out.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1981 -> 991 s, shuffle 0.38 -> 0.38 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.56 GB, longest task 132 -> 50 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 8786 -> 5823 s, shuffle 2.30 -> 2.30 GB, spill 1.18 -> 1.18 GB, read 3.50 -> 3.50 GB, longest task 427 -> 251 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 2007 -> 1013 s, shuffle 0.38 -> 0.38 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.56 GB, longest task 134 -> 53 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -8,25 +8,46 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from assayline.functions.arrays import let
+from assayline.functions.arrays import let, positions
 
 RULE = "struct<top: double, left: double, bottom: double, right: double>"
 
 _OPPOSITE_SIDES = (("top", "bottom"), ("left", "right"))
+_BATCH_ITEMS = 64
 
 
 def connected_groups(items: Column, item_type: str, linked: Callable[[Column, Column], Column]) -> Column:
-    """The groups into which chains of links join the ``items``. Each item unites the groups that it is linked to.
+    """The groups into which chains of links join the ``items``, each led by its latest item, the latest group first.
+
+    At every step of an ``aggregate`` Spark copies all that it has gathered, which for one step per item costs the
+    square of their number. So short batches of items are grouped by themselves, and then their groups are united.
+    """
+
+    def groups_of_batches(listed: Column) -> Column:
+        def groups_of(batch_no: Column) -> Column:
+            batch = F.slice(listed, batch_no * _BATCH_ITEMS + 1, _BATCH_ITEMS)
+            return F.reverse(_united(batch, item_type, linked))
+
+        return F.flatten(F.transform(positions(F.ceil(F.array_size(listed) / _BATCH_ITEMS).cast("int")), groups_of))
+
+    def any_linked(later: Column, earlier: Column) -> Column:
+        return F.exists(F.reverse(later), lambda one: F.exists(earlier, lambda other: linked(one, other)))
+
+    return F.transform(_united(let(items, groups_of_batches), f"array<{item_type}>", any_linked), F.flatten)
+
+
+def _united(items: Column, item_type: str, linked: Callable[[Column, Column], Column]) -> Column:
+    """Each item in turn unites the groups that it is linked to.
 
     A group is searched from its latest item back, so if linked items follow each other closely, few are compared.
     """
 
     def add(groups: Column, item: Column) -> Column:
-        def reached(group: Column) -> Column:
-            return F.exists(group, lambda other: linked(item, other))
+        def unite(reached: Column) -> Column:
+            united = F.flatten(F.array_prepend(F.filter(groups, lambda _, at: reached[at]), F.array(item)))
+            return F.array_prepend(F.filter(groups, lambda _, at: ~reached[at]), united)
 
-        united = F.array_prepend(F.flatten(F.filter(groups, reached)), item)
-        return F.array_prepend(F.filter(groups, lambda group: ~reached(group)), united)
+        return let(F.transform(groups, lambda group: F.exists(group, lambda other: linked(item, other))), unite)
 
     return F.aggregate(items, F.array().cast(f"array<array<{item_type}>>"), add)
 
@@ -53,8 +74,10 @@ def ruled_grids(rules: Column, tolerance: float = 0) -> Column:
     """
 
     def touch(one: Column, other: Column) -> Column:
-        gaps = [F.greatest(one[near] - other[far], other[near] - one[far]) for near, far in _OPPOSITE_SIDES]
-        near_both_ways = (gaps[0] <= tolerance) & (gaps[1] <= tolerance)
+        below, above = one["top"] - other["bottom"], other["top"] - one["bottom"]
+        right, left = one["left"] - other["right"], other["left"] - one["right"]
+        near_both_ways = (below <= tolerance) & (right <= tolerance) & (left <= tolerance) & (above <= tolerance)
+        gaps = F.greatest(below, above), F.greatest(right, left)
         return near_both_ways & ((F.least(*gaps) <= 0) | (F.hypot(*gaps) <= tolerance)) if tolerance else near_both_ways
 
     def grid(group: Column) -> Column:
@@ -75,9 +98,9 @@ def ruled_grids(rules: Column, tolerance: float = 0) -> Column:
     return let(F.filter(found, lambda own: (F.size(own["xs"]) > 1) & (F.size(own["ys"]) > 1)), in_reading_order)
 
 
-def starts_of_runs(positions: Column, tolerance: float) -> Column:
+def starts_of_runs(places: Column, tolerance: float) -> Column:
     """The sorted positions, without those that lie within ``tolerance`` of the one before them."""
-    distinct = F.sort_array(F.array_distinct(positions))
+    distinct = F.sort_array(F.array_distinct(places))
 
     def starts(ordered: Column) -> Column:
         return F.filter(ordered, lambda at, index: (index == 0) | (at - F.get(ordered, index - 1) > tolerance))
