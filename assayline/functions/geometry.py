irregular_pdf_tables: measure each box side against its own rules only

Symptom: Telling which boxes share a cell was the costliest step for tables whose rules come in pieces.
Evidence: It took 6 of 21 CPU seconds in a step-by-step profile. Every edge filtered all rules of its table, and every box side added up all stretches of its edge, although only those beside it can count.
Fix: Level and upright rules are separated once per table, each band's two edges are looked up once, and only the stretches that reach a side are added up.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1981 -> 991 s, shuffle 0.38 -> 0.38 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.56 GB, longest task 132 -> 50 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 8786 -> 5823 s, shuffle 2.30 -> 2.30 GB, spill 1.18 -> 1.18 GB, read 3.50 -> 3.50 GB, longest task 427 -> 251 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 2007 -> 1013 s, shuffle 0.38 -> 0.38 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.56 GB, longest task 134 -> 53 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -8,7 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from assayline.functions.arrays import let, positions
+from assayline.functions.arrays import drop_leading_rows, drop_trailer, let, positions
 
 RULE = "struct<top: double, left: double, bottom: double, right: double>"
 
@@ -113,17 +113,26 @@ def run_of(position: Column, starts: Column) -> Column:
     return F.array_max(F.filter(starts, lambda start: start <= position))
 
 
-def rules_along(rules: Column, edges: Column, edge_no: Column, upright: bool) -> Column:
-    """The stretches, as ``start`` and ``end`` in order, of a grid's rules that make one of its inner ``edges``."""
-    (at, same), (start, end) = _OPPOSITE_SIDES[::-1] if upright else _OPPOSITE_SIDES
+def per_band(edges: Column, value: Callable[[Column, Column], Column]) -> Column:
+    """For each band between neighbouring ``edges``, the ``value`` of the two edges that bound it."""
+    return F.zip_with(drop_trailer(edges), drop_leading_rows(edges, 1), value)
+
 
-    def on_edge(rule: Column) -> Column:
-        return (rule[at] >= edges[edge_no]) & (rule[at] < edges[edge_no + 1]) & (rule[at] == rule[same])
+def rules_along(rules: Column, edges: Column, upright: bool) -> Column:
+    """For each inner one of a grid's ``edges``, the stretches of its rules, as ``start`` and ``end`` in order."""
+    (at, same), (start, end) = _OPPOSITE_SIDES[::-1] if upright else _OPPOSITE_SIDES
 
     def stretch(rule: Column) -> Column:
         return F.struct(rule[start].alias("start"), rule[end].alias("end"))
 
-    return F.sort_array(F.transform(F.filter(rules, on_edge), stretch))
+    def by_edge(parallel: Column) -> Column:
+        def on_edge(edge: Column, next_edge: Column) -> Column:
+            own = F.filter(parallel, lambda rule: (rule[at] >= edge) & (rule[at] < next_edge))
+            return F.sort_array(F.transform(own, stretch))
+
+        return per_band(drop_leading_rows(edges, 1), on_edge)
+
+    return let(F.filter(rules, _is_flat(at, same)), by_edge)
 
 
 def covered_length(stretches: Column, start: Column, end: Column) -> Column:
@@ -133,7 +142,8 @@ def covered_length(stretches: Column, start: Column, end: Column) -> Column:
         reached = F.greatest(so_far[0], F.least(stretch["end"], end))
         return F.array(reached, so_far[1] + F.greatest(reached - F.greatest(so_far[0], stretch["start"]), F.lit(0.0)))
 
-    return F.aggregate(stretches, F.array(start, F.lit(0.0)), extend)[1]
+    on_the_way = F.filter(stretches, lambda stretch: (stretch["end"] > start) & (stretch["start"] < end))
+    return F.aggregate(on_the_way, F.array(start, F.lit(0.0)), extend)[1]
 
 
 def _is_flat(near: str, far: str) -> Callable[[Column], Column]:

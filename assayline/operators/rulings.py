@@ -11,7 +11,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from assayline.functions.arrays import let, positions
-from assayline.functions.geometry import connected_groups, covered_length, rules_along, run_of, starts_of_runs
+from assayline.functions.geometry import (
+    connected_groups,
+    covered_length,
+    per_band,
+    rules_along,
+    run_of,
+    starts_of_runs,
+)
 from assayline.operators.grids import band_count, cell_readings, fill_tables
 from assayline.operators.stacking import stack
 
@@ -59,25 +66,21 @@ def joined_boxes(xs: Column, ys: Column, rules: Column) -> Column:
     def open_sides(edges: Column, bands: Column, is_upright: bool) -> Column:
         next_edge, next_band = (1, band_count(xs)) if is_upright else (band_count(xs), 1)
 
-        def along(edge_no: Column) -> Column:
-            def gaps(stretches: Column) -> Column:
-                def is_open(band: Column) -> Column:
-                    start, end = bands[band], bands[band + 1]
-                    return 2 * covered_length(stretches, start, end) <= end - start
+        def along(stretches: Column, edge_no: Column) -> Column:
+            def is_open(start: Column, end: Column) -> Column:
+                return 2 * covered_length(stretches, start, end) <= end - start
 
-                def is_unbroken(stretch: Column) -> Column:
-                    first, last = bands[0] + bands[1], F.element_at(bands, -1) + F.element_at(bands, -2)
-                    return (F.size(bands) > 2) & (2 * stretch["start"] < first) & (2 * stretch["end"] > last)
+            def is_unbroken(stretch: Column) -> Column:
+                first, last = bands[0] + bands[1], F.element_at(bands, -1) + F.element_at(bands, -2)
+                return (F.size(bands) > 2) & (2 * stretch["start"] < first) & (2 * stretch["end"] > last)
 
-                count = F.when(F.exists(stretches, is_unbroken), 0).otherwise(band_count(bands))
-                return F.filter(positions(count), is_open)
+            def boxes(is_gap: Column, band: Column) -> Column:
+                return F.when(is_gap, F.array(*(band * next_band + (edge_no + side) * next_edge for side in (0, 1))))
 
-            def boxes(band: Column) -> Column:
-                return F.array(*(band * next_band + (edge_no + side) * next_edge for side in (0, 1)))
+            gaps = F.array_compact(F.transform(per_band(bands, is_open), boxes))
+            return F.when(F.exists(stretches, is_unbroken), F.array()).otherwise(gaps)
 
-            return F.transform(let(rules_along(rules, edges, edge_no + 1, is_upright), gaps), boxes)
-
-        return F.flatten(F.transform(positions(band_count(edges) - 1), along))
+        return F.flatten(F.transform(rules_along(rules, edges, is_upright), along))
 
     sides = F.sort_array(F.concat(open_sides(xs, ys, True), open_sides(ys, xs, False)))
     cells = connected_groups(sides, "array<int>", F.arrays_overlap)
