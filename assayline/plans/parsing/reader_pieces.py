@@ -105,9 +105,16 @@ def _summaries(pieces: DataFrame, root: str, layout: RecordLayout) -> DataFrame:
     read = _with_records(read_pieces(pieces, root).withColumn("first_line", first_line), layout)
     figures = {"line_count": F.array_size("line_starts"), "checksum": F.crc32("content")}
     figures |= segment_summary(F.col("records"), layout)
+    # A head is only compared by its tags, and a tail only serves the pieces after it. The rest need not be shuffled.
+    figures["head"] = F.transform(figures["head"], _tag_only)
+    figures["tail"] = F.when(F.col("end") < F.col("size_bytes"), figures["tail"])
     return read.withColumns(figures).select(*pieces.columns, "first_line", *figures)
 
 
+def _tag_only(record: Column) -> Column:
+    return record.withField("line_no", F.lit(None)).withField("line", F.lit(None)).withField("byte", F.lit(None))
+
+
 def _in_context(summaries: DataFrame, kept: list[str]) -> DataFrame:
     earlier = in_segment_order("file_path").rowsBetween(Window.unboundedPreceding, -1)
     shift = F.col("lines_before") - F.col("first_line")

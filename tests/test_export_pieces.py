@@ -7,10 +7,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from assayline import storage
+from assayline.feeds import READER_EXPORT
 from assayline.plans.loading.feed_load import Targets
 from assayline.plans.loading.inbox import run_instrument_inbox
 from assayline.plans.parsing.reader import reader_rows
-from assayline.plans.parsing.reader_pieces import fold_export_files
+from assayline.plans.parsing.reader_pieces import _summaries, fold_export_files
 from assayline.sources.inbox import list_inbox, read_inbox, with_text
 from assayline.sources.pieces import cut_files, read_pieces
 from assayline.streaming.backlog import BacklogLoad
@@ -121,3 +122,18 @@ def test_a_stream_opens_no_large_export_whole(spark, tmp_path, monkeypatch):
     drain(load.job(), f"{tmp_path}/checkpoint")
     counts = [table.read().count() for table in (load.plate, load.reader, load.quarantine, load.files)]
     assert counts == [1, 12, len(REJECTED), len(FILES) + 1] and not files_below(root)
+
+
+@pytest.mark.parametrize("piece_bytes", [300, 1 << 20])
+def test_a_summary_holds_record_text_only_for_a_later_piece(spark, tmp_path, piece_bytes):
+    root = drop(tmp_path, FILES)
+    pieces = cut_files(listed(spark, root), root, piece_bytes, READER_EXPORT.skipped_lines)
+    summaries = _summaries(pieces, root, READER_EXPORT).collect()
+    assert not any(record.line for piece in summaries for record in piece.head or [])
+    assert all(bool(piece.tail) == (piece.end < piece.size_bytes) for piece in summaries if piece["count"])
+
+    samples, rejected = fold_export_files(listed(spark, root), root, piece_bytes)
+    whole = reader_rows(with_text(read_inbox(listed(spark, root), root)))
+    columns = "file_path", "block_no", "sample_id", "cutoff_result"
+    assert rows_of(samples, *columns) == rows_of(whole, *columns) != []
+    assert rows_of(rejected, "reason") == sorted((name.split()[0],) for name in REJECTED)
